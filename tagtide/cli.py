@@ -1,0 +1,209 @@
+"""Hashtag trend analytics on Apache Spark."""
+
+from __future__ import annotations
+
+import os
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime, timedelta
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tagtide.functions.times import MINUTE, SECOND
+from tagtide.jobs.batch_trends import run_batch_job
+from tagtide.jobs.comparison import run_comparison
+from tagtide.jobs.end_to_end import run_end_to_end
+from tagtide.jobs.workspace import Workspace
+from tagtide.operators.messages import as_messages
+from tagtide.plans.catalog import QUERIES
+from tagtide.schemas import TWEET_MESSAGE
+from tagtide.session import build_session
+from tagtide.sources import synthetic
+from tagtide.sources.topics import COUNT_TOPIC, SUMMARY_TOPIC, TWEET_TOPIC, FolderTopic, Topic
+from tagtide.streaming import archive, monitor
+from tagtide.streaming.minute_logs import start_minute_logs
+from tagtide.streaming.runtime import Output, StreamSettings, await_all, start_stateless
+from tagtide.streaming.trend_job import start_trend_job
+from tagtide.tables import layouts
+from tagtide.tables.jdbc import Database
+
+PASSWORD_VARIABLE = "TAGTIDE_DB_PASSWORD"
+
+Command = Callable[[SparkSession, Namespace], None]
+
+
+def generate(spark: SparkSession, options: Namespace) -> None:
+    """Publish invented tweets: a fixed number that ends now, or an endless stream."""
+    topic = _workspace(spark, options).topic(TWEET_TOPIC)
+    if options.tweets is not None:
+        start = datetime.now(UTC) - options.tweets * SECOND / options.per_second
+        tweets = synthetic.invented_tweets(spark, options.tweets, start, options.per_second)
+        topic.publish(as_messages(tweets, TWEET_MESSAGE))
+    else:
+        messages = as_messages(synthetic.invented_stream(spark, options.per_second), TWEET_MESSAGE)
+        settings = _settings(spark, options, "generator")
+        feed = start_stateless(messages, lambda rows, _: topic.publish(rows), settings)
+        await_all(feed, at_most=options.duration)
+
+
+def stream(spark: SparkSession, options: Namespace) -> None:
+    """Count the tweet topic into the two result tables and the two result topics."""
+    records = _source(spark, options).stream()
+    start = start_minute_logs if options.per_minute else start_trend_job
+    queries = [start(records, *_outputs(spark, options), _settings(spark, options, "stream"))]
+    if options.archive:
+        path = _workspace(spark, options).path("archive")
+        queries.append(archive.start_archive(records, path, _settings(spark, options, "archive")))
+    if options.console:
+        queries.append(archive.start_console(records, _settings(spark, options, "console")))
+    await_all(*queries, at_most=options.duration)
+
+
+def batch(spark: SparkSession, options: Namespace) -> None:
+    """Run the three trend analyses on the count table and save the metrics."""
+    counts, _ = _outputs(spark, options)
+    _print(run_batch_job(counts.table.read(), _workspace(spark, options).path("batch")))
+
+
+def compare(spark: SparkSession, options: Namespace) -> None:
+    """Set the result tables against the latest batch run and save the report."""
+    work = _workspace(spark, options)
+    counts, summaries = (output.table.read() for output in _outputs(spark, options))
+    _print(run_comparison(counts, summaries, work.path("batch"), work.path("comparison")))
+
+
+def run(spark: SparkSession, options: Namespace) -> None:
+    """Stream until the topic is drained, then run the batch job and the comparison."""
+    report = run_end_to_end(
+        _source(spark, options),
+        *_outputs(spark, options),
+        _settings(spark, options, "stream"),
+        options.workspace,
+        follow_for=options.duration,
+        start=start_minute_logs if options.per_minute else start_trend_job,
+    )
+    _print(report)
+
+
+def watch(spark: SparkSession, options: Namespace) -> None:
+    """Follow all three topics, then report each partition's volume and lost offsets."""
+    if options.kafka:
+        topics = [monitor.all_live_topics(spark, options.kafka)]
+    else:
+        topics = [_source(spark, options), *(output.topic for output in _outputs(spark, options))]
+    records = reduce(DataFrame.union, (topic.stream() for topic in topics))
+    blocks = _workspace(spark, options).table("offset_blocks", monitor.OFFSET_BLOCKS)
+    watcher = monitor.start_monitor(records, blocks, _settings(spark, options, "monitor"))
+    await_all(watcher, at_most=options.duration)
+    _print(monitor.partition_report(blocks.read()).orderBy("topic", "msg_partition"), rows=1000)
+
+
+def query(spark: SparkSession, options: Namespace) -> None:
+    """Run a ready-made query over a data folder."""
+    result = QUERIES[options.name].run(spark, options.data)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        _print(result)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name."""
+    options = _parser().parse_args(arguments)
+    if options.command is None:
+        for name, entry in QUERIES.items():
+            print(f"{name:32} {entry.run.__doc__}")
+    else:
+        options.command(build_session(options.master), options)
+
+
+def _print(result: DataFrame, rows: int = 20) -> None:
+    result.show(rows, truncate=False)
+
+
+def _workspace(spark: SparkSession, options: Namespace) -> Workspace:
+    password = os.environ.get(PASSWORD_VARIABLE)
+    database = options.jdbc_url and Database(spark, options.jdbc_url, options.jdbc_user, password)
+    return Workspace(spark, options.workspace, options.kafka, database)
+
+
+def _source(spark: SparkSession, options: Namespace) -> Topic:
+    if options.source:
+        return FolderTopic(spark, options.source, TWEET_TOPIC)
+    return _workspace(spark, options).topic(TWEET_TOPIC)
+
+
+def _outputs(spark: SparkSession, options: Namespace) -> tuple[Output, Output]:
+    work = _workspace(spark, options)
+    count_layout = layouts.COUNT_LOG if options.per_minute else layouts.WINDOW_COUNTS
+    return (
+        work.output(layouts.COUNT_TABLE, count_layout, COUNT_TOPIC),
+        work.output(layouts.SUMMARY_TABLE, layouts.WINDOW_SUMMARIES, SUMMARY_TOPIC),
+    )
+
+
+def _settings(spark: SparkSession, options: Namespace, job: str) -> StreamSettings:
+    checkpoint = _workspace(spark, options).checkpoint(job)
+    return StreamSettings(checkpoint, options.trigger, options.drain, options.max_lateness)
+
+
+def _duration(text: str) -> timedelta:
+    """A duration written like 30s, 10m, 2h or 7d."""
+    units = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
+    if text[-1:] not in units:
+        raise ValueError(text)
+    return timedelta(**{units[text[-1]]: float(text[:-1])})
+
+
+def _deployment_options() -> ArgumentParser:
+    parser = ArgumentParser(add_help=False)
+    add = parser.add_argument
+    add("--workspace", required=True, help="shared folder for tables, checkpoints and reports")
+    add("--kafka", metavar="SERVERS", help="bootstrap servers; without them topics are folders")
+    add("--jdbc-url", help="database for the result tables; without it they are Parquet")
+    add("--jdbc-user", help=f"the password is read from {PASSWORD_VARIABLE}")
+    add("--per-minute", action="store_true", help="the tables hold each minute's own figures")
+    return parser
+
+
+def _stream_options() -> ArgumentParser:
+    parser = ArgumentParser(add_help=False)
+    add = parser.add_argument
+    add("--trigger", type=_duration, default=MINUTE, help="time between micro-batches, like 30s")
+    add("--drain", action="store_true", help="stop once the waiting records are processed")
+    add("--duration", type=_duration, help="how long to follow the stream, like 30m")
+    add("--max-lateness", type=_duration, help="evict state and drop records this late, like 3d")
+    return parser
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="tagtide", description=__doc__)
+    parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    deployment, streaming = _deployment_options(), _stream_options()
+    source = ArgumentParser(add_help=False)
+    source.add_argument("--source", help="Parquet records to read in place of the tweet topic")
+
+    def add(command: Command, *parents: ArgumentParser) -> ArgumentParser:
+        name, summary = command.__name__, command.__doc__
+        sub = commands.add_parser(name, help=summary, description=summary, parents=parents)
+        sub.set_defaults(command=command)
+        return sub
+
+    generator = add(generate, deployment, streaming)
+    generator.add_argument("--tweets", type=int, help="how many; without it, an endless stream")
+    generator.add_argument("--per-second", type=int, default=3)
+    counter = add(stream, deployment, streaming, source)
+    counter.add_argument("--archive", action="store_true", help="also keep every decoded tweet")
+    counter.add_argument("--console", action="store_true", help="also print decoded tweets")
+    add(run, deployment, streaming, source)
+    add(watch, deployment, streaming, source)
+    add(batch, deployment)
+    add(compare, deployment)
+    one_query = add(query)
+    one_query.add_argument("name", choices=QUERIES, metavar="NAME")
+    one_query.add_argument("--data", required=True, help="the folder of Parquet tables")
+    one_query.add_argument("--output", help="a new folder for the result; without it, print")
+    commands.add_parser("queries", help="List the ready-made queries.").set_defaults(command=None)
+    return parser

@@ -22,6 +22,10 @@ class Folder:
         """The full path of an entry."""
         return f"{self.path}/{name}"
 
+    def exists(self) -> bool:
+        """Whether there is anything at this path."""
+        return self._fs.exists(self._root)
+
     def create(self) -> None:
         """Create the folder if it is missing."""
         self._fs.mkdirs(self._root)

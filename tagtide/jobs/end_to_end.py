@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from tagtide.jobs.batch_trends import run_batch_job
 from tagtide.jobs.comparison import run_comparison
@@ -13,6 +15,8 @@ from tagtide.sources.topics import Topic
 from tagtide.streaming.minute_logs import start_minute_logs
 from tagtide.streaming.runtime import Output, StreamSettings, await_all
 
+CountingJob = Callable[[DataFrame, Output, Output, StreamSettings], StreamingQuery]
+
 
 def run_end_to_end(
     source: Topic,
@@ -21,6 +25,7 @@ def run_end_to_end(
     settings: StreamSettings,
     output: str,
     follow_for: timedelta | None = None,
+    start: CountingJob = start_minute_logs,
 ) -> DataFrame:
     """Run the three stages in order and return the report. A stage that fails ends the run.
 
@@ -30,7 +35,7 @@ def run_end_to_end(
     """
 
     def stream(how: StreamSettings, at_most: timedelta | None = None) -> None:
-        await_all(start_minute_logs(source.stream(), how, counts, summaries), at_most=at_most)
+        await_all(start(source.stream(), counts, summaries, how), at_most=at_most)
 
     if follow_for:
         stream(replace(settings, drain=False), follow_for)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tagtide.operators.messages import encode
+from tagtide.operators.messages import as_messages
 from tagtide.operators.tweets import timed_tweets
 from tagtide.operators.windows import hashtag_counts, window_summaries
 from tagtide.schemas import COUNT_MESSAGE, SUMMARY_MESSAGE, TWEET_MESSAGE
@@ -35,6 +35,6 @@ def publish_summaries(tweets: DataFrame, topic: Topic) -> DataFrame:
 
 
 def _publish(rows: DataFrame, key: list[str], message: StructType, topic: Topic) -> DataFrame:
-    messages = rows.select(*key, F.lit(topic.name).alias("topic"), encode(message).alias("value"))
+    messages = as_messages(rows, message, *key, F.lit(topic.name).alias("topic"))
     topic.publish(messages)
     return messages

@@ -1,4 +1,4 @@
-"""One folder that holds the tables, topics and checkpoints of a deployment or a run."""
+"""Where the tables, topics and checkpoints of a deployment or of a single run live."""
 
 from __future__ import annotations
 
@@ -6,19 +6,23 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from tagtide.folders import Folder
 from tagtide.scratch import new_work_folder
-from tagtide.sources.topics import FolderTopic
+from tagtide.sources.topics import FolderTopic, KafkaTopic, Topic
 from tagtide.streaming.runtime import Output, StreamSettings
+from tagtide.tables.jdbc import Database, JdbcTable
 from tagtide.tables.layouts import Layout
 from tagtide.tables.parquet import ParquetTable
 
 
 @dataclass(frozen=True)
 class Workspace:
-    """Names things below `root`, for jobs that run without a database or a broker."""
+    """Keeps everything below `root`, except what goes to a broker or database if one is given."""
 
     spark: SparkSession
     root: str
+    kafka_servers: str | None = None
+    database: Database | None = None
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str) -> Workspace:
@@ -30,17 +34,27 @@ class Workspace:
         return f"{self.root}/{name}"
 
     def table(self, name: str, layout: Layout) -> ParquetTable:
-        """A keyed table."""
+        """A keyed table in Parquet."""
         return ParquetTable(self.spark, self.path(f"tables/{name}"), layout)
 
-    def topic(self, name: str) -> FolderTopic:
-        """A folder that stands in for a topic."""
-        return FolderTopic(self.spark, self.path(f"topics/{name}"), name)
+    def topic(self, name: str) -> Topic:
+        """A topic on the brokers, or else a folder that stands in for it."""
+        if self.kafka_servers:
+            return KafkaTopic(self.spark, self.kafka_servers, name)
+        folder = Folder(self.spark, self.path(f"topics/{name}"))
+        folder.create()
+        return FolderTopic(self.spark, folder.path, name)
 
     def output(self, table: str, layout: Layout, topic: str) -> Output:
-        """A table together with the topic that announces its rows."""
+        """A result table, in the database if there is one, and the topic that announces it."""
+        if self.database:
+            return Output(JdbcTable(self.database, table, layout), self.topic(topic))
         return Output(self.table(table, layout), self.topic(topic))
 
+    def checkpoint(self, job: str) -> str:
+        """The checkpoint folder of a streaming job."""
+        return self.path(f"checkpoints/{job}")
+
     def draining(self, job: str = "stream") -> StreamSettings:
         """Settings under which a streaming job works off the waiting records and stops."""
-        return StreamSettings(self.path(f"checkpoints/{job}"), drain=True)
+        return StreamSettings(self.checkpoint(job), drain=True)

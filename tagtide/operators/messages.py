@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, StructField, StructType
 
 from tagtide.functions.times import TIME_FORMAT, parse_time
 from tagtide.schemas import TEXT, TIME, TWEET_MESSAGE, schema_of, with_times_as_text
@@ -39,36 +40,40 @@ def decode(
     are not asked for are skipped without being built, so name only the fields you need.
     """
     wanted = StructType([schema[name] for name in fields or schema.names])
-    # from_json ignores whatever follows the first value. Inside an envelope, trailing text
-    # becomes a syntax error or a second element, and `closed` shows that the end was reached.
-    envelope = F.concat(
-        F.lit('{"body":['),
-        F.try_validate_utf8(F.col("value").cast("string")),
-        F.lit('],"closed":true}'),
-    )
-    envelope_schema = schema_of(
-        body=ArrayType(with_times_as_text(wanted)), closed=BooleanType(), fault=TEXT
-    )
-    parsed = computed_once(records, "parsed", F.from_json(envelope, envelope_schema, _STRICT_JSON))
+    typed = F.struct(F.col("body").isNotNull().alias("is_object"), *map(_typed_member, wanted))
+    with_body = _parse_objects(records, with_times_as_text(wanted))
+    return with_body.select(*records.columns, F.inline(F.array(typed)))
+
+
+def _parse_objects(records: DataFrame, members: StructType) -> DataFrame:
+    """Add `body`: the members of `value` if it is exactly one UTF-8 JSON object, else null.
+
+    from_json ignores whatever follows the first value. The payload is therefore parsed inside
+    a list in which a seal must come right after it, under a name that no payload can know.
+    """
+    seal = f"s{secrets.token_hex(4)}"
+    text = F.try_validate_utf8(F.col("value").cast("string"))
+    envelope = F.concat(F.lit(f'{{"{seal}":['), text, F.lit(f',{{"{seal}":true}}]}}'))
+    elements = ArrayType(StructType([*members, StructField(seal, BooleanType())]))
+    parsed = F.from_json(envelope, schema_of(**{seal: elements}, fault=TEXT), _STRICT_JSON)
     # A fault is either an ill-typed member or broken syntax that the parser stepped over.
     # Reading those few records again without converting any member tells the two apart.
-    well_formed = F.when(F.col("parsed.fault").isNull(), F.col("parsed.closed")).otherwise(
-        F.from_json(envelope, schema_of(closed=BooleanType()), _STRICT_JSON)["closed"]
-    )
-    body = F.when(well_formed & (F.size("parsed.body") == 1), F.get("parsed.body", 0))
-    members = [
-        (parse_time(member) if field.dataType == TIME else member).alias(field.name)
-        for field in wanted
-        for member in [F.col("body")[field.name]]
-    ]
-    typed = F.struct(F.col("body").isNotNull().alias("is_object"), *members)
-    return computed_once(parsed, "body", body).select(*records.columns, F.inline(F.array(typed)))
-
-
-def encode(schema: StructType) -> Column:
-    """The columns that `schema` names as one compact JSON object, nulls included."""
+    syntax_fault = F.from_json(envelope, schema_of(fault=TEXT), _STRICT_JSON)["fault"]
+    well_formed = F.col("parsed.fault").isNull() | syntax_fault.isNull()
+    listed = F.col("parsed")[seal]
+    body = F.when(F.get(listed, 1)[seal] & well_formed, F.get(listed, 0))
+    return computed_once(computed_once(records, "parsed", parsed), "body", body)
+
+
+def _typed_member(field: StructField) -> Column:
+    member = F.col("body")[field.name]
+    return (parse_time(member) if field.dataType == TIME else member).alias(field.name)
+
+
+def as_messages(rows: DataFrame, schema: StructType, *kept: Column | str) -> DataFrame:
+    """The `kept` columns and `value`: the fields of `schema` as compact JSON, nulls included."""
     options = {"ignoreNullFields": "false", "timestampNTZFormat": TIME_FORMAT}
-    return F.to_json(F.struct(*schema.names), options)
+    return rows.select(*kept, F.to_json(F.struct(*schema.names), options).alias("value"))
 
 
 def decode_timed_tweets(records: DataFrame) -> DataFrame:

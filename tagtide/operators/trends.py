@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.times import DAY, HOUR, WINDOW, epoch_microseconds, microseconds
 from tagtide.operators.ranking import number_rows, top_per_group
-from tagtide.scratch import materialize
 
 
 def chart_order() -> list[Column]:

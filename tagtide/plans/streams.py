@@ -17,7 +17,7 @@ from tagtide.plans.fragments import (
     with_high_water,
 )
 from tagtide.schemas import SUMMARY_ROW
-from tagtide.scratch import write_and_read
+from tagtide.scratch import new_work_folder, write_and_read
 from tagtide.sources.datasets import Dataset
 from tagtide.sources.topics import COUNT_TOPIC, SUMMARY_TOPIC
 from tagtide.streaming import (
@@ -79,7 +79,7 @@ def stream_count_log(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace.fresh(spark, "count-log")
     counts = work.output(COUNT_TABLE, COUNT_LOG, COUNT_TOPIC)
     records = _tweet_stream(spark, data_dir)
-    await_all(minute_logs.start_minute_logs(records, work.draining(), counts=counts))
+    await_all(minute_logs.start_minute_logs(records, counts, None, work.draining()))
     return counts.table.read()
 
 
@@ -94,10 +94,8 @@ def stream_summary_log(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace.fresh(spark, "summary-log")
     summaries = work.output(SUMMARY_TABLE, WINDOW_SUMMARIES, SUMMARY_TOPIC)
     log = work.table("summary_log", minute_logs.SUMMARY_LOG)
-    query = minute_logs.start_minute_logs(
-        _tweet_stream(spark, data_dir), work.draining(), summaries=summaries, summary_log=log
-    )
-    await_all(query)
+    records = _tweet_stream(spark, data_dir)
+    await_all(minute_logs.start_minute_logs(records, None, summaries, work.draining(), log))
     return minute_logs.with_last_write_flag(log.read())
 
 
@@ -180,7 +178,7 @@ def stream_batch_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     tallies = work.table("arrival_tallies", parity.ARRIVAL_TALLIES)
     await_all(parity.start_arrival_tallies(topic.stream(), tallies, work.draining()))
     comparison = parity.compare_with_batch(tallies.read(), topic.read())
-    return write_and_read(comparison, work.path("comparison"))
+    return write_and_read(comparison, new_work_folder(spark, "parity-report"))
 
 
 _PUNCTUAL_TWEETS = f"""(

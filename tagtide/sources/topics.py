@@ -108,6 +108,8 @@ class FolderTopic:
 
     def stream(self) -> DataFrame:
         """The records of present and future files, oldest file first."""
+        if not Folder(self.spark, self.path).exists():
+            raise FileNotFoundError(f"there are no topic records at {self.path}")
         reader = self.spark.readStream.schema(TOPIC_RECORD)
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tagtide.functions.times import HOUR, SECOND, WINDOW, duration_text
+from tagtide.functions.times import HOUR, WINDOW, duration_text
 from tagtide.operators.messages import decode_timed_tweets
 from tagtide.operators.ranking import top_per_group
 from tagtide.operators.tweets import mentions
@@ -43,14 +44,12 @@ def start_leaderboard(
     """
     board.create()
     window = F.window("event_time", duration_text(length), duration_text(slide))
-    windowed = decode_timed_tweets(records).select("hashtags", window.alias("span"))
-    marks = mentions(windowed).select(
-        F.col("span.start").alias("window_start"),
-        (F.col("span.end") - SECOND).alias("last_second"),
-        "hashtag",
-    )
+    marks = mentions(decode_timed_tweets(records).withColumn("window_start", window["start"]))
+    if settings.max_lateness is not None:
+        # State expires by a window's first slide, so it has to outlast the rest of the window.
+        settings = replace(settings, max_lateness=settings.max_lateness + length - slide)
     columns = ["window_start", "hashtag"]
-    counts = running_counts(marks, columns, settings, period=("last_second", SECOND))
+    counts = running_counts(marks, columns, settings, period=("window_start", slide))
 
     def leaders(contenders: DataFrame) -> DataFrame:
         return top_per_group(contenders, ["window_start"], [F.desc("count"), "hashtag"], size)

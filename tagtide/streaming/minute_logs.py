@@ -8,8 +8,6 @@ arrival too, so it bounds the state without losing tweets whose event time is ol
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from tagtide.functions.text import digest
 from tagtide.functions.times import MINUTE, period_start
-from tagtide.operators.messages import decode_timed_tweets
+from tagtide.operators.messages import as_messages, decode_timed_tweets
 from tagtide.operators.windows import in_windows, tally_marks, window_end
 from tagtide.schemas import COUNT_MESSAGE, SUMMARY_MESSAGE, SUMMARY_ROW, TIME, schema_of
 from tagtide.streaming.runtime import (
@@ -38,9 +36,9 @@ SUMMARY_LOG = Layout(
 
 def start_minute_logs(
     records: DataFrame,
+    counts: Output | None,
+    summaries: Output | None,
     settings: StreamSettings,
-    counts: Output | None = None,
-    summaries: Output | None = None,
     summary_log: Table | None = None,
 ) -> StreamingQuery:
     """Write either or both kinds of per-minute results from one read of the tweet stream.
@@ -62,7 +60,12 @@ def start_minute_logs(
         keys, marks = [*keys, "list"], _marks_with_lists(tweets)
         writers.append(_summary_writer(records.sparkSession, settings, summaries, summary_log))
     tallies = running_counts(marks, keys, settings, period=("arrived_at", MINUTE))
-    return start_updating(tallies, _in_turn(writers), settings)
+
+    def write(changed: DataFrame, write_id: WriteId) -> None:
+        for writer in writers:
+            writer(changed, write_id)
+
+    return start_updating(tallies, write, settings)
 
 
 def with_last_write_flag(summary_log: DataFrame) -> DataFrame:
@@ -112,16 +115,8 @@ def _summary_writer(
             )
             if log:
                 log.upsert(touched, write_id)
-            summaries.announce(touched, SUMMARY_MESSAGE)
+            summaries.topic.publish(as_messages(touched, SUMMARY_MESSAGE))
         finally:
             writes.unpersist()
 
     return write
-
-
-def _in_turn(writers: Sequence[BatchWriter]) -> BatchWriter:
-    def write(changed: DataFrame, write_id: WriteId) -> None:
-        for writer in writers:
-            writer(changed, write_id)
-
-    return write

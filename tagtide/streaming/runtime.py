@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tagtide.functions.times import MINUTE, as_instant, duration_text, time_literal
-from tagtide.operators.messages import encode
+from tagtide.operators.messages import as_messages
 from tagtide.session import default_settings
 from tagtide.sources.topics import Topic
 from tagtide.tables.layouts import Table, WriteId
@@ -59,11 +59,7 @@ class Output:
     def write(self, rows: DataFrame, message: StructType, write_id: WriteId) -> None:
         """Upsert, then publish, so that no message speaks of a row that was never stored."""
         self.table.upsert(rows, write_id)
-        self.announce(rows, message)
-
-    def announce(self, rows: DataFrame, message: StructType) -> None:
-        """Publish the rows as JSON objects with the fields of `message`."""
-        self.topic.publish(rows.select(encode(message).alias("value")))
+        self.topic.publish(as_messages(rows, message))
 
 
 def start(stream: DataFrame, writer: DataStreamWriter, settings: StreamSettings) -> StreamingQuery:

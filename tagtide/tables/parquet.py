@@ -25,9 +25,13 @@ _VERSION = "_version"
 
 @dataclass
 class _Manifest:
-    """`parts` maps folder names, oldest first, to the number of writes merged into them;
-    `writers` maps each writer to the number of its last write."""
+    """One version of a table.
 
+    parts: folder names, oldest first, with the number of upserts merged into each.
+    writers: the number of each writer's last write.
+    """
+
+    key: list[str]
     version: int = 0
     parts: dict[str, int] = field(default_factory=dict)
     writers: dict[str, int] = field(default_factory=dict)
@@ -57,7 +61,7 @@ class ParquetTable:
 
     def read(self) -> DataFrame:
         """The current rows. The result is a snapshot that later writes do not affect."""
-        if not Folder(self.spark, self.path).holds("_manifests"):
+        if not self._manifests.exists():
             raise FileNotFoundError(f"there is no table at {self.path}")
         return self._merged(list(self._manifest().parts))
 
@@ -83,10 +87,14 @@ class ParquetTable:
         return [f"{self.path}/{part}" for part in self._manifest().parts]
 
     def _manifest(self) -> _Manifest:
+        key = list(self.layout.key)
         version = self._manifests.last_number(_MANIFEST)
         if not version:
-            return _Manifest()
-        return _Manifest(**self._manifests.read_json(_MANIFEST.format(version)))
+            return _Manifest(key)
+        manifest = _Manifest(**self._manifests.read_json(_MANIFEST.format(version)))
+        if manifest.key != key:
+            raise ValueError(f"the table at {self.path} is keyed by {manifest.key}, not by {key}")
+        return manifest
 
     def _commit(
         self,

@@ -8,14 +8,7 @@ from collections.abc import Iterable, Sequence
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = (
-    "tweets",
-    "raw_tweets",
-    "stored_counts",
-    "stored_summaries",
-    "count_messages",
-    "summary_messages",
-)
+from tests.building import SCHEMAS
 
 SPARK_TYPES = {
     "BIGINT": "bigint",
@@ -32,7 +25,7 @@ SPARK_TYPES = {
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with the folder's tables as views."""
     connection = duckdb.connect()
-    for table in TABLES:
+    for table in SCHEMAS:
         connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
     return connection
 

@@ -41,6 +41,10 @@ class Folder:
         """Whether the entry exists."""
         return self._fs.exists(self._entry(name))
 
+    def names(self) -> list[str]:
+        """The names of all entries, in order."""
+        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._root))
+
     def last_number(self, pattern: str) -> int:
         """The highest n for entries named `pattern.format(n)` with n = 1, 2, ...; 0 if none.
 

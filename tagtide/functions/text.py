@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tagtide.functions.times import TIME_FORMAT
+
 _WORD = r"[\p{L}\p{M}\p{N}_]+"
 
 
@@ -24,9 +28,9 @@ def hashtags_in_text(content: Column) -> Column:
 
 
 def plain_words(content: Column) -> Column:
-    """The lower-cased words of a text, without anything from a '#' to the next white space."""
-    untagged = F.regexp_replace(content, r"(?U)#\S*", "")
-    return or_empty(F.regexp_extract_all(F.lower(untagged), F.lit(_WORD), 0))
+    """A text's distinct lower-cased words, without anything from a '#' to the next white space."""
+    words_or_blanks = F.regexp_extract_all(F.lower(content), F.lit(rf"(?U)({_WORD})|#\S*"))
+    return or_empty(F.array_except(words_or_blanks, F.array(F.lit(""))))
 
 
 def canonical_hashtag(hashtag: Column) -> Column:
@@ -38,6 +42,12 @@ def canonical_hashtag(hashtag: Column) -> Column:
     return F.lower(F.ltrim(F.trim(normalised), F.lit("#")))
 
 
+def compact_json(columns: Sequence[str]) -> Column:
+    """The columns as one JSON object without white space, nulls included."""
+    options = {"ignoreNullFields": "false", "timestampNTZFormat": TIME_FORMAT}
+    return F.to_json(F.struct(*columns), options)
+
+
 def digest(value: Column) -> Column:
     """The 32 bytes of SHA-256, to stand for a long text or payload in a shuffle or in state."""
     return F.unhex(F.sha2(value, 256))

@@ -8,12 +8,14 @@ pseudo-random order and allows only moves towards its front.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.aggregates import sum_or_zero
-from tagtide.graph.edges import both_ways, composed, named_groups, relabelled
-from tagtide.scratch import materialize, materialize_measuring
+from tagtide.graph.edges import both_ways, coarsened, named_groups, relabelled
+from tagtide.scratch import Stored, as_lookup, materialize, store
 
 
 def communities(
@@ -24,45 +26,44 @@ def communities(
     A level ends after `max_sweeps`, or once all possible moves together would add less than
     `min_gain` to the modularity. A level that has so little to gain from its start is the last.
     """
-    edges, measured = materialize_measuring(both_ways(links), volume=sum_or_zero("weight"))
-    strengths = _singletons(edges).drop("label")
-    levels: list[DataFrame] = []
-    while True:
-        labels, sweeps = _singletons(edges), 0
-        gain = float("inf")
-        while sweeps < max_sweeps and gain >= min_gain:
-            labels, gain = _sweep(edges, labels, measured["volume"], seed=sweeps)
-            sweeps += 1
-        levels.append(labels)
-        if len(levels) == max_levels or (sweeps == 1 and gain < min_gain):
-            return named_groups(materialize(composed(levels))).join(strengths, "node")
-        between = relabelled(edges, labels).groupBy("source", "target")
-        edges = materialize(between.agg(F.sum("weight").alias("weight")))
+    labels = _community_labels(materialize(both_ways(links)), max_levels, max_sweeps, min_gain)
+    return named_groups(labels).select("node", "strength", "group", "size")
 
 
-def _singletons(edges: DataFrame) -> DataFrame:
+def _community_labels(edges: DataFrame, levels: int, max_sweeps: int, min_gain: float) -> Stored:
     strengths = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("strength"))
-    return strengths.withColumn("label", F.col("node"))
+    labels = store(strengths.withColumn("label", F.col("node")), volume=sum_or_zero("strength"))
+    volume = labels.measures["volume"]
+    sweeps, gain = 0, math.inf if volume else 0.0
+    while sweeps < max_sweeps and gain > min_gain:
+        labels = store(_moved(edges, labels, volume, seed=sweeps), gain=F.sum("gain"))
+        sweeps, gain = sweeps + 1, 2 * labels.measures["gain"] / volume
+    if levels <= 1 or (sweeps <= 1 and gain <= min_gain):
+        return labels
+    between = relabelled(edges, labels).groupBy("source", "target")
+    smaller = materialize(between.agg(F.sum("weight").alias("weight")))
+    return coarsened(labels, _community_labels(smaller, levels - 1, max_sweeps, min_gain))
 
 
-def _sweep(edges: DataFrame, labels: DataFrame, volume: int, seed: int) -> tuple[DataFrame, float]:
-    """Move the nodes once. Also returns the modularity that their best moves stood to gain."""
+def _moved(edges: DataFrame, labels: Stored, volume: int, seed: int) -> DataFrame:
+    """The labels after one sweep, with the weight that each node's best move stood to `gain`."""
+    members = labels.lookup.select("node", "label", "strength")
     # Each node's weight towards each community next to it, and always towards its own.
     ties = (
         edges.where(F.col("source") != F.col("target"))
-        .join(labels.select(F.col("node").alias("target"), "label"), "target")
+        .join(members.withColumnRenamed("node", "target"), "target")
         .select(F.col("source").alias("node"), F.col("label").alias("option"), "weight")
-        .union(labels.select("node", "label", F.lit(0)))
+        .union(labels.rows.select("node", "label", F.lit(0)))
         .groupBy("node", "option")
         .agg(F.sum("weight").alias("weight"))
     )
-    totals = labels.groupBy(F.col("label").alias("option")).agg(F.sum("strength").alias("total"))
+    totals = labels.rows.groupBy("label").sum("strength").toDF("option", "total")
     is_own = F.col("option") == F.col("label")
     others = F.col("total") - F.when(is_own, F.col("strength")).otherwise(0)
-    merit = F.col("weight") - F.col("strength") * F.try_divide(others, F.lit(volume))
+    merit = F.col("weight") - F.col("strength") * (others / volume)
     choices = (
-        ties.join(totals, "option")
-        .join(labels.select("node", "label", "strength"), "node")
+        ties.join(members, "node")
+        .join(as_lookup(totals, labels), "option")
         .groupBy("node", "label", "strength")
         .agg(
             F.max(F.struct(merit.alias("merit"), is_own, "option")).alias("best"),
@@ -70,13 +71,9 @@ def _sweep(edges: DataFrame, labels: DataFrame, volume: int, seed: int) -> tuple
         )
     )
     may_move = F.xxhash64(F.lit(seed), "best.option") < F.xxhash64(F.lit(seed), "label")
-    moved, measured = materialize_measuring(
-        choices.select(
-            "node",
-            "strength",
-            F.when(may_move, F.col("best.option")).otherwise(F.col("label")).alias("label"),
-            (F.col("best.merit") - F.col("own_merit")).alias("gain"),
-        ),
-        gain=F.try_divide(F.sum("gain") * 2, F.lit(volume)),
+    return choices.select(
+        "node",
+        "strength",
+        F.when(may_move, F.col("best.option")).otherwise(F.col("label")).alias("label"),
+        (F.col("best.merit") - F.col("own_merit")).alias("gain"),
     )
-    return moved, measured["gain"] or 0.0

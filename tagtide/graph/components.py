@@ -1,51 +1,71 @@
 """Connected components by randomised contraction.
 
-After Bögeholz, Brand and Todor, "In-database connected component analysis" (2020): every node
-takes the name of the neighbour, or of itself, that comes first in a pseudo-random order, and
-nodes with the same name are fused. Each pass removes a constant share of the nodes whatever
-the shape of the graph, so even one long chain takes logarithmically many passes. A hub costs
-nothing special, as its neighbours meet only in a minimum that is taken before the shuffle.
+The edges are dealt out by their source, and every task fuses whatever its own edges connect
+into the node that comes first in a pseudo-random order. The links that remain between the
+fused nodes form a smaller graph, which is treated in the same way. Each pass removes a constant
+share of the nodes whatever the shape of the graph (Bögeholz, Brand and Todor, "In-database
+connected component analysis", 2020), and far more once the tasks become few. A task's share of
+the edges is bounded: a hub with too many is split, and the next pass joins its parts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.graph.edges import both_ways, composed, named_groups, relabelled
-from tagtide.scratch import materialize, materialize_counting
+from tagtide.graph.edges import both_ways, coarsened, named_groups
+from tagtide.scratch import Stored, materialize, store
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Every linked `node`, with the smallest node of its component as `group`, and its `size`."""
-    links = materialize(links.select("source", "target"))
-    labellings: list[DataFrame] = []
-    while True:
-        labellings.append(materialize(_first_neighbours(links, seed=len(labellings))))
-        links, remaining = materialize_counting(_contracted(links, labellings[-1]))
-        if not remaining:
-            return named_groups(materialize(composed(labellings)))
-
-
-def _first_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    source, target = (
-        F.struct(F.xxhash64(F.lit(seed), end).alias("order"), F.col(end).alias("node"))
-        for end in ("source", "target")
-    )
-    return (
-        both_ways(links)
-        .groupBy(F.col("source").alias("node"))
-        .agg(F.min(F.least(source, target))["node"].alias("label"))
-    )
+    """Every linked `node`, with the smallest node of its component as `group`, and its `size`.
+
+    Nodes are texts.
+    """
+    return named_groups(_component_labels(links.select("source", "target"), seed=0))
 
 
-def _contracted(links: DataFrame, labels: DataFrame) -> DataFrame:
-    return (
-        relabelled(links, labels)
-        .where(F.col("source") != F.col("target"))
-        .select(
-            F.least("source", "target").alias("source"),
-            F.greatest("source", "target").alias("target"),
-        )
+def _component_labels(links: DataFrame, seed: int) -> Stored:
+    sightings = materialize(_roots_within_tasks(links, seed))
+    root_at_home = F.max(F.when(F.col("is_source"), F.col("root")))
+    labels = store(sightings.groupBy("node").agg(root_at_home.alias("label")))
+    remaining = store(
+        sightings.join(labels.lookup, "node")
+        .where(F.col("root") != F.col("label"))
+        .select(F.least("root", "label"), F.greatest("root", "label"))
+        .toDF("source", "target")
         .distinct()
     )
+    if not remaining.count:
+        return labels
+    return coarsened(labels, _component_labels(remaining.rows, seed + 1))
+
+
+def _roots_within_tasks(links: DataFrame, seed: int) -> DataFrame:
+    """Each `node` that a task sees, its `root` there, and whether it `is_source` of edges there."""
+
+    def fuse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (received := list(batches)):
+            return
+        edges = pa.Table.from_batches(received)
+        ends = pa.chunked_array(edges["source"].chunks + edges["target"].chunks)
+        lots = np.concatenate([edges["source_lot"], edges["target_lot"]])
+        nodes = ends.take(np.argsort(lots)).unique()
+        source, target = (pc.index_in(edges[end], nodes).to_numpy() for end in ("source", "target"))
+        root = np.arange(len(nodes))
+        while (root[source] != root[target]).any():
+            earlier, later = np.sort([root[source], root[target]], axis=0)
+            np.minimum.at(root, later, earlier)
+            while (root[root] != root).any():
+                root = root[root]
+        is_source = np.bincount(source, minlength=len(nodes)) > 0
+        yield pa.record_batch({"node": nodes, "root": nodes.take(root), "is_source": is_source})
+
+    dealt = both_ways(links).hint("rebalance", "source")
+    drawn = {f"{end}_lot": F.xxhash64(F.lit(seed), end) for end in ("source", "target")}
+    return dealt.withColumns(drawn).mapInArrow(fuse, "node string, root string, is_source boolean")

@@ -1,10 +1,12 @@
-"""Helpers for edge tables."""
+"""Helpers for edge tables and for labellings, which are rows of `node` and `label`."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagtide.scratch import Stored, as_lookup, store
+
 
 def both_ways(links: DataFrame) -> DataFrame:
     """Each undirected link as two directed edges."""
@@ -14,25 +16,24 @@ def both_ways(links: DataFrame) -> DataFrame:
     return links.select(F.inline(F.array(forward, backward)), *attributes)
 
 
-def relabelled(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """The edges with both ends replaced by their labels, given as rows of `node` and `label`."""
+def relabelled(edges: DataFrame, labels: Stored) -> DataFrame:
+    """The edges with both ends replaced by their labels."""
     for end in ("source", "target"):
-        names = labels.select(F.col("node").alias(end), "label")
+        names = labels.lookup.select(F.col("node").alias(end), "label")
         edges = edges.join(names, end).drop(end).withColumnRenamed("label", end)
     return edges
 
 
-def composed(labellings: list[DataFrame]) -> DataFrame:
-    """Each node's last label, where every labelling relabels labels of the one before it."""
-    labels = labellings[-1].select("node", "label")
-    for finer in reversed(labellings[:-1]):
-        labels = finer.join(labels.toDF("label", "coarser"), "label", "left").select(
-            "node", F.coalesce("coarser", "label").alias("label")
-        )
-    return labels
+def coarsened(labels: Stored, coarser: Stored) -> Stored:
+    """`labels`, with each label that is a node of `coarser` replaced by its label there."""
+    names = coarser.lookup.select("node", "label").toDF("label", "coarser")
+    joined = labels.rows.join(names, "label", "left")
+    return store(joined.withColumn("label", F.coalesce("coarser", "label")).drop("coarser"))
 
 
-def named_groups(labels: DataFrame) -> DataFrame:
+def named_groups(labels: Stored) -> DataFrame:
     """Replace each label by its smallest node, `group`, and its number of nodes, `size`."""
-    groups = labels.groupBy("label").agg(F.min("node").alias("group"), F.count("*").alias("size"))
-    return labels.join(groups, "label").drop("label")
+    groups = labels.rows.groupBy("label").agg(
+        F.min("node").alias("group"), F.count("*").alias("size")
+    )
+    return labels.rows.join(as_lookup(groups, labels), "label").drop("label")

@@ -1,22 +1,21 @@
 """Weighted PageRank of an undirected graph.
 
-On such a graph the eigenvalues of the transition matrix are real, which allows Chebyshev's
-semi-iterative method (Golub and Varga, 1961): mixing each step with the step before the last
+On such a graph the eigenvalues of the transition matrix are real, which allows the second-order
+Richardson method (Golub and Varga, 1961): mixing each step with the step before the last
 shrinks the error by a factor of 0.56 instead of 0.85, for a quarter of the joins.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import islice
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.graph.edges import both_ways
-from tagtide.scratch import materialize, materialize_measuring
+from tagtide.scratch import as_lookup, materialize, store
 
-_STEPS_PER_CHECK = 4
+_STEPS_PER_CHECK = 3
 
 
 def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
@@ -28,51 +27,41 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
     if not 0 < damping < 1 or tolerance < 1e-9:
         raise ValueError("damping must lie in (0, 1) and tolerance must be at least 1e-9")
     edges = both_ways(materialize(links))
-    nodes, totals = materialize_measuring(
+    nodes = store(
         edges.groupBy("source").agg(F.count("*").alias("links"), F.sum("weight").alias("strength")),
-        nodes=F.count("*"),
         mean_strength=F.avg("strength"),
     )
     # A weightless loop on each node brings its own earlier scores along with the inflow.
     transitions = materialize(
-        edges.join(nodes, "source")
+        edges.join(nodes.lookup, "source")
         .select("source", "target", (F.col("weight") / F.col("strength")).alias("share"))
-        .union(nodes.select("source", "source", F.lit(0.0)))
+        .union(nodes.rows.select("source", "source", F.lit(0.0)))
     )
     # Scores are scaled to a mean of 1, and start close to where an undirected graph ends.
-    start = 1 - damping + damping * F.col("strength") / F.lit(totals["mean_strength"])
-    scores = nodes.select("source", start, start).toDF("node", "score", "previous")
-    mixes = _chebyshev_mixes(damping)
-    movement = float("inf") if totals["nodes"] else 0.0
+    start = 1 - damping + damping * F.col("strength") / F.lit(nodes.measures["mean_strength"])
+    scores = nodes.lookup.select("source", start.alias("score"), start.alias("previous"))
+    movement = math.inf if nodes.count else 0.0
     while movement > tolerance * (1 - damping):
-        for mix in islice(mixes, _STEPS_PER_CHECK):
-            scores = _step(transitions, scores, damping, mix)
-        scores, measured = materialize_measuring(scores, movement=F.max("movement"))
-        movement = measured["movement"]
-    return scores.join(nodes.withColumnRenamed("source", "node"), "node").select(
-        "node", "links", F.try_divide("previous", F.lit(totals["nodes"])).alias("score")
+        for _ in range(_STEPS_PER_CHECK - 1):
+            scores = as_lookup(_step(transitions, scores, damping), nodes)
+        checked = store(_step(transitions, scores, damping), movement=F.max("movement"))
+        scores, movement = checked.lookup, checked.measures["movement"]
+    return nodes.rows.join(scores, "source").select(
+        F.col("source").alias("node"),
+        "links",
+        F.try_divide("previous", F.lit(nodes.count)).alias("score"),
     )
 
 
-def _chebyshev_mixes(damping: float) -> Iterator[float]:
-    yield 1.0
-    mix = 2.0
-    while True:
-        mix = 1 / (1 - damping**2 * mix / 4)
-        yield mix
-
-
-def _step(transitions: DataFrame, scores: DataFrame, damping: float, mix: float) -> DataFrame:
+def _step(transitions: DataFrame, scores: DataFrame, damping: float) -> DataFrame:
     """Advance the scores; `movement` is how far a plain step would take the `previous` ones."""
+    mix = 2 / (1 + math.sqrt(1 - damping**2))
     is_own = F.col("source") == F.col("target")
     stepped = 1 - damping + damping * F.sum(F.col("score") * F.col("share"))
     current, previous = (F.max(F.when(is_own, F.col(name))) for name in ("score", "previous"))
     return (
-        transitions.join(scores.withColumnRenamed("node", "source"), "source")
-        .groupBy(F.col("target").alias("node"))
-        .agg(
-            (previous + mix * (stepped - previous)).alias("score"),
-            current.alias("previous"),
-            F.abs(stepped - current).alias("movement"),
-        )
+        transitions.join(scores, "source")
+        .groupBy("target")
+        .agg(previous + mix * (stepped - previous), current, F.abs(stepped - current))
+        .toDF("source", "score", "previous", "movement")
     )

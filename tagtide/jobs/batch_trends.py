@@ -10,6 +10,7 @@ from tagtide.jobs.runs import latest_run, new_run, read_document
 from tagtide.operators import history
 from tagtide.schemas import DOUBLE, LONG, TEXT, schema_of
 from tagtide.scratch import write_and_read
+from tagtide.session import side_by_side
 
 BATCH_RESULTS = schema_of(execution_time=DOUBLE, total_records=LONG, top_hashtag=TEXT)
 
@@ -25,19 +26,27 @@ def run_batch_job(counts: DataFrame, output: str) -> DataFrame:
     """
     spark = counts.sparkSession
     run = new_run(spark, output)
+
+    def write_top_hashtags() -> str:
+        top = write_and_read(history.top_hashtags(counts), run.child("top_hashtags"))
+        best = top.where("position = 1").first()
+        return best.hashtag if best else history.NO_HASHTAG
+
+    def write_active_windows() -> None:
+        history.active_windows(counts).write.parquet(run.child("active_windows"))
+
+    def write_trends() -> None:
+        trends = write_and_read(history.hashtag_trends(counts), run.child("hashtag_trends"))
+        trends.orderBy("window_start", "position").limit(_SHOWN_TRENDS).show(truncate=False)
+
     started = time.perf_counter()
-    total_records = counts.count()
-    top = write_and_read(history.top_hashtags(counts), run.child("top_hashtags"))
-    history.active_windows(counts).write.parquet(run.child("active_windows"))
-    trends = write_and_read(history.hashtag_trends(counts), run.child("hashtag_trends"))
-    trends.orderBy("window_start", "position").limit(_SHOWN_TRENDS).show(truncate=False)
-    execution_time = time.perf_counter() - started
-
-    best = top.where("position = 1").first()
+    total_records, top_hashtag, *_ = side_by_side(
+        spark, counts.count, write_top_hashtags, write_active_windows, write_trends
+    )
     metrics = {
-        "execution_time": execution_time,
+        "execution_time": time.perf_counter() - started,
         "total_records": total_records,
-        "top_hashtag": best.hashtag if best else history.NO_HASHTAG,
+        "top_hashtag": top_hashtag,
     }
     run.write_json(_RESULTS_FILE, metrics)
     return read_document(spark, run.child(_RESULTS_FILE), BATCH_RESULTS)

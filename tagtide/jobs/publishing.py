@@ -13,6 +13,7 @@ from tagtide.operators.messages import as_messages
 from tagtide.operators.tweets import timed_tweets
 from tagtide.operators.windows import hashtag_counts, window_summaries
 from tagtide.schemas import COUNT_MESSAGE, SUMMARY_MESSAGE, TWEET_MESSAGE
+from tagtide.scratch import materialize
 from tagtide.sources.topics import Topic
 
 
@@ -35,6 +36,6 @@ def publish_summaries(tweets: DataFrame, topic: Topic) -> DataFrame:
 
 
 def _publish(rows: DataFrame, key: list[str], message: StructType, topic: Topic) -> DataFrame:
-    messages = as_messages(rows, message, *key, F.lit(topic.name).alias("topic"))
+    messages = materialize(as_messages(rows, message, *key))
     topic.publish(messages)
-    return messages
+    return messages.select(*key, F.lit(topic.name).alias("topic"), "value")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +24,7 @@ class Workspace:
     root: str
     kafka_servers: str | None = None
     database: Database | None = None
+    kafka_options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str) -> Workspace:
@@ -40,7 +42,7 @@ class Workspace:
     def topic(self, name: str) -> Topic:
         """A topic on the brokers, or else a folder that stands in for it."""
         if self.kafka_servers:
-            return KafkaTopic(self.spark, self.kafka_servers, name)
+            return KafkaTopic(self.spark, self.kafka_servers, name, options=self.kafka_options)
         folder = Folder(self.spark, self.path(f"topics/{name}"))
         folder.create()
         return FolderTopic(self.spark, folder.path, name)

@@ -17,7 +17,7 @@ from tagtide.functions.times import DAY, HOUR
 from tagtide.models.training import feature_vector, fit_and_save, latest_midnight
 from tagtide.operators.ranking import top_per_group
 from tagtide.operators.trends import chart_order, own_windows, timeline
-from tagtide.scratch import materialize
+from tagtide.scratch import as_lookup, materialize, store
 
 HORIZON = HOUR
 
@@ -39,8 +39,8 @@ def breakout_examples(volumes: DataFrame, chart_size: int = 10) -> DataFrame:
 
     Only the outcome looks at windows later than the row's own.
     """
-    chart = materialize(top_per_group(volumes, ["window_start"], chart_order(), chart_size))
-    entry = chart.groupBy("window_start").agg(F.log1p(F.min("volume")).alias("entry_level"))
+    chart = store(top_per_group(volumes, ["window_start"], chart_order(), chart_size))
+    entry = chart.rows.groupBy("window_start").agg(F.log1p(F.min("volume")).alias("entry_level"))
     times_charted = F.count("position")
     now = timedelta(0)
     columns = {
@@ -57,10 +57,10 @@ def breakout_examples(volumes: DataFrame, chart_size: int = 10) -> DataFrame:
         columns[f"level_{name}"] = F.log1p(F.sum("volume").over(past))
         columns[f"charted_{name}"] = F.log1p(times_charted.over(past))
     return (
-        volumes.join(chart.drop("volume"), ["window_start", "hashtag"], "left")
+        volumes.join(chart.lookup.drop("volume"), ["window_start", "hashtag"], "left")
         .withColumns(columns)
         .where(F.col("position").isNull())
-        .join(entry, "window_start")
+        .join(as_lookup(entry, chart), "window_start")
         .drop("position")
     )
 

@@ -6,8 +6,10 @@ over horizons from the last window to its whole past, and at the same hour on ot
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tagtide.functions.times import DAY, HOUR, WINDOW, microseconds
@@ -18,6 +20,7 @@ from tagtide.scratch import materialize
 
 MIN_ACTIVE_WINDOWS = 24
 
+_NOW = timedelta(0)
 _HORIZONS = {"last_window": WINDOW, "last_hour": HOUR, "last_4_hours": 4 * HOUR, "last_day": DAY}
 _FEATURES = (*_HORIZONS, "whole_past", "same_hour")
 
@@ -28,16 +31,31 @@ def established_hashtags(volumes: DataFrame, min_windows: int = MIN_ACTIVE_WINDO
 
 
 def forecast_examples(volumes: DataFrame, hashtags: DataFrame) -> DataFrame:
-    """Each of `hashtags` in every window, with features taken from earlier windows only."""
-    mean_level = F.avg(F.log1p("volume"))
-    own, same_hour = timeline("hashtag"), timeline("hashtag", F.hour("window_start"))
-    frames = {name: own.rangeBetween(-microseconds(span), -1) for name, span in _HORIZONS.items()}
-    frames["whole_past"] = own.rangeBetween(Window.unboundedPreceding, -1)
-    frames["same_hour"] = same_hour.rangeBetween(Window.unboundedPreceding, -1)
+    """Each of `hashtags` in every window, with features taken from earlier windows only.
+
+    Means are differences of running sums, as Spark would add up a sliding frame anew for each row.
+    """
+
+    def older_than(age: timedelta, *series: Column) -> WindowSpec:
+        end = -microseconds(age) - 1
+        return timeline("hashtag", *series).rangeBetween(Window.unboundedPreceding, end)
+
+    def mean_level(span: timedelta) -> Column:
+        total, windows = (
+            measure.over(older_than(_NOW)) - measure.over(older_than(span))
+            for measure in (F.sum("level"), F.count("level"))
+        )
+        return F.try_divide(total, windows)
+
+    features = {name: mean_level(span) for name, span in _HORIZONS.items()}
+    features["whole_past"] = F.avg("level").over(older_than(_NOW))
+    features["same_hour"] = F.avg("level").over(older_than(_NOW, F.hour("window_start")))
     return (
         zero_filled(volumes, hashtags)
-        .withColumns({name: mean_level.over(frame) for name, frame in frames.items()})
-        .withColumns({name: F.coalesce(name, "whole_past", F.lit(0.0)) for name in frames})
+        .withColumn("level", F.log1p("volume"))
+        .withColumns(features)
+        .withColumns({name: F.coalesce(name, "whole_past", F.lit(0.0)) for name in features})
+        .drop("level")
     )
 
 

@@ -19,7 +19,7 @@ from tagtide.models.training import (
     hold_out_latest_day,
 )
 from tagtide.operators.tweets import known_reactions, worded_tweets
-from tagtide.scratch import materialize, materialize_measuring
+from tagtide.scratch import as_lookup, materialize, store
 
 _KINDS = ("author", "hashtags", "words", "place", "hour")
 _FEATURES = (*(f"{kind}_effect" for kind in _KINDS), "hashtag_count", "word_count")
@@ -34,24 +34,22 @@ def train_likes_model(tweets: DataFrame, model_path: str) -> None:
     The weights are fitted to effects taken from other folds; a tweet's own likes inside its
     effects would make rare traits look far more telling than they are.
     """
-    described, measured = materialize_measuring(
-        _described(tweets.where(F.col("likes") >= 0)), mean=F.avg(F.log1p("likes"))
-    )
+    described = materialize(_described(tweets.where(F.col("likes") >= 0)))
+    mean = described.agg(F.avg(F.log1p("likes"))).first()[0]
     traits = _traits(described).withColumn("fold", F.pmod(F.xxhash64("record_id"), F.lit(_FOLDS)))
-    folds = materialize(
+    folds = store(
         traits.groupBy("trait", "fold").agg(
-            F.count("*").alias("tweets"),
-            F.sum(F.log1p("likes") - F.lit(measured["mean"])).alias("excess"),
+            F.count("*").alias("tweets"), F.sum(F.log1p("likes") - F.lit(mean)).alias("excess")
         )
     )
-    effects = folds.groupBy("trait").agg(_effect(F.sum("excess"), F.sum("tweets")))
+    effects = folds.rows.groupBy("trait").agg(_effect(F.sum("excess"), F.sum("tweets")))
     effects.write.parquet(f"{model_path}/effects")
 
     excess, count = (
         F.sum(name).over(Window.partitionBy("trait")) - F.col(name) for name in ("excess", "tweets")
     )
-    out_of_fold = folds.select("trait", "fold", _effect(excess, count))
-    examples = _examples(described, traits.join(out_of_fold, ["trait", "fold"]))
+    out_of_fold = as_lookup(folds.rows.select("trait", "fold", _effect(excess, count)), folds)
+    examples = materialize(_examples(traits.join(out_of_fold, ["trait", "fold"])))
     regression = LinearRegression(solver="normal", regParam=1e-3)
     fit_and_save(regression, examples, _FEATURES, F.log1p("likes"), f"{model_path}/weights")
 
@@ -60,8 +58,7 @@ def predict_likes(tweets: DataFrame, model_path: str) -> DataFrame:
     """Each tweet's known `likes`, if any, and the saved model's `predicted_likes`."""
     effects = tweets.sparkSession.read.parquet(f"{model_path}/effects")
     weights = LinearRegressionModel.load(f"{model_path}/weights")
-    described = materialize(_described(tweets))
-    examples = _examples(described, _traits(described).join(effects, "trait"))
+    examples = _examples(_traits(_described(tweets)).join(as_lookup(effects), "trait", "left"))
     return weights.transform(examples.select("*", feature_vector(_FEATURES))).select(
         "record_id", "likes", from_log_scale("prediction").alias("predicted_likes")
     )
@@ -100,18 +97,15 @@ def _effect(excess: Column, tweets: Column) -> Column:
     return (excess / (tweets + _PRIOR_TWEETS)).alias("effect")
 
 
-def _examples(described: DataFrame, trait_effects: DataFrame) -> DataFrame:
-    effects = {
-        f"{kind}_effect": F.avg(F.when(F.col("kind") == index, F.col("effect")))
-        for index, kind in enumerate(_KINDS)
-    }
-    per_tweet = trait_effects.groupBy("record_id").agg(
-        *(effect.alias(name) for name, effect in effects.items())
+def _examples(trait_effects: DataFrame) -> DataFrame:
+    """One row of `_FEATURES` per tweet, from the `effect` of each of its traits."""
+    is_kind = {kind: F.col("kind") == index for index, kind in enumerate(_KINDS)}
+    effects = (
+        F.coalesce(F.avg(F.when(matches, F.col("effect"))), F.lit(0.0)).alias(f"{kind}_effect")
+        for kind, matches in is_kind.items()
     )
-    counts = described.select(
-        "record_id",
-        "likes",
-        F.log1p(F.size("hashtags")).alias("hashtag_count"),
-        F.log1p(F.size("words")).alias("word_count"),
+    return trait_effects.groupBy("record_id", "likes").agg(
+        *effects,
+        F.log1p(F.count_if(is_kind["hashtags"])).alias("hashtag_count"),
+        F.log1p(F.count_if(is_kind["words"])).alias("word_count"),
     )
-    return counts.join(per_tweet, "record_id", "left").fillna(0.0, list(effects))

@@ -14,14 +14,16 @@ from tagtide.functions.aggregates import exact_sum
 from tagtide.functions.text import or_empty
 from tagtide.graph.edges import both_ways
 from tagtide.models.training import best_hashtags
-from tagtide.operators.authors import tweets_per_author
-from tagtide.operators.cooccurrence import hashtag_baskets, hashtag_support, pair_counts
+from tagtide.operators.cooccurrence import as_baskets, hashtag_support, pair_counts
 from tagtide.operators.ranking import number_rows
-from tagtide.operators.tweets import has_author
-from tagtide.scratch import materialize
+from tagtide.operators.tweets import distinct_tweets, has_author, mentions
+from tagtide.scratch import Stored, as_lookup, materialize, store
+from tagtide.session import shuffle_partitions
 
 # A confidence is shrunk as if the hashtag had been seen alone in this many more tweets.
 _PRIOR_TWEETS = 10
+_MIN_RULE_TWEETS = 2
+_PAGE = 1000
 
 
 def recommend_hashtags(
@@ -31,23 +33,23 @@ def recommend_hashtags(
 
     Where the rules yield fewer than `limit`, the hashtags with the most authors fill the list.
     """
-    tweets = tweets.where(has_author())
-    used = materialize(tweets_per_author(tweets))
+    authored = materialize(distinct_tweets(tweets.where(has_author()), "user_id"))
+    used = store(mentions(authored).groupBy("user_id", "hashtag").agg(F.count("*").alias("tweets")))
     vouched = (
-        used.withColumnRenamed("hashtag", "source")
-        .join(_rules(tweets, min_confidence), "source")
+        used.rows.withColumnRenamed("hashtag", "source")
+        .join(as_lookup(_rules(as_baskets(authored), min_confidence)), "source")
         .select(
             "user_id",
             F.col("target").alias("hashtag"),
             (F.col("tweets") * F.col("confidence")).alias("score"),
         )
     )
-    accounts = used.groupBy("user_id").agg(F.count("*").alias("used_hashtags"))
+    accounts = used.rows.groupBy("user_id").agg(F.count("*").alias("used_hashtags"))
     candidates = (
         vouched.unionByName(_popular_choices(used, accounts, limit), allowMissingColumns=True)
         .groupBy("user_id", "hashtag")
         .agg(exact_sum(F.col("score")).alias("score"), F.min("position").alias("popularity"))
-        .join(used, ["user_id", "hashtag"], "anti")
+        .join(used.rows, ["user_id", "hashtag"], "anti")
     )
     order = [F.desc_nulls_last("score"), F.asc_nulls_last("popularity")]
     best = best_hashtags(candidates, "user_id", order, limit)
@@ -56,24 +58,30 @@ def recommend_hashtags(
     )
 
 
-def _rules(tweets: DataFrame, min_confidence: float) -> DataFrame:
+def _rules(baskets: Stored, min_confidence: float) -> DataFrame:
     """The `confidence` that a tweet with the hashtag `source` also holds `target`."""
-    baskets = hashtag_baskets(tweets)
-    links = pair_counts(baskets, min_tweets=2).toDF("source", "target", "together")
+    links = pair_counts(baskets, _MIN_RULE_TWEETS).toDF("source", "target", "together")
     confidence = F.col("together") / (F.col("tweets") + _PRIOR_TWEETS)
     return (
         both_ways(links)
-        .join(hashtag_support(baskets).withColumnRenamed("hashtag", "source"), "source")
+        .join(hashtag_support(baskets, _MIN_RULE_TWEETS).toDF("source", "tweets"), "source")
         .select("source", "target", confidence.alias("confidence"))
         .where(F.col("confidence") >= min_confidence)
     )
 
 
-def _popular_choices(used: DataFrame, accounts: DataFrame, limit: int) -> DataFrame:
-    """For each account, so many of the most popular hashtags that `limit` must be new to it."""
-    authors = used.groupBy("hashtag").count()
+def _popular_choices(used: Stored, accounts: DataFrame, limit: int) -> DataFrame:
+    """For each account, so many of the most popular hashtags that `limit` must be new to it.
+
+    An automated account can need millions, so they are dealt out to the tasks in pages.
+    """
+    authors = used.rows.groupBy("hashtag").count()
     ranking = number_rows(authors, [], [F.desc("count"), "hashtag"]).drop("count")
-    positions = F.sequence(F.lit(1).cast("long"), F.col("used_hashtags") + limit)
-    return accounts.select("user_id", F.explode(positions).alias("position")).join(
-        ranking, "position"
+    last = F.col("used_hashtags") + limit
+    page = F.sequence("page_start", F.least(F.col("page_start") + _PAGE - 1, last))
+    return (
+        accounts.withColumn("page_start", F.explode(F.sequence(F.lit(1), last, F.lit(_PAGE))))
+        .repartition(shuffle_partitions(accounts.sparkSession), "user_id", "page_start")
+        .select("user_id", F.explode(page).alias("position"))
+        .join(as_lookup(ranking, used), "position")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.aggregates import sum_or_zero
 from tagtide.models.forecast import MIN_ACTIVE_WINDOWS
-from tagtide.scratch import materialize_counting, write_and_read
+from tagtide.scratch import store, write_and_read
 
 _HOURS = range(24)
 
@@ -36,19 +36,19 @@ def cluster_rhythms(
 
     Returns each hashtag's `cluster` and its Euclidean `distance` from that mean.
     """
-    profiles, size = materialize_counting(daily_profiles(volumes))
-    if size:
-        points = profiles.withColumn("features", array_to_vector("profile"))
+    profiles = store(daily_profiles(volumes))
+    if profiles.count:
+        points = profiles.rows.withColumn("features", array_to_vector("profile"))
         kmeans = KMeans(k=clusters, seed=seed, maxIter=50, predictionCol="cluster")
         members = kmeans.fit(points).transform(points)
     else:
-        members = profiles.withColumn("cluster", F.lit(0))
+        members = profiles.rows.withColumn("cluster", F.lit(0))
     mean_profile = F.array(*(F.avg(F.col("profile")[hour]) for hour in _HOURS))
     means = members.groupBy("cluster").agg(
         F.count("*").alias("members"), mean_profile.alias("mean_profile")
     )
     squares = F.zip_with("profile", "mean_profile", lambda own, mean: F.pow(own - mean, 2))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return members.join(write_and_read(means, profiles_path), "cluster").select(
+    return members.join(F.broadcast(write_and_read(means, profiles_path)), "cluster").select(
         "hashtag", "peak_hour", "cluster", distance.alias("distance")
     )

@@ -15,7 +15,7 @@ from tagtide.functions.aggregates import exact_sum
 from tagtide.functions.text import or_empty
 from tagtide.models.training import best_hashtags, hold_out_latest_day
 from tagtide.operators.tweets import mentions, worded_tweets
-from tagtide.scratch import materialize, materialize_counting, write_and_read
+from tagtide.scratch import as_lookup, materialize, store
 
 # A weight is shrunk as if the word had been seen in this many more, uninformative tweets.
 _PRIOR_TWEETS = 20
@@ -23,9 +23,10 @@ _PRIOR_TWEETS = 20
 
 def train_suggester(tweets: DataFrame, model_path: str, min_weight: float = 0.02) -> None:
     """Learn the rules that two tweets support and that weigh `min_weight`, and save them."""
-    worded, total = materialize_counting(worded_tweets(tweets))
-    shares = mentions(worded).groupBy("hashtag").agg((F.count("*") / max(total, 1)).alias("share"))
-    shares = write_and_read(shares, f"{model_path}/hashtags")
+    worded = materialize(worded_tweets(tweets))
+    share = (F.count("*") / max(worded.count(), 1)).alias("share")
+    shares = store(mentions(worded).groupBy("hashtag").agg(share))
+    shares.rows.write.parquet(f"{model_path}/hashtags")
     uses = worded.select(F.explode("words").alias("word"), "hashtags")
     word_tweets = uses.groupBy("word").agg(F.count("*").alias("word_tweets"))
     surplus = F.col("count") - F.col("word_tweets") * F.col("share")
@@ -35,8 +36,8 @@ def train_suggester(tweets: DataFrame, model_path: str, min_weight: float = 0.02
         .groupBy("word", "hashtag")
         .count()
         .where(F.col("count") >= 2)
-        .join(word_tweets, "word")
-        .join(shares, "hashtag")
+        .join(as_lookup(word_tweets), "word")
+        .join(shares.lookup, "hashtag")
         .select("word", "hashtag", weight.alias("weight"))
         .where(F.col("weight") >= min_weight)
     )
@@ -51,7 +52,7 @@ def suggest_hashtags(tweets: DataFrame, model_path: str, limit: int = 5) -> Data
     worded = materialize(worded_tweets(tweets))
     scores = (
         worded.select("record_id", F.explode("words").alias("word"))
-        .join(read.parquet(f"{model_path}/rules"), "word")
+        .join(as_lookup(read.parquet(f"{model_path}/rules")), "word")
         .groupBy("record_id", "hashtag")
         .agg(exact_sum(F.col("weight")).alias("score"))
     )

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from tagtide.operators.ranking import top_per_group
 from tagtide.operators.tweets import mentions, worded_tweets
 from tagtide.schemas import schema_of
-from tagtide.scratch import materialize, materialize_counting, write_and_read
+from tagtide.scratch import Stored, as_lookup, materialize, store
+from tagtide.session import shuffle_partitions
 
 HASHTAG_TOPIC = (
     "hashtag string, tweets long, position int, topic int, share double, words array<string>"
@@ -29,6 +30,10 @@ _MAX_WORD_SHARE = 0.03
 _MIN_WORD_TWEETS = 3
 _MIN_TOPIC_SHARE = 0.1
 _TYPICAL_WORDS = 8
+# The model is updated once per mini-batch. The more documents, the fewer passes it needs.
+_UPDATES = 20
+_BATCH_DOCUMENTS = 1000
+_MIN_PASSES = 2
 
 
 def describe_hashtags(
@@ -39,15 +44,17 @@ def describe_hashtags(
     A row gives a topic's `position` and `share` among the hashtag's words and the `words` that
     are typical of it. The first topic is always given, others if they reach a tenth.
     """
-    worded, total = materialize_counting(worded_tweets(tweets))
-    vocabulary = write_and_read(_vocabulary(worded, total), f"{model_path}/vocabulary")
-    documents, size = materialize_counting(_documents(worded, vocabulary, min_tweets))
-    if not size:
+    worded = materialize(worded_tweets(tweets))
+    vocabulary = store(_vocabulary(worded))
+    vocabulary.rows.write.parquet(f"{model_path}/vocabulary")
+    pooled = store(_documents(worded, vocabulary, min_tweets))
+    if not pooled.count:
         return tweets.sparkSession.createDataFrame([], HASHTAG_TOPIC)
 
-    tasks = int(tweets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    documents = documents.repartition(tasks, "hashtag").sortWithinPartitions("hashtag")
-    lda = LDA(k=topics, seed=seed, maxIter=20, subsamplingRate=0.5, learningOffset=1.0)
+    tasks = shuffle_partitions(tweets.sparkSession)
+    documents = pooled.rows.repartition(tasks, "hashtag").sortWithinPartitions("hashtag")
+    batch_share = min(max(_BATCH_DOCUMENTS / pooled.count, _MIN_PASSES / _UPDATES), 0.5)
+    lda = LDA(k=topics, seed=seed, maxIter=_UPDATES, subsamplingRate=batch_share, learningOffset=1)
     model = lda.fit(documents)
     model.save(f"{model_path}/topics")
     mixture = F.posexplode(vector_to_array("topicDistribution")).alias("topic", "share")
@@ -55,15 +62,15 @@ def describe_hashtags(
     return (
         top_per_group(shares, ["hashtag"], [F.desc("share"), "topic"], topics)
         .where((F.col("position") == 1) | (F.col("share") >= _MIN_TOPIC_SHARE))
-        .join(materialize(_typical_words(model, vocabulary)), "topic")
+        .join(as_lookup(_typical_words(model, vocabulary.rows)), "topic")
         .select("hashtag", "tweets", "position", "topic", "share", "words")
     )
 
 
-def _vocabulary(worded: DataFrame, total: int) -> DataFrame:
+def _vocabulary(worded: DataFrame) -> DataFrame:
     """The words that are neither stop words nor too rare, with an `index` from 0."""
     order = [F.desc("count"), F.asc("word")]
-    most = max(total * _MAX_WORD_SHARE, 10 * _MIN_WORD_TWEETS)
+    most = max(worded.count() * _MAX_WORD_SHARE, 10 * _MIN_WORD_TWEETS)
     return (
         worded.select(F.explode("words").alias("word"))
         .groupBy("word")
@@ -75,19 +82,19 @@ def _vocabulary(worded: DataFrame, total: int) -> DataFrame:
     )
 
 
-def _documents(worded: DataFrame, vocabulary: DataFrame, min_tweets: int) -> DataFrame:
+def _documents(worded: DataFrame, vocabulary: Stored, min_tweets: int) -> DataFrame:
     tagged = mentions(worded)
     trending = tagged.groupBy("hashtag").agg(F.count("*").alias("tweets"))
     cells = F.sort_array(F.collect_list(F.struct("index", "count")))
     return (
         tagged.select("hashtag", F.explode("words").alias("word"))
-        .groupBy("hashtag", "word")
+        .join(vocabulary.lookup, "word")
+        .groupBy("hashtag", "index")
         .count()
-        .join(vocabulary, "word")
         .groupBy("hashtag")
         .agg(cells.alias("cells"))
         .join(trending.where(F.col("tweets") >= min_tweets), "hashtag")
-        .select("hashtag", "tweets", _sparse_vector("cells", vocabulary.count()).alias("features"))
+        .select("hashtag", "tweets", _sparse_vector("cells", vocabulary.count).alias("features"))
     )
 
 

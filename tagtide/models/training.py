@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.operators.ranking import top_per_group
-from tagtide.scratch import materialize_counting
 
 _MAX_LOG_COUNT = math.log(2**63)
 
@@ -41,12 +40,13 @@ def from_log_scale(prediction: str) -> Column:
 def fit_and_save(
     estimator: Estimator, examples: DataFrame, features: Sequence[str], label: Column, path: str
 ) -> None:
-    """Fit a model and save it. Without examples it is fitted to one row of zeros, and so
-    predicts zero; a job on a table's first day then runs through instead of failing."""
-    training, size = materialize_counting(
-        examples.select(*features, label.cast("double").alias("label"))
-    )
-    if not size:
+    """Fit a model to `examples`, which it reads several times, and save it.
+
+    Without examples it is fitted to one row of zeros, and so predicts zero; a job on a table's
+    first day then runs through instead of failing.
+    """
+    training = examples.select(*features, label.cast("double").alias("label"))
+    if training.isEmpty():
         zeros = (F.lit(0.0).alias(name) for name in training.columns)
         training = training.sparkSession.range(1).select(*zeros)
     estimator.fit(training.select(feature_vector(features), "label")).save(path)

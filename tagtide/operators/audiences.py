@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tagtide.operators.ranking import number_rows
 from tagtide.operators.tweets import has_author, mentions
-from tagtide.scratch import materialize
+from tagtide.scratch import Stored, as_lookup, materialize, store
 
 
 def similar_audiences(
@@ -27,12 +27,12 @@ def similar_audiences(
         raise ValueError("min_jaccard must lie in (0, 1]")
     threshold = Fraction(str(min_jaccard))
     uses = mentions(tweets.where(has_author()))
-    members = materialize(uses.select("hashtag", "user_id").distinct())
+    members = store(uses.select("hashtag", "user_id").distinct())
     candidates = _candidates(_leading_members(members, threshold, min_accounts), threshold)
     shared = F.col("shared_authors")
     return (
-        candidates.join(members.withColumnRenamed("hashtag", "hashtag_a"), "hashtag_a")
-        .join(members.withColumnRenamed("hashtag", "hashtag_b"), ["hashtag_b", "user_id"])
+        candidates.join(members.rows.withColumnRenamed("hashtag", "hashtag_a"), "hashtag_a")
+        .join(members.rows.withColumnRenamed("hashtag", "hashtag_b"), ["hashtag_b", "user_id"])
         .groupBy(*candidates.columns)
         .agg(F.count("*").alias("shared_authors"))
         .where(_suffices(shared, threshold))
@@ -60,12 +60,13 @@ def _size_class(size: Column) -> Column:
     return F.length(F.bin(size))
 
 
-def _leading_members(members: DataFrame, threshold: Fraction, min_accounts: int) -> DataFrame:
+def _leading_members(members: Stored, threshold: Fraction, min_accounts: int) -> DataFrame:
     """The first members of each audience, so many that the rest alone are too few to match."""
-    sizes = members.groupBy("hashtag").agg(F.count("*").alias("size"))
-    breadth = members.groupBy("user_id").agg(F.count("*").alias("breadth"))
-    weighed = members.join(sizes.where(F.col("size") >= min_accounts), "hashtag").join(
-        breadth, "user_id"
+    sizes = members.rows.groupBy("hashtag").agg(F.count("*").alias("size"))
+    breadth = members.rows.groupBy("user_id").agg(F.count("*").alias("breadth"))
+    large_enough = as_lookup(sizes.where(F.col("size") >= min_accounts), members)
+    weighed = members.rows.join(large_enough, "hashtag").join(
+        as_lookup(breadth, members), "user_id"
     )
     return (
         number_rows(materialize(weighed), ["hashtag"], ["breadth", "user_id"])

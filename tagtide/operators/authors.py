@@ -9,26 +9,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.aggregates import leader
-from tagtide.functions.text import digest, or_empty
+from tagtide.functions.text import or_empty
 from tagtide.operators.tweets import distinct_tweets, has_author, mentions, timed_tweets
 from tagtide.operators.windows import in_windows
-from tagtide.scratch import materialize
-
-
-def tweets_per_author(tweets: DataFrame) -> DataFrame:
-    """How many `tweets` each account wrote with each hashtag."""
-    return (
-        mentions(distinct_tweets(tweets.where(has_author()), "user_id"))
-        .groupBy("hashtag", "user_id")
-        .agg(F.count("*").alias("tweets"))
-    )
+from tagtide.scratch import as_lookup, materialize
 
 
 def author_concentration(tweets: DataFrame) -> DataFrame:
     """Per hashtag: its authors, the busiest one's share, and the sum of all squared shares."""
     total = F.sum("tweets")
     return (
-        tweets_per_author(tweets)
+        mentions(distinct_tweets(tweets.where(has_author()), "user_id"))
+        .groupBy("hashtag", "user_id")
+        .agg(F.count("*").alias("tweets"))
         .groupBy("hashtag")
         .agg(
             total.alias("tweets"),
@@ -60,42 +53,24 @@ def adoption(tweets: DataFrame) -> DataFrame:
 def coordinated_posts(tweets: DataFrame, min_accounts: int = 5) -> DataFrame:
     """The texts that at least `min_accounts` accounts posted within one window.
 
-    Texts are grouped by their digest; the text itself is fetched only for the groups found.
+    Nearly all texts are unique. A first pass therefore shuffles only a hash of each, and the
+    texts themselves are grouped just for the hashes that occur often enough.
     """
     usable = in_windows(timed_tweets(tweets.where(has_author() & (F.trim("content") != ""))))
-    group = ["window_start", "digest"]
-    posts = materialize(
-        distinct_tweets(
-            usable.withColumn("digest", digest(F.col("content"))), *group, "user_id", "event_time"
-        )
-    )
-    rings = materialize(
-        posts.groupBy(*group)
-        .agg(
-            F.count_distinct("user_id").alias("accounts"),
-            F.count("*").alias("tweets"),
-            F.min("event_time").alias("first_time"),
-            F.max("event_time").alias("last_time"),
-            F.min("record_id").alias("record_id"),
-        )
-        .where(F.col("accounts") >= min_accounts)
+    text = ["window_start", "content"]
+    hashed = usable.withColumn("hash", F.xxhash64(*text))
+    repeated = hashed.groupBy("hash").count().where(F.col("count") >= min_accounts)
+    suspects = hashed.join(as_lookup(repeated.select("hash")), "hash", "semi")
+    posts = materialize(distinct_tweets(suspects, *text, "user_id", "event_time"))
+    rings = posts.groupBy(*text).agg(
+        F.count_distinct("user_id").alias("accounts"),
+        F.count("*").alias("tweets"),
+        F.min("event_time").alias("first_time"),
+        F.max("event_time").alias("last_time"),
     )
-    hashtags = (
-        mentions(posts.join(rings, group, "semi"))
-        .groupBy(*group)
-        .agg(F.sort_array(F.collect_set("hashtag")).alias("hashtags"))
-    )
-    texts = tweets.select("record_id", "content").join(rings, "record_id", "semi").distinct()
+    hashtags = mentions(posts).groupBy(*text).agg(F.collect_set("hashtag").alias("hashtags"))
     return (
-        rings.join(hashtags, group, "left")
-        .join(texts, "record_id")
-        .select(
-            "window_start",
-            "content",
-            "accounts",
-            "tweets",
-            "first_time",
-            "last_time",
-            or_empty(F.col("hashtags")).alias("hashtags"),
-        )
+        rings.where(F.col("accounts") >= min_accounts)
+        .join(hashtags, text, "left")
+        .withColumn("hashtags", F.sort_array(or_empty(F.col("hashtags"))))
     )

@@ -11,36 +11,50 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.aggregates import sum_or_zero
 from tagtide.operators.tweets import distinct_tweets, mentions
-from tagtide.scratch import materialize, materialize_counting
+from tagtide.scratch import Stored, as_lookup, materialize, store
+from tagtide.session import shuffle_partitions
 
 MIN_LINK_TWEETS = 3
-# Baskets beyond this size are expanded by many tasks instead of one.
+
+# Baskets beyond this size are pruned, and expanded by many tasks instead of one.
 _LONG_BASKET = 16
+# That takes another pass, which is saved if no basket is huge and the long ones are rare.
+_HUGE_BASKET = 256
+_CHEAP_MEAN_PAIRS = 16
+
+
+def hashtag_baskets(tweets: DataFrame) -> Stored:
+    """The archive's tweets `as_baskets`."""
+    return as_baskets(distinct_tweets(tweets))
 
 
-def hashtag_baskets(tweets: DataFrame) -> DataFrame:
-    """The distinct non-empty hashtag sets, each with an id and the number of its `tweets`.
+def as_baskets(sets: DataFrame) -> Stored:
+    """The distinct non-empty sorted sets `hashtags`, each with an id and its number of `tweets`.
 
     A set that a campaign repeats a million times is one row from here on.
     """
-    return materialize(
-        distinct_tweets(tweets)
-        .groupBy("hashtags")
+    size = F.size("hashtags").cast("long")
+    return store(
+        sets.groupBy("hashtags")
         .agg(F.min("record_id").alias("basket"), F.count("*").alias("tweets"))
-        .where(F.size("hashtags") > 0)
+        .where(size > 0),
+        tagged_tweets=sum_or_zero("tweets"),
+        pairs=sum_or_zero(size * (size - 1) / 2),
+        huge_baskets=F.count_if(size > _HUGE_BASKET),
     )
 
 
-def hashtag_support(baskets: DataFrame) -> DataFrame:
-    """The number of `tweets` that hold each hashtag."""
-    return mentions(baskets).groupBy("hashtag").agg(F.sum("tweets").alias("tweets"))
+def hashtag_support(baskets: Stored, min_tweets: int) -> DataFrame:
+    """A lookup of the hashtags that `min_tweets` or more hold, with their number of `tweets`."""
+    support = mentions(baskets.rows).groupBy("hashtag").agg(F.sum("tweets").alias("tweets"))
+    return as_lookup(support.where(F.col("tweets") >= min_tweets), baskets)
 
 
-def _without_rare_hashtags(baskets: DataFrame, support: DataFrame, min_tweets: int) -> DataFrame:
-    """Remove the hashtags that are too rare alone to be frequent in any combination."""
+def _restricted(baskets: DataFrame, hashtags: DataFrame) -> DataFrame:
+    """The baskets with only those of their entries that are among `hashtags`."""
     return (
         mentions(baskets)
-        .join(support.where(F.col("tweets") >= min_tweets), "hashtag", "semi")
+        .join(hashtags, "hashtag", "semi")
         .groupBy("basket", "tweets")
         .agg(F.sort_array(F.collect_list("hashtag")).alias("hashtags"))
     )
@@ -56,19 +70,14 @@ def _take_next(rows: DataFrame) -> DataFrame:
     )
 
 
-def pair_counts(baskets: DataFrame, min_tweets: int = MIN_LINK_TWEETS) -> DataFrame:
+def pair_counts(baskets: Stored, min_tweets: int = MIN_LINK_TWEETS) -> DataFrame:
     """The pairs `hashtag_a` < `hashtag_b` that at least `min_tweets` hold, with `pair_tweets`.
 
     Pairs are generated inside each distinct basket and summed before the shuffle, so there is
-    no join on a hashtag. Long baskets first lose their rare hashtags and are then split up.
+    no join on a hashtag.
     """
-    is_long = F.size("hashtags") > _LONG_BASKET
-    pruned = _without_rare_hashtags(baskets.where(is_long), hashtag_support(baskets), min_tweets)
-    tasks = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = _take_next(pruned).repartition(tasks, "basket", "hashtag")
     return (
-        _take_next(baskets.where(~is_long))
-        .unionByName(spread)
+        _pair_starts(baskets, min_tweets)
         .select(
             F.col("hashtag").alias("hashtag_a"), F.explode("hashtags").alias("hashtag_b"), "tweets"
         )
@@ -78,11 +87,23 @@ def pair_counts(baskets: DataFrame, min_tweets: int = MIN_LINK_TWEETS) -> DataFr
     )
 
 
+def _pair_starts(baskets: Stored, min_tweets: int) -> DataFrame:
+    """`_take_next` of all baskets, the long ones without hashtags too rare to be in any pair."""
+    measured = baskets.measures
+    if not measured["huge_baskets"] and measured["pairs"] <= _CHEAP_MEAN_PAIRS * baskets.count:
+        return _take_next(baskets.rows)
+    is_long = F.size("hashtags") > _LONG_BASKET
+    pruned = _restricted(baskets.rows.where(is_long), hashtag_support(baskets, min_tweets))
+    tasks = shuffle_partitions(pruned.sparkSession)
+    spread = _take_next(pruned).repartition(tasks, "basket", "hashtag")
+    return _take_next(baskets.rows.where(~is_long)).unionByName(spread)
+
+
 def pair_lifts(tweets: DataFrame, min_tweets: int = MIN_LINK_TWEETS) -> DataFrame:
     """The frequent pairs, with `lift`: how much more often they meet than by chance."""
     baskets = hashtag_baskets(tweets)
-    support = hashtag_support(baskets).where(F.col("tweets") >= min_tweets)
-    tagged = baskets.agg(F.sum("tweets")).scalar()
+    support = hashtag_support(baskets, min_tweets)
+    tagged = baskets.measures["tagged_tweets"]
     lift = (F.col("pair_tweets") / F.col("tweets_a")) * (tagged / F.col("tweets_b"))
     return (
         pair_counts(baskets, min_tweets)
@@ -109,7 +130,7 @@ def frequent_sets(
     if max_size < 2:
         raise ValueError("max_size must be at least 2")
     baskets = hashtag_baskets(tweets)
-    tagged = baskets.agg(sum_or_zero("tweets")).first()[0]
+    tagged = baskets.measures["tagged_tweets"]
     needed = max(min_tweets, ceil(tagged * Fraction(str(min_support))))
 
     def extended(rows: DataFrame) -> DataFrame:
@@ -117,21 +138,23 @@ def frequent_sets(
             F.array_append("chosen", F.col("hashtag")).alias("chosen"), "hashtags", "tweets"
         )
 
-    pruned = _without_rare_hashtags(baskets, hashtag_support(baskets), needed)
+    pruned = _restricted(baskets.rows, hashtag_support(baskets, needed))
     growing = extended(pruned.withColumn("chosen", F.array().cast("array<string>")))
     found = []
     for _ in range(2, max_size + 1):
-        extensible, remaining = materialize_counting(
-            growing.where(F.size("hashtags") > 0)
-            .groupBy("chosen", "hashtags")
-            .agg(F.sum("tweets").alias("tweets"))
+        candidates = extended(
+            materialize(
+                growing.where(F.size("hashtags") > 0)
+                .groupBy("chosen", "hashtags")
+                .agg(F.sum("tweets").alias("tweets"))
+            )
         )
-        candidates = extended(extensible)
         totals = candidates.groupBy("chosen").agg(F.sum("tweets").alias("tweets"))
-        found.append(materialize(totals.where(F.col("tweets") >= needed)))
-        if not remaining:
+        frequent = store(totals.where(F.col("tweets") >= needed))
+        found.append(frequent.rows)
+        if not frequent.count:
             break
-        growing = candidates.join(found[-1], "chosen", "semi")
+        growing = candidates.join(frequent.lookup, "chosen", "semi")
     return reduce(DataFrame.unionByName, found).select(
         F.col("chosen").alias("hashtags"),
         F.size("chosen").alias("set_size"),

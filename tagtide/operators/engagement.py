@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tagtide.functions.aggregates import sum_or_zero
 from tagtide.operators.ranking import top_per_group
 from tagtide.operators.tweets import distinct_tweets, known_reactions, mentions, timed_tweets
-from tagtide.scratch import materialize
+from tagtide.scratch import as_lookup, store
 
 
 def daily_engagement(tweets: DataFrame) -> DataFrame:
@@ -60,11 +60,10 @@ def top_tweets(tweets: DataFrame, limit: int = 3) -> DataFrame:
     likes = F.coalesce(known_reactions("likes"), F.lit(0))
     retweets = F.coalesce(known_reactions("retweets"), F.lit(0))
     scored = mentions(distinct_tweets(tweets, (likes + retweets).alias("reactions")))
-    winners = materialize(
-        top_per_group(scored, ["hashtag"], [F.desc("reactions"), "record_id"], limit)
-    )
-    texts = tweets.select("record_id", "user_id", "content").join(winners, "record_id", "semi")
-    return winners.join(texts.distinct(), "record_id").select(
+    winners = store(top_per_group(scored, ["hashtag"], [F.desc("reactions"), "record_id"], limit))
+    texts = tweets.select("record_id", "user_id", "content")
+    winning_texts = texts.join(winners.lookup, "record_id", "semi").distinct()
+    return winning_texts.join(winners.lookup, "record_id").select(
         "hashtag", "position", "record_id", "user_id", "content", "reactions"
     )
 
@@ -72,19 +71,20 @@ def top_tweets(tweets: DataFrame, limit: int = 3) -> DataFrame:
 def local_trends(tweets: DataFrame, limit: int = 5) -> DataFrame:
     """Each place's top hashtags per day; `lift` sets their share there against everywhere."""
     placed = timed_tweets(tweets.where(F.col("location") != ""))
-    cells = materialize(
+    cells = store(
         mentions(placed)
         .groupBy(F.to_date("event_time").alias("event_date"), "location", "hashtag")
         .agg(F.count("*").alias("mentions"))
     )
-    top = top_per_group(cells, ["event_date", "location"], [F.desc("mentions"), "hashtag"], limit)
     margins = {
         "of_hashtag": ["event_date", "hashtag"],
         "of_place": ["event_date", "location"],
         "of_day": ["event_date"],
     }
+    top = top_per_group(cells.rows, margins["of_place"], [F.desc("mentions"), "hashtag"], limit)
     for name, keys in margins.items():
-        top = top.join(cells.groupBy(*keys).agg(F.sum("mentions").alias(name)), keys)
+        margin = cells.rows.groupBy(*keys).agg(F.sum("mentions").alias(name))
+        top = top.join(as_lookup(margin, cells), keys)
     lift = (F.col("mentions") / F.col("of_place")) / (F.col("of_hashtag") / F.col("of_day"))
     return top.select(
         "event_date", "location", "position", "hashtag", "mentions", lift.alias("lift")

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtide.operators.ranking import number_rows
-from tagtide.scratch import materialize
+from tagtide.operators.ranking import number_rows, top_per_group
+from tagtide.scratch import as_lookup, store
 
 NO_HASHTAG = "None"
 
@@ -39,16 +39,30 @@ def active_windows(counts: DataFrame, limit: int = 5) -> DataFrame:
     return _first_rows(per_window, order, limit)
 
 
+def _peak_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("window_start", "hashtag").agg(F.max("count").alias("count"))
+
+
+def _strongest_first() -> list[Column]:
+    return [F.desc_nulls_last("count"), F.asc("hashtag")]
+
+
 def hashtag_trends(counts: DataFrame) -> DataFrame:
     """Each hashtag's greatest count per window and its place there, in time order."""
-    peaks = counts.groupBy("window_start", "hashtag").agg(F.max("count").alias("count"))
     return (
-        number_rows(peaks, ["window_start"], [F.desc_nulls_last("count"), "hashtag"])
+        number_rows(_peak_counts(counts), ["window_start"], _strongest_first())
         .withColumn("position", F.col("position").cast("int"))
         .orderBy(F.asc_nulls_first("window_start"), "position")
     )
 
 
+def first_trends(counts: DataFrame, limit: int = 10) -> DataFrame:
+    """The first `limit` rows of `hashtag_trends`, found without sorting the others."""
+    first = _peak_counts(counts).orderBy("window_start", *_strongest_first()).limit(limit)
+    numbered = top_per_group(first, ["window_start"], _strongest_first(), limit)
+    return numbered.orderBy("window_start", "position")
+
+
 def hashtag_sums(counts: DataFrame) -> DataFrame:
     """Each hashtag's sum of counts, null if it has only null counts."""
     return counts.groupBy("hashtag").agg(F.sum("count").alias("total_count"))
@@ -60,26 +74,25 @@ def hashtag_rankings(counts: DataFrame) -> DataFrame:
     Ranks come from a histogram, so only distinct values are sorted. There are few of those:
     d different counts need a total of about d * d / 2 mentions.
     """
-    figures = materialize(
+    figures = store(
         counts.where(F.col("count").isNotNull())
         .groupBy("hashtag")
         .agg(F.sum("count").alias("total_count"), F.max("count").alias("max_count"))
     )
     at_or_above = F.sum("count").over(Window.partitionBy("measure").orderBy(F.desc("value")))
-    ranks = (
-        figures.unpivot([], ["total_count", "max_count"], "measure", "value")
+    ranks = as_lookup(
+        figures.rows.unpivot([], ["total_count", "max_count"], "measure", "value")
         .groupBy("measure", "value")
         .count()
-        .withColumn("rank", at_or_above - F.col("count") + 1)
+        .withColumn("rank", at_or_above - F.col("count") + 1),
+        figures,
     )
-    ranked = figures
+    ranked = figures.rows
     for measure, name in [("total_count", "rank_by_sum"), ("max_count", "rank_by_max")]:
         scale = ranks.where(F.col("measure") == measure)
-        ranked = ranked.join(
-            scale.select(F.col("value").alias(measure), F.col("rank").alias(name)), measure
-        )
+        ranked = ranked.join(scale.select("value", "rank").toDF(measure, name), measure)
     return ranked.select(
-        *figures.columns,
+        *figures.rows.columns,
         "rank_by_sum",
         "rank_by_max",
         (F.col("rank_by_sum") - F.col("rank_by_max")).alias("rank_gap"),
@@ -98,14 +111,24 @@ def compact_counts(counts: DataFrame) -> DataFrame:
     )
 
 
+def window_totals(counts: DataFrame) -> DataFrame:
+    """A count log as a table of totals per window and hashtag, stamped with their last write."""
+    totals = compact_counts(counts.where(F.col("window_start").isNotNull()))
+    renamed = totals.withColumnsRenamed({"last_write": "timestamp", "total_count": "count"})
+    return renamed.select(*counts.columns)
+
+
+def written_volumes(counts: DataFrame) -> DataFrame:
+    """The positive counts that have a window, as `volume`. A window and hashtag may have many."""
+    usable = counts.where(F.col("window_start").isNotNull() & (F.col("count") > 0))
+    return usable.select("window_start", "hashtag", F.col("count").alias("volume"))
+
+
 def window_volumes(counts: DataFrame) -> DataFrame:
     """Each hashtag's `volume` per window: the sum of its positive counts there.
 
     The trend operators start from this. However dominant a hashtag is, it has at most one row
     per window here, so they can follow it through time within a single task.
     """
-    return (
-        counts.where(F.col("window_start").isNotNull() & (F.col("count") > 0))
-        .groupBy("window_start", "hashtag")
-        .agg(F.sum("count").alias("volume"))
-    )
+    per_window = written_volumes(counts).groupBy("window_start", "hashtag")
+    return per_window.agg(F.sum("volume").alias("volume"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tagtide.functions.aggregates import sum_or_zero
 from tagtide.functions.times import MINUTE, WATERMARK_DELAY, period_start, seconds_between
 from tagtide.operators.windows import in_windows, window_end
-from tagtide.scratch import materialize
+from tagtide.scratch import as_lookup, materialize, store
 
 CANDIDATE_DELAY_MINUTES = (0, 1, 5, 10, 15, 30, 60, 360, 1440)
 
@@ -32,8 +32,8 @@ def with_high_water(rows: DataFrame) -> DataFrame:
     The running maximum is taken within each day and carried over between days, so no task
     sees more than a day of minutes or one row per day.
     """
-    minutes = materialize(rows.groupBy("minute").agg(F.max("event_time").alias("latest")))
-    minutes = minutes.withColumn("day", F.to_date("minute"))
+    peaks = store(rows.groupBy("minute").agg(F.max("event_time").alias("latest")))
+    minutes = peaks.rows.withColumn("day", F.to_date("minute"))
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         minutes.groupBy("day")
@@ -44,7 +44,7 @@ def with_high_water(rows: DataFrame) -> DataFrame:
     marks = minutes.join(carried, "day").select(
         "minute", F.greatest("before_today", earlier_today).alias("high_water")
     )
-    return rows.join(marks, "minute")
+    return rows.join(as_lookup(marks, peaks), "minute")
 
 
 def is_late(delay: timedelta = WATERMARK_DELAY) -> Column:

@@ -7,9 +7,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
-from tagtide.functions.times import TIME_FORMAT, parse_time
+from tagtide.functions.text import compact_json
+from tagtide.functions.times import parse_time
 from tagtide.schemas import TEXT, TIME, TWEET_MESSAGE, schema_of, with_times_as_text
 
 MAX_HASHTAG_LENGTH = 255
@@ -40,40 +41,53 @@ def decode(
     are not asked for are skipped without being built, so name only the fields you need.
     """
     wanted = StructType([schema[name] for name in fields or schema.names])
-    typed = F.struct(F.col("body").isNotNull().alias("is_object"), *map(_typed_member, wanted))
-    with_body = _parse_objects(records, with_times_as_text(wanted))
-    return with_body.select(*records.columns, F.inline(F.array(typed)))
+    text = F.try_validate_utf8(F.col("value").cast("string"))
+    members = StructType([*with_times_as_text(wanted), StructField("fault", TEXT)])
+    typed = F.struct("is_object", *map(_typed_member, wanted))
+    return (
+        records.withColumn("body", F.from_json(text, members, _STRICT_JSON))
+        .withColumn("is_object", _is_plainly_object() | _is_exactly_one_object(text))
+        .select(*records.columns, F.inline(F.array(typed)))
+    )
 
 
-def _parse_objects(records: DataFrame, members: StructType) -> DataFrame:
-    """Add `body`: the members of `value` if it is exactly one UTF-8 JSON object, else null.
+def _is_plainly_object() -> Column:
+    """The quick test that nearly all payloads pass, so that they are parsed only once.
 
-    from_json ignores whatever follows the first value. The payload is therefore parsed inside
-    a list in which a seal must come right after it, under a name that no payload can know.
+    from_json ignores whatever follows the first value, but nothing can follow an object that
+    parsed without a fault if the payload's only closing brace is its last byte.
     """
-    seal = f"s{secrets.token_hex(4)}"
-    text = F.try_validate_utf8(F.col("value").cast("string"))
-    envelope = F.concat(F.lit(f'{{"{seal}":['), text, F.lit(f',{{"{seal}":true}}]}}'))
-    elements = ArrayType(StructType([*members, StructField(seal, BooleanType())]))
-    parsed = F.from_json(envelope, schema_of(**{seal: elements}, fault=TEXT), _STRICT_JSON)
-    # A fault is either an ill-typed member or broken syntax that the parser stepped over.
-    # Reading those few records again without converting any member tells the two apart.
-    syntax_fault = F.from_json(envelope, schema_of(fault=TEXT), _STRICT_JSON)["fault"]
-    well_formed = F.col("parsed.fault").isNull() | syntax_fault.isNull()
-    listed = F.col("parsed")[seal]
-    body = F.when(F.get(listed, 1)[seal] & well_formed, F.get(listed, 0))
-    return computed_once(computed_once(records, "parsed", parsed), "body", body)
+    return F.expr(
+        "body IS NOT NULL AND body.fault IS NULL"
+        " AND NOT contains(substring(value, 1, length(value) - 1), binary('}'))"
+    )
+
+
+def _is_exactly_one_object(text: Column) -> Column:
+    """The full test, which tells ill-typed members from broken syntax and sees trailing text.
+
+    The payload is put into a list before a seal whose name no payload can know. Read with all
+    its members skipped, that list must equal the one that an empty object gives.
+    """
+    seal = f"s{secrets.token_hex(8)}"
+    sealed_list = f"{seal} array<struct<{seal}: boolean>>, fault string"
+
+    def read_sealed(payload: Column) -> Column:
+        envelope = F.concat(F.lit(f'{{"{seal}":['), payload, F.lit(f',{{"{seal}":true}}]}}'))
+        return F.from_json(envelope, sealed_list, _STRICT_JSON)
+
+    return read_sealed(text).eqNullSafe(read_sealed(F.lit("{}")))
 
 
 def _typed_member(field: StructField) -> Column:
     member = F.col("body")[field.name]
-    return (parse_time(member) if field.dataType == TIME else member).alias(field.name)
+    typed = parse_time(member) if field.dataType == TIME else member
+    return F.when(F.col("is_object"), typed).alias(field.name)
 
 
-def as_messages(rows: DataFrame, schema: StructType, *kept: Column | str) -> DataFrame:
-    """The `kept` columns and `value`: the fields of `schema` as compact JSON, nulls included."""
-    options = {"ignoreNullFields": "false", "timestampNTZFormat": TIME_FORMAT}
-    return rows.select(*kept, F.to_json(F.struct(*schema.names), options).alias("value"))
+def as_messages(rows: DataFrame, schema: StructType, *key: str) -> DataFrame:
+    """The `key` columns and `value`: the fields of `schema` as compact JSON, nulls included."""
+    return rows.select(*key, compact_json(schema.names).alias("value"))
 
 
 def decode_timed_tweets(records: DataFrame) -> DataFrame:

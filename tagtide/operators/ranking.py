@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtide.scratch import materialize
+from tagtide.scratch import as_lookup, store
 
 
 def top_per_group(
@@ -30,14 +30,14 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column |
     sorted rows are materialized because the cuts are sampled and would differ on a rerun.
     """
     places = {"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
-    in_order = materialize(rows.orderBy(*group, *order).withColumns(places))
-    sliced = in_order.withColumn("_group", F.struct(*group))
+    in_order = store(rows.orderBy(*group, *order).withColumns(places))
+    sliced = in_order.rows.withColumn("_group", F.struct(*group))
     rows_so_far = F.sum("size").over(Window.partitionBy("_group").orderBy("_slice"))
     shifts = (
         sliced.groupBy("_group", "_slice")
         .agg(F.count("*").alias("size"), F.max("_id").alias("last_id"))
         .select("_group", "_slice", (rows_so_far - F.col("last_id")).alias("_shift"))
     )
-    return sliced.join(shifts, ["_group", "_slice"]).select(
+    return sliced.join(as_lookup(shifts, in_order), ["_group", "_slice"]).select(
         *rows.columns, (F.col("_id") + F.col("_shift")).alias("position")
     )

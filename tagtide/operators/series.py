@@ -11,9 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.times import HOUR, period_start
+from tagtide.operators.ranking import number_rows
 from tagtide.operators.trends import chart_order, own_windows, timeline
 from tagtide.schemas import TIME
-from tagtide.scratch import materialize
+from tagtide.scratch import as_lookup, materialize, store
+from tagtide.session import shuffle_partitions
 
 MAX_MAJOR_HASHTAGS = 1000
 _NO_CORRELATION = 1e-9
@@ -33,24 +35,25 @@ def longer_periods(hour: str) -> Column:
     )
 
 
-def hourly_volumes(volumes: DataFrame) -> DataFrame:
-    """Each hashtag's volume and number of windows per clock `hour`."""
-    return volumes.groupBy(period_start("window_start", HOUR).alias("hour"), "hashtag").agg(
-        F.sum("volume").alias("volume"), F.count("*").alias("windows")
-    )
+def _in_hours(volumes: DataFrame) -> DataFrame:
+    return volumes.withColumn("hour", period_start("window_start", HOUR))
 
 
 def rollups(volumes: DataFrame) -> DataFrame:
-    """Each hashtag's volume, and its share of all volume, per hour, per day and for all time."""
-    periods = materialize(
-        hourly_volumes(volumes)
+    """Each hashtag's volume, and its share of all volume, per hour, per day and for all time.
+
+    One shuffle by hashtag serves all three grains.
+    """
+    rolled_up = store(
+        _in_hours(volumes.repartition("hashtag"))
         .select("*", longer_periods("hour"))
         .groupBy("grain", "period_start", "hashtag")
-        .agg(F.sum("volume").alias("volume"), F.sum("windows").alias("windows"))
-    ).withColumn("period", F.struct("grain", "period_start"))
+        .agg(F.sum("volume").alias("volume"), F.count("*").alias("windows"))
+    )
+    periods = rolled_up.rows.withColumn("period", F.struct("grain", "period_start"))
     totals = periods.groupBy("period").agg(F.sum("volume").alias("period_volume"))
     return (
-        periods.join(totals, "period")
+        periods.join(as_lookup(totals, rolled_up), "period")
         .withColumn("share", F.col("volume") / F.col("period_volume"))
         .drop("period", "period_volume")
     )
@@ -59,16 +62,22 @@ def rollups(volumes: DataFrame) -> DataFrame:
 def zero_filled(volumes: DataFrame, hashtags: DataFrame) -> DataFrame:
     """The volume of each of `hashtags` in every window that occurs, 0 where it has none.
 
-    Only the list of days is shared with all tasks; the windows are joined day by day.
+    Each row generates the zeros up to its hashtag's next row. That happens after the shuffle
+    by hashtag, so the zeros never move between executors.
     """
-    calendar = volumes.select("window_start", F.to_date("window_start").alias("day")).distinct()
-    days = calendar.agg(F.collect_set("day")).scalar()
+    calendar = store(number_rows(volumes.select("window_start").distinct(), [], ["window_start"]))
+    own = Window.partitionBy("hashtag").orderBy("position")
+    first = F.when(F.lag("position").over(own).isNull(), 1).otherwise(F.col("position"))
+    last = F.lead("position", default=calendar.count + 1).over(own) - 1
+    volume = F.when(F.col("position") == F.col("filled"), F.col("volume")).otherwise(0)
     return (
-        hashtags.select("hashtag", days.alias("days"))
-        .select("hashtag", F.explode("days").alias("day"))
-        .join(calendar, "day")
-        .join(volumes.join(hashtags, "hashtag", "semi"), ["hashtag", "window_start"], "left")
-        .select("hashtag", "window_start", F.coalesce("volume", F.lit(0)).alias("volume"))
+        volumes.join(hashtags, "hashtag", "semi")
+        .join(calendar.lookup, "window_start")
+        .repartition(shuffle_partitions(volumes.sparkSession), "hashtag")
+        .select("hashtag", "position", "volume", F.sequence(first, last).alias("filled"))
+        .withColumn("filled", F.explode("filled"))
+        .join(calendar.lookup.withColumnRenamed("position", "filled"), "filled")
+        .select("hashtag", "window_start", volume.alias("volume"))
     )
 
 
@@ -76,7 +85,7 @@ def top_series(volumes: DataFrame, limit: int = 10) -> DataFrame:
     """Gap-free series of the biggest hashtags, with a trailing hour and a running total."""
     volumes = materialize(volumes)
     totals = volumes.groupBy("hashtag").agg(F.sum("volume").alias("volume"))
-    biggest = totals.orderBy(*chart_order()).limit(limit).select("hashtag")
+    biggest = F.broadcast(totals.orderBy(*chart_order()).limit(limit).select("hashtag"))
     trailing_hour = own_windows(timedelta.resolution - HOUR, timedelta(0))
     return zero_filled(volumes, biggest).withColumns(
         {
@@ -91,11 +100,13 @@ def correlations(volumes: DataFrame) -> DataFrame:
 
     A major hashtag holds a thousandth of all volume, so there are at most 1,000 and an hour
     is a vector of that length. Each task multiplies out its own hours as one matrix and the
-    products are summed, which takes no join between hashtags.
+    products are summed, which takes no join between hashtags. As only hourly sums matter,
+    `history.written_volumes` will do as input.
     """
-    hourly = materialize(hourly_volumes(volumes))
+    hourly = materialize(
+        _in_hours(volumes).groupBy("hour", "hashtag").agg(F.sum("volume").alias("volume"))
+    )
     majors = materialize(_major_hashtags(hourly))
-    width = majors.count()
     hours = (
         hourly.join(F.broadcast(majors.select("hashtag", "index")), "hashtag", "left")
         .withColumn("cell", F.when(F.col("index").isNotNull(), F.struct("index", "volume")))
@@ -104,6 +115,7 @@ def correlations(volumes: DataFrame) -> DataFrame:
         .select("cells.index", "cells.volume")
     )
     means = np.array([row.mean for row in majors.orderBy("index").take(MAX_MAJOR_HASHTAGS)])
+    width = len(means)
 
     def products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         covariance, shared = np.zeros((width, width)), np.zeros((width, width))

@@ -12,13 +12,14 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.functions.times import HOUR
+from tagtide.functions.times import HOUR, TIME_FORMAT
 from tagtide.graph.components import connected_components
-from tagtide.operators.cooccurrence import pair_counts
+from tagtide.operators.cooccurrence import as_baskets, pair_counts
 from tagtide.operators.trends import bursts
 from tagtide.operators.tweets import distinct_tweets, mentions, timed_tweets
 from tagtide.operators.windows import in_windows
-from tagtide.scratch import materialize
+from tagtide.schemas import TIME
+from tagtide.scratch import Stored, as_lookup, materialize, store
 
 
 def track_stories(
@@ -39,18 +40,19 @@ def track_stories(
     uses = mentions(distinct_tweets(in_windows(timed_tweets(tweets), length), "window_start"))
     uses = materialize(uses)
     volumes = uses.groupBy("window_start", "hashtag").agg(F.count("*").alias("volume"))
-    bursting = materialize(bursts(volumes, min_tweets, min_score, length).select(_node(), "volume"))
+    bursting = store(bursts(volumes, min_tweets, min_score, length).select(_node(), "volume"))
     members = materialize(
-        _components(bursting, _shared_tweet_links(uses, bursting, min_overlap))
+        _components(bursting.rows, _shared_tweet_links(uses, bursting, min_overlap))
         .select("node", F.col("group").alias("cluster"))
-        .join(bursting, "node")
+        .join(bursting.lookup, "node")
     )
     clusters = members.groupBy("cluster").agg(F.sum("volume").alias("cluster_volume"))
     steps = materialize(_continuations(members, length))
     stories = _components(clusters.withColumnRenamed("cluster", "node"), steps).select(
         F.col("node").alias("cluster"), F.col("group").alias("story")
     )
-    return members.join(_changes(clusters, steps).join(stories, "cluster"), "cluster").select(
+    histories = as_lookup(_changes(clusters, steps).join(stories, "cluster"), bursting)
+    return members.join(histories, "cluster").select(
         F.col("story.window_start").alias("story_start"),
         F.col("story.hashtag").alias("story"),
         "node.window_start",
@@ -67,24 +69,35 @@ def _node() -> Column:
     return F.struct("window_start", "hashtag").alias("node")
 
 
+def _as_text(node: str) -> Column:
+    """A node as a text that sorts like it: its window, which has a fixed width, and its hashtag."""
+    return F.concat(F.col(node)["window_start"].cast("string"), F.col(node)["hashtag"]).alias(node)
+
+
+def _from_text(node: str) -> Column:
+    window_start = F.substring(node, 1, len(TIME_FORMAT)).cast(TIME)
+    hashtag = F.substr(node, F.lit(len(TIME_FORMAT) + 1))
+    return F.struct(window_start.alias("window_start"), hashtag.alias("hashtag")).alias(node)
+
+
 def _components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Components in which a node without links is one of its own."""
-    return connected_components(links.union(nodes.select("node", "node")).toDF("source", "target"))
+    looped = links.union(nodes.select("node", "node")).toDF("source", "target")
+    members = connected_components(looped.select(_as_text("source"), _as_text("target")))
+    return members.select(_from_text("node"), _from_text("group"))
 
 
-def _shared_tweet_links(uses: DataFrame, bursting: DataFrame, min_overlap: float) -> DataFrame:
-    baskets = materialize(
+def _shared_tweet_links(uses: DataFrame, bursting: Stored, min_overlap: float) -> DataFrame:
+    bursts_per_tweet = (
         uses.select("record_id", _node())
-        .join(bursting, "node", "semi")
+        .join(bursting.lookup, "node", "semi")
         .groupBy("record_id")
         .agg(F.sort_array(F.collect_list("node")).alias("hashtags"))
-        .groupBy("hashtags")
-        .agg(F.min("record_id").alias("basket"), F.count("*").alias("tweets"))
     )
     return (
-        pair_counts(baskets, min_tweets=2)
-        .join(bursting.toDF("hashtag_a", "volume_a"), "hashtag_a")
-        .join(bursting.toDF("hashtag_b", "volume_b"), "hashtag_b")
+        pair_counts(as_baskets(bursts_per_tweet), min_tweets=2)
+        .join(bursting.lookup.toDF("hashtag_a", "volume_a"), "hashtag_a")
+        .join(bursting.lookup.toDF("hashtag_b", "volume_b"), "hashtag_b")
         .where(F.col("pair_tweets") / F.greatest("volume_a", "volume_b") >= min_overlap)
         .select("hashtag_a", "hashtag_b")
     )

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tagtide.functions.times import DAY, HOUR, WINDOW, epoch_microseconds, microseconds
-from tagtide.operators.ranking import number_rows, top_per_group
+from tagtide.operators.ranking import top_per_group
+from tagtide.scratch import as_lookup, materialize, store
 
 
 def chart_order() -> list[Column]:
@@ -27,28 +28,35 @@ def own_windows(start: timedelta, end: timedelta) -> WindowSpec:
 
 
 def window_charts(volumes: DataFrame, size: int = 10) -> DataFrame:
-    """Each window's top hashtags, with their share and their place one window earlier."""
-    ranked = number_rows(volumes, ["window_start"], chart_order()).withColumn(
-        "position", F.col("position").cast("int")
-    )
-    totals = ranked.groupBy("window_start").agg(F.sum("volume").alias("window_volume"))
-    earlier = ranked.select(
+    """Each window's top hashtags, with their share and their place one window earlier.
+
+    That place can lie far down a long window. It is found by counting the hashtags that were
+    ahead, for at most `size` hashtags a window, so no window has to be sorted as a whole.
+    """
+    volumes = materialize(volumes)
+    chart = store(top_per_group(volumes, ["window_start"], chart_order(), size))
+    entry = ["window_start", "hashtag"]
+    earlier = volumes.select(
         (F.col("window_start") + WINDOW).alias("window_start"),
         "hashtag",
-        F.col("position").alias("previous_position"),
+        F.struct((-F.col("volume")).alias("deficit"), "hashtag").alias("standing"),
+    )
+    charted_standings = earlier.join(chart.lookup, entry, "semi").toDF(*entry, "own_standing")
+    # Grouping by the join key itself would keep Spark from splitting a dominant window.
+    previous_positions = (
+        earlier.drop("hashtag")
+        .join(as_lookup(charted_standings, chart), "window_start")
+        .where(F.col("standing") <= F.col("own_standing"))
+        .groupBy(F.struct(*entry).alias("entry"))
+        .agg(F.count("*").cast("int").alias("previous_position"))
+        .select("entry.*", "previous_position")
     )
+    totals = volumes.groupBy("window_start").agg(F.sum("volume").alias("window_volume"))
+    share = (F.col("volume") / F.col("window_volume")).alias("share")
     return (
-        ranked.where(F.col("position") <= size)
-        .join(totals, "window_start")
-        .join(earlier, ["window_start", "hashtag"], "left")
-        .select(
-            "window_start",
-            "position",
-            "hashtag",
-            "volume",
-            (F.col("volume") / F.col("window_volume")).alias("share"),
-            "previous_position",
-        )
+        chart.rows.join(totals, "window_start")
+        .join(previous_positions, entry, "left")
+        .select("window_start", "position", "hashtag", "volume", share, "previous_position")
     )
 
 
@@ -152,7 +160,10 @@ def lifecycles(volumes: DataFrame) -> DataFrame:
 def decayed_scores(
     volumes: DataFrame, half_life: timedelta = 6 * HOUR, min_score: float = 0.01
 ) -> DataFrame:
-    """Each hashtag's volume as of the latest window, halved for every `half_life` of age."""
+    """Each hashtag's volume as of the latest window, halved for every `half_life` of age.
+
+    Scores are plain sums, so `history.written_volumes` will do as input and saves a shuffle.
+    """
     as_of = volumes.agg(F.max("window_start")).scalar()
     age = (F.col("as_of") - F.col("window_start")).cast("decimal(18,6)").cast("double")
     weight = F.pow(0.5, age / half_life.total_seconds())

@@ -28,7 +28,7 @@ def distinct_tweets(tweets: DataFrame, *columns: Column | str) -> DataFrame:
 
 def worded_tweets(tweets: DataFrame, *columns: str) -> DataFrame:
     """`distinct_tweets` with `words`: the distinct words of the text, hashtags left out."""
-    words = F.array_distinct(plain_words(F.col("content")))
+    words = plain_words(F.col("content"))
     return distinct_tweets(tweets, "content", *columns).withColumn("words", words).drop("content")
 
 

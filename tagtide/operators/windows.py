@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.aggregates import leader, sum_or_zero
 from tagtide.functions.text import hashtag_set, or_empty
-from tagtide.functions.times import SECOND, WINDOW, period_start
+from tagtide.functions.times import MINUTE, SECOND, WINDOW, period_start
 from tagtide.operators.tweets import mentions
 
 
@@ -47,6 +47,24 @@ def count_rows(tallies: DataFrame, length: timedelta = WINDOW) -> DataFrame:
     )
 
 
+def in_writes(tweets: DataFrame) -> DataFrame:
+    """Add `written_at`, the end of the clock minute in which each row arrived."""
+    return tweets.withColumn("written_at", period_start("arrived_at", MINUTE) + MINUTE)
+
+
+def minute_counts(tweets: DataFrame) -> DataFrame:
+    """Mentions per minute of arrival, window and hashtag: the count log of a stream, in batch."""
+    marks = mentions(in_writes(in_windows(tweets)))
+    return count_log_rows(marks.groupBy("written_at", "window_start", "hashtag").count())
+
+
+def count_log_rows(tallies: DataFrame) -> DataFrame:
+    """The hashtags' tallies per `written_at` and window as rows of the count log."""
+    return tallies.where(F.col("hashtag").isNotNull()).select(
+        F.col("written_at").alias("timestamp"), "hashtag", "count", "window_start", window_end()
+    )
+
+
 def tally_marks(tweets: DataFrame) -> DataFrame:
     """One row per mention, and one more per tweet whose `hashtag` is null.
 

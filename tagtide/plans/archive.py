@@ -10,6 +10,7 @@ from tagtide.operators import lateness, sketches, windows
 from tagtide.operators.tweets import timed_tweets
 from tagtide.plans.fragments import (
     ARCHIVED_TWEETS,
+    count_log_of,
     counts_of,
     summaries_of,
     with_high_water,
@@ -30,6 +31,14 @@ def window_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 WINDOW_HASHTAG_COUNTS_SQL = f"SELECT * FROM {counts_of(ARCHIVED_TWEETS)}"
 
 
+def minute_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The count log that a stream would have written for the archive, minute by minute."""
+    return windows.minute_counts(_timed(spark, data_dir))
+
+
+MINUTE_HASHTAG_COUNTS_SQL = f"SELECT * FROM {count_log_of(ARCHIVED_TWEETS)}"
+
+
 def window_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tweets, distinct hashtags and the most popular hashtag of each 15-minute window."""
     return windows.window_summaries(_timed(spark, data_dir))

@@ -70,6 +70,14 @@ def counts_of(tweets: str) -> str:
         FROM {mentions_of(tweets)} GROUP BY ALL)"""
 
 
+def count_log_of(tweets: str) -> str:
+    """The mentions per minute of arrival, window and hashtag."""
+    return f"""(
+        SELECT minute + INTERVAL 1 MINUTE AS timestamp, hashtag, count(*) AS count,
+               window_start, window_end
+        FROM {mentions_of(tweets)} GROUP BY ALL)"""
+
+
 def summaries_of(tweets: str) -> str:
     """The summary of each window that has a tweet."""
     return f"""(

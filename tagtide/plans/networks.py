@@ -82,7 +82,7 @@ def hashtag_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hashtag_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subjects: groups of hashtags that are used together far more than with others."""
-    members = communities(_links(spark, data_dir)).select("node", "strength", "group", "size")
+    members = communities(_links(spark, data_dir))
     return members.toDF("hashtag", "strength", "community", "community_size")
 
 

@@ -57,6 +57,24 @@ HASHTAG_TRENDS_SQL = """
     FROM stored_counts GROUP BY window_start, hashtag"""
 
 
+def hashtag_trends_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first ten rows of the hashtag trends, which the batch job prints."""
+    return history.first_trends(Dataset(spark, data_dir).stored_counts())
+
+
+HASHTAG_TRENDS_SAMPLE_SQL = f"""{HASHTAG_TRENDS_SQL}
+    ORDER BY window_start NULLS FIRST, position LIMIT 10"""
+
+
+def hashtag_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hashtag's sum of stored counts, by which the comparison ranks the streaming side."""
+    return history.hashtag_sums(Dataset(spark, data_dir).stored_counts())
+
+
+HASHTAG_SUMS_SQL = """
+    SELECT hashtag, sum(count)::BIGINT AS total_count FROM stored_counts GROUP BY hashtag"""
+
+
 def hashtag_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hashtag's rank by summed and by greatest count, the two measures that are compared."""
     return history.hashtag_rankings(Dataset(spark, data_dir).stored_counts())

@@ -4,22 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tagtide.jobs.publishing import publish_tweets
 from tagtide.jobs.workspace import Workspace
 from tagtide.plans.fragments import (
+    ARCHIVED_TWEETS,
     COUNT_MESSAGES,
     DECODED_TWEETS,
     STREAMED_TWEETS,
     SUMMARY_MESSAGES,
     VOLUMES,
+    count_log_of,
     counts_of,
     mentions_of,
     summaries_of,
     with_high_water,
 )
 from tagtide.schemas import SUMMARY_ROW
-from tagtide.scratch import new_work_folder, write_and_read
+from tagtide.scratch import as_lookup, new_work_folder, write_and_read
 from tagtide.sources.datasets import Dataset
-from tagtide.sources.topics import COUNT_TOPIC, SUMMARY_TOPIC
+from tagtide.sources.topics import COUNT_TOPIC, SUMMARY_TOPIC, TWEET_TOPIC
 from tagtide.streaming import (
     alerts,
     archive,
@@ -62,7 +65,7 @@ def stream_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         counts.table.read()
         .select(*window, "hashtag", "count")
-        .join(stored, window)
+        .join(as_lookup(stored), window)
         .unionByName(stored.where("unique_hashtags = 0"), allowMissingColumns=True)
     )
 
@@ -74,6 +77,22 @@ STREAM_TREND_JOB_SQL = f"""
     LEFT JOIN {counts_of(STREAMED_TWEETS)} USING (window_start, window_end)"""
 
 
+def stream_archive_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main streaming job's summary table after the archive has been replayed through it."""
+    work = Workspace.fresh(spark, "replay")
+    topic = work.topic(TWEET_TOPIC)
+    publish_tweets(Dataset(spark, data_dir).tweets(), topic)
+    counts = work.output(COUNT_TABLE, WINDOW_COUNTS, COUNT_TOPIC)
+    summaries = work.output(SUMMARY_TABLE, WINDOW_SUMMARIES, SUMMARY_TOPIC)
+    await_all(trend_job.start_trend_job(topic.stream(), counts, summaries, work.draining()))
+    return summaries.table.read()
+
+
+STREAM_ARCHIVE_REPLAY_SQL = f"""
+    WITH replayed AS (SELECT DISTINCT ON (record_id) * FROM {ARCHIVED_TWEETS})
+    SELECT * EXCLUDE (top_count) FROM {summaries_of("replayed")}"""
+
+
 def stream_count_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mentions per minute of arrival, window and hashtag."""
     work = Workspace.fresh(spark, "count-log")
@@ -83,10 +102,7 @@ def stream_count_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.table.read()
 
 
-STREAM_COUNT_LOG_SQL = f"""
-    SELECT minute + INTERVAL 1 MINUTE AS timestamp, hashtag, count(*) AS count,
-           window_start, window_end
-    FROM {mentions_of(STREAMED_TWEETS)} GROUP BY ALL"""
+STREAM_COUNT_LOG_SQL = f"SELECT * FROM {count_log_of(STREAMED_TWEETS)}"
 
 
 def stream_summary_log(spark: SparkSession, data_dir: str) -> DataFrame:

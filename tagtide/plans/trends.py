@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtide.operators import series, trends
-from tagtide.operators.history import window_volumes
+from tagtide.operators.history import window_volumes, written_volumes
 from tagtide.plans.fragments import VOLUMES
 from tagtide.sources.datasets import Dataset
 
@@ -142,7 +142,7 @@ HASHTAG_LIFECYCLE_SQL = f"""
 
 def decayed_trend_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is trending now, with mentions fading at a half-life of six hours."""
-    return trends.decayed_scores(_volumes(spark, data_dir))
+    return trends.decayed_scores(written_volumes(Dataset(spark, data_dir).stored_counts()))
 
 
 DECAYED_TREND_SCORES_SQL = f"""
@@ -154,7 +154,7 @@ DECAYED_TREND_SCORES_SQL = f"""
 
 def hashtag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely the hourly volumes of every two major hashtags move together."""
-    return series.correlations(_volumes(spark, data_dir))
+    return series.correlations(written_volumes(Dataset(spark, data_dir).stored_counts()))
 
 
 HASHTAG_CORRELATION_SQL = f"""

@@ -1,15 +1,22 @@
-"""Working space on the cluster's shared storage."""
+"""Intermediate results on the cluster's shared storage, and joins that go by their real size."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from tagtide.folders import Folder
 
+MAX_BROADCAST_BYTES = 32 * 2**20
+
+_VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`.
@@ -31,32 +38,75 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def write_and_read(frame: DataFrame, path: str) -> DataFrame:
+    """Write `frame` as Parquet to `path`, which must not exist yet, and read it back."""
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once, into the shared folder, and return it as read from there.
 
     For results that feed several branches or the next step of a loop. Unlike a cache the
-    files survive the loss of executors, and the planner chooses joins from their real size.
-    They last until the application ends.
+    files survive the loss of executors. They last until the application ends.
     """
     spark = frame.sparkSession
     path = f"{Folder(spark, shared_folder(spark)).create_temporary_child()}/rows"
     return write_and_read(frame, path)
 
 
-def materialize_measuring(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """`materialize`, also returning aggregates taken on the way, without a second pass."""
-    observation = Observation()
-    aggregates = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(frame.observe(observation, *aggregates)), observation.get
+@dataclass(frozen=True)
+class Stored:
+    """A materialized result with the figures that were taken while it was written.
 
+    count: the number of rows.
+    size: their uncompressed bytes.
+    measures: any further aggregates that `store` was asked for.
+    """
 
-def materialize_counting(frame: DataFrame) -> tuple[DataFrame, int]:
-    """`materialize`, also returning the number of rows."""
-    stored, measured = materialize_measuring(frame, rows=F.count("*"))
-    return stored, measured["rows"]
+    rows: DataFrame
+    count: int
+    size: int
+    measures: dict[str, Any]
 
+    @property
+    def is_small(self) -> bool:
+        """Whether every executor can hold a copy."""
+        return self.size <= MAX_BROADCAST_BYTES
 
-def write_and_read(frame: DataFrame, path: str) -> DataFrame:
-    """Write `frame` as Parquet to `path`, which must not exist yet, and read it back."""
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    @property
+    def lookup(self) -> DataFrame:
+        """The rows for the lookup side of a join: broadcast if they are small, else shuffled."""
+        return F.broadcast(self.rows) if self.is_small else self.rows
+
+
+def store(frame: DataFrame, **measures: Column) -> Stored:
+    """`materialize`, measuring the rows on the way rather than in a second pass."""
+    observation = Observation()
+    figures = {"count": F.count("*"), "size": F.sum(_row_bytes(frame.schema)), **measures}
+    rows = materialize(
+        frame.observe(observation, *(figure.alias(name) for name, figure in figures.items()))
+    )
+    measured = dict(observation.get)
+    return Stored(rows, measured.pop("count"), measured.pop("size") or 0, measured)
+
+
+def as_lookup(frame: DataFrame, no_larger_than: Stored | None = None) -> DataFrame:
+    """Prepare `frame` to be joined to a table in which a few keys may hold most of the rows.
+
+    It is broadcast only if a measurement shows it to be small; that of `no_larger_than` saves
+    taking one. A large one is joined from files, because Spark splits a dominant key only where
+    both sides come straight from a shuffle, and an aggregate on the join key does not.
+    """
+    if no_larger_than and no_larger_than.is_small:
+        return F.broadcast(frame)
+    return store(frame).lookup
+
+
+def _row_bytes(schema: StructType) -> Column:
+    lengths = (
+        F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0)).cast("long")
+        for field in schema
+        if isinstance(field.dataType, _VARIABLE_WIDTH)
+    )
+    return sum(lengths, F.lit(8 * (len(schema) + 1)))

@@ -42,6 +42,11 @@ class Dataset:
         """Records of the topic of window summaries."""
         return self._topic("summary_messages", SUMMARY_TOPIC)
 
+    def write(self, **tables: DataFrame) -> None:
+        """Add the named tables, none of which may be in the folder yet."""
+        for name, rows in tables.items():
+            rows.write.parquet(f"{self.path}/{name}.parquet")
+
     def _table(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.path}/{name}.parquet")
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.folders import Folder
+from tagtide.functions.text import compact_json
 from tagtide.functions.times import as_utc
 from tagtide.schemas import TOPIC_RECORD
 
@@ -34,7 +35,10 @@ class Topic(Protocol):
         """The records as a stream."""
 
     def publish(self, messages: DataFrame) -> None:
-        """Send the `value` of each row as UTF-8. Delivery is at least once."""
+        """Send the `value` of each row as UTF-8. Delivery is at least once.
+
+        Any other columns form the message's key.
+        """
 
 
 @dataclass(frozen=True)
@@ -75,13 +79,23 @@ class KafkaTopic:
 
     def publish(self, messages: DataFrame) -> None:
         """Send the messages from the executors."""
-        writer = messages.select("value").write.format("kafka")
+        writer = to_kafka_rows(messages).write.format("kafka")
         writer.options(topic=self.name, **self._connection()).save()
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
 
+def to_kafka_rows(messages: DataFrame) -> DataFrame:
+    """Messages as rows for Spark's Kafka connector.
+
+    Kafka keeps the order only of messages with the same key. Without one, a consumer could
+    receive a row's old total after its new one.
+    """
+    key = messages.drop("value").columns
+    return messages.select(compact_json(key).alias("key"), "value") if key else messages
+
+
 def from_kafka_rows(rows: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka connector as topic records."""
     return rows.select(

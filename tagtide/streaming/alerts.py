@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tagtide.functions.times import WINDOW
-from tagtide.operators.history import window_volumes
+from tagtide.operators.history import written_volumes
 from tagtide.operators.messages import decode_timed_tweets
 from tagtide.operators.tweets import mentions
 from tagtide.operators.windows import in_windows
 from tagtide.schemas import DOUBLE, LONG, TEXT, TIME, schema_of
-from tagtide.scratch import materialize
+from tagtide.scratch import as_lookup
 from tagtide.streaming.runtime import (
     StreamSettings,
     running_counts,
@@ -48,7 +48,7 @@ def start_new_hashtags(
     records: DataFrame, stored_counts: DataFrame, table: ParquetTable, settings: StreamSettings
 ) -> StreamingQuery:
     """Keep running figures, in a `NEW_HASHTAGS` table, for hashtags that the history lacks."""
-    known = materialize(stored_counts.select("hashtag").distinct())
+    known = as_lookup(stored_counts.select("hashtag").distinct())
     sightings = mentions(decode_timed_tweets(records)).select(
         "hashtag",
         F.col("event_time").alias("first_time"),
@@ -76,9 +76,9 @@ def start_spike_alerts(
     An alert appears with the micro-batch that crosses the line, and follows the count from then.
     """
     alerts.create()
-    volumes = window_volumes(stored_counts)
+    volumes = written_volumes(stored_counts)
     windows = max(volumes.select("window_start").distinct().count(), 1)
-    history = materialize(volumes.groupBy("hashtag").agg(F.sum("volume").alias("stored_volume")))
+    history = as_lookup(volumes.groupBy("hashtag").agg(F.sum("volume").alias("stored_volume")))
     counts = running_counts(
         mentions(in_windows(decode_timed_tweets(records))),
         ["window_start", "hashtag"],

@@ -9,7 +9,7 @@ from pyspark.sql.types import DateType, StructType
 
 from tagtide.functions.aggregates import sum_or_zero
 from tagtide.operators.messages import decode
-from tagtide.schemas import DECODED_TWEET, TWEET_MESSAGE, schema_of
+from tagtide.schemas import ARCHIVED_TWEET, DECODED_TWEET, TWEET_MESSAGE, schema_of
 from tagtide.streaming.runtime import StreamSettings, start_appending, start_stateless
 
 _ARCHIVE = StructType(DECODED_TWEET.fields + schema_of(arrival_date=DateType()).fields)
@@ -38,6 +38,12 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_ARCHIVE).parquet(path)
 
 
+def as_tweet_table(archive: DataFrame) -> DataFrame:
+    """The archive's distinct records as a data folder's `tweets`, numbered anew on each write."""
+    numbered = archive.distinct().withColumn("record_id", F.monotonically_increasing_id())
+    return numbered.select(*(F.col(field.name).cast(field.dataType) for field in ARCHIVED_TWEET))
+
+
 def archive_tally(archive: DataFrame) -> DataFrame:
     """Records and mentions per date of the event time; rows without one share a null date."""
     return archive.groupBy(F.to_date("timestamp").alias("event_date")).agg(

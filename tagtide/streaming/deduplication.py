@@ -12,7 +12,7 @@ from tagtide.operators.messages import decode_timed_tweets
 from tagtide.operators.tweets import mentions
 from tagtide.operators.windows import in_windows, window_end
 from tagtide.schemas import LONG, TEXT, TIME, schema_of
-from tagtide.streaming.runtime import StreamSettings, running_counts, start_updating
+from tagtide.streaming.runtime import StreamSettings, is_new, running_counts, start_updating
 from tagtide.tables.layouts import Layout, WriteId
 from tagtide.tables.parquet import ParquetTable
 
@@ -39,9 +39,8 @@ def start_distinct_counts(
     """
     counts.create()
     tweets = in_windows(decode_timed_tweets(records)).withColumn("digest", digest(F.col("value")))
-    payloads = running_counts(
-        tweets, ["digest", "window_start", "hashtags"], settings, period=("event_time", WINDOW)
-    )
+    key = ["digest", "window_start", "hashtags"]
+    payloads = running_counts(tweets, key, settings, is_new(), period=("event_time", WINDOW))
 
     def write(changed: DataFrame, write_id: WriteId) -> None:
         first_deliveries = changed.where("is_new").withColumn("count", F.lit(1))

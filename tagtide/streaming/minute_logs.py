@@ -14,16 +14,18 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tagtide.functions.text import digest
-from tagtide.functions.times import MINUTE, period_start
+from tagtide.functions.times import MINUTE
 from tagtide.operators.messages import as_messages, decode_timed_tweets
-from tagtide.operators.windows import in_windows, tally_marks, window_end
+from tagtide.operators.windows import count_log_rows, in_windows, in_writes, tally_marks
 from tagtide.schemas import COUNT_MESSAGE, SUMMARY_MESSAGE, SUMMARY_ROW, TIME, schema_of
 from tagtide.streaming.runtime import (
     BatchWriter,
     Output,
     StreamSettings,
+    is_new,
     running_counts,
     start_updating,
+    together,
 )
 from tagtide.streaming.summaries import RunningSummaries
 from tagtide.tables.layouts import Layout, Table, WriteId
@@ -50,22 +52,15 @@ def start_minute_logs(
     """
     if not summaries and (summary_log or not counts):
         raise ValueError("give counts, summaries or both; a summary log needs summaries")
-    tweets = in_windows(decode_timed_tweets(records)).withColumn(
-        "written_at", period_start("arrived_at", MINUTE) + MINUTE
-    )
+    tweets = in_writes(in_windows(decode_timed_tweets(records)))
     keys = ["written_at", "window_start", "hashtag"]
     marks = tally_marks(tweets)
     writers = [_count_writer(counts)] if counts else []
     if summaries:
         keys, marks = [*keys, "list"], _marks_with_lists(tweets)
         writers.append(_summary_writer(records.sparkSession, settings, summaries, summary_log))
-    tallies = running_counts(marks, keys, settings, period=("arrived_at", MINUTE))
-
-    def write(changed: DataFrame, write_id: WriteId) -> None:
-        for writer in writers:
-            writer(changed, write_id)
-
-    return start_updating(tallies, write, settings)
+    tallies = running_counts(marks, keys, settings, is_new(), period=("arrived_at", MINUTE))
+    return start_updating(tallies, together(*writers), settings)
 
 
 def with_last_write_flag(summary_log: DataFrame) -> DataFrame:
@@ -89,10 +84,7 @@ def _count_writer(counts: Output) -> BatchWriter:
     counts.table.create()
 
     def write(changed: DataFrame, write_id: WriteId) -> None:
-        rows = changed.where(F.col("hashtag").isNotNull()).select(
-            F.col("written_at").alias("timestamp"), "hashtag", "count", "window_start", window_end()
-        )
-        counts.write(rows, COUNT_MESSAGE, write_id)
+        counts.write(count_log_rows(changed), COUNT_MESSAGE, write_id)
 
     return write
 
@@ -115,7 +107,7 @@ def _summary_writer(
             )
             if log:
                 log.upsert(touched, write_id)
-            summaries.topic.publish(as_messages(touched, SUMMARY_MESSAGE))
+            summaries.topic.publish(as_messages(touched, SUMMARY_MESSAGE, "window_start"))
         finally:
             writes.unpersist()
 

@@ -6,21 +6,24 @@ import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tagtide.functions.times import MINUTE, as_instant, duration_text, time_literal
+from tagtide.functions.times import MINUTE, as_instant, duration_text
 from tagtide.operators.messages import as_messages
-from tagtide.session import default_settings
+from tagtide.session import default_settings, side_by_side
 from tagtide.sources.topics import Topic
 from tagtide.tables.layouts import Table, WriteId
 from tagtide.tables.parquet import ParquetTable
 
 BatchWriter = Callable[[DataFrame, WriteId], None]
 
+MAX_LISTED_WINDOWS = 1000
+
 # State lives on the executors' disks rather than their heaps, and a commit uploads only changes.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -59,7 +62,7 @@ class Output:
     def write(self, rows: DataFrame, message: StructType, write_id: WriteId) -> None:
         """Upsert, then publish, so that no message speaks of a row that was never stored."""
         self.table.upsert(rows, write_id)
-        self.topic.publish(as_messages(rows, message))
+        self.topic.publish(as_messages(rows, message, *self.table.layout.key))
 
 
 def start(stream: DataFrame, writer: DataStreamWriter, settings: StreamSettings) -> StreamingQuery:
@@ -128,6 +131,15 @@ def start_updating(
     return start(aggregates, writer, settings)
 
 
+def together(*writers: BatchWriter) -> BatchWriter:
+    """A writer that runs independent `writers` at once, and fails if any of them does."""
+
+    def write(batch: DataFrame, write_id: WriteId) -> None:
+        side_by_side(batch.sparkSession, *(partial(writer, batch, write_id) for writer in writers))
+
+    return write
+
+
 def _write_id(batch: DataFrame, batch_id: int) -> WriteId:
     """Batch ids restart with a new checkpoint, and so does the id of the query."""
     query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
@@ -163,7 +175,7 @@ def running_counts(
     *measures: Column,
     period: tuple[str, timedelta],
 ) -> DataFrame:
-    """The `count` of events per key so far, and `is_new` in the micro-batch that brings a key.
+    """The `count` of events per key so far, with any further `measures`.
 
     `period` names the time column and the length of the period that each key belongs to. With
     `max_lateness` set, a key's state is evicted that long after its period has ended.
@@ -174,17 +186,24 @@ def running_counts(
         events = watermarked(events, time_column, settings.max_lateness, "instant")
         groups.append(F.window("instant", duration_text(length)))
     # A stream's current_timestamp is fixed per micro-batch and is the same again on a replay.
-    is_new = F.min("batch_time") == F.max("batch_time")
-    return (
-        events.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*groups)
-        .agg(F.count("*").alias("count"), is_new.alias("is_new"), *measures)
-        .drop("window")
-    )
+    stamped = events.withColumn("batch_time", F.current_timestamp())
+    return stamped.groupBy(*groups).agg(F.count("*").alias("count"), *measures).drop("window")
+
+
+def is_new() -> Column:
+    """A measure for `running_counts` that is true in the micro-batch that brings a key."""
+    return (F.min("batch_time") == F.max("batch_time")).alias("is_new")
 
 
 def rows_of_windows(table: Table, touched: DataFrame) -> DataFrame:
-    """The table's rows in the windows of `touched`. Files that are all older are skipped."""
-    earliest = touched.agg(F.min("window_start")).first()[0]
-    recent = table.read().where(F.col("window_start") >= time_literal(earliest))
-    return recent.join(touched.select("window_start").distinct(), "window_start", "semi")
+    """The table's rows in the windows of `touched`.
+
+    A micro-batch usually touches few windows. Listing them lets the scan drop all other rows
+    before the table's parts are merged; a long backlog is joined instead.
+    """
+    windows = touched.select("window_start").distinct()
+    listed = windows.select(F.col("window_start").cast("string")).take(MAX_LISTED_WINDOWS + 1)
+    if not 0 < len(listed) <= MAX_LISTED_WINDOWS:
+        return table.read().join(windows, "window_start", "semi")
+    starts = ", ".join(f"TIMESTAMP_NTZ '{row.window_start}'" for row in listed)
+    return table.read().where(f"window_start IN ({starts})")

@@ -10,7 +10,14 @@ from tagtide.functions.times import WINDOW
 from tagtide.operators.messages import decode_timed_tweets
 from tagtide.operators.windows import count_rows, in_windows, tally_marks
 from tagtide.schemas import COUNT_MESSAGE, SUMMARY_MESSAGE
-from tagtide.streaming.runtime import Output, StreamSettings, running_counts, start_updating
+from tagtide.streaming.runtime import (
+    Output,
+    StreamSettings,
+    is_new,
+    running_counts,
+    start_updating,
+    together,
+)
 from tagtide.streaming.summaries import RunningSummaries
 from tagtide.tables.layouts import WriteId
 
@@ -30,12 +37,15 @@ def start_trend_job(
         tally_marks(in_windows(decode_timed_tweets(records))),
         ["window_start", "hashtag"],
         settings,
+        is_new(),
         F.max("arrived_at").alias("last_arrival"),
         period=("event_time", WINDOW),
     )
 
-    def write(changed: DataFrame, write_id: WriteId) -> None:
+    def write_counts(changed: DataFrame, write_id: WriteId) -> None:
         counts.write(count_rows(changed), COUNT_MESSAGE, write_id)
+
+    def write_summaries(changed: DataFrame, write_id: WriteId) -> None:
         summaries.write(running.advance(changed, write_id), SUMMARY_MESSAGE, write_id)
 
-    return start_updating(tallies, write, settings)
+    return start_updating(tallies, together(write_counts, write_summaries), settings)

@@ -98,6 +98,8 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
 
     It lives inside the session's own JVM, so only the tasks of a local master can see it.
     """
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError("executors cannot reach an embedded database; connect to a server")
     spark._jvm.java.lang.System.setProperty(
         "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
     )
@@ -175,4 +177,4 @@ class JdbcTable:
         if not bounds:
             return None
         between = [f"{time} > {low} AND {time} <= {high}" for low, high in pairwise(bounds)]
-        return [f"{time} <= {bounds[0]}", *between, f"{time} > {bounds[-1]}"]
+        return [f"{time} IS NULL OR {time} <= {bounds[0]}", *between, f"{time} > {bounds[-1]}"]

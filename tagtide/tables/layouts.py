@@ -46,6 +46,8 @@ class WriteId(NamedTuple):
 class Table(Protocol):
     """A table with at most one row per key."""
 
+    layout: Layout
+
     def create(self) -> None:
         """Create the table, empty, if it is missing."""
 

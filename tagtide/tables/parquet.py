@@ -2,8 +2,8 @@
 
 A write adds one folder of files, a part, and then a numbered manifest that lists the current
 parts. It therefore costs only what it writes, and until its manifest appears readers see the
-table as it was. Reading merges the parts by key. Nothing is overwritten or deleted; parts
-that the latest manifest no longer lists can be left to the storage's retention rules.
+table as it was. Reading merges the parts by key. Nothing is overwritten or deleted:
+`obsolete_parts` names what may be cleared away once no reader is using it.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from tagtide.schemas import LONG
 from tagtide.tables.layouts import Layout, WriteId
 
 _MANIFEST = "{:012d}.json"
+_PART_PREFIX = "part-{:012d}-"
 _VERSION = "_version"
 
 
@@ -72,8 +73,7 @@ class ParquetTable:
             return
         self._commit(manifest, rows, writes=1, supersedes=[], write_id=write_id)
         while due := self._parts_due_for_merging(manifest):
-            writes = sum(manifest.parts[part] for part in due)
-            self._commit(manifest, self._merged(due), writes, supersedes=due)
+            self._merge(manifest, due)
 
     def replace(self, rows: DataFrame, write_id: WriteId | None = None) -> None:
         """Make `rows` the whole table, unless `write_id` has been applied before."""
@@ -82,10 +82,23 @@ class ParquetTable:
             everything = list(manifest.parts)
             self._commit(manifest, rows, writes=0, supersedes=everything, write_id=write_id)
 
+    def compact(self) -> None:
+        """Merge all parts into one, so that reading the table takes no shuffle."""
+        manifest = self._manifest()
+        if len(manifest.parts) > 1:
+            self._merge(manifest, list(manifest.parts))
+
     def current_parts(self) -> list[str]:
         """The folders that make up the table now."""
         return [f"{self.path}/{part}" for part in self._manifest().parts]
 
+    def obsolete_parts(self) -> list[str]:
+        """The folders of merged parts and of failed writes, but not of a write in progress."""
+        manifest, folder = self._manifest(), Folder(self.spark, self.path)
+        first, in_progress = _PART_PREFIX.format(1), _PART_PREFIX.format(manifest.version + 1)
+        unlisted = (name for name in folder.names() if name not in manifest.parts)
+        return [folder.child(name) for name in unlisted if first <= name < in_progress]
+
     def _manifest(self) -> _Manifest:
         key = list(self.layout.key)
         version = self._manifests.last_number(_MANIFEST)
@@ -106,7 +119,7 @@ class ParquetTable:
     ) -> None:
         """Write `rows` as a part, advance `manifest` to include it, and save the manifest."""
         manifest.version += 1
-        part = f"part-{manifest.version:012d}-{uuid.uuid4().hex}"
+        part = _PART_PREFIX.format(manifest.version) + uuid.uuid4().hex
         stamped = self.layout.conform(rows).withColumn(_VERSION, F.lit(manifest.version).cast(LONG))
         stamped.write.parquet(f"{self.path}/{part}")
         for superseded in supersedes:
@@ -116,6 +129,10 @@ class ParquetTable:
             manifest.writers[write_id.writer] = write_id.number
         self._manifests.write_json(_MANIFEST.format(manifest.version), asdict(manifest))
 
+    def _merge(self, manifest: _Manifest, parts: list[str]) -> None:
+        writes = sum(manifest.parts[part] for part in parts)
+        self._commit(manifest, self._merged(parts), writes, supersedes=parts)
+
     def _parts_due_for_merging(self, manifest: _Manifest) -> list[str]:
         newest = list(manifest.parts)[-self._merge_every :]
         alike = len({manifest.parts[part] for part in newest}) == 1

@@ -6,8 +6,9 @@ import os
 
 import pytest
 
+from tagtide import scratch
 from tagtide.jobs.workspace import Workspace
-from tagtide.session import build_session
+from tagtide.session import build_session, default_settings
 from tests.awkward import awkward_tables
 from tests.building import write_dataset
 
@@ -49,6 +50,21 @@ def any_data(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """Plan as for huge tables: nothing is broadcast, and even tiny partitions count as skewed."""
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_BYTES", -1)
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with default_settings(spark, settings):
+        yield
+
+
 @pytest.fixture
 def work(spark, tmp_path):
     return Workspace(spark, str(tmp_path / "work"))

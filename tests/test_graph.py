@@ -77,17 +77,24 @@ def modularity(community, links):
     return inner / total - sum((strength / (2 * total)) ** 2 for strength in strengths.values())
 
 
-def test_components_of_a_long_chain_a_star_and_a_random_graph(spark):
+@pytest.fixture(params=["small", "large"])
+def any_plan(request):
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")
+
+
+def test_components_of_a_long_chain_a_star_and_a_random_graph(spark, any_plan):
     random = Random(2)
     scattered = [(f"r{random.randrange(400)}", f"r{random.randrange(400)}", 3) for _ in range(220)]
-    links = chain("c", 1500) + star("hub", 300) + scattered + [("", "c0700", 3)]
+    links = chain("c", 1500) + star("hub", 300) + scattered
+    links += [("", "c0700", 3), ("\0a", "\0b", 3)]
     component = exact_components(links)
     sizes = Counter(component.values())
     expected = [(node, smallest, sizes[smallest]) for node, smallest in component.items()]
     assert_rows(connected_components(frame(spark, links, LINK)), expected)
 
 
-def test_pagerank_converges_on_shapes_that_oscillate_or_mix_slowly(spark):
+def test_pagerank_converges_on_shapes_that_oscillate_or_mix_slowly(spark, any_plan):
     bridge = [("hub", "c0000", 3), ("c0059", "k0", 10**9)]
     links = star("hub", 400) + chain("c", 60) + clique("k", 5) + bridge + [("x", "y", 3)]
     assert_pagerank(pagerank(frame(spark, links, LINK)).collect(), links)
@@ -97,7 +104,7 @@ def test_pagerank_of_the_hashtag_network(spark, any_data):
     assert_pagerank(networks.hashtag_pagerank(spark, any_data).collect(), links_of(any_data))
 
 
-def test_communities_are_the_cliques_of_a_ring_of_cliques(spark):
+def test_communities_are_the_cliques_of_a_ring_of_cliques(spark, any_plan):
     ring = [(f"{a}1", f"{b}2", 3) for a, b in pairwise("abcdefa")]
     links = ring + [link for name in "abcdef" for link in clique(name, 6)] + [("x0", "x1", 3)]
     found = communities(frame(spark, links, LINK))

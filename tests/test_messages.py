@@ -1,6 +1,7 @@
 """Decoding and encoding JSON payloads. The broken payloads are made up for these tests."""
 
 import json
+from random import Random
 
 import pytest
 from hypothesis import given, settings
@@ -26,6 +27,9 @@ NOT_OBJECTS = [
     b'{"user_id": "ann"},{"user_id": "bob"}',
     b'{"user_id": "ann"}],"other":[',
     b'{"user_id": "ann"}],"closed":true} tail',
+    b'{"user_id": "ann"}}',
+    b'{"user_id": "ann", "extra": {}',
+    b'{"user_id": "ann", "content": "cut at }',
     b"{'user_id': 'ann'}",
     b'{"user_id": "ann", "likes": NaN}',
     b'{"user_id": "ann", "likes": 01}',
@@ -61,6 +65,34 @@ def test_other_values_in_text_fields_become_their_json_text(spark):
     assert (row.user_id, row.content, row.hashtags) == ("7", '{"k":[1]}', ["true", None, "1.5"])
 
 
+def test_braces_inside_a_payload_do_not_make_it_invalid(spark):
+    values = [payload(content="a } b"), payload(content="a } b", extra={"k": {}}) + b" "]
+    assert [row.content for row in decoded(spark, values)] == ["a } b"] * 2
+
+
+def test_randomly_damaged_payloads_are_judged_as_a_strict_parser_judges_them(spark):
+    random = Random(6)
+    intact = payload(hashtags=["a", None], extra=[1.5, True], likes=3, user_id='"ann"')
+    pieces = [b"", *(bytes([byte]) for byte in b'{}[]",:\\ 0e-.\n\xff'), b"{}", b"null"]
+    values = []
+    for _ in range(4000):
+        value = intact
+        for _ in range(random.randint(1, 2)):
+            place = random.randrange(len(value) + 1)
+            value = value[:place] + random.choice(pieces) + value[place + random.randrange(3) :]
+        values.append(value)
+    for value, row in zip(values, decoded(spark, values), strict=True):
+        try:
+            members = json.loads(value.decode())
+        except ValueError:
+            members = None
+        assert row.is_object == isinstance(members, dict), value
+        if row.is_object:
+            likes, user_id = members.get("likes"), members.get("user_id")
+            assert row.likes == (likes if type(likes) is int else None), value
+            assert row.user_id == user_id or not isinstance(user_id, str), value
+
+
 def test_members_match_by_exact_name_and_others_are_ignored(spark):
     value = b" " + payload(User_id="x", body=1, closed=False, fault="x", timestamp=START) + b"\n"
     (row,) = decoded(spark, [value])

@@ -1,5 +1,7 @@
 """Upserts, replays and failures of the Parquet table."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -83,6 +85,19 @@ def test_parts_are_merged_without_changing_the_rows(spark, work, rows, layout, a
     assert len(table.current_parts()) == 3
 
 
+def test_compaction_keeps_rows_and_write_ids_and_names_the_parts_it_replaced(work, rows):
+    table = work.table("t", ADDING)
+    for number in range(3):
+        table.upsert(rows(("a", 1, "x")), WriteId("job", number))
+    written = table.current_parts()
+    assert table.obsolete_parts() == []
+    table.compact()
+    table.upsert(rows(("a", 1, "x")), WriteId("job", 2))
+    Path(table.path, "part-000000000005-being-written").mkdir()
+    assert_rows(table.read(), [("a", 3, "x")])
+    assert table.obsolete_parts() == written
+
+
 def test_a_table_cannot_be_opened_under_another_key(work, rows):
     work.table("t", REPLACING).upsert(rows(("a", 1, "x")))
     with pytest.raises(ValueError, match="keyed by"):

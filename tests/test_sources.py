@@ -6,7 +6,7 @@ from datetime import UTC, datetime, timedelta
 import pytest
 
 from tagtide.sources import synthetic
-from tagtide.sources.topics import FolderTopic, KafkaTopic, from_kafka_rows
+from tagtide.sources.topics import FolderTopic, KafkaTopic, from_kafka_rows, to_kafka_rows
 from tagtide.streaming.monitor import all_live_topics
 from tests.building import START, frame
 from tests.comparing import assert_rows
@@ -38,6 +38,15 @@ def test_kafka_rows_become_topic_records_in_utc(spark):
     assert_rows(from_kafka_rows(rows), [(17, 2, "news", START, b"{}")])
 
 
+def test_the_key_columns_of_a_message_become_its_kafka_key(spark):
+    messages = frame(
+        spark, [(START, "a", "{}")], "window_start timestamp_ntz, hashtag string, value string"
+    )
+    key = '{"window_start":"2026-03-08 02:00:00","hashtag":"a"}'
+    assert_rows(to_kafka_rows(messages), [(key, "{}")])
+    assert to_kafka_rows(messages.select("value")).columns == ["value"]
+
+
 def test_a_counting_subscription_starts_at_the_beginning_and_fails_on_loss(spark):
     topic = KafkaTopic(spark, "broker.example:9092", "news", options={"minPartitions": "64"})
     assert topic.stream_options() == {

@@ -24,7 +24,13 @@ from tagtide.streaming import (
     result_join,
 )
 from tagtide.streaming.minute_logs import start_minute_logs
-from tagtide.streaming.runtime import Output, StreamSettings, await_all, start_stateless
+from tagtide.streaming.runtime import (
+    MAX_LISTED_WINDOWS,
+    Output,
+    StreamSettings,
+    await_all,
+    start_stateless,
+)
 from tagtide.streaming.trend_job import start_trend_job
 from tagtide.tables.jdbc import embedded_database
 from tagtide.tables.layouts import COUNT_LOG, WINDOW_COUNTS, WINDOW_SUMMARIES
@@ -89,6 +95,14 @@ def test_trend_job_publishes_the_totals_of_each_row_it_writes(work, feed):
     ]
 
 
+def test_a_backlog_of_very_many_windows_is_summarised_in_full(work, feed):
+    counts, summaries = outputs(work)
+    backlog = [tweet(15 * number, "a") for number in range(MAX_LISTED_WINDOWS + 5)]
+    for values in ([tweet(-20, "b")], backlog):
+        finished(start_trend_job(feed.deliver(*values), counts, summaries, work.draining()))
+    assert summaries.table.read().count() == len(published(summaries)) == len(backlog) + 1
+
+
 def test_a_micro_batch_without_tweets_writes_nothing(work, feed):
     counts, summaries = outputs(work)
     finished(start_trend_job(feed.deliver(b"{}", None), counts, summaries, work.draining()))

@@ -16,4 +16,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.command is list_queries:
         list_queries()
     else:
-        options.command(Invocation(build_session(options.master), options))
+        spark = build_session(options.master, dict(options.conf))
+        options.command(Invocation(spark, options))

@@ -63,5 +63,10 @@ class Invocation:
 
     def settings(self, job: str) -> StreamSettings:
         """How the streaming job of that name is to run."""
-        options, checkpoint = self.options, self.work.checkpoint(job)
-        return StreamSettings(checkpoint, options.trigger, options.drain, options.max_lateness)
+        return StreamSettings(
+            self.work.checkpoint(job),
+            self.options.trigger,
+            self.options.drain,
+            self.options.max_lateness,
+            self.options.max_earliness,
+        )

@@ -54,6 +54,11 @@ def period_start(time: str, length: timedelta) -> Column:
     return F.window(time, duration_text(length))["start"]
 
 
+def whole_second(time: Column) -> Column:
+    """The time without its fraction. Unlike `period_start` it costs nothing where it is unused."""
+    return time - F.lit(SECOND) * (F.extract(F.lit("SECOND"), time) % 1)
+
+
 def seconds_between(earlier: Column, later: Column) -> Column:
     """Whole seconds from one time to another."""
     return (later - earlier).cast("long")

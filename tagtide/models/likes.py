@@ -19,7 +19,10 @@ from tagtide.models.training import (
     hold_out_latest_day,
 )
 from tagtide.operators.tweets import known_reactions, worded_tweets
-from tagtide.scratch import as_lookup, materialize, store
+from tagtide.scratch import materialize
+
+# So many effects of 40 bytes each are broadcast at most.
+MAX_BROADCAST_EFFECTS = 750_000
 
 _KINDS = ("author", "hashtags", "words", "place", "hour")
 _FEATURES = (*(f"{kind}_effect" for kind in _KINDS), "hashtag_count", "word_count")
@@ -37,19 +40,21 @@ def train_likes_model(tweets: DataFrame, model_path: str) -> None:
     described = materialize(_described(tweets.where(F.col("likes") >= 0)))
     mean = described.agg(F.avg(F.log1p("likes"))).first()[0]
     traits = _traits(described).withColumn("fold", F.pmod(F.xxhash64("record_id"), F.lit(_FOLDS)))
-    folds = store(
+    folds = materialize(
         traits.groupBy("trait", "fold").agg(
             F.count("*").alias("tweets"), F.sum(F.log1p("likes") - F.lit(mean)).alias("excess")
         )
     )
-    effects = folds.rows.groupBy("trait").agg(_effect(F.sum("excess"), F.sum("tweets")))
+    effects = folds.groupBy("trait").agg(
+        _effect(F.sum("excess"), F.sum("tweets")), F.sum("tweets").alias("tweets")
+    )
     effects.write.parquet(f"{model_path}/effects")
 
     excess, count = (
         F.sum(name).over(Window.partitionBy("trait")) - F.col(name) for name in ("excess", "tweets")
     )
-    out_of_fold = as_lookup(folds.rows.select("trait", "fold", _effect(excess, count)), folds)
-    examples = materialize(_examples(traits.join(out_of_fold, ["trait", "fold"])))
+    out_of_fold = materialize(folds.select("trait", "fold", _effect(excess, count), "tweets"))
+    examples = materialize(_examples(_with_effects(traits, out_of_fold, ["trait", "fold"])))
     regression = LinearRegression(solver="normal", regParam=1e-3)
     fit_and_save(regression, examples, _FEATURES, F.log1p("likes"), f"{model_path}/weights")
 
@@ -58,7 +63,8 @@ def predict_likes(tweets: DataFrame, model_path: str) -> DataFrame:
     """Each tweet's known `likes`, if any, and the saved model's `predicted_likes`."""
     effects = tweets.sparkSession.read.parquet(f"{model_path}/effects")
     weights = LinearRegressionModel.load(f"{model_path}/weights")
-    examples = _examples(_traits(_described(tweets)).join(as_lookup(effects), "trait", "left"))
+    traits = _traits(materialize(_described(tweets)))
+    examples = _examples(_with_effects(traits, effects, ["trait"]))
     return weights.transform(examples.select("*", feature_vector(_FEATURES))).select(
         "record_id", "likes", from_log_scale("prediction").alias("predicted_likes")
     )
@@ -97,6 +103,23 @@ def _effect(excess: Column, tweets: Column) -> Column:
     return (excess / (tweets + _PRIOR_TWEETS)).alias("effect")
 
 
+def _with_effects(traits: DataFrame, effects: DataFrame, key: list[str]) -> DataFrame:
+    """Add each trait's `effect`, null if it has none.
+
+    A few common words, places and hours make up most rows. Their effects are broadcast, so only
+    the rows of rare traits are shuffled.
+    """
+    known, rows = effects.agg(F.count("*"), F.sum("tweets")).first()
+    if known <= MAX_BROADCAST_EFFECTS:
+        return traits.join(F.broadcast(effects.drop("tweets")), key, "left")
+    is_common = F.col("tweets") >= rows / MAX_BROADCAST_EFFECTS
+    common = traits.join(F.broadcast(effects.where(is_common).drop("tweets")), key, "left")
+    rare = common.where(F.col("effect").isNull()).drop("effect")
+    return common.where(F.col("effect").isNotNull()).unionByName(
+        rare.join(effects.where(~is_common).drop("tweets"), key, "left")
+    )
+
+
 def _examples(trait_effects: DataFrame) -> DataFrame:
     """One row of `_FEATURES` per tweet, from the `effect` of each of its traits."""
     is_kind = {kind: F.col("kind") == index for index, kind in enumerate(_KINDS)}

@@ -47,18 +47,22 @@ def describe_hashtags(
     worded = materialize(worded_tweets(tweets))
     vocabulary = store(_vocabulary(worded))
     vocabulary.rows.write.parquet(f"{model_path}/vocabulary")
-    pooled = store(_documents(worded, vocabulary, min_tweets))
+    tasks = shuffle_partitions(tweets.sparkSession)
+    # Mini-batches are drawn by position, so a retried task must find its rows in the same order.
+    pooled = store(
+        _documents(worded, vocabulary, min_tweets)
+        .repartition(tasks, "hashtag")
+        .sortWithinPartitions("hashtag")
+    )
     if not pooled.count:
         return tweets.sparkSession.createDataFrame([], HASHTAG_TOPIC)
 
-    tasks = shuffle_partitions(tweets.sparkSession)
-    documents = pooled.rows.repartition(tasks, "hashtag").sortWithinPartitions("hashtag")
     batch_share = min(max(_BATCH_DOCUMENTS / pooled.count, _MIN_PASSES / _UPDATES), 0.5)
     lda = LDA(k=topics, seed=seed, maxIter=_UPDATES, subsamplingRate=batch_share, learningOffset=1)
-    model = lda.fit(documents)
+    model = lda.fit(pooled.rows)
     model.save(f"{model_path}/topics")
     mixture = F.posexplode(vector_to_array("topicDistribution")).alias("topic", "share")
-    shares = model.transform(documents).select("hashtag", "tweets", mixture)
+    shares = model.transform(pooled.rows).select("hashtag", "tweets", mixture)
     return (
         top_per_group(shares, ["hashtag"], [F.desc("share"), "topic"], topics)
         .where((F.col("position") == 1) | (F.col("share") >= _MIN_TOPIC_SHARE))

@@ -3,8 +3,9 @@
 This is a set-similarity join by prefix filtering (Xiao et al., "Efficient Similarity Joins
 for Near Duplicate Detection", 2008). With every audience ordered from its most to its least
 selective account, two similar audiences must already overlap in their leading accounts.
-Accounts that use everything sort last and so never pair hashtags up, whereas they would fill
-the buckets of a MinHash scheme. The filters lose nothing: every qualifying pair is found.
+Accounts that use everything sort last, and pair hashtags up only where they alone could make
+them similar; in a MinHash scheme they would fill the buckets. The filters lose nothing: every
+qualifying pair is found.
 """
 
 from __future__ import annotations
@@ -18,6 +19,9 @@ from tagtide.operators.ranking import number_rows
 from tagtide.operators.tweets import has_author, mentions
 from tagtide.scratch import Stored, as_lookup, materialize, store
 
+# An account with more hashtags than this is matched on only where a pair could else be missed.
+BROAD_ACCOUNT = 250
+
 
 def similar_audiences(
     tweets: DataFrame, min_jaccard: float = 0.5, min_accounts: int = 5
@@ -31,8 +35,9 @@ def similar_audiences(
     candidates = _candidates(_leading_members(members, threshold, min_accounts), threshold)
     shared = F.col("shared_authors")
     return (
-        candidates.join(members.rows.withColumnRenamed("hashtag", "hashtag_a"), "hashtag_a")
-        .join(members.rows.withColumnRenamed("hashtag", "hashtag_b"), ["hashtag_b", "user_id"])
+        members.rows.toDF("hashtag_a", "user_id")
+        .join(as_lookup(candidates), "hashtag_a")
+        .join(members.rows.toDF("hashtag_b", "user_id"), ["hashtag_b", "user_id"])
         .groupBy(*candidates.columns)
         .agg(F.count("*").alias("shared_authors"))
         .where(_suffices(shared, threshold))
@@ -51,9 +56,9 @@ def _suffices(shared: Column, threshold: Fraction) -> Column:
     return shared * threshold.denominator >= union * threshold.numerator
 
 
-def _least_overlap(size: Column, threshold: Fraction) -> Column:
-    """The accounts that an audience must share with any audience that is similar to it."""
-    return F.ceil(size * threshold.numerator / threshold.denominator)
+def _too_few(size: str, share: Fraction) -> Column:
+    """The most accounts that are less than `share` of an audience."""
+    return F.ceil(F.col(size) * share.numerator / share.denominator) - 1
 
 
 def _size_class(size: Column) -> Column:
@@ -61,36 +66,47 @@ def _size_class(size: Column) -> Column:
 
 
 def _leading_members(members: Stored, threshold: Fraction, min_accounts: int) -> DataFrame:
-    """The first members of each audience, so many that the rest alone are too few to match."""
-    sizes = members.rows.groupBy("hashtag").agg(F.count("*").alias("size"))
+    """The first members of each audience, so many that the rest alone are too few to match.
+
+    Each comes with the `rest` that follow it, and its audience's `size` and `broad` accounts.
+    """
     breadth = members.rows.groupBy("user_id").agg(F.count("*").alias("breadth"))
-    large_enough = as_lookup(sizes.where(F.col("size") >= min_accounts), members)
-    weighed = members.rows.join(large_enough, "hashtag").join(
-        as_lookup(breadth, members), "user_id"
+    weighed = materialize(members.rows.join(as_lookup(breadth, members), "user_id"))
+    sizes = weighed.groupBy("hashtag").agg(
+        F.count("*").alias("size"), F.count_if(F.col("breadth") > BROAD_ACCOUNT).alias("broad")
     )
-    return (
-        number_rows(materialize(weighed), ["hashtag"], ["breadth", "user_id"])
-        .select("hashtag", "user_id", "size", (F.col("size") - F.col("position")).alias("rest"))
-        .where(F.col("rest") >= _least_overlap(F.col("size"), threshold) - 1)
+    return materialize(
+        number_rows(weighed, ["hashtag"], ["breadth", "user_id"])
+        .join(as_lookup(sizes.where(F.col("size") >= min_accounts), members), "hashtag")
+        .withColumn("rest", F.col("size") - F.col("position"))
+        .where(F.col("rest") >= _too_few("size", threshold))
+        .select("hashtag", "user_id", "size", "broad", "rest")
     )
 
 
 def _candidates(leading: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs that may qualify, as a smaller audience `a` and a larger audience `b`."""
+    own_columns = leading.drop("user_id").columns
     a, b = (
-        leading.withColumnsRenamed({name: f"{name}_{side}" for name in ("hashtag", "size", "rest")})
+        leading.withColumnsRenamed({name: f"{name}_{side}" for name in own_columns})
         for side in "ab"
     )
-    least_overlap = _least_overlap(F.col("size_b"), threshold)
-    comparable_classes = F.sequence(_size_class(least_overlap), _size_class(F.col("size_b")))
+    # The smaller audience has to share more of itself, so more of its last members can be left
+    # out. Leaving out selective ones would only weaken the count below.
+    dispensable = _too_few("size_a", 2 * threshold / (1 + threshold))
+    left_out_a = F.greatest(_too_few("size_a", threshold), F.least(dispensable, "broad_a"))
+    left_out_b = _too_few("size_b", threshold)
+    comparable_classes = F.sequence(_size_class(left_out_b + 1), _size_class(F.col("size_b")))
     matches = (
-        a.withColumn("size_class", _size_class(F.col("size_a")))
+        a.where(F.col("rest_a") >= left_out_a)
+        .withColumn("size_class", _size_class(F.col("size_a")))
         .join(b.withColumn("size_class", F.explode(comparable_classes)), ["user_id", "size_class"])
         .where(F.struct("size_a", "hashtag_a") < F.struct("size_b", "hashtag_b"))
-        .where(F.col("size_a") >= least_overlap)
+        .where(F.col("size_a") > left_out_b)
     )
-    # Further shared accounts come after the last match, and after one side's leading members.
-    still_possible = F.least(F.min("rest_a"), F.min("rest_b"), least_overlap - 1)
+    # Further shared accounts come after the last match, and among those one side left out.
+    left_out = F.max(F.greatest(left_out_a, left_out_b))
+    still_possible = F.least(F.min("rest_a"), F.min("rest_b"), left_out)
     return (
         matches.groupBy("hashtag_a", "hashtag_b", "size_a", "size_b")
         .agg((F.count("*") + still_possible).alias("at_most"))

@@ -78,6 +78,22 @@ def reconcile_counts(count_records: DataFrame, counts: DataFrame) -> DataFrame:
     )
 
 
+def key_collisions(count_log: DataFrame) -> DataFrame:
+    """The writes and hashtags with several windows, which `STORED_COUNTS` cannot keep apart.
+
+    That table keeps one of their counts, so it loses at least the `lost_mentions` of the others.
+    """
+    return (
+        count_log.groupBy("timestamp", "hashtag")
+        .agg(
+            F.count("*").alias("windows"),
+            F.sum("count").alias("mentions"),
+            (F.sum("count") - F.max("count")).alias("lost_mentions"),
+        )
+        .where(F.col("windows") > 1)
+    )
+
+
 def storage_gaps(
     counts: DataFrame, summaries: DataFrame, longer_than: timedelta = WINDOW
 ) -> DataFrame:

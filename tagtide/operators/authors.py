@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.aggregates import leader
 from tagtide.functions.text import or_empty
+from tagtide.operators.ranking import top_per_group
 from tagtide.operators.tweets import distinct_tweets, has_author, mentions, timed_tweets
 from tagtide.operators.windows import in_windows
 from tagtide.scratch import as_lookup, materialize
@@ -33,6 +34,17 @@ def author_concentration(tweets: DataFrame) -> DataFrame:
     )
 
 
+def author_charts(tweets: DataFrame, size: int = 10) -> DataFrame:
+    """Each window's top hashtags by distinct authors, a chart that no single account can sway."""
+    figures = (
+        mentions(in_windows(timed_tweets(tweets.where(has_author()))))
+        .groupBy("window_start", "hashtag")
+        .agg(F.count_distinct("user_id").alias("authors"), F.count("*").alias("mentions"))
+    )
+    chart = top_per_group(figures, ["window_start"], [F.desc("authors"), "hashtag"], size)
+    return chart.select("window_start", "position", "hashtag", "authors", "mentions")
+
+
 def adoption(tweets: DataFrame) -> DataFrame:
     """Per hashtag and day: new and returning authors, and all its authors so far."""
     days_used = (

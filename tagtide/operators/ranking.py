@@ -31,7 +31,8 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column |
     """
     places = {"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
     in_order = store(rows.orderBy(*group, *order).withColumns(places))
-    sliced = in_order.rows.withColumn("_group", F.struct(*group))
+    # In a struct null keys match each other; the constant keeps it from being empty.
+    sliced = in_order.rows.withColumn("_group", F.struct(F.lit(0), *group))
     rows_so_far = F.sum("size").over(Window.partitionBy("_group").orderBy("_slice"))
     shifts = (
         sliced.groupBy("_group", "_slice")

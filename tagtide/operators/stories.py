@@ -7,7 +7,7 @@ Both groupings are connected components, each computed for all windows at once.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,19 +28,28 @@ def track_stories(
     min_tweets: int = 3,
     min_score: float = 2.0,
     min_overlap: float = 0.1,
+    known_since: datetime | None = None,
 ) -> DataFrame:
-    """One row per window and bursting hashtag, with its cluster and its story.
+    """One row per window and bursting hashtag of a story, with its cluster.
 
-    A hashtag bursts with `min_tweets` and a `trends.bursts` score of `min_score`. Two are linked
-    if at least two tweets, and `min_overlap` of each one's tweets, hold both. A story is named
-    by `story_start` and `story`, its first window and the smallest hashtag there; a `cluster`
-    by its smallest hashtag. `change` says how the cluster came about: born, merged, split, grew,
-    shrank or held. `fades` is true if no cluster continues it.
+    A hashtag bursts with `min_tweets` and a `trends.bursts` score of `min_score`, judged by its
+    history from `known_since` on. Two are linked if at least two tweets, and `min_overlap` of
+    each one's tweets, hold both. A hashtag that only ever bursts alone is no story.
+
+    A story is named by `story_start` and `story`, its first window and the smallest hashtag
+    there; a `cluster` by its smallest hashtag. `change` says how the cluster came about: born,
+    merged, split, grew, shrank or held. `fades` is true if no cluster continues it.
     """
-    uses = mentions(distinct_tweets(in_windows(timed_tweets(tweets), length), "window_start"))
-    uses = materialize(uses)
+    windowed = materialize(
+        distinct_tweets(in_windows(timed_tweets(tweets), length), "window_start")
+    )
+    uses = mentions(windowed)
     volumes = uses.groupBy("window_start", "hashtag").agg(F.count("*").alias("volume"))
-    bursting = store(bursts(volumes, min_tweets, min_score, length).select(_node(), "volume"))
+    bursting = store(
+        bursts(volumes, min_tweets, min_score, length, known_since=known_since).select(
+            _node(), "volume"
+        )
+    )
     members = materialize(
         _components(bursting.rows, _shared_tweet_links(uses, bursting, min_overlap))
         .select("node", F.col("group").alias("cluster"))
@@ -48,11 +57,8 @@ def track_stories(
     )
     clusters = members.groupBy("cluster").agg(F.sum("volume").alias("cluster_volume"))
     steps = materialize(_continuations(members, length))
-    stories = _components(clusters.withColumnRenamed("cluster", "node"), steps).select(
-        F.col("node").alias("cluster"), F.col("group").alias("story")
-    )
-    histories = as_lookup(_changes(clusters, steps).join(stories, "cluster"), bursting)
-    return members.join(histories, "cluster").select(
+    histories = _changes(clusters, steps).join(_stories(members, steps), "cluster")
+    return members.join(as_lookup(histories, bursting), "cluster").select(
         F.col("story.window_start").alias("story_start"),
         F.col("story.hashtag").alias("story"),
         "node.window_start",
@@ -115,6 +121,14 @@ def _continuations(members: DataFrame, length: timedelta) -> DataFrame:
     )
 
 
+def _stories(members: DataFrame, steps: DataFrame) -> DataFrame:
+    """Each `cluster` with its `story`, for the stories that have a cluster of several hashtags."""
+    names_its_cluster = F.col("node") == F.col("cluster")
+    stories = _components(members.where(names_its_cluster), steps).toDF("cluster", "story")
+    of_several = members.where(~names_its_cluster).select("cluster").distinct()
+    return stories.join(stories.join(of_several, "cluster").select("story").distinct(), "story")
+
+
 def _changes(clusters: DataFrame, steps: DataFrame) -> DataFrame:
     offspring = steps.groupBy("parent").agg(F.count("*").alias("children"))
     origins = (

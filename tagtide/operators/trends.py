@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tagtide.functions.times import DAY, HOUR, WINDOW, epoch_microseconds, microseconds
+from tagtide.functions.times import (
+    DAY,
+    HOUR,
+    WINDOW,
+    epoch_microseconds,
+    microseconds,
+    seconds_between,
+    time_literal,
+)
 from tagtide.operators.ranking import top_per_group
 from tagtide.scratch import as_lookup, materialize, store
 
@@ -85,13 +93,19 @@ def bursts(
     min_score: float = 3.0,
     length: timedelta = WINDOW,
     baseline: timedelta = DAY,
+    known_since: datetime | None = None,
 ) -> DataFrame:
     """The windows in which a hashtag runs far above its own level over the preceding `baseline`.
 
     The score is (volume - mean) / sqrt(1 + variance). Windows without volume count as zeros,
-    which add nothing to a sum, so they never have to be generated.
+    which add nothing to a sum, so they never have to be generated. With `known_since`, earlier
+    windows are unknown rather than empty, so that not everything bursts where the data begins.
     """
-    slots = baseline // length
+    slots = F.lit(baseline // length)
+    if known_since:
+        elapsed = seconds_between(time_literal(known_since), F.col("window_start"))
+        slots = F.least(slots, F.floor(elapsed / length.total_seconds())).cast("int")
+        volumes = volumes.where(F.col("window_start") >= time_literal(known_since))
     # Only windows a whole number of lengths apart belong to each other's baseline.
     phase = F.pmod(epoch_microseconds(F.col("window_start")), F.lit(microseconds(length)))
     series = timeline("hashtag", phase)
@@ -112,8 +126,8 @@ def bursts(
         "window_start",
         "hashtag",
         "volume",
-        (F.col("sum").cast("double") / slots).alias("baseline_mean"),
-        (excess.cast("double") / F.sqrt(spread)).alias("score"),
+        F.try_divide(F.col("sum").cast("double"), slots).alias("baseline_mean"),
+        F.try_divide(excess.cast("double"), F.sqrt(spread)).alias("score"),
     ).where((F.col("volume") >= min_volume) & (F.col("score") >= min_score))
 
 

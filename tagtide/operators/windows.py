@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.aggregates import leader, sum_or_zero
 from tagtide.functions.text import hashtag_set, or_empty
-from tagtide.functions.times import MINUTE, SECOND, WINDOW, period_start
+from tagtide.functions.times import MINUTE, WINDOW, period_start, whole_second
 from tagtide.operators.tweets import mentions
 
 
@@ -43,7 +43,7 @@ def count_rows(tallies: DataFrame, length: timedelta = WINDOW) -> DataFrame:
         window_end(length),
         "hashtag",
         "count",
-        period_start("last_arrival", SECOND).alias("timestamp"),
+        whole_second(F.col("last_arrival")).alias("timestamp"),
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagtide.functions.times import DAY
 from tagtide.jobs.mention_index import MentionIndex
-from tagtide.operators import lateness, sketches, windows
+from tagtide.operators import arrivals, lateness, sketches, windows
 from tagtide.operators.tweets import timed_tweets
 from tagtide.plans.fragments import (
     ARCHIVED_TWEETS,
@@ -130,3 +130,38 @@ WATERMARK_DELAY_SWEEP_SQL = f"""
 def arrival_delay_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The approximate median and tail delays of tweets per hour of arrival."""
     return sketches.arrival_delays(Dataset(spark, data_dir).tweets())
+
+
+def window_settling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each window's tweets and top hashtag as known at its end, ten minutes later, and finally."""
+    return arrivals.settling(_timed(spark, data_dir))
+
+
+def _summaries_after(minutes: int) -> str:
+    deadline = f"window_end + INTERVAL {minutes} MINUTE"
+    return summaries_of(f"(FROM {ARCHIVED_TWEETS} WHERE arrived_at < {deadline})")
+
+
+WINDOW_SETTLING_SQL = f"""
+    SELECT window_start,
+           coalesce(e.total_tweets, 0) AS tweets_at_end, e.most_popular_hashtag AS top_at_end,
+           coalesce(g.total_tweets, 0) AS tweets_after_grace,
+           g.most_popular_hashtag AS top_after_grace,
+           f.total_tweets AS tweets_finally, f.most_popular_hashtag AS top_finally
+    FROM {summaries_of(ARCHIVED_TWEETS)} f
+    LEFT JOIN {_summaries_after(0)} e USING (window_start)
+    LEFT JOIN {_summaries_after(10)} g USING (window_start)"""
+
+
+def sender_clock_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts whose clocks run ahead or were never set."""
+    return arrivals.wrong_clocks(_timed(spark, data_dir))
+
+
+SENDER_CLOCK_AUDIT_SQL = f"""
+    SELECT user_id, count(*) AS tweets, count(*) FILTER (event_time > arrived_at) AS early_tweets,
+           max(date_sub('second', arrived_at, event_time))
+               FILTER (event_time > arrived_at) AS lead_seconds,
+           count(*) FILTER (event_time < arrived_at - INTERVAL 365 DAY) AS unset_clock_tweets
+    FROM {ARCHIVED_TWEETS} WHERE user_id <> ''
+    GROUP BY user_id HAVING early_tweets + unset_clock_tweets > 0"""

@@ -97,6 +97,21 @@ HASHTAG_AUTHOR_CONCENTRATION_SQL = f"""
     FROM shares GROUP BY hashtag"""
 
 
+def window_author_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every window's top ten by distinct authors rather than by mentions."""
+    return authors.author_charts(Dataset(spark, data_dir).tweets())
+
+
+WINDOW_AUTHOR_CHART_SQL = f"""
+    SELECT window_start,
+           row_number() OVER (
+               PARTITION BY window_start ORDER BY count(DISTINCT user_id) DESC, hashtag
+           )::INTEGER AS position,
+           hashtag, count(DISTINCT user_id) AS authors, count(*) AS mentions
+    FROM {mentions_of(ARCHIVED_TWEETS)} WHERE user_id <> ''
+    GROUP BY window_start, hashtag QUALIFY position <= 10"""
+
+
 def hashtag_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of the number of accounts that used each hashtag."""
     return sketches.estimated_reach(Dataset(spark, data_dir).tweets())

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tagtide.models import breakouts, forecast, likes, recommendations, rhythms, suggestions, topics
 from tagtide.models.training import hold_out_latest_day
 from tagtide.operators.history import window_volumes
+from tagtide.operators.tweets import has_author
 from tagtide.scratch import new_work_folder, write_and_read
 from tagtide.sources.datasets import Dataset
 
@@ -43,7 +44,7 @@ def hashtag_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_hashtag_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten hashtags for each account that it has not used yet but is likely to."""
-    earlier, _ = hold_out_latest_day(Dataset(spark, data_dir).tweets())
+    earlier, _ = hold_out_latest_day(Dataset(spark, data_dir).tweets().where(has_author()))
     recommended = recommendations.recommend_hashtags(earlier)
     return write_and_read(recommended, new_work_folder(spark, "recommendations"))
 

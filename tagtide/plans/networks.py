@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tagtide.graph.communities import communities
 from tagtide.graph.components import connected_components
@@ -104,4 +105,5 @@ AUDIENCE_OVERLAP_APPROX_SQL = f"""
 
 def trend_story_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hashtags that burst together, followed hour by hour as they grow, split, merge and fade."""
-    return stories.track_stories(Dataset(spark, data_dir).tweets())
+    tweets = Dataset(spark, data_dir).tweets()
+    return stories.track_stories(tweets, known_since=tweets.agg(F.min("arrived_at")).first()[0])

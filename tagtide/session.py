@@ -10,6 +10,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -28,12 +30,27 @@ def build_session(
     builder = SparkSession.builder.appName("tagtide").config(
         map={**_SESSION_DEFAULTS, **(settings or {})}
     )
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    spark.conf.set(SHUFFLE_PARTITIONS, shuffle_partitions(spark))
+    return spark
+
+
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The tasks to spread rows over that are about to multiply; Spark would go by their size."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The tasks of a shuffle that Spark cannot size itself: of state, or of rows that multiply.
+
+    Unless the session sets their number it is one per core. A cluster may still be growing, so
+    it gets no fewer than Spark's own default.
+    """
+    configured = int(spark.conf.get(SHUFFLE_PARTITIONS))
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is not None:
+        return configured
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_single_process(spark) else max(cores, configured)
 
 
 @contextmanager

@@ -45,7 +45,8 @@ class Topic(Protocol):
 class KafkaTopic:
     """A Kafka topic, or for reading a comma-separated list of them.
 
-    Needs the spark-sql-kafka package. `options` go to the connector as they are.
+    Needs the spark-sql-kafka package. `options` go to the connector as they are. Reads are cut
+    into a task per core, however few partitions the topic has and however uneven they are.
     """
 
     spark: SparkSession
@@ -59,7 +60,7 @@ class KafkaTopic:
     def stream_options(self) -> dict[str, str]:
         """The connector options of `stream`."""
         options = {
-            "subscribe": self.name,
+            **self._subscription(),
             "startingOffsets": self.starting_offsets,
             "failOnDataLoss": str(self.fail_on_data_loss).lower(),
         }
@@ -69,8 +70,8 @@ class KafkaTopic:
 
     def read(self) -> DataFrame:
         """All records the brokers still retain."""
-        reader = self.spark.read.format("kafka").options(subscribe=self.name, **self._connection())
-        return from_kafka_rows(reader.load())
+        options = self._subscription() | self._connection()
+        return from_kafka_rows(self.spark.read.format("kafka").options(**options).load())
 
     def stream(self) -> DataFrame:
         """The records from `starting_offsets` on, or from where a checkpoint left off."""
@@ -82,6 +83,10 @@ class KafkaTopic:
         writer = to_kafka_rows(messages).write.format("kafka")
         writer.options(topic=self.name, **self._connection()).save()
 
+    def _subscription(self) -> dict[str, str]:
+        cores = self.spark.sparkContext.defaultParallelism
+        return {"subscribe": self.name, "minPartitions": str(cores)}
+
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,8 +23,9 @@ def start_closed_summaries(
     A window closes when the latest event time is `max_lateness` past its end, which for this
     job defaults to ten minutes.
     """
-    delay = WATERMARK_DELAY if settings.max_lateness is None else settings.max_lateness
-    tweets = watermarked(in_windows(decode_timed_tweets(records)), "event_time", delay, "instant")
+    if settings.max_lateness is None:
+        settings = replace(settings, max_lateness=WATERMARK_DELAY)
+    tweets = watermarked(in_windows(decode_timed_tweets(records)), "event_time", settings)
     summaries = (
         tally_marks(tweets)
         .groupBy(F.window("instant", duration_text(WINDOW)), "window_start", "hashtag")

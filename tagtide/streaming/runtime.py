@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from tagtide.functions.times import MINUTE, as_instant, duration_text
 from tagtide.operators.messages import as_messages
-from tagtide.session import default_settings, side_by_side
+from tagtide.session import SHUFFLE_PARTITIONS, default_settings, shuffle_partitions, side_by_side
 from tagtide.sources.topics import Topic
 from tagtide.tables.layouts import Table, WriteId
 from tagtide.tables.parquet import ParquetTable
@@ -44,12 +44,16 @@ class StreamSettings:
     max_lateness: how long state is kept for stragglers. With None every record counts however
         late it is, and the state grows with the job's result. Otherwise a watermark evicts
         old state and drops later records. Do not add or remove it once a checkpoint exists.
+    max_earliness: where there is a watermark, drop the tweets whose time lies further than this
+        after their arrival. Without it, one sender's clock that is a year ahead closes every
+        window of that year.
     """
 
     checkpoint: str
     trigger_interval: timedelta = MINUTE
     drain: bool = False
     max_lateness: timedelta | None = None
+    max_earliness: timedelta | None = None
 
 
 @dataclass(frozen=True)
@@ -71,7 +75,9 @@ def start(stream: DataFrame, writer: DataStreamWriter, settings: StreamSettings)
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=duration_text(settings.trigger_interval))
-    with default_settings(stream.sparkSession, _STATE_DEFAULTS):
+    spark = stream.sparkSession
+    partitions = {SHUFFLE_PARTITIONS: str(shuffle_partitions(spark))}
+    with default_settings(spark, _STATE_DEFAULTS | partitions):
         return writer.option("checkpointLocation", settings.checkpoint).start()
 
 
@@ -158,14 +164,18 @@ def await_all(*queries: StreamingQuery, at_most: timedelta | None = None) -> Non
             query.stop()
 
 
-def watermarked(stream: DataFrame, time_column: str, delay: timedelta, name: str) -> DataFrame:
-    """Add `time_column` as the instant `name`, with a watermark `delay` behind it.
+def watermarked(stream: DataFrame, time_column: str, settings: StreamSettings) -> DataFrame:
+    """Add `time_column` as the column `instant`, with a watermark `max_lateness` behind it.
 
     A new query's watermark starts at 1970, so earlier times, which unset clocks west of
     Greenwich do send, would be late from the outset. They expire together with 1970 instead.
     """
-    instant = F.greatest(as_instant(F.col(time_column)), F.timestamp_seconds(F.lit(1)))
-    return stream.withColumn(name, instant).withWatermark(name, duration_text(delay))
+    time_of_row = F.col(time_column)
+    if settings.max_earliness is not None:
+        stream = stream.where(time_of_row <= F.col("arrived_at") + settings.max_earliness)
+    instant = F.greatest(as_instant(time_of_row), F.timestamp_seconds(F.lit(1)))
+    delay = duration_text(settings.max_lateness)
+    return stream.withColumn("instant", instant).withWatermark("instant", delay)
 
 
 def running_counts(
@@ -183,7 +193,7 @@ def running_counts(
     groups: list[Column | str] = list(keys)
     if settings.max_lateness is not None:
         time_column, length = period
-        events = watermarked(events, time_column, settings.max_lateness, "instant")
+        events = watermarked(events, time_column, settings)
         groups.append(F.window("instant", duration_text(length)))
     # A stream's current_timestamp is fixed per micro-batch and is the same again on a replay.
     stamped = events.withColumn("batch_time", F.current_timestamp())

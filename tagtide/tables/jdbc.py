@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tagtide.functions.times import epoch_microseconds
 from tagtide.schemas import TIME
 from tagtide.scratch import materialize
+from tagtide.session import is_single_process
 from tagtide.tables.dialects import Dialect, dialect_of
 from tagtide.tables.layouts import Layout, WriteId
 
@@ -98,7 +99,7 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
 
     It lives inside the session's own JVM, so only the tasks of a local master can see it.
     """
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_single_process(spark):
         raise RuntimeError("executors cannot reach an embedded database; connect to a server")
     spark._jvm.java.lang.System.setProperty(
         "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"

@@ -77,12 +77,6 @@ def modularity(community, links):
     return inner / total - sum((strength / (2 * total)) ** 2 for strength in strengths.values())
 
 
-@pytest.fixture(params=["small", "large"])
-def any_plan(request):
-    if request.param == "large":
-        request.getfixturevalue("as_if_large")
-
-
 def test_components_of_a_long_chain_a_star_and_a_random_graph(spark, any_plan):
     random = Random(2)
     scattered = [(f"r{random.randrange(400)}", f"r{random.randrange(400)}", 3) for _ in range(220)]

@@ -31,8 +31,10 @@ def test_spelling_variants(spark, any_data):
     assert_rows(hashtags.hashtag_spelling_variants(spark, any_data), expected)
 
 
+@pytest.mark.parametrize("broad_account", [audiences.BROAD_ACCOUNT, 15])
 @pytest.mark.parametrize("min_jaccard", [0.3, 0.5, 1.0])
-def test_similar_audiences_misses_no_pair(spark, min_jaccard):
+def test_similar_audiences_misses_no_pair(spark, monkeypatch, min_jaccard, broad_account):
+    monkeypatch.setattr(audiences, "BROAD_ACCOUNT", broad_account)
     random = Random(4)
     members = {}
     for number in range(120):
@@ -48,6 +50,15 @@ def test_similar_audiences_misses_no_pair(spark, min_jaccard):
     assert_rows(audiences.similar_audiences(tweet_frame(spark, tweets), min_jaccard), expected)
 
 
+def test_a_ring_that_uses_every_hashtag_does_not_pair_them_all_up(spark):
+    # Matching on the ring would make more than a billion pairs.
+    tweets = spark.range(50_000).selectExpr(
+        "array(concat('tag', id)) AS hashtags",
+        "explode(array('ring1', 'ring2', 'ring3', 'x' || id, 'y' || greatest(id, 1))) AS user_id",
+    )
+    assert_rows(audiences.similar_audiences(tweets), [("tag0", "tag1", 4, 4 / 6)])
+
+
 def test_frequent_sets_of_a_long_list_that_is_posted_often_stop_at_the_size_limit(spark):
     long_list = [f"t{number:02}" for number in range(40)]
     lists = [long_list] * 5 + [["t01", "t00", "other"]] * 4
@@ -72,6 +83,13 @@ def test_a_burst_on_top_of_a_huge_steady_volume_is_scored_exactly(spark):
     assert_rows(found, [(at(3000), "a", level + 3, float(level), 3.0)])
 
 
+def test_a_steady_hashtag_does_not_burst_where_its_history_begins(spark):
+    rows = [(at(15 * slot), "steady", 50) for slot in range(-1, 5)] + [(at(45), "sudden", 50)]
+    volumes = frame(spark, rows, VOLUME)
+    assert not trends.bursts(volumes).where("hashtag = 'steady'").isEmpty()
+    assert_rows(trends.bursts(volumes, known_since=at(-1)), [(at(45), "sudden", 50, 0.0, 50.0)])
+
+
 def test_correlation_is_null_for_a_constant_series_and_zero_for_unrelated_ones(spark):
     by_hour = {"flat": [7] * 4, "odd": [0, 3, 0, 3], "twin": [0, 1, 0, 1], "late": [0, 0, 5, 5]}
     rows = [
@@ -100,6 +118,7 @@ def test_a_story_is_followed_through_merging_growing_splitting_and_fading(spark)
         for _ in range(times)
     ]
     tweets += [{"hashtags": ["a", "quiet", None]}, {"hashtags": None}, {"timestamp": "soon"}]
+    tweets += [{"hashtags": ["alone"]}] * 9
     rows = stories.track_stories(tweet_frame(spark, tweets)).collect()
     found = defaultdict(str)
     for row in sorted(rows, key=lambda row: row.hashtag):

@@ -110,6 +110,24 @@ def test_the_future_changes_no_prediction(spark, work, awkward_data, backtest, o
     assert_rows(after, before.collect())
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        learning.hashtag_count_forecast,
+        learning.likes_prediction,
+        learning.hashtag_suggestion,
+        learning.user_hashtag_recommendation,
+    ],
+)
+def test_predictions_do_not_depend_on_what_is_broadcast(
+    spark, awkward_data, request, monkeypatch, query
+):
+    expected = query(spark, awkward_data).collect()
+    request.getfixturevalue("as_if_large")
+    monkeypatch.setattr(likes, "MAX_BROADCAST_EFFECTS", 200)
+    assert_rows(query(spark, awkward_data), expected)
+
+
 def test_likes(spark, any_data, sample_data):
     earlier, held_out = tweets_of(any_data)
     rows = learning.likes_prediction(spark, any_data).collect()

@@ -13,7 +13,7 @@ from tests.comparing import assert_rows
 
 
 @pytest.mark.parametrize("group", [["name"], []])
-def test_positions_continue_across_the_slices_of_a_dominant_group(spark, group):
+def test_positions_continue_across_the_slices_of_a_dominant_group(spark, any_plan, group):
     random = Random(1)
     names = random.choices(["dominant", "small", "", None], [70, 10, 5, 15], k=3000)
     rows = [(name, random.choice([1, 1, 1, 2, None]), number) for number, name in enumerate(names)]

@@ -144,6 +144,14 @@ def test_max_lateness_evicts_old_windows_and_drops_their_stragglers(work, feed):
     assert state_rows(query) == 4
 
 
+def test_max_earliness_keeps_a_wrong_clock_from_closing_the_present(work, feed):
+    counts, summaries = outputs(work)
+    settings = replace(work.draining(), max_lateness=10 * MINUTE, max_earliness=5 * MINUTE)
+    for values in ([tweet(1, "a"), tweet(500_000, "next year")], [tweet(5, "a")]):
+        finished(start_trend_job(feed.deliver(*values), counts, summaries, settings))
+    assert_rows(counts.table.read().select("hashtag", "count"), [("a", 2)])
+
+
 def test_a_live_job_picks_up_new_records_on_its_trigger(work, feed):
     table = work.table("episodes", episodes.EPISODES)
     settings = StreamSettings(work.checkpoint("live"), timedelta(milliseconds=200))

@@ -49,7 +49,7 @@ def stream(call: Invocation) -> None:
 
 def batch(call: Invocation) -> None:
     """Run the three trend analyses on the count table and save the metrics."""
-    run_batch_job(call.counts.table.read(), call.work.path("batch")).show(truncate=False)
+    run_batch_job(call.counts.table.read_for_reuse(), call.work.path("batch")).show(truncate=False)
 
 
 def compare(call: Invocation) -> None:

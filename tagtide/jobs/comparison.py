@@ -12,6 +12,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagtide.functions.aggregates import sum_or_zero
 from tagtide.jobs.batch_trends import run_batch_job, saved_batch_results
 from tagtide.jobs.runs import new_run, read_document
 from tagtide.operators.history import NO_HASHTAG, hashtag_sums
@@ -40,15 +41,16 @@ def run_comparison(
 
 def build_report(counts: DataFrame, summaries: DataFrame, batch_results: DataFrame) -> DataFrame:
     """The one-row report: `timestamp` and the structs `streaming`, `batch` and `comparison`."""
-    by_sum = hashtag_sums(counts).orderBy(F.desc_nulls_last("total_count"), "hashtag")
-    top_hashtag = F.coalesce(by_sum.limit(1).select("hashtag").scalar(), F.lit(NO_HASHTAG))
-    sides = batch_results.select(
+    by_sum = F.struct(F.col("total_count").isNull(), -F.col("total_count"), "hashtag")
+    count_figures = F.struct(
+        sum_or_zero("records").alias("total_records"),
+        F.coalesce(F.min_by("hashtag", by_sum), F.lit(NO_HASHTAG)).alias("top_hashtag"),
+    )
+    counted = batch_results.withColumn("counted", hashtag_sums(counts).agg(count_figures).scalar())
+    window_count = summaries.agg(F.count("*")).scalar().alias("window_count")
+    sides = counted.select(
         F.lit(f"{datetime.now(UTC):%Y-%m-%d %H:%M:%S}").alias("timestamp"),
-        F.struct(
-            counts.agg(F.count("*")).scalar().alias("total_records"),
-            top_hashtag.alias("top_hashtag"),
-            summaries.agg(F.count("*")).scalar().alias("window_count"),
-        ).alias("streaming"),
+        F.struct("counted.total_records", "counted.top_hashtag", window_count).alias("streaming"),
         F.struct("total_records", "top_hashtag", "execution_time").alias("batch"),
     )
     flags = {"same_record_count": "total_records", "same_top_hashtag": "top_hashtag"}

@@ -40,7 +40,7 @@ def run_end_to_end(
     if follow_for:
         stream(replace(settings, drain=False), follow_for)
     stream(replace(settings, drain=True))
-    run_batch_job(counts.table.read(), f"{output}/batch")
+    run_batch_job(counts.table.read_for_reuse(), f"{output}/batch")
     return run_comparison(
         counts.table.read(), summaries.table.read(), f"{output}/batch", f"{output}/comparison"
     )

@@ -64,8 +64,10 @@ def first_trends(counts: DataFrame, limit: int = 10) -> DataFrame:
 
 
 def hashtag_sums(counts: DataFrame) -> DataFrame:
-    """Each hashtag's sum of counts, null if it has only null counts."""
-    return counts.groupBy("hashtag").agg(F.sum("count").alias("total_count"))
+    """Each hashtag's number of `records` and their sum of counts, null if all counts are null."""
+    return counts.groupBy("hashtag").agg(
+        F.count("*").alias("records"), F.sum("count").alias("total_count")
+    )
 
 
 def hashtag_rankings(counts: DataFrame) -> DataFrame:

@@ -68,7 +68,7 @@ HASHTAG_TRENDS_SAMPLE_SQL = f"""{HASHTAG_TRENDS_SQL}
 
 def hashtag_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hashtag's sum of stored counts, by which the comparison ranks the streaming side."""
-    return history.hashtag_sums(Dataset(spark, data_dir).stored_counts())
+    return history.hashtag_sums(Dataset(spark, data_dir).stored_counts()).drop("records")
 
 
 HASHTAG_SUMS_SQL = """

@@ -94,9 +94,12 @@ def store(frame: DataFrame, **measures: Column) -> Stored:
 def as_lookup(frame: DataFrame, no_larger_than: Stored | None = None) -> DataFrame:
     """Prepare `frame` to be joined to a table in which a few keys may hold most of the rows.
 
-    It is broadcast only if a measurement shows it to be small; that of `no_larger_than` saves
-    taking one. A large one is joined from files, because Spark splits a dominant key only where
-    both sides come straight from a shuffle, and an aggregate on the join key does not.
+    It is broadcast only if a measurement shows it to be small. A large one is joined from files,
+    because Spark splits a dominant key only where both sides come straight from a shuffle, and
+    an aggregate on the join key does not.
+
+    no_larger_than: a stored result that bounds the size of `frame` up to a small factor, such
+        as the rows that it aggregates. If that is small, `frame` need not be written and measured.
     """
     if no_larger_than and no_larger_than.is_small:
         return F.broadcast(frame)

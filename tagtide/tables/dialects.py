@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from typing import Protocol
 
 from tagtide.schemas import DOUBLE, INT, LONG, TEXT, TIME
@@ -15,6 +15,7 @@ class Dialect(Protocol):
     """What differs between databases."""
 
     connector_class: str
+    connector_options: Mapping[str, str]
 
     def quote(self, column: str) -> str:
         """A column name as an identifier."""
@@ -30,6 +31,8 @@ class MySql:
     """MySQL 8. The binary NO PAD collation tells case, accents and trailing blanks apart."""
 
     connector_class = "com.mysql.cj.jdbc.Driver"
+    # Without these the connector sends a batch row by row and holds a whole result in memory.
+    connector_options = {"rewriteBatchedStatements": "true", "useCursorFetch": "true"}
     _TYPES = _NUMBERS | {TEXT: "TEXT", TIME: "DATETIME(6)"}
     # The longest text that fits into an InnoDB key beside two times.
     _KEY_TYPES = _TYPES | {TEXT: "VARCHAR(760)"}
@@ -66,6 +69,7 @@ class Derby:
     """
 
     connector_class = "org.apache.derby.jdbc.EmbeddedDriver"
+    connector_options = {}
     _TYPES = _NUMBERS | {TEXT: "VARCHAR(32672)", TIME: "TIMESTAMP"}
 
     def quote(self, column: str) -> str:

@@ -51,6 +51,7 @@ class Database:
             "batchsize": "10000",
             "fetchsize": "10000",
             "preferTimestampNTZ": "true",
+            **self.dialect.connector_options,
             **self._credentials(),
         }
 
@@ -62,14 +63,16 @@ class Database:
 
     def has_table(self, name: str) -> bool:
         """Whether the database has a table of that name, in any case."""
+        return self.primary_key(name) is not None
+
+    def primary_key(self, name: str) -> set[str] | None:
+        """The columns of a table's primary key; None if there is no such table."""
         with self._transaction() as connection:
-            tables = connection.getMetaData().getTables(
-                connection.getCatalog(), connection.getSchema(), "%", None
-            )
-            while tables.next():
-                if tables.getString("TABLE_NAME").lower() == name.lower():
-                    return True
-            return False
+            catalog, place = connection.getMetaData(), _current_schema(connection)
+            for table in _texts(catalog.getTables(*place, "%", None), "TABLE_NAME"):
+                if table.lower() == name.lower():
+                    return set(_texts(catalog.getPrimaryKeys(*place, table), "COLUMN_NAME"))
+            return None
 
     def _credentials(self) -> dict[str, str]:
         given = {"user": self.user, "password": self.password}
@@ -93,6 +96,15 @@ class Database:
             connection.close()
 
 
+def _current_schema(connection: Any) -> tuple[str | None, str | None]:
+    return connection.getCatalog(), connection.getSchema()
+
+
+def _texts(result_set: Any, column: str) -> Iterator[str]:
+    while result_set.next():
+        yield result_set.getString(column)
+
+
 @contextmanager
 def embedded_database(spark: SparkSession) -> Iterator[Database]:
     """A new in-memory database that lasts for the block, for trying jobs without a server.
@@ -132,9 +144,15 @@ class JdbcTable:
             raise ValueError("database tables replace rows by a key that starts with a time")
 
     def create(self) -> None:
-        """Create the table, empty, if it is missing."""
-        if not self.database.has_table(self.name):
+        """Create the table, empty, if it is missing.
+
+        A table that exists under another key is refused, as upserts would hit the wrong rows.
+        """
+        key = self.database.primary_key(self.name)
+        if key is None:
             self.database.execute(self.database.dialect.create_table(self.name, self.layout))
+        elif key.intersection(self.layout.schema.names) != set(self.layout.key):
+            raise ValueError(f"{self.name} is keyed by {sorted(key)}, not by {self.layout.key}")
 
     def read(self) -> DataFrame:
         """The current rows, fetched once and in parallel, as ranges of the primary key.
@@ -143,6 +161,10 @@ class JdbcTable:
         """
         return materialize(self.layout.conform(self._query(self.name, self._key_ranges())))
 
+    def read_for_reuse(self) -> DataFrame:
+        """The same as `read`, which makes a copy anyway."""
+        return self.read()
+
     def upsert(self, rows: DataFrame, write_id: WriteId | None = None) -> None:
         """Apply `rows`, at most one per key. A replay changes nothing, so needs no `write_id`."""
         database = self.database

@@ -54,6 +54,9 @@ class Table(Protocol):
     def read(self) -> DataFrame:
         """The current rows."""
 
+    def read_for_reuse(self) -> DataFrame:
+        """The current rows, in a form that is cheap to scan several times."""
+
     def upsert(self, rows: DataFrame, write_id: WriteId | None = None) -> None:
         """Apply `rows`, at most one per key, either completely or not at all."""
 

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructField, StructType
 
 from tagtide.folders import Folder
 from tagtide.schemas import LONG
+from tagtide.scratch import materialize
 from tagtide.tables.layouts import Layout, WriteId
 
 _MANIFEST = "{:012d}.json"
@@ -66,6 +67,11 @@ class ParquetTable:
             raise FileNotFoundError(f"there is no table at {self.path}")
         return self._merged(list(self._manifest().parts))
 
+    def read_for_reuse(self) -> DataFrame:
+        """The current rows, with the parts merged once instead of on every scan."""
+        rows = self.read()
+        return materialize(rows) if len(self.current_parts()) > 1 else rows
+
     def upsert(self, rows: DataFrame, write_id: WriteId | None = None) -> None:
         """Apply `rows`, at most one per key, unless `write_id` has been applied before."""
         manifest = self._manifest()

@@ -6,7 +6,7 @@ from py4j.protocol import Py4JJavaError
 from tagtide.schemas import COUNT_ROW, SUMMARY_ROW
 from tagtide.tables.dialects import dialect_of
 from tagtide.tables.jdbc import Database, JdbcTable, embedded_database
-from tagtide.tables.layouts import STORED_COUNTS, WINDOW_SUMMARIES
+from tagtide.tables.layouts import STORED_COUNTS, WINDOW_COUNTS, WINDOW_SUMMARIES
 from tests.awkward import BALLOON, HASHTAGS
 from tests.building import START, at, frame
 from tests.comparing import assert_rows
@@ -65,6 +65,11 @@ def test_a_failed_upsert_changes_nothing_and_leaves_no_staging_table(spark, data
     assert_rows(tables.select("tablename"), [("HASHTAG_COUNTS",)])
 
 
+def test_an_existing_table_with_another_key_is_refused(database, counts):
+    with pytest.raises(ValueError, match="keyed by"):
+        JdbcTable(database, counts.name, WINDOW_COUNTS).create()
+
+
 def test_ranges_of_a_parallel_read_cover_every_row_once(spark, counts):
     times = [at(-30_000_000), *(at(minute / 7) for minute in range(200))]
     rows = [(time, hashtag, 1, None, None) for time in times for hashtag in "ab"]

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import os
+import string
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -13,15 +14,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tagtide.llm.arrays import bounds_of, flat_bytes, ragged_binary, ragged_lists
+from tagtide.llm.arrays import flat_bytes, ragged_binary, ragged_lists
 
 REMEMBERED_BYTES = 32 * 2**20
+CHUNK_BYTES = 4 * 2**20
 
-_CHARACTERS_PER_CALL = 2**16
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_IS_PUNCTUATION = np.isin(np.arange(256), list(b'!"#$%&()*+,-.:;=?@'))
 # A tokenizer is given single words only if it encodes these texts alike whole and word by word.
 _PROBES = [
-    "It's  a Test, isn't it...\n\nYes.\tWe'll pay $1,234.50 (e.g., in New York) \r\n x   y ",
-    " Café café ́a ΟΔΟΣ 日本 　 a.b,c of the\n",
+    "It's  a Test, isn't it...\n\nYes.\nSo\twe'll pay $1,234.50 (e.g., in New York) \r\n x   y ",
+    " Café! café ́a ΟΣ 日本 　 a.b-c of the\n",
+    f"{_LETTERS} {_LETTERS[::-1]}",
     "",
 ]
 
@@ -54,10 +58,12 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = pa.array([], pa.binary())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._alphabet = {ord(letter): self._prepared(letter) for letter in _LETTERS + " "}
+        self._words = pa.array([], pa.string())
+        self._ids = _id_lists([])
         self._uses = np.zeros(0, np.int32)
-        probes = pa.array(_PROBES)
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probes = pa.array([*_PROBES, " a ".join(added)])
         self._splits_at_words = ragged_lists(*self._by_words(probes)).equals(self._whole(probes))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -66,19 +72,34 @@ class _Encoder:
         lists = self._whole(texts.fill_null(""))
         return lists.values.to_numpy(), lists.offsets.to_numpy()
 
+    def _prepared(self, text: str) -> str:
+        """A text as the tokenizer hands it to its model."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if normalizer is not None:
+            text = normalizer.normalize_str(text)
+        if splitter is None:
+            return text
+        return "".join(part for part, _ in splitter.pre_tokenize_str(text))
+
     def _whole(self, texts: pa.Array) -> pa.Array:
-        strings = texts.cast(pa.string()).to_numpy(zero_copy_only=False)
-        sizes, ids = [], []
-        for part in np.array_split(strings, texts.nbytes // _CHARACTERS_PER_CALL + 1):
-            encodings = self._tokenizer.encode_batch_fast(part.tolist(), add_special_tokens=False)
-            sizes.append(np.fromiter(map(len, encodings), np.int64))
-            ids.append(np.fromiter(chain.from_iterable(each.ids for each in encodings), np.int32))
-        return ragged_lists(np.concatenate(ids), bounds_of(np.concatenate(sizes)))
+        encode = self._tokenizer.encode_batch_fast
+        return _id_lists(
+            encode([text], add_special_tokens=False)[0].ids
+            for text in texts.to_numpy(zero_copy_only=False)
+        )
+
+    def _plain(self, words: pa.Array) -> pa.Array:
+        """Words of Latin letters need no splitting, so they go straight to the model."""
+        tokenize = self._tokenizer.model.tokenize
+        return _id_lists(
+            [token.id for token in tokenize(word.translate(self._alphabet))]
+            for word in words.to_numpy(zero_copy_only=False)
+        )
 
     def _by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         content, bounds = flat_bytes(texts)
         cuts = _word_bounds(content, bounds)
-        words = ragged_binary(content, cuts).dictionary_encode()
+        words = ragged_binary(content, cuts).view(pa.string()).dictionary_encode()
         lists = self._recall(words.dictionary).take(words.indices)
         return lists.values.to_numpy(), lists.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
 
@@ -93,9 +114,12 @@ class _Encoder:
         places = np.full(len(words), -1)
         places[wanted_as[known]] = known
         new = np.flatnonzero(places < 0)
-        places[new] = len(self._words) + np.arange(len(new))
-        self._ids = pa.concat_arrays([self._ids, self._whole(words.take(new))])
-        self._words = pa.concat_arrays([self._words, words.take(new)])
+        is_plain = np.array(pc.match_substring_regex(words.take(new), f"^ ?[{_LETTERS}]+$"), bool)
+        plain, other = new[is_plain], new[~is_plain]
+        places[np.concatenate([plain, other])] = len(self._words) + np.arange(len(new))
+        plain, other = words.take(plain), words.take(other)
+        self._ids = pa.concat_arrays([self._ids, self._plain(plain), self._whole(other)])
+        self._words = pa.concat_arrays([self._words, plain, other])
         self._uses = np.pad(self._uses, (0, len(new)))
         self._uses[places] += 1
         return self._ids.take(places)
@@ -108,20 +132,29 @@ def _encoder(definition: str) -> _Encoder:
     return _Encoder(definition)
 
 
+def _id_lists(rows: Iterable[list[int]]) -> pa.Array:
+    flat, bounds = [], [0]
+    for ids in rows:
+        flat += ids
+        bounds.append(len(flat))
+    return ragged_lists(np.array(flat, np.int32), np.array(bounds))
+
+
 def _word_bounds(content: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     """The positions in UTF-8 text that no token spans.
 
     They lie before a blank or line break that follows a character known not to be white space,
-    and before a full stop or comma that follows an ASCII letter.
+    between such a line break and a letter, and between a letter and punctuation.
     """
-    padded = np.concatenate([np.zeros(3, np.uint8), content])
-    last, second_last, third_last = padded[2:-1], padded[1:-2], padded[:-3]
+    padded = np.concatenate([np.zeros(3, np.uint8), content, np.zeros(1, np.uint8)])
+    this, last, second_last, third_last = padded[3:], padded[2:-1], padded[1:-2], padded[:-3]
+    is_ascii_letter = (padded | 0x20) - ord("a") < 26
+    after_letter = is_ascii_letter[2:-1] | ((second_last == 0xC3) & (last | 0x20 != 0xB7))
     after_visible = ((last > 0x20) & (last < 0x7F)) | (second_last >= 0xC3) | (third_last >= 0xE4)
-    after_letter = ((last | 0x20) >= ord("a")) & ((last | 0x20) <= ord("z"))
-    is_cut = np.append(
-        (after_visible & ((content == ord(" ")) | (content == ord("\n"))))
-        | (after_letter & ((content == ord(".")) | (content == ord(",")))),
-        True,
-    )
+    is_cut = after_visible & (this == ord("\n"))
+    is_cut[1:] |= is_cut[:-1] & is_ascii_letter[4:]
+    is_cut |= after_visible & (this == ord(" "))
+    marks = np.flatnonzero(after_letter & (this > 0x20) & (this <= ord("@")))
+    is_cut[marks] = _IS_PUNCTUATION[this[marks]]
     is_cut[text_bounds] = True
     return np.flatnonzero(is_cut)

@@ -4,8 +4,9 @@ The edges are dealt out by their source, and every task fuses whatever its own e
 into the node that comes first in a pseudo-random order. The links that remain between the
 fused nodes form a smaller graph, which is treated in the same way. Each pass removes a constant
 share of the nodes whatever the shape of the graph (Bögeholz, Brand and Todor, "In-database
-connected component analysis", 2020), and far more once the tasks become few. A task's share of
-the edges is bounded: a hub with too many is split, and the next pass joins its parts.
+connected component analysis", 2020). A task fuses a bounded portion of its edges at a time: a
+hub with too many is split, and the next pass joins its parts. Once the graph is measured to be
+small, one last task finishes it.
 """
 
 from __future__ import annotations
@@ -21,17 +22,39 @@ from pyspark.sql import functions as F
 from tagtide.graph.edges import both_ways, coarsened, named_groups
 from tagtide.scratch import Stored, materialize, store
 
+PORTION_BYTES = 64 * 2**20
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Every linked `node`, with the smallest node of its component as `group`, and its `size`.
 
-    Nodes are texts.
+    Nodes are texts or integers.
     """
-    return named_groups(_component_labels(links.select("source", "target"), seed=0))
+    return named_groups(component_labels(links))
+
+
+def component_labels(links: DataFrame) -> Stored:
+    """Every linked `node`, with some node of its component as the `label` of all its nodes."""
+    return _labels(store(links.select("source", "target")), seed=0)
+
 
+def earliest_reachable(source: np.ndarray, target: np.ndarray, nodes: int) -> np.ndarray:
+    """For each node of a graph in memory, numbered from 0, the first node of its component."""
+    root = np.arange(nodes)
+    while (root[source] != root[target]).any():
+        ends = root[source], root[target]
+        np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
 
-def _component_labels(links: DataFrame, seed: int) -> Stored:
-    sightings = materialize(_roots_within_tasks(links, seed))
+
+def _labels(links: Stored, seed: int) -> Stored:
+    if links.is_small:
+        fused = _roots_within_tasks(links.rows.coalesce(1), seed, portion_bytes=float("inf"))
+        return store(fused.select("node", F.col("root").alias("label")))
+    dealt = both_ways(links.rows).hint("rebalance", "source").sortWithinPartitions("source")
+    sightings = materialize(_roots_within_tasks(dealt, seed, PORTION_BYTES))
     root_at_home = F.max(F.when(F.col("is_source"), F.col("root")))
     labels = store(sightings.groupBy("node").agg(root_at_home.alias("label")))
     remaining = store(
@@ -43,29 +66,34 @@ def _component_labels(links: DataFrame, seed: int) -> Stored:
     )
     if not remaining.count:
         return labels
-    return coarsened(labels, _component_labels(remaining.rows, seed + 1))
+    return coarsened(labels, _labels(remaining, seed + 1))
 
 
-def _roots_within_tasks(links: DataFrame, seed: int) -> DataFrame:
-    """Each `node` that a task sees, its `root` there, and whether it `is_source` of edges there."""
+def _roots_within_tasks(edges: DataFrame, seed: int, portion_bytes: float) -> DataFrame:
+    """Each `node` of a portion, its `root` there, and whether it `is_source` of edges there."""
 
     def fuse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (received := list(batches)):
-            return
-        edges = pa.Table.from_batches(received)
-        ends = pa.chunked_array(edges["source"].chunks + edges["target"].chunks)
-        lots = np.concatenate([edges["source_lot"], edges["target_lot"]])
-        nodes = ends.take(np.argsort(lots)).unique()
-        source, target = (pc.index_in(edges[end], nodes).to_numpy() for end in ("source", "target"))
-        root = np.arange(len(nodes))
-        while (root[source] != root[target]).any():
-            earlier, later = np.sort([root[source], root[target]], axis=0)
-            np.minimum.at(root, later, earlier)
-            while (root[root] != root).any():
-                root = root[root]
-        is_source = np.bincount(source, minlength=len(nodes)) > 0
-        yield pa.record_batch({"node": nodes, "root": nodes.take(root), "is_source": is_source})
-
-    dealt = both_ways(links).hint("rebalance", "source")
+        for portion in _portions(batches, portion_bytes):
+            ends = pa.chunked_array(portion["source"].chunks + portion["target"].chunks)
+            lots = np.concatenate([portion["source_lot"], portion["target_lot"]])
+            nodes = ends.take(np.argsort(lots)).unique()
+            source, target = np.split(pc.index_in(ends, nodes).to_numpy(), 2)
+            root = earliest_reachable(source, target, len(nodes))
+            is_source = np.bincount(source, minlength=len(nodes)) > 0
+            yield pa.record_batch({"node": nodes, "root": nodes.take(root), "is_source": is_source})
+
+    kind = edges.schema["source"].dataType.simpleString()
     drawn = {f"{end}_lot": F.xxhash64(F.lit(seed), end) for end in ("source", "target")}
-    return dealt.withColumns(drawn).mapInArrow(fuse, "node string, root string, is_source boolean")
+    return edges.withColumns(drawn).mapInArrow(fuse, f"node {kind}, root {kind}, is_source boolean")
+
+
+def _portions(batches: Iterator[pa.RecordBatch], portion_bytes: float) -> Iterator[pa.Table]:
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= portion_bytes:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)

@@ -38,21 +38,22 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def write_and_read(frame: DataFrame, path: str) -> DataFrame:
+def write_and_read(frame: DataFrame, path: str, **options: str) -> DataFrame:
     """Write `frame` as Parquet to `path`, which must not exist yet, and read it back."""
-    frame.write.parquet(path)
+    frame.write.options(**options).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, **options: str) -> DataFrame:
     """Compute `frame` once, into the shared folder, and return it as read from there.
 
     For results that feed several branches or the next step of a loop. Unlike a cache the
-    files survive the loss of executors. They last until the application ends.
+    files survive the loss of executors. They last until the application ends. `options` go to
+    the Parquet writer.
     """
     spark = frame.sparkSession
     path = f"{Folder(spark, shared_folder(spark)).create_temporary_child()}/rows"
-    return write_and_read(frame, path)
+    return write_and_read(frame, path, **options)
 
 
 @dataclass(frozen=True)

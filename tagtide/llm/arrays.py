@@ -70,6 +70,13 @@ def scrambled(values: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(31))
 
 
+def hash_bits(keys: np.ndarray, bits: int) -> np.ndarray:
+    """A quick multiplicative hash of unsigned integers, as positions in a table of 2 ** bits."""
+    product = keys * np.uint64(0x9E3779B97F4A7C15)
+    product >>= np.uint64(64 - bits)
+    return product.view(np.int64)
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes and bounds of a string or binary array, in which null counts as empty."""
     values = values.cast(pa.large_binary()).fill_null(b"")
@@ -94,6 +101,11 @@ def binary_matrix(values: pa.Array, dtype: type | str) -> np.ndarray:
     return flat_bytes(values)[0].view(dtype).reshape(len(values), -1)
 
 
+def packed_bits(matrix: np.ndarray) -> pa.Array:
+    """One binary value for each row of a matrix of bits, padded to whole 64-bit words."""
+    return matrix_binary(np.packbits(np.pad(matrix, ((0, 0), (0, -matrix.shape[1] % 64))), axis=1))
+
+
 def ragged_lists(flat: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
     """One list for each ragged row."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), flat)

@@ -1,10 +1,17 @@
-"""Reading the tables of a corpus, and the views of them that several operators share."""
+"""Reading the tables of a corpus, and the passes over its texts that several operators share."""
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagtide.llm.arrays import text_chunks
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table `<name>.parquet` of a corpus folder."""
@@ -16,9 +23,56 @@ def ids_and_texts(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
+def document_key() -> Column:
+    """A `key` that tells documents apart even where their ids are null or repeated."""
+    doc_id, digest = F.col("doc_id").cast("long"), F.xxhash64("text")
+    return F.struct(doc_id.alias("doc_id"), digest.alias("digest")).alias("key")
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of `doc_id`, written as text, leaves `fold` when divided by `folds`.
 
     A null id is in no fold.
     """
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def per_text(
+    spark: SparkSession, function: Callable[[pa.Array], pa.Array], result_type: str
+) -> Callable[[Column | str], Column]:
+    """A column function that applies `function` to bounded chunks of texts.
+
+    `function` is broadcast with the model that it is bound to, which must have a bounded size.
+    """
+    shared = spark.sparkContext.broadcast(function)
+
+    @F.arrow_udf(result_type)
+    def applied(texts: pa.Array) -> pa.Array:
+        chunks = text_chunks([pa.record_batch({"text": texts})])
+        return pa.concat_arrays([shared.value(chunk["text"]) for chunk in chunks])
+
+    # Spark would otherwise repeat the call for each filter and field that uses its result.
+    return applied.asNondeterministic()
+
+
+def count_cells(
+    rows: DataFrame, cells: Callable[[pa.RecordBatch], Iterable[np.ndarray]], shape: tuple[int, ...]
+) -> np.ndarray:
+    """A table of how often `cells` names each of its flat positions for the chunks of `rows`.
+
+    Each task keeps one table and sends only its filled cells, which are summed in parallel.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(math.prod(shape), np.int64)
+        for chunk in text_chunks(batches):
+            for named in cells(chunk):
+                np.add.at(counts, named, 1)
+        filled = np.flatnonzero(counts)
+        yield pa.record_batch({"cell": filled, "count": counts[filled]})
+
+    partial = rows.mapInArrow(count, "cell long, count long")
+    totals = partial.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
+    table = np.zeros(shape, np.int64)
+    table.flat[totals["cell"].to_numpy()] = totals["count"].to_numpy()
+    return table

@@ -17,7 +17,7 @@ from tagtide.llm.configurations import Placement, pack_histogram
 from tagtide.llm.corpus import ids_and_texts
 from tagtide.llm.tokenization import CHUNK_BYTES, Vocabulary
 from tagtide.operators.ranking import number_rows
-from tagtide.scratch import materialize
+from tagtide.scratch import as_lookup, materialize
 
 CAPACITY = 2048
 
@@ -60,24 +60,23 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     order is a hash of their ids, so the result does not depend on the input's order; repeated
     pieces each get a place of their own.
     """
-    pieces = materialize(pieces.drop("sequence_id", "offset"))
-    placements = pack_histogram(dict(pieces.groupBy("length").count().collect()), capacity)
+    wrapped = pieces.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("id"))
+    # Token ids are mostly zero bytes, which this codec packs to less than their texts.
+    wrapped = materialize(wrapped, compression="zstd")
+    slim = wrapped.select("id", "row.length", "row.doc_id", "row.piece")
+    placements = pack_histogram(dict(slim.groupBy("length").count().collect()), capacity)
     columns = np.array(placements, np.int64).reshape(-1, len(Placement._fields)).T
     plan = pieces.sparkSession.createDataFrame(pa.table(dict(zip(Placement._fields, columns))))
 
-    wrapped = pieces.select("length", "doc_id", "piece", F.struct("*").alias("row"))
-    numbered = number_rows(wrapped, ["length"], [F.xxhash64("doc_id", "piece"), "doc_id", "piece"])
-    turn = F.col("position") - 1 - F.col("first_item")
-    return (
+    numbered = number_rows(slim, ["length"], [F.xxhash64("doc_id", "piece"), "doc_id", "piece"])
+    places = (
         numbered.join(F.broadcast(plan), "length")
-        .where((turn >= 0) & (turn < F.col("bins") * F.col("each")))
-        .withColumn("turn", turn)
-        .selectExpr(
-            "row.*",
-            "first_bin + turn div each AS sequence_id",
-            "offset + turn % each * length AS offset",
-        )
+        .withColumn("turn", F.col("position") - 1 - F.col("first_item"))
+        .where("turn >= 0 AND turn < bins * each")
+        .selectExpr("id", "first_bin + turn div each AS bin", "offset + turn % each * length AS at")
     )
+    placed = F.col("row").withField("sequence_id", F.col("bin")).withField("offset", F.col("at"))
+    return wrapped.join(as_lookup(places), "id").select(placed.alias("row")).select("row.*")
 
 
 def assemble(packed: DataFrame) -> DataFrame:

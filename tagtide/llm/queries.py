@@ -9,8 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from tagtide.llm import packing, sharding
-from tagtide.llm.corpus import read_table
+from tagtide.llm import (
+    context_mixing,
+    cross_polytope,
+    language,
+    lsh_forest,
+    mixing,
+    packing,
+    sharding,
+    toxicity,
+    unigrams,
+)
+from tagtide.llm.corpus import document_key, in_fold, read_table
+from tagtide.llm.permutation_index import PermutationIndex
 from tagtide.llm.token_files import TokenFiles
 from tagtide.llm.tokenization import Vocabulary
 from tagtide.scratch import new_work_folder
@@ -18,6 +29,75 @@ from tagtide.scratch import new_work_folder
 SHARDS = 16
 
 
+def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every use of a document in a mixture of the corpus's size with nearly even sources."""
+    mixed = mixing.mix_sources(read_table(spark, sf_dir, "documents"))
+    return mixed.select("doc_id", "source", "source_weight", "epoch", "position")
+
+
+def identified_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every web page and every document, by a model of the documents' texts.
+
+    Pages add their markup and address to the evidence, documents their source. A fifth of the
+    documents is `held_out` of the model, so that their `lang` can measure its accuracy.
+    """
+    documents = read_table(spark, sf_dir, "documents").withColumn("held_out", in_fold(0, 5))
+    model = language.TextModel.fit(documents.where("NOT held_out"))
+    pages = read_table(spark, sf_dir, "pages").withColumn("held_out", F.lit(True))
+    pages = language.identify_languages(pages, model, **language.page_evidence())
+    documents = language.identify_languages(documents, model, host=F.col("source"))
+    findings = ["held_out", "language", "confidence"]
+    return documents.select("doc_id", *findings).unionByName(
+        pages.select("page_id", *findings), allowMissingColumns=True
+    )
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model from which a fifth of the labels is `held_out`."""
+    documents, held_out = read_table(spark, sf_dir, "documents"), in_fold(0, 5)
+    labels = read_table(spark, sf_dir, "labels").where(~held_out)
+    return toxicity.score_toxicity(documents, toxicity.ToxicityModel.fit(documents, labels)).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of texts that share 85% of their three-word shingles."""
+    forest = lsh_forest.Forest(shingle_words=3, threshold=0.85)
+    return lsh_forest.near_duplicates(read_table(spark, sf_dir, "documents"), forest)
+
+
+def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each embedding's group of vectors with its label and a cosine of 0.93 or more."""
+    embeddings = read_table(spark, sf_dir, "embeddings")
+    return cross_polytope.near_duplicate_vectors(embeddings, threshold=0.93, within="label")
+
+
+def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten nearest embeddings of each one whose id is divisible by 100."""
+    embeddings = read_table(spark, sf_dir, "embeddings")
+    index = PermutationIndex.build(embeddings)
+    found = index.search(embeddings.where("vec_id % 100 = 0"), 10, index.calibrate(10))
+    return found.withColumnRenamed("distance", "score")
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each text's log10 probability by context mixing, beside that by word frequencies.
+
+    A seventh of the documents is `held_out` of both models.
+    """
+    documents = read_table(spark, sf_dir, "documents")
+    texts = documents.select(document_key(), in_fold(2, 7).alias("held_out"), "text")
+    training = texts.where("NOT held_out")
+    mixed = context_mixing.score_texts(texts, context_mixing.ContextMixingModel.fit(training))
+    mixed = mixed.select("key", F.col("log10_probability").alias("score"), "bits_per_byte")
+    both = unigrams.unigram_scores(texts, training).join(mixed.dropDuplicates(["key"]), "key")
+    return both.select("key.doc_id", "*").drop("key")
+
+
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed sequences, with its checksum."""
     vocabulary = Vocabulary.load("word_bpe_49k.json", end_id=0)

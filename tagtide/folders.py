@@ -22,6 +22,10 @@ class Folder:
         """The full path of an entry."""
         return f"{self.path}/{name}"
 
+    def address(self, name: str) -> str:
+        """The full path of an entry, with its file system spelled out."""
+        return self._fs.makeQualified(self._entry(name)).toUri().toString()
+
     def exists(self) -> bool:
         """Whether there is anything at this path."""
         return self._fs.exists(self._root)
@@ -70,11 +74,15 @@ class Folder:
             stream.close()
 
     def write_json(self, name: str, document: dict[str, Any]) -> None:
-        """Save a new document under a hidden name, then rename it into place."""
+        """Save a new document."""
+        self.write_bytes(name, json.dumps(document, ensure_ascii=False, indent=2).encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Save a new file under a hidden name, then rename it into place."""
         draft = self._entry(f".draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(json.dumps(document, ensure_ascii=False, indent=2).encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.holds(name) or not self._fs.rename(draft, self._entry(name)):

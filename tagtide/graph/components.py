@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tagtide.graph.edges import both_ways, coarsened, named_groups
 from tagtide.scratch import Stored, materialize, store
+from tagtide.shipping import ship_library
 
 PORTION_BYTES = 64 * 2**20
 
@@ -35,6 +36,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def component_labels(links: DataFrame) -> Stored:
     """Every linked `node`, with some node of its component as the `label` of all its nodes."""
+    ship_library(links.sparkSession)
     return _labels(store(links.select("source", "target")), seed=0)
 
 

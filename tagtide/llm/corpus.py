@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.llm.arrays import text_chunks
+from tagtide.shipping import ship_library
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -44,6 +45,7 @@ def per_text(
 
     `function` is broadcast with the model that it is bound to, which must have a bounded size.
     """
+    ship_library(spark)
     shared = spark.sparkContext.broadcast(function)
 
     @F.arrow_udf(result_type)
@@ -71,6 +73,7 @@ def count_cells(
         filled = np.flatnonzero(counts)
         yield pa.record_batch({"cell": filled, "count": counts[filled]})
 
+    ship_library(rows.sparkSession)
     partial = rows.mapInArrow(count, "cell long, count long")
     totals = partial.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
     table = np.zeros(shape, np.int64)

@@ -23,6 +23,7 @@ from tagtide.llm.corpus import document_key
 from tagtide.llm.families import Comparison, duplicate_groups
 from tagtide.llm.neighbours import Neighbourhood, sketch_tolerance
 from tagtide.scratch import as_lookup, store
+from tagtide.shipping import ship_library
 
 _SHINGLES_PER_PRODUCT = 4096
 
@@ -145,6 +146,7 @@ def drop_near_duplicates(documents: DataFrame, forest: Forest = Forest()) -> Dat
 
 
 def _groups(documents: DataFrame, forest: Forest) -> DataFrame:
+    ship_library(documents.sparkSession)
     texts = documents.select(document_key(), F.col("text").cast("string"))
 
     def propose(items: DataFrame) -> DataFrame:

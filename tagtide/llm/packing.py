@@ -18,6 +18,7 @@ from tagtide.llm.corpus import ids_and_texts
 from tagtide.llm.tokenization import CHUNK_BYTES, Vocabulary
 from tagtide.operators.ranking import number_rows
 from tagtide.scratch import as_lookup, materialize
+from tagtide.shipping import ship_library
 
 CAPACITY = 2048
 
@@ -47,6 +48,7 @@ def cut_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int = CAP
                 }
             )
 
+    ship_library(documents.sparkSession)
     schema = "doc_id long, piece int, start long, length long, ids binary"
     return ids_and_texts(documents).mapInArrow(cut, schema)
 

@@ -24,6 +24,7 @@ from tagtide.llm.vectors import is_usable, usual_dimension
 from tagtide.operators.ranking import number_rows, top_per_group
 from tagtide.scratch import as_lookup, materialize, store
 from tagtide.session import shuffle_partitions
+from tagtide.shipping import ship_library
 
 QUERIES_PER_BLOCK = 256
 CALIBRATION_QUERIES = 300
@@ -135,6 +136,7 @@ class PermutationIndex:
         A row takes no part if its id is null, or if its vector is null, empty, zero, of another
         length than most, or has a null or non-finite component. Repeated rows are all indexed.
         """
+        ship_library(embeddings.sparkSession)
         dimension = usual_dimension(embeddings)
         rows = _usable(embeddings, dimension)
         sample = [row.embedding for row in _sample(rows, 4 * pivots, seed=0).collect()]

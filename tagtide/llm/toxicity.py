@@ -26,8 +26,7 @@ from tagtide.scratch import store
 MAX_TRAINING_ROWS = 40_000
 MAX_CUES = 20_000
 
-# A cue is the start of a word followed by a blank, so the longest is the whole word.
-_CUE_LENGTHS = (4, 5, 6, 7, 8, 40)
+_BEGINNING_LENGTHS = range(3, 9)
 _LEAST_SUPPORT = 3
 _RIDGE = 0.05
 
@@ -100,12 +99,12 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
 
 
 def _cue_spellings(vocabulary: pa.Array) -> Iterator[pa.Array]:
-    """For each length of cue, each word's cue; null if a shorter length has already taken it all."""
-    closed = pc.binary_join_element_wise(vocabulary, "", " ")
-    lengths = pc.utf8_length(closed)
-    for shorter, length in zip((0, *_CUE_LENGTHS), _CUE_LENGTHS):
-        remaining = pc.if_else(pc.greater(lengths, shorter), closed, None)
-        yield pc.utf8_slice_codeunits(remaining, 0, length)
+    """Each word as a cue, marked by a blank; then its beginnings, or null where it is too short."""
+    yield pc.binary_join_element_wise(vocabulary, "", " ")
+    lengths = pc.utf8_length(vocabulary)
+    for length in _BEGINNING_LENGTHS:
+        longer = pc.if_else(pc.greater(lengths, length), vocabulary, None)
+        yield pc.utf8_slice_codeunits(longer, 0, length)
 
 
 def _holders(words: arrays.Words, cue_of_word: pa.Array) -> np.ndarray:

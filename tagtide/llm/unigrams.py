@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from tagtide.llm import arrays
 from tagtide.scratch import materialize
+from tagtide.shipping import ship_library
 
 FREQUENT_WORDS = 2**19
 
@@ -34,6 +35,7 @@ def word_counts(documents: DataFrame) -> DataFrame:
             counts = np.bincount(tokens.codes, minlength=len(tokens.vocabulary))
             yield pa.record_batch({"word": tokens.vocabulary, "count": counts})
 
+    ship_library(documents.sparkSession)
     partial = documents.select("text").mapInArrow(count, "word string, count long")
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
@@ -73,11 +75,9 @@ def unigram_scores(documents: DataFrame, training: DataFrame) -> DataFrame:
 
 def _tokens(texts: pa.Array) -> arrays.Words:
     words = arrays.split_words(pc.ascii_lower(texts))
-    return arrays.Words(
-        pa.concat_arrays([words.vocabulary, pa.array([""], words.vocabulary.type)]),
-        np.insert(words.codes, words.bounds[1:], len(words.vocabulary)),
-        words.bounds + np.arange(len(words.bounds)),
-    )
+    vocabulary = pa.concat_arrays([words.vocabulary, pa.array([""], words.vocabulary.type)])
+    codes = np.insert(words.codes, words.bounds[1:], pc.index(vocabulary, "").as_py())
+    return arrays.Words(vocabulary, codes, words.bounds + np.arange(len(words.bounds)))
 
 
 def _scored_by_frequent_words(documents: DataFrame, frequent: pa.Table) -> DataFrame:

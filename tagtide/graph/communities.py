@@ -2,8 +2,9 @@
 
 In each sweep nodes move to the neighbouring community that raises modularity most; then the
 communities become the nodes of a smaller graph, and so on. Moves happen simultaneously, so
-two neighbours could trade places forever. To prevent that, a sweep puts the communities in a
-pseudo-random order and allows only moves towards its front.
+two neighbours could trade places forever. To prevent that, a sweep puts the communities in an
+order and allows only moves towards its front: by strength in a level's first sweep, and at random
+later. The two nodes that gain most from each other then always merge, so every level shrinks.
 """
 
 from __future__ import annotations
@@ -18,34 +19,33 @@ from tagtide.graph.edges import both_ways, coarsened, named_groups, relabelled
 from tagtide.scratch import Stored, as_lookup, materialize, store
 
 
-def communities(
-    links: DataFrame, max_levels: int = 5, max_sweeps: int = 4, min_gain: float = 0.01
-) -> DataFrame:
+def communities(links: DataFrame, min_gain: float = 0.02) -> DataFrame:
     """Every linked `node` with its `strength`, its community as `group`, and that one's `size`.
 
-    A level ends after `max_sweeps`, or once all possible moves together would add less than
-    `min_gain` to the modularity. A level that has so little to gain from its start is the last.
+    The search ends only when merging any two communities would add nothing to the modularity. A
+    level hands over to the next once all its possible moves together would add less than
+    `min_gain`, or once sweeping no longer lowers that figure.
     """
-    labels = _community_labels(materialize(both_ways(links)), max_levels, max_sweeps, min_gain)
+    labels = _community_labels(materialize(both_ways(links)), min_gain)
     return named_groups(labels).select("node", "strength", "group", "size")
 
 
-def _community_labels(edges: DataFrame, levels: int, max_sweeps: int, min_gain: float) -> Stored:
+def _community_labels(edges: DataFrame, min_gain: float, seed: int = 0) -> Stored:
     strengths = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("strength"))
     labels = store(strengths.withColumn("label", F.col("node")), volume=sum_or_zero("strength"))
-    volume = labels.measures["volume"]
-    sweeps, gain = 0, math.inf if volume else 0.0
-    while sweeps < max_sweeps and gain > min_gain:
-        labels = store(_moved(edges, labels, volume, seed=sweeps), gain=F.sum("gain"))
-        sweeps, gain = sweeps + 1, 2 * labels.measures["gain"] / volume
-    if levels <= 1 or (sweeps <= 1 and gain <= min_gain):
+    volume, gains = labels.measures["volume"], []
+    while volume and (not gains or min_gain < gains[-1] < min(gains[:-1], default=math.inf)):
+        moved = _moved(edges, labels, volume, seed + len(gains), is_first=not gains)
+        labels = store(moved, gain=F.sum("gain"))
+        gains.append(2 * labels.measures["gain"] / volume)
+    if not any(gains):
         return labels
     between = relabelled(edges, labels).groupBy("source", "target")
     smaller = materialize(between.agg(F.sum("weight").alias("weight")))
-    return coarsened(labels, _community_labels(smaller, levels - 1, max_sweeps, min_gain))
+    return coarsened(labels, _community_labels(smaller, min_gain, seed + len(gains)))
 
 
-def _moved(edges: DataFrame, labels: Stored, volume: int, seed: int) -> DataFrame:
+def _moved(edges: DataFrame, labels: Stored, volume: int, seed: int, is_first: bool) -> DataFrame:
     """The labels after one sweep, with the weight that each node's best move stood to `gain`."""
     members = labels.lookup.select("node", "label", "strength")
     # Each node's weight towards each community next to it, and always towards its own.
@@ -60,17 +60,22 @@ def _moved(edges: DataFrame, labels: Stored, volume: int, seed: int) -> DataFram
     totals = labels.rows.groupBy("label").sum("strength").toDF("option", "total")
     is_own = F.col("option") == F.col("label")
     others = F.col("total") - F.when(is_own, F.col("strength")).otherwise(0)
-    merit = F.col("weight") - F.col("strength") * (others / volume)
+    merit = F.col("weight") - F.col("strength").cast("double") * others / volume
     choices = (
         ties.join(members, "node")
         .join(as_lookup(totals, labels), "option")
         .groupBy("node", "label", "strength")
         .agg(
-            F.max(F.struct(merit.alias("merit"), is_own, "option")).alias("best"),
+            F.max(F.struct(merit.alias("merit"), is_own, "total", "option")).alias("best"),
             F.max(F.when(is_own, merit)).alias("own_merit"),
         )
     )
-    may_move = F.xxhash64(F.lit(seed), "best.option") < F.xxhash64(F.lit(seed), "label")
+    if is_first:
+        may_move = F.struct("best.total", "best.option") > F.struct(
+            F.col("strength").alias("total"), F.col("label").alias("option")
+        )
+    else:
+        may_move = F.xxhash64(F.lit(seed), "best.option") < F.xxhash64(F.lit(seed), "label")
     return choices.select(
         "node",
         "strength",

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.times import DAY, HOUR
-from tagtide.models.training import feature_vector, fit_and_save, latest_midnight
+from tagtide.models.training import UNTIL_CONVERGED, feature_vector, fit_and_save, latest_midnight
 from tagtide.operators.ranking import top_per_group
 from tagtide.operators.trends import chart_order, own_windows, timeline
 from tagtide.scratch import as_lookup, materialize, store
@@ -67,7 +67,7 @@ def breakout_examples(volumes: DataFrame, chart_size: int = 10) -> DataFrame:
 
 def train_breakout_model(examples: DataFrame, model_path: str) -> None:
     """Fit the model to `breakout_examples` whose outcome is known, and save it."""
-    regression = LogisticRegression(family="binomial", regParam=1e-3, maxIter=15)
+    regression = LogisticRegression(family="binomial", regParam=1e-3, maxIter=UNTIL_CONVERGED)
     fit_and_save(regression, examples, _FEATURES, F.col("broke_out"), model_path)
 
 

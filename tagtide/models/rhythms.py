@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.aggregates import sum_or_zero
 from tagtide.models.forecast import MIN_ACTIVE_WINDOWS
+from tagtide.models.training import UNTIL_CONVERGED
 from tagtide.scratch import store, write_and_read
 
 _HOURS = range(24)
@@ -39,7 +40,7 @@ def cluster_rhythms(
     profiles = store(daily_profiles(volumes))
     if profiles.count:
         points = profiles.rows.withColumn("features", array_to_vector("profile"))
-        kmeans = KMeans(k=clusters, seed=seed, maxIter=50, predictionCol="cluster")
+        kmeans = KMeans(k=clusters, seed=seed, maxIter=UNTIL_CONVERGED, predictionCol="cluster")
         members = kmeans.fit(points).transform(points)
     else:
         members = profiles.rows.withColumn("cluster", F.lit(0))

@@ -2,7 +2,8 @@
 
 Tweets are too short for topic models, so all the words posted under a hashtag are pooled into
 one document (Mehrotra et al., 2013) before latent Dirichlet allocation. A document is a vector
-of word counts, which is no longer for a dominant hashtag than for any other.
+of word counts hashed into a fixed number of buckets, so that no word is left out and the model,
+a dense matrix of topics by buckets, stays at a few megabytes.
 """
 
 from __future__ import annotations
@@ -10,9 +11,11 @@ from __future__ import annotations
 from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagtide.functions.aggregates import sum_or_zero
+from tagtide.functions.text import or_empty
 from tagtide.operators.ranking import top_per_group
 from tagtide.operators.tweets import mentions, worded_tweets
 from tagtide.schemas import schema_of
@@ -20,35 +23,39 @@ from tagtide.scratch import Stored, as_lookup, materialize, store
 from tagtide.session import shuffle_partitions
 
 HASHTAG_TOPIC = (
-    "hashtag string, tweets long, position int, topic int, share double, words array<string>"
+    "hashtag string, tweets long, position int, topic int, share double, words array<string>,"
+    " word_uses long"
 )
 
-# The model is a dense matrix of topics by words, which this keeps to a few megabytes.
-_MAX_VOCABULARY = 50_000
+_BUCKETS = 2**14
 # Words in a greater share of the tweets than this are stop words.
 _MAX_WORD_SHARE = 0.03
 _MIN_WORD_TWEETS = 3
 _MIN_TOPIC_SHARE = 0.1
 _TYPICAL_WORDS = 8
-# The model is updated once per mini-batch. The more documents, the fewer passes it needs.
-_UPDATES = 20
-_BATCH_DOCUMENTS = 1000
-_MIN_PASSES = 2
 
 
 def describe_hashtags(
-    tweets: DataFrame, model_path: str, topics: int = 20, min_tweets: int = 10, seed: int = 1
+    tweets: DataFrame,
+    model_path: str,
+    topics: int = 20,
+    min_tweets: int = 10,
+    passes: int = 10,
+    seed: int = 1,
 ) -> DataFrame:
     """Learn and save a topic model; return the main topics of each hashtag with `min_tweets`.
 
-    A row gives a topic's `position` and `share` among the hashtag's words and the `words` that
-    are typical of it. The first topic is always given, others if they reach a tenth.
+    The model makes so many full `passes` over all hashtags, however many there are. A row gives a
+    topic's `position` and `share` among the hashtag's `word_uses`, and the `words` that are typical
+    of it. The first topic is always given, others if they reach a tenth. Stop words and very rare
+    words count only for a hashtag that has no others, and one without any word gets the topics
+    that the model expects of any hashtag.
     """
     worded = materialize(worded_tweets(tweets))
     vocabulary = store(_vocabulary(worded))
     vocabulary.rows.write.parquet(f"{model_path}/vocabulary")
     tasks = shuffle_partitions(tweets.sparkSession)
-    # Mini-batches are drawn by position, so a retried task must find its rows in the same order.
+    # Random starts are drawn by position, so a retried task must find its rows in the same order.
     pooled = store(
         _documents(worded, vocabulary, min_tweets)
         .repartition(tasks, "hashtag")
@@ -57,48 +64,61 @@ def describe_hashtags(
     if not pooled.count:
         return tweets.sparkSession.createDataFrame([], HASHTAG_TOPIC)
 
-    batch_share = min(max(_BATCH_DOCUMENTS / pooled.count, _MIN_PASSES / _UPDATES), 0.5)
-    lda = LDA(k=topics, seed=seed, maxIter=_UPDATES, subsamplingRate=batch_share, learningOffset=1)
+    lda = LDA(k=topics, seed=seed, maxIter=passes, subsamplingRate=1.0, learningOffset=0.01)
     model = lda.fit(pooled.rows)
     model.save(f"{model_path}/topics")
-    mixture = F.posexplode(vector_to_array("topicDistribution")).alias("topic", "share")
-    shares = model.transform(pooled.rows).select("hashtag", "tweets", mixture)
+    prior = model.estimatedDocConcentration().toArray()
+    mixture = F.when(F.col("word_uses") > 0, vector_to_array("topicDistribution")).otherwise(
+        F.lit((prior / prior.sum()).tolist())
+    )
+    shares = model.transform(pooled.rows).select(
+        "hashtag", "tweets", "word_uses", F.posexplode(mixture).alias("topic", "share")
+    )
     return (
         top_per_group(shares, ["hashtag"], [F.desc("share"), "topic"], topics)
         .where((F.col("position") == 1) | (F.col("share") >= _MIN_TOPIC_SHARE))
-        .join(as_lookup(_typical_words(model, vocabulary.rows)), "topic")
-        .select("hashtag", "tweets", "position", "topic", "share", "words")
+        .join(F.broadcast(_typical_words(model, vocabulary.rows)), "topic", "left")
+        .withColumn("words", or_empty(F.col("words")))
+        .select("hashtag", "tweets", "position", "topic", "share", "words", "word_uses")
     )
 
 
 def _vocabulary(worded: DataFrame) -> DataFrame:
-    """The words that are neither stop words nor too rare, with an `index` from 0."""
-    order = [F.desc("count"), F.asc("word")]
+    """All words with the `index` of their bucket. Stop words and very rare ones are not telling."""
     most = max(worded.count() * _MAX_WORD_SHARE, 10 * _MIN_WORD_TWEETS)
     return (
         worded.select(F.explode("words").alias("word"))
         .groupBy("word")
         .count()
-        .where(F.col("count").between(_MIN_WORD_TWEETS, most))
-        .orderBy(*order)
-        .limit(_MAX_VOCABULARY)
-        .select("word", (F.row_number().over(Window.orderBy(*order)) - 1).alias("index"))
+        .withColumn("index", F.pmod(F.hash("word"), F.lit(_BUCKETS)))
+        .withColumn("is_telling", F.col("count").between(_MIN_WORD_TWEETS, most))
     )
 
 
 def _documents(worded: DataFrame, vocabulary: Stored, min_tweets: int) -> DataFrame:
     tagged = mentions(worded)
     trending = tagged.groupBy("hashtag").agg(F.count("*").alias("tweets"))
-    cells = F.sort_array(F.collect_list(F.struct("index", "count")))
+
+    def cells(count: str) -> Column:
+        cell = F.when(F.col(count) > 0, F.struct("index", F.col(count).alias("count")))
+        return F.sort_array(F.collect_list(cell))
+
+    has_telling = F.sum("telling") > 0
     return (
         tagged.select("hashtag", F.explode("words").alias("word"))
         .join(vocabulary.lookup, "word")
         .groupBy("hashtag", "index")
-        .count()
+        .agg(F.count_if("is_telling").alias("telling"), F.count("*").alias("all"))
+        .unionByName(trending, allowMissingColumns=True)
         .groupBy("hashtag")
-        .agg(cells.alias("cells"))
-        .join(trending.where(F.col("tweets") >= min_tweets), "hashtag")
-        .select("hashtag", "tweets", _sparse_vector("cells", vocabulary.count).alias("features"))
+        .agg(
+            F.max("tweets").alias("tweets"),
+            F.when(has_telling, F.sum("telling")).otherwise(sum_or_zero("all")).alias("word_uses"),
+            F.when(has_telling, cells("telling")).otherwise(cells("all")).alias("cells"),
+        )
+        .where(F.col("tweets") >= min_tweets)
+        .withColumn("features", _sparse_vector("cells", _BUCKETS))
+        .drop("cells")
     )
 
 
@@ -115,11 +135,14 @@ def _sparse_vector(cells: str, size: int) -> Column:
 
 
 def _typical_words(model: LDAModel, vocabulary: DataFrame) -> DataFrame:
+    """Each topic's heaviest buckets, named by the most frequent telling word in each."""
+    precedence = F.struct("is_telling", "count", "word")
+    names = vocabulary.groupBy("index").agg(F.max_by("word", precedence).alias("word"))
     in_order = F.sort_array(F.collect_list(F.struct("place", "word")))
     return (
         model.describeTopics(_TYPICAL_WORDS)
         .select("topic", F.posexplode("termIndices").alias("place", "index"))
-        .join(vocabulary, "index")
+        .join(names, "index")
         .groupBy("topic")
         .agg(in_order["word"].alias("words"))
     )

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from tagtide.operators.ranking import top_per_group
 
+# MLlib insists on a limit of iterations; with this one, its tolerance ends the fit.
+UNTIL_CONVERGED = 2**31 - 1
+
 _MAX_LOG_COUNT = math.log(2**63)
 
 

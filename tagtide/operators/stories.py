@@ -38,18 +38,17 @@ def track_stories(
 
     A story is named by `story_start` and `story`, its first window and the smallest hashtag
     there; a `cluster` by its smallest hashtag. `change` says how the cluster came about: born,
-    merged, split, grew, shrank or held. `fades` is true if no cluster continues it.
+    merged, split, grew, shrank or held. `fades` is true if no cluster continues it. Every window
+    is scored; with `known_since`, `baseline_windows` shows where the history behind it is short.
     """
     windowed = materialize(
         distinct_tweets(in_windows(timed_tweets(tweets), length), "window_start")
     )
     uses = mentions(windowed)
     volumes = uses.groupBy("window_start", "hashtag").agg(F.count("*").alias("volume"))
-    bursting = store(
-        bursts(volumes, min_tweets, min_score, length, known_since=known_since).select(
-            _node(), "volume"
-        )
-    )
+    found = bursts(volumes, min_tweets, min_score, length, known_since=known_since)
+    figures = ["volume", "baseline_windows"] if known_since else ["volume"]
+    bursting = store(found.select(_node(), *figures))
     members = materialize(
         _components(bursting.rows, _shared_tweet_links(uses, bursting, min_overlap))
         .select("node", F.col("group").alias("cluster"))
@@ -67,7 +66,7 @@ def track_stories(
         "fades",
         "cluster_volume",
         "node.hashtag",
-        "volume",
+        *figures,
     )
 
 
@@ -100,10 +99,11 @@ def _shared_tweet_links(uses: DataFrame, bursting: Stored, min_overlap: float) -
         .groupBy("record_id")
         .agg(F.sort_array(F.collect_list("node")).alias("hashtags"))
     )
+    volumes = bursting.lookup.select("node", "volume")
     return (
         pair_counts(as_baskets(bursts_per_tweet), min_tweets=2)
-        .join(bursting.lookup.toDF("hashtag_a", "volume_a"), "hashtag_a")
-        .join(bursting.lookup.toDF("hashtag_b", "volume_b"), "hashtag_b")
+        .join(volumes.toDF("hashtag_a", "volume_a"), "hashtag_a")
+        .join(volumes.toDF("hashtag_b", "volume_b"), "hashtag_b")
         .where(F.col("pair_tweets") / F.greatest("volume_a", "volume_b") >= min_overlap)
         .select("hashtag_a", "hashtag_b")
     )

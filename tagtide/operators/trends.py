@@ -98,14 +98,11 @@ def bursts(
     """The windows in which a hashtag runs far above its own level over the preceding `baseline`.
 
     The score is (volume - mean) / sqrt(1 + variance). Windows without volume count as zeros,
-    which add nothing to a sum, so they never have to be generated. With `known_since`, earlier
-    windows are unknown rather than empty, so that not everything bursts where the data begins.
+    which add nothing to a sum, so they never have to be generated.
+
+    With `known_since`, earlier windows without volume are unknown rather than empty, and
+    `baseline_windows` says how many windows a score rests on. With none it is the volume itself.
     """
-    slots = F.lit(baseline // length)
-    if known_since:
-        elapsed = seconds_between(time_literal(known_since), F.col("window_start"))
-        slots = F.least(slots, F.floor(elapsed / length.total_seconds())).cast("int")
-        volumes = volumes.where(F.col("window_start") >= time_literal(known_since))
     # Only windows a whole number of lengths apart belong to each other's baseline.
     phase = F.pmod(epoch_microseconds(F.col("window_start")), F.lit(microseconds(length)))
     series = timeline("hashtag", phase)
@@ -120,6 +117,12 @@ def bursts(
     # Decimals keep the variance exact where a difference of large doubles would cancel.
     exact = F.col("volume").cast("decimal(18,0)")
     sums = volumes.withColumns({"sum": baseline_sum(exact), "squares": baseline_sum(exact * exact)})
+    slots = F.lit(baseline // length)
+    if known_since:
+        elapsed = seconds_between(time_literal(known_since), F.col("window_start"))
+        known = F.least(slots, F.ceil(elapsed / length.total_seconds()))
+        sums = sums.withColumn("baseline_windows", F.greatest(known, baseline_sum(F.lit(1))))
+        slots = F.greatest("baseline_windows", F.lit(1)).cast("int")
     excess = exact * slots - F.col("sum")
     spread = F.col("squares") * slots - F.col("sum") * F.col("sum") + slots * slots
     return sums.select(
@@ -128,6 +131,7 @@ def bursts(
         "volume",
         F.try_divide(F.col("sum").cast("double"), slots).alias("baseline_mean"),
         F.try_divide(excess.cast("double"), F.sqrt(spread)).alias("score"),
+        *(["baseline_windows"] if known_since else []),
     ).where((F.col("volume") >= min_volume) & (F.col("score") >= min_score))
 
 

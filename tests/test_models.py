@@ -235,6 +235,18 @@ def test_topics_recover_planted_subjects(spark, work):
         assert row.share > 0.8
 
 
+def test_every_trending_hashtag_is_described_however_many_or_few_words_there_are(spark, work):
+    words = "transform(sequence(1, 100), n -> concat('w', id % 600, 'x', n))"
+    tweets = spark.range(6000).selectExpr(
+        "id AS record_id",
+        "array(concat('tag', id % 600)) AS hashtags",
+        f"if(id % 600 > 0, array_join({words}, ' '), NULL) AS content",
+    )
+    rows = topics.describe_hashtags(tweets, work.root, topics=3, passes=2).where("position = 1")
+    expected = [(f"tag{number}", 1000 * bool(number)) for number in range(600)]
+    assert_rows(rows.where("size(words) > 0").select("hashtag", "word_uses"), expected)
+
+
 def test_topic_shares_are_ordered_and_sum_to_at_most_one(spark, any_data, sample_data):
     shares = defaultdict(list)
     for row in sorted(learning.trend_topics(spark, any_data).collect()):

@@ -3,13 +3,15 @@
 This is a set-similarity join by prefix filtering (Xiao et al., "Efficient Similarity Joins
 for Near Duplicate Detection", 2008). With every audience ordered from its most to its least
 selective account, two similar audiences must already overlap in their leading accounts.
-Accounts that use everything sort last, and pair hashtags up only where they alone could make
-them similar; in a MinHash scheme they would fill the buckets. The filters lose nothing: every
-qualifying pair is found.
+Broad accounts, which use many hashtags, sort last; in a MinHash scheme they would fill the buckets.
+They pair hashtags up only where they alone could make them similar, and then only three at a
+time (Wang et al., "Local Similarity Search for Unstructured Text", 2016). The filters lose
+nothing: every qualifying pair is found.
 """
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -19,9 +21,11 @@ from tagtide.operators.ranking import number_rows
 from tagtide.operators.tweets import has_author, mentions
 from tagtide.scratch import Stored, as_lookup, materialize, store
 
-# An account with more hashtags than this is matched on only where a pair could else be missed.
+# An account with more hashtags than this is never matched on by itself.
 BROAD_ACCOUNT = 250
 
+_PAIR = ["hashtag_a", "hashtag_b", "size_a", "size_b"]
+
 
 def similar_audiences(
     tweets: DataFrame, min_jaccard: float = 0.5, min_accounts: int = 5
@@ -32,7 +36,7 @@ def similar_audiences(
     threshold = Fraction(str(min_jaccard))
     uses = mentions(tweets.where(has_author()))
     members = store(uses.select("hashtag", "user_id").distinct())
-    candidates = _candidates(_leading_members(members, threshold, min_accounts), threshold)
+    candidates = candidate_pairs(members, threshold, min_accounts)
     shared = F.col("shared_authors")
     return (
         members.rows.toDF("hashtag_a", "user_id")
@@ -50,6 +54,13 @@ def similar_audiences(
     )
 
 
+def candidate_pairs(members: Stored, threshold: Fraction, min_accounts: int) -> DataFrame:
+    """The pairs that may qualify, as a smaller audience `a` and a larger audience `b`."""
+    ordered = _ordered_members(members, min_accounts)
+    by_broad_accounts = _sharing_broad_accounts(ordered, threshold, min_accounts)
+    return _sharing_selective_accounts(ordered, threshold).union(by_broad_accounts).distinct()
+
+
 def _suffices(shared: Column, threshold: Fraction) -> Column:
     """Whether `shared` accounts would make the pair similar enough, in exact arithmetic."""
     union = F.col("size_a") + F.col("size_b") - shared
@@ -65,11 +76,13 @@ def _size_class(size: Column) -> Column:
     return F.length(F.bin(size))
 
 
-def _leading_members(members: Stored, threshold: Fraction, min_accounts: int) -> DataFrame:
-    """The first members of each audience, so many that the rest alone are too few to match.
+def _own_share(threshold: Fraction) -> Fraction:
+    """How much of itself the smaller audience of a pair has to share."""
+    return 2 * threshold / (1 + threshold)
 
-    Each comes with the `rest` that follow it, and its audience's `size` and `broad` accounts.
-    """
+
+def _ordered_members(members: Stored, min_accounts: int) -> DataFrame:
+    """Each member with the `rest` that follow it, and its audience's `size` and `broad` accounts."""
     breadth = members.rows.groupBy("user_id").agg(F.count("*").alias("breadth"))
     weighed = materialize(members.rows.join(as_lookup(breadth, members), "user_id"))
     sizes = weighed.groupBy("hashtag").agg(
@@ -79,37 +92,82 @@ def _leading_members(members: Stored, threshold: Fraction, min_accounts: int) ->
         number_rows(weighed, ["hashtag"], ["breadth", "user_id"])
         .join(as_lookup(sizes.where(F.col("size") >= min_accounts), members), "hashtag")
         .withColumn("rest", F.col("size") - F.col("position"))
-        .where(F.col("rest") >= _too_few("size", threshold))
         .select("hashtag", "user_id", "size", "broad", "rest")
     )
 
 
-def _candidates(leading: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs that may qualify, as a smaller audience `a` and a larger audience `b`."""
-    own_columns = leading.drop("user_id").columns
+def _sides(members: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
+    """Members as those of audience `a` and of audience `b`, by the `size_class` of `a`."""
+    own_columns = members.drop("user_id").columns
     a, b = (
-        leading.withColumnsRenamed({name: f"{name}_{side}" for name in own_columns})
+        members.withColumnsRenamed({name: f"{name}_{side}" for name in own_columns})
         for side in "ab"
     )
-    # The smaller audience has to share more of itself, so more of its last members can be left
-    # out. Leaving out selective ones would only weaken the count below.
-    dispensable = _too_few("size_a", 2 * threshold / (1 + threshold))
-    left_out_a = F.greatest(_too_few("size_a", threshold), F.least(dispensable, "broad_a"))
-    left_out_b = _too_few("size_b", threshold)
-    comparable_classes = F.sequence(_size_class(left_out_b + 1), _size_class(F.col("size_b")))
-    matches = (
-        a.where(F.col("rest_a") >= left_out_a)
-        .withColumn("size_class", _size_class(F.col("size_a")))
-        .join(b.withColumn("size_class", F.explode(comparable_classes)), ["user_id", "size_class"])
+    smallest_partner = _too_few("size_b", threshold) + 1
+    comparable_classes = F.sequence(_size_class(smallest_partner), _size_class(F.col("size_b")))
+    return (
+        a.withColumn("size_class", _size_class(F.col("size_a"))),
+        b.withColumn("size_class", F.explode(comparable_classes)),
+    )
+
+
+def _matches(a: DataFrame, b: DataFrame, on: str, threshold: Fraction) -> DataFrame:
+    return (
+        a.join(b, [on, "size_class"])
         .where(F.struct("size_a", "hashtag_a") < F.struct("size_b", "hashtag_b"))
-        .where(F.col("size_a") > left_out_b)
+        .where(F.col("size_a") > _too_few("size_b", threshold))
+    )
+
+
+def _sharing_selective_accounts(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs that overlap in their first members, so many that the rest alone are too few."""
+    a, b = _sides(members.where("rest >= broad"), threshold)
+    left_out_a, left_out_b = (
+        F.greatest(_too_few(f"size_{side}", threshold), f"broad_{side}") for side in "ab"
     )
+    a, b = a.where(F.col("rest_a") >= left_out_a), b.where(F.col("rest_b") >= left_out_b)
     # Further shared accounts come after the last match, and among those one side left out.
     left_out = F.max(F.greatest(left_out_a, left_out_b))
     still_possible = F.least(F.min("rest_a"), F.min("rest_b"), left_out)
     return (
-        matches.groupBy("hashtag_a", "hashtag_b", "size_a", "size_b")
+        _matches(a, b, "user_id", threshold)
+        .groupBy(*_PAIR)
         .agg((F.count("*") + still_possible).alias("at_most"))
         .where(_suffices(F.col("at_most"), threshold))
         .drop("at_most")
     )
+
+
+def _sharing_broad_accounts(members: DataFrame, threshold: Fraction, min_accounts: int) -> DataFrame:
+    """The pairs that may qualify although all the accounts that they share are broad.
+
+    Accounts are hashed into lots, more of them for larger audiences. Among the first 2 * lots + 1
+    shared accounts three must fall into one lot, so only the triples within a lot are formed.
+    """
+    together = min(3, math.ceil(_own_share(threshold) * max(min_accounts, 1)))
+    a, b = (
+        side.withColumn("least", F.greatest(F.pow(2, F.col("size_class") - 1), F.lit(min_accounts)))
+        for side in _sides(members.where("rest < broad"), threshold)
+    )
+    too_few_in_class = _too_few("least", _own_share(threshold))
+    lots = F.greatest(F.floor(too_few_in_class / 2), F.lit(1))
+
+    def teams(rows: DataFrame, side: str, too_few: Column) -> DataFrame:
+        audience = [f"hashtag_{side}", f"size_{side}", "size_class"]
+        rows = (
+            rows.where(F.col(f"broad_{side}") > too_few)
+            .where(F.col(f"rest_{side}") >= too_few - lots * (together - 1))
+            .groupBy(*audience, F.pmod(F.xxhash64("user_id"), lots).alias("team"))
+            .agg(F.sort_array(F.collect_list(F.xxhash64("user_id"))).alias("accounts"))
+        )
+        for _ in range(together):
+            rows = rows.select("*", F.posexplode("accounts").alias("place", "account")).select(
+                *audience,
+                F.xxhash64("team", "account").alias("team"),
+                F.slice("accounts", F.col("place") + 2, F.size("accounts")).alias("accounts"),
+            )
+        return rows.drop("accounts")
+
+    a = teams(a, "a", _too_few("size_a", _own_share(threshold)))
+    b = teams(b, "b", F.greatest(_too_few("size_b", threshold), too_few_in_class))
+    return _matches(a, b, "team", threshold).select(*_PAIR)

@@ -134,7 +134,9 @@ def frequent_sets(
     needed = max(min_tweets, ceil(tagged * Fraction(str(min_support))))
 
     def extended(rows: DataFrame) -> DataFrame:
-        return _take_next(rows).select(
+        # The rows are about to multiply, so their present size is no guide to the tasks needed.
+        spread = rows.repartition(shuffle_partitions(tweets.sparkSession), "chosen", "hashtags")
+        return _take_next(spread).select(
             F.array_append("chosen", F.col("hashtag")).alias("chosen"), "hashtags", "tweets"
         )
 

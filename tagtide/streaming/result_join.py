@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tagtide.folders import Folder
 from tagtide.functions.times import MINUTE, as_instant, duration_text, period_start
 from tagtide.operators.messages import decode
 from tagtide.schemas import COUNT_MESSAGE, INT, LONG, SUMMARY_MESSAGE, TEXT, TIME, schema_of
+from tagtide.session import shuffle_partitions
 from tagtide.streaming.runtime import StreamSettings, start_appending
 
 RESULT_PAIR = schema_of(
@@ -30,6 +29,7 @@ RESULT_PAIR = schema_of(
 _COUNT_FIELDS = ["hashtag", "count"]
 _SUMMARY_FIELDS = ["total_tweets", "most_popular_hashtag"]
 _LONGEST_WAIT = MINUTE
+_LANES_FILE = "lanes.json"
 
 
 def start_result_join(
@@ -37,14 +37,20 @@ def start_result_join(
     summary_records: DataFrame,
     path: str,
     settings: StreamSettings,
-    lanes: int = 16,
+    lanes: int | None = None,
 ) -> StreamingQuery:
     """Append a `RESULT_PAIR` for each count and each summary of its window within a minute after.
 
     At any moment nearly all counts belong to one window. They are therefore dealt into `lanes`
-    and the rare summaries copied to every lane; keep that number for the life of a checkpoint.
-    The minute is part of the key too, so a message is compared only with its contemporaries.
+    and the rare summaries copied to every lane. By default there are as many as partitions of the
+    state; the number of the first start is saved with the checkpoint and holds from then on. The
+    minute is part of the key too, so a message is compared only with its contemporaries.
     """
+    spark = count_records.sparkSession
+    saved = Folder(spark, settings.checkpoint)
+    if not saved.holds(_LANES_FILE):
+        saved.write_json(_LANES_FILE, {"lanes": lanes or shuffle_partitions(spark)})
+    lanes = saved.read_json(_LANES_FILE)["lanes"]
     counts = _messages(count_records, COUNT_MESSAGE, _COUNT_FIELDS, "count", settings)
     summaries = _messages(summary_records, SUMMARY_MESSAGE, _SUMMARY_FIELDS, "summary", settings)
     lane = F.pmod(F.hash("count_partition", "count_offset"), F.lit(lanes))
@@ -76,21 +82,9 @@ def _messages(
         "window_start",
         *fields,
     )
-    messages = (
-        _thinned(narrow, identity)
-        .withColumn(arrival, as_instant(F.col("arrived_at")))
-        .withColumn("minute", period_start("arrived_at", _LONGEST_WAIT))
+    messages = narrow.withColumn(arrival, as_instant(F.col("arrived_at"))).withColumn(
+        "minute", period_start("arrived_at", _LONGEST_WAIT)
     )
     if settings.max_lateness is not None:
         messages = messages.withWatermark(arrival, duration_text(settings.max_lateness))
     return messages.drop("arrived_at").dropDuplicates([*identity, arrival])
-
-
-def _thinned(rows: DataFrame, identity: list[str]) -> DataFrame:
-    """Drop copies that lie close together; a stream's `dropDuplicates` shuffles all of them."""
-
-    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(~batch.select(identity).to_pandas().duplicated()))
-
-    return rows.mapInArrow(first_copies, rows.schema)

@@ -3,6 +3,7 @@
 import unicodedata
 from collections import Counter, defaultdict
 from datetime import timedelta
+from fractions import Fraction
 from itertools import combinations
 from random import Random
 
@@ -11,7 +12,8 @@ import pytest
 from tagtide.operators import audiences, cooccurrence, series, stories, trends
 from tagtide.plans import hashtags, networks
 from tagtide.plans.fragments import mentions_of
-from tests.building import START, at, frame, tweet_frame, written
+from tagtide.scratch import store
+from tests.building import START, at, frame, tweet_frame, write_dataset, written
 from tests.comparing import assert_rows, sql_rows
 
 VOLUME = "window_start timestamp_ntz, hashtag string, volume long"
@@ -59,6 +61,17 @@ def test_a_ring_that_uses_every_hashtag_does_not_pair_them_all_up(spark):
     assert_rows(audiences.similar_audiences(tweets), [("tag0", "tag1", 4, 4 / 6)])
 
 
+def test_audiences_of_a_few_busy_accounts_give_few_candidates(spark):
+    random = Random(5)
+    held = [set(random.sample(range(40), 5)) for _ in range(3000)]
+    rows = [(f"{tag:04}", str(account)) for tag, accounts in enumerate(held) for account in accounts]
+    members = store(frame(spark, rows, "hashtag string, user_id string"))
+    found = {(int(a), int(b)) for a, b, *_ in audiences.candidate_pairs(members, Fraction(1, 2), 5).collect()}
+    assert {(a, b) for a, b in combinations(range(3000), 2) if len(held[a] & held[b]) >= 4} <= found
+    # Two million pairs share an account.
+    assert len(found) < 20_000
+
+
 def test_frequent_sets_of_a_long_list_that_is_posted_often_stop_at_the_size_limit(spark):
     long_list = [f"t{number:02}" for number in range(40)]
     lists = [long_list] * 5 + [["t01", "t00", "other"]] * 4
@@ -83,11 +96,12 @@ def test_a_burst_on_top_of_a_huge_steady_volume_is_scored_exactly(spark):
     assert_rows(found, [(at(3000), "a", level + 3, float(level), 3.0)])
 
 
-def test_a_steady_hashtag_does_not_burst_where_its_history_begins(spark):
+def test_a_steady_hashtag_bursts_only_where_it_is_marked_as_having_no_history(spark):
     rows = [(at(15 * slot), "steady", 50) for slot in range(-1, 5)] + [(at(45), "sudden", 50)]
     volumes = frame(spark, rows, VOLUME)
     assert not trends.bursts(volumes).where("hashtag = 'steady'").isEmpty()
-    assert_rows(trends.bursts(volumes, known_since=at(-1)), [(at(45), "sudden", 50, 0.0, 50.0)])
+    expected = [(at(-15), "steady", 50, 0.0, 50.0, 0), (at(45), "sudden", 50, 0.0, 50.0, 4)]
+    assert_rows(trends.bursts(volumes, known_since=at(-1)), expected)
 
 
 def test_correlation_is_null_for_a_constant_series_and_zero_for_unrelated_ones(spark):
@@ -137,6 +151,18 @@ def test_a_story_is_followed_through_merging_growing_splitting_and_fading(spark)
     }
 
 
+def test_bursts_in_the_first_hours_of_an_archive_are_found(spark, tmp_path):
+    tweets = [
+        {"record_id": 50 * hour + n, "arrived_at": time, "timestamp": written(time), "hashtags": [*tags]}
+        for hour, tags in enumerate(["ab", "cd", "ef"])
+        for n in range(50)
+        for time in [at(60 * hour + n + 0.05)]
+    ]
+    found = networks.trend_story_tracking(spark, write_dataset(tmp_path, tweets=tweets))
+    stories_found = found.select("story", "story_start", "baseline_windows").distinct()
+    assert_rows(stories_found, [("a", START, 0), ("c", at(60), 1), ("e", at(120), 2)])
+
+
 def test_stories_of_the_archive_are_consistent(spark, any_data, empty_data):
     rows = networks.trend_story_tracking(spark, any_data).collect()
     assert bool(rows) == (any_data != empty_data)

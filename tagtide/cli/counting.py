@@ -1,40 +1,19 @@
-"""The commands that feed, count and compare the tweet stream."""
+"""The commands that count and compare the tweet stream."""
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
-
 from tagtide.cli.invocation import Invocation
-from tagtide.functions.times import SECOND
 from tagtide.jobs.batch_trends import run_batch_job
 from tagtide.jobs.comparison import run_comparison
 from tagtide.jobs.end_to_end import CountingJob, run_end_to_end
-from tagtide.operators.messages import as_messages
-from tagtide.schemas import TWEET_MESSAGE
-from tagtide.sources import synthetic
-from tagtide.sources.topics import TWEET_TOPIC
 from tagtide.streaming import archive
 from tagtide.streaming.minute_logs import start_minute_logs
-from tagtide.streaming.runtime import await_all, start_stateless
+from tagtide.streaming.runtime import await_all
 from tagtide.streaming.trend_job import start_trend_job
 
 ARCHIVE_FOLDER = "archive"
 
 
-def generate(call: Invocation) -> None:
-    """Publish invented tweets: a fixed number that ends now, or an endless stream."""
-    options, topic = call.options, call.work.topic(TWEET_TOPIC)
-    if options.tweets is not None:
-        start = datetime.now(UTC) - options.tweets * SECOND / options.per_second
-        tweets = synthetic.invented_tweets(call.spark, options.tweets, start, options.per_second)
-        topic.publish(as_messages(tweets, TWEET_MESSAGE))
-    else:
-        tweets = synthetic.invented_stream(call.spark, options.per_second)
-        messages, settings = as_messages(tweets, TWEET_MESSAGE), call.settings("generator")
-        feed = start_stateless(messages, lambda rows, _: topic.publish(rows), settings)
-        await_all(feed, at_most=options.duration)
-
-
 def stream(call: Invocation) -> None:
     """Count the tweet topic into the two result tables and the two result topics."""
     records = call.source.stream()
@@ -44,7 +23,7 @@ def stream(call: Invocation) -> None:
         queries.append(archive.start_archive(records, path, call.settings("archive")))
     if call.options.console:
         queries.append(archive.start_console(records, call.settings("console")))
-    await_all(*queries, at_most=call.options.duration)
+    await_all(*queries, *call.keep_early_tweets(), at_most=call.options.duration)
 
 
 def batch(call: Invocation) -> None:
@@ -70,6 +49,8 @@ def run(call: Invocation) -> None:
         follow_for=call.options.duration,
         start=_counting_job(call),
     )
+    call.options.drain = True
+    await_all(*call.keep_early_tweets())
     report.show(truncate=False)
 
 

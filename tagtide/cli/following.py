@@ -8,11 +8,13 @@ from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tagtide.cli.invocation import Invocation
 from tagtide.schemas import SUMMARY_ROW
+from tagtide.sources.topics import COUNT_TOPIC, SUMMARY_TOPIC, TWEET_TOPIC
 from tagtide.streaming import (
     alerts,
     closed_windows,
@@ -89,7 +91,7 @@ RESULTS = (COUNT_TABLE, SUMMARY_TABLE, *ANALYSES)
 def follow(call: Invocation) -> None:
     """Run live analyses, each into a result of its own name. The failure of one ends them all."""
     queries = [_start(call, name) for name in dict.fromkeys(call.options.analyses)]
-    await_all(*queries, at_most=call.options.duration)
+    await_all(*queries, *call.keep_early_tweets(), at_most=call.options.duration)
 
 
 def watch(call: Invocation) -> None:
@@ -119,4 +121,12 @@ def _result(call: Invocation, name: str) -> DataFrame:
         stored = call.work.table(name, target).read()
     else:
         stored = call.spark.read.schema(target).parquet(call.work.path(name))
-    return report(stored) if report else stored
+    result = report(stored) if report else stored
+    return _without_false_losses(call, result) if name == "topic_offsets" else result
+
+
+def _without_false_losses(call: Invocation, report: DataFrame) -> DataFrame:
+    """Give no number of lost offsets for the folder topics in which offsets jump by design."""
+    topics = map(call.work.topic, (TWEET_TOPIC, COUNT_TOPIC, SUMMARY_TOPIC))
+    is_reliable = ~F.col("topic").isin([topic.name for topic in topics if topic.skips_offsets()])
+    return report.withColumn("missing_offsets", F.when(is_reliable, F.col("missing_offsets")))

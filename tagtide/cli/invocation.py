@@ -7,10 +7,13 @@ from argparse import Namespace
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
+from tagtide.jobs.totals import Totals
 from tagtide.jobs.workspace import Workspace
 from tagtide.sources.datasets import Dataset
 from tagtide.sources.topics import COUNT_TOPIC, SUMMARY_TOPIC, TWEET_TOPIC, FolderTopic, Topic
+from tagtide.streaming.archive import start_early_tweets
 from tagtide.streaming.runtime import Output, StreamSettings
 from tagtide.tables import layouts
 from tagtide.tables.jdbc import Database
@@ -53,14 +56,28 @@ class Invocation:
     @property
     def counts(self) -> Output:
         """The count table and its topic."""
-        layout = layouts.COUNT_LOG if self.options.per_minute else layouts.WINDOW_COUNTS
-        return self.work.output(layouts.COUNT_TABLE, layout, COUNT_TOPIC)
+        key = self.options.count_key or ("both" if self.options.per_minute else "window")
+        return self.work.output(layouts.COUNT_TABLE, layouts.COUNT_LAYOUTS[key], COUNT_TOPIC)
 
     @property
     def summaries(self) -> Output:
         """The summary table and its topic."""
         return self.work.output(layouts.SUMMARY_TABLE, layouts.WINDOW_SUMMARIES, SUMMARY_TOPIC)
 
+    @property
+    def totals(self) -> Totals:
+        """Both result tables, for a job that adds to them or subtracts from them."""
+        if self.options.per_minute:
+            raise ValueError("tables that hold each minute's own figures have no totals to change")
+        return self.work.totals()
+
+    def keep_early_tweets(self) -> list[StreamingQuery]:
+        """Start setting aside what `--max-earliness` leaves out, if it is given."""
+        if self.options.max_earliness is None:
+            return []
+        name = f"early_tweets/{self.options.command.__name__}"
+        return [start_early_tweets(self.source.stream(), self.work.path(name), self.settings(name))]
+
     def settings(self, job: str) -> StreamSettings:
         """How the streaming job of that name is to run."""
         return StreamSettings(

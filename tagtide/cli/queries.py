@@ -7,9 +7,7 @@ from tagtide.cli.invocation import Invocation
 from tagtide.jobs.maintenance import export_to_database
 from tagtide.plans.catalog import QUERIES
 from tagtide.streaming.archive import as_tweet_table, read_archive
-from tagtide.tables.layouts import COUNT_LOG, STORED_COUNTS, WINDOW_COUNTS
-
-COUNT_LAYOUTS = {"write": STORED_COUNTS, "window": WINDOW_COUNTS, "both": COUNT_LOG}
+from tagtide.tables.layouts import COUNT_LAYOUTS
 
 
 def snapshot(call: Invocation) -> None:

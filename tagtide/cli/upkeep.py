@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from tagtide.cli.invocation import Invocation
+from tagtide.functions.times import time_literal
 from tagtide.jobs import maintenance
 from tagtide.jobs.publishing import publish_tweets
 from tagtide.jobs.quarantine import screen_records
+from tagtide.jobs.retraction import RETRACTIONS, retract_coordinated_posts
 from tagtide.jobs.runs import new_run
 from tagtide.operators.tweets import timed_tweets
 from tagtide.operators.windows import window_summaries
@@ -17,18 +21,33 @@ def repair(call: Invocation) -> None:
     """Restore the result tables from the result topics, setting invalid messages aside."""
     counts, summaries = call.counts, call.summaries
     rejected = call.work.table("rejected_messages", maintenance.REJECTED_RECORDS)
-    maintenance.replay_count_messages(counts.topic.read(), counts.table, rejected)
-    maintenance.replay_summary_messages(summaries.topic.read(), summaries.table, rejected)
+    if call.options.reanalyse:
+        maintenance.repair_and_reanalyse(counts, summaries, rejected, call.work.path("batch"))
+    else:
+        maintenance.repair_tables(counts, summaries, rejected)
 
 
 def backfill(call: Invocation) -> None:
     """Recount a data folder's tweets over the result tables, without going through the stream."""
+    if call.options.missed:
+        since, until = map(time_literal, call.options.missed)
+        in_gap = (F.col("arrived_at") >= since) & (F.col("arrived_at") < until)
+        maintenance.add_missed_tweets(call.data.tweets().where(in_gap), call.totals)
+        return
+    if not call.options.per_minute:
+        call.totals.complete()
     tweets, summaries = call.data.tweets(), call.summaries.table
     maintenance.backfill_counts(tweets, call.counts.table)
     summaries.create()
     summaries.upsert(window_summaries(timed_tweets(tweets)))
 
 
+def retract(call: Invocation) -> None:
+    """Take a data folder's coordinated posts out of the result tables, and publish the corrections."""
+    ledger = call.work.table("retractions", RETRACTIONS)
+    retract_coordinated_posts(call.data.tweets(), call.totals, ledger, call.options.min_accounts)
+
+
 def replay(call: Invocation) -> None:
     """Publish a data folder's tweets to the tweet topic, for the streaming jobs to process."""
     publish_tweets(call.data.tweets(), call.work.topic(TWEET_TOPIC))

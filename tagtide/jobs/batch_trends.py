@@ -3,17 +3,29 @@
 from __future__ import annotations
 
 import time
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tagtide.jobs.runs import latest_run, new_run, read_document
 from tagtide.operators import history
-from tagtide.schemas import DOUBLE, LONG, TEXT, schema_of
+from tagtide.schemas import DOUBLE, INT, LONG, TEXT, TIME, schema_of
 from tagtide.scratch import write_and_read
 from tagtide.session import side_by_side
 
 BATCH_RESULTS = schema_of(execution_time=DOUBLE, total_records=LONG, top_hashtag=TEXT)
 
+OVERVIEW = schema_of(
+    section=TEXT,
+    position=INT,
+    hashtag=TEXT,
+    window_start=TIME,
+    window_end=TIME,
+    records=LONG,
+    max_count=LONG,
+)
+
 _RESULTS_FILE = "batch_results.json"
 _SHOWN_TRENDS = 10
 
@@ -21,37 +33,70 @@ _SHOWN_TRENDS = 10
 def run_batch_job(counts: DataFrame, output: str) -> DataFrame:
     """Analyse `counts` into a new run folder under `output` and return the saved metrics.
 
-    The folder gets the tables `top_hashtags`, `active_windows` and `hashtag_trends`, and last
-    `batch_results.json`, so a run that failed leaves no metrics. The first trends are printed.
+    The folder gets the tables `top_hashtags`, `active_windows`, `hashtag_trends` and
+    `first_trends`, and last `batch_results.json`, so a run that failed leaves no metrics. The
+    number of records and all tables but the full trends are printed.
     """
     spark = counts.sparkSession
     run = new_run(spark, output)
 
-    def write_top_hashtags() -> str:
-        top = write_and_read(history.top_hashtags(counts), run.child("top_hashtags"))
-        best = top.where("position = 1").first()
-        return best.hashtag if best else history.NO_HASHTAG
+    def write_top_hashtags() -> tuple[DataFrame, dict[str, int | str]]:
+        scanned = Observation()
+        observed = counts.observe(scanned, F.count("*").alias("total_records"))
+        top = write_and_read(history.top_hashtags(observed), run.child("top_hashtags"))
+        if best := top.where("position = 1").first():
+            return top, {**scanned.get, "top_hashtag": best.hashtag}
+        return top, {"total_records": 0, "top_hashtag": history.NO_HASHTAG}
 
-    def write_active_windows() -> None:
-        history.active_windows(counts).write.parquet(run.child("active_windows"))
+    def write_active_windows() -> DataFrame:
+        return write_and_read(history.active_windows(counts), run.child("active_windows"))
 
-    def write_trends() -> None:
-        trends = write_and_read(history.hashtag_trends(counts), run.child("hashtag_trends"))
-        trends.orderBy("window_start", "position").limit(_SHOWN_TRENDS).show(truncate=False)
+    def write_trends() -> DataFrame:
+        trends = history.hashtag_trends(counts)
+        first = trends.orderBy("window_start", "position").limit(_SHOWN_TRENDS)
+        return side_by_side(
+            spark,
+            partial(write_and_read, first, run.child("first_trends")),
+            partial(trends.drop("records").write.parquet, run.child("hashtag_trends")),
+        )[0]
 
     started = time.perf_counter()
-    total_records, top_hashtag, *_ = side_by_side(
-        spark, counts.count, write_top_hashtags, write_active_windows, write_trends
+    (top, figures), *others = side_by_side(
+        spark, write_top_hashtags, write_active_windows, write_trends
     )
-    metrics = {
-        "execution_time": time.perf_counter() - started,
-        "total_records": total_records,
-        "top_hashtag": top_hashtag,
-    }
-    run.write_json(_RESULTS_FILE, metrics)
+    print(f"Records: {figures['total_records']}")
+    for title, rows in zip(("Top hashtags", "Most active windows", "First trends"), (top, *others)):
+        print(f"{title}:")
+        rows.show(truncate=False)
+    run.write_json(_RESULTS_FILE, {"execution_time": time.perf_counter() - started, **figures})
     return read_document(spark, run.child(_RESULTS_FILE), BATCH_RESULTS)
 
 
+def saved_overview(spark: SparkSession, output: str) -> DataFrame | None:
+    """What the latest complete run under `output` printed, as one `OVERVIEW` table."""
+    if not (run := latest_run(spark, output, _RESULTS_FILE)):
+        return None
+
+    def table(name: str, records: str, max_count: str) -> DataFrame:
+        rows = spark.read.parquet(run.child(name))
+        return rows.withColumnsRenamed({records: "records", max_count: "max_count"})
+
+    top = table("top_hashtags", "windows_appeared", "max_count")
+    sections = {
+        "total": read_document(spark, run.child(_RESULTS_FILE), BATCH_RESULTS).select(
+            F.lit(1).alias("position"),
+            F.col("total_records").alias("records"),
+            top.agg(F.max("max_count")).scalar().alias("max_count"),
+        ),
+        "top_hashtags": top,
+        "active_windows": table("active_windows", "unique_hashtags", "max_hashtag_count"),
+        "hashtag_trends": table("first_trends", "records", "count"),
+    }
+    named = (rows.withColumn("section", F.lit(name)) for name, rows in sections.items())
+    overview = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
+    return overview.select(*(F.col(field.name).cast(field.dataType) for field in OVERVIEW))
+
+
 def saved_batch_results(spark: SparkSession, output: str) -> DataFrame | None:
     """The metrics of the latest complete run under `output`, if there is one."""
     run = latest_run(spark, output, _RESULTS_FILE)

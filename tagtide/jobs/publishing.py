@@ -1,6 +1,7 @@
 """Jobs that publish the tweet archive, or results computed from it, as JSON messages.
 
-Each returns the messages it sent: their key columns, `topic` and `value`.
+Each returns the messages it sent: their key columns, `topic` and `value`. They are written only
+to the topic, and are computed again if the caller reads them.
 """
 
 from __future__ import annotations
@@ -13,7 +14,6 @@ from tagtide.operators.messages import as_messages
 from tagtide.operators.tweets import timed_tweets
 from tagtide.operators.windows import hashtag_counts, window_summaries
 from tagtide.schemas import COUNT_MESSAGE, SUMMARY_MESSAGE, TWEET_MESSAGE
-from tagtide.scratch import materialize
 from tagtide.sources.topics import Topic
 
 
@@ -36,6 +36,6 @@ def publish_summaries(tweets: DataFrame, topic: Topic) -> DataFrame:
 
 
 def _publish(rows: DataFrame, key: list[str], message: StructType, topic: Topic) -> DataFrame:
-    messages = materialize(as_messages(rows, message, *key))
+    messages = as_messages(rows, message, *key)
     topic.publish(messages)
     return messages.select(*key, F.lit(topic.name).alias("topic"), "value")

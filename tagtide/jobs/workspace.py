@@ -8,13 +8,23 @@ from dataclasses import dataclass, field
 from pyspark.sql import SparkSession
 
 from tagtide.folders import Folder
+from tagtide.jobs.totals import Totals
 from tagtide.scratch import new_work_folder
-from tagtide.sources.topics import FolderTopic, KafkaTopic, Topic
+from tagtide.sources.topics import COUNT_TOPIC, SUMMARY_TOPIC, FolderTopic, KafkaTopic, Topic
 from tagtide.streaming.runtime import Output, StreamSettings
 from tagtide.tables.jdbc import Database, JdbcTable
-from tagtide.tables.layouts import Layout
+from tagtide.tables.layouts import (
+    COUNT_TABLE,
+    SUMMARY_TABLE,
+    WINDOW_COUNTS,
+    WINDOW_SUMMARIES,
+    Layout,
+)
 from tagtide.tables.parquet import ParquetTable
 
+# Without a limit, a new stream's first micro-batch would be all that the brokers retain.
+MAX_RECORDS_PER_TRIGGER = 100_000_000
+
 
 @dataclass(frozen=True)
 class Workspace:
@@ -42,7 +52,8 @@ class Workspace:
     def topic(self, name: str) -> Topic:
         """A topic on the brokers, or else a folder that stands in for it."""
         if self.kafka_servers:
-            return KafkaTopic(self.spark, self.kafka_servers, name, options=self.kafka_options)
+            limit, options = MAX_RECORDS_PER_TRIGGER, self.kafka_options
+            return KafkaTopic(self.spark, self.kafka_servers, name, limit, options=options)
         folder = Folder(self.spark, self.path(f"topics/{name}"))
         folder.create()
         return FolderTopic(self.spark, folder.path, name)
@@ -50,8 +61,16 @@ class Workspace:
     def output(self, table: str, layout: Layout, topic: str) -> Output:
         """A result table, in the database if there is one, and the topic that announces it."""
         if self.database:
-            return Output(JdbcTable(self.database, table, layout), self.topic(topic))
-        return Output(self.table(table, layout), self.topic(topic))
+            stored = JdbcTable(self.database, table, layout, self.path(f"set_aside/{table}"))
+        else:
+            stored = self.table(table, layout)
+        return Output(stored, self.topic(topic), self.path(f"journals/{table}"))
+
+    def totals(self) -> Totals:
+        """The two result tables that the main streaming job keeps, with their topics."""
+        counts = self.output(COUNT_TABLE, WINDOW_COUNTS, COUNT_TOPIC)
+        summaries = self.output(SUMMARY_TABLE, WINDOW_SUMMARIES, SUMMARY_TOPIC)
+        return Totals(self.spark, counts, summaries)
 
     def checkpoint(self, job: str) -> str:
         """The checkpoint folder of a streaming job."""

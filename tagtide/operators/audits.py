@@ -81,14 +81,15 @@ def reconcile_counts(count_records: DataFrame, counts: DataFrame) -> DataFrame:
 def key_collisions(count_log: DataFrame) -> DataFrame:
     """The writes and hashtags with several windows, which `STORED_COUNTS` cannot keep apart.
 
-    That table keeps one of their counts, so it loses at least the `lost_mentions` of the others.
+    That table keeps whichever of their counts is written last, and a write's rows have no order.
+    `min_lost_mentions` is what it loses even if the greatest count survives.
     """
     return (
         count_log.groupBy("timestamp", "hashtag")
         .agg(
             F.count("*").alias("windows"),
             F.sum("count").alias("mentions"),
-            (F.sum("count") - F.max("count")).alias("lost_mentions"),
+            (F.sum("count") - F.max("count")).alias("min_lost_mentions"),
         )
         .where(F.col("windows") > 1)
     )

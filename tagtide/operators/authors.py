@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.aggregates import leader
-from tagtide.functions.text import or_empty
+from tagtide.functions.text import digest, or_empty
 from tagtide.operators.ranking import top_per_group
 from tagtide.operators.tweets import distinct_tweets, has_author, mentions, timed_tweets
 from tagtide.operators.windows import in_windows
@@ -62,17 +62,38 @@ def adoption(tweets: DataFrame) -> DataFrame:
     return daily.withColumn("total_authors", F.sum("new_authors").over(so_far))
 
 
-def coordinated_posts(tweets: DataFrame, min_accounts: int = 5) -> DataFrame:
-    """The texts that at least `min_accounts` accounts posted within one window.
+def _possibly_coordinated(tweets: DataFrame, min_accounts: int) -> DataFrame:
+    """The rows, with their window, whose text may occur there `min_accounts` times.
 
     Nearly all texts are unique. A first pass therefore shuffles only a hash of each, and the
     texts themselves are grouped just for the hashes that occur often enough.
     """
-    usable = in_windows(timed_tweets(tweets.where(has_author() & (F.trim("content") != ""))))
-    text = ["window_start", "content"]
-    hashed = usable.withColumn("hash", F.xxhash64(*text))
+    usable = in_windows(timed_tweets(tweets.where(F.trim("content") != "")))
+    hashed = usable.withColumn("hash", F.xxhash64("window_start", "content"))
     repeated = hashed.groupBy("hash").count().where(F.col("count") >= min_accounts)
-    suspects = hashed.join(as_lookup(repeated.select("hash")), "hash", "semi")
+    return hashed.join(as_lookup(repeated.select("hash")), "hash", "semi").drop("hash")
+
+
+def coordinated_rows(tweets: DataFrame, min_accounts: int = 5) -> DataFrame:
+    """The `event_time`, `arrived_at` and `hashtags` of every row that is a coordinated post.
+
+    Copies and rows without an author are included, though they make no text coordinated.
+    """
+    kept, text = ["event_time", "arrived_at", "hashtags"], ["window_start", "digest"]
+    suspects = materialize(
+        _possibly_coordinated(tweets, min_accounts)
+        .withColumn("digest", digest(F.col("content")))
+        .select(*text, "user_id", *kept)
+    )
+    authors = suspects.where(has_author()).select(*text, "user_id").distinct()
+    rings = authors.groupBy(*text).count().where(F.col("count") >= min_accounts)
+    return suspects.join(as_lookup(rings), text, "semi").select(*kept)
+
+
+def coordinated_posts(tweets: DataFrame, min_accounts: int = 5) -> DataFrame:
+    """The texts that at least `min_accounts` accounts posted within one window."""
+    text = ["window_start", "content"]
+    suspects = _possibly_coordinated(tweets.where(has_author()), min_accounts)
     posts = materialize(distinct_tweets(suspects, *text, "user_id", "event_time"))
     rings = posts.groupBy(*text).agg(
         F.count_distinct("user_id").alias("accounts"),

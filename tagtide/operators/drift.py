@@ -25,34 +25,41 @@ _JSON_TYPES = {
 def member_types(records: DataFrame, schema: StructType) -> DataFrame:
     """Per day of arrival, `member` and `json_type`: how often it came, and when first and last.
 
-    `is_expected` says whether `schema` has that member with that type; null fits any type.
+    `is_expected` says whether `schema` has that member with that type and decoding keeps the
+    value. A number that is no 32-bit integer or a text that is no valid time is thus counted in a
+    row of its own. Null fits any type.
     """
     members = F.from_json(F.col("value").cast("string"), "map<string, variant>")
-    expected = [
-        F.array(F.lit(field.name), F.lit(json_type))
+    fits = (
+        F.when(
+            F.col("member") == field.name,
+            (F.col("json_type") == "null")
+            | ((F.col("json_type") == _declared_type(field.dataType)) & F.col(field.name).isNotNull()),
+        )
         for field in schema
-        for json_type in (_declared_type(field.dataType), "null")
-    ]
-    return (
-        decode(records, schema, schema.names[:1])
+    )
+    kind = [F.to_date("arrived_at").alias("arrival_date"), "member", "json_type"]
+    counted = (
+        decode(records, schema)
         .where("is_object")
-        .select("arrived_at", F.explode(members).alias("member", "content"))
-        .withColumn("spark_type", F.coalesce(F.schema_of_variant("content"), F.lit("VOID")))
-        .groupBy(F.to_date("arrived_at").alias("arrival_date"), "member", _json_type())
+        .select("arrived_at", *schema.names, F.explode(members).alias("member", "sent"))
+        .withColumn("spark_type", F.coalesce(F.schema_of_variant("sent"), F.lit("VOID")))
+        .withColumn("json_type", _json_type())
+        .groupBy(*kind, F.coalesce(*fits, F.lit(False)).alias("is_expected"))
         .agg(
             F.count("*").alias("records"),
             F.min("arrived_at").alias("first_arrival"),
             F.max("arrived_at").alias("last_arrival"),
         )
-        .withColumn("is_expected", F.array("member", "json_type").isin(expected))
     )
+    return counted.select(*counted.drop("is_expected").columns, "is_expected")
 
 
 def _json_type() -> Column:
     matches = (
         F.when(F.col("spark_type").startswith(start), name) for start, name in _JSON_TYPES.items()
     )
-    return F.coalesce(*matches, F.lit("number")).alias("json_type")
+    return F.coalesce(*matches, F.lit("number"))
 
 
 def _declared_type(data_type: DataType) -> str:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtide.operators.ranking import number_rows, top_per_group
+from tagtide.operators.ranking import sort_and_number, top_per_group
 from tagtide.scratch import as_lookup, store
 
 NO_HASHTAG = "None"
@@ -40,7 +40,8 @@ def active_windows(counts: DataFrame, limit: int = 5) -> DataFrame:
 
 
 def _peak_counts(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("window_start", "hashtag").agg(F.max("count").alias("count"))
+    per_window = counts.groupBy("window_start", "hashtag")
+    return per_window.agg(F.max("count").alias("count"), F.count("*").alias("records"))
 
 
 def _strongest_first() -> list[Column]:
@@ -48,19 +49,16 @@ def _strongest_first() -> list[Column]:
 
 
 def hashtag_trends(counts: DataFrame) -> DataFrame:
-    """Each hashtag's greatest count per window and its place there, in time order."""
-    return (
-        number_rows(_peak_counts(counts), ["window_start"], _strongest_first())
-        .withColumn("position", F.col("position").cast("int"))
-        .orderBy(F.asc_nulls_first("window_start"), "position")
-    )
+    """Each hashtag's greatest count per window, its `records` and its place there, in time order."""
+    trends = sort_and_number(_peak_counts(counts), ["window_start"], _strongest_first())
+    return trends.withColumn("position", F.col("position").cast("int"))
 
 
 def first_trends(counts: DataFrame, limit: int = 10) -> DataFrame:
     """The first `limit` rows of `hashtag_trends`, found without sorting the others."""
     first = _peak_counts(counts).orderBy("window_start", *_strongest_first()).limit(limit)
     numbered = top_per_group(first, ["window_start"], _strongest_first(), limit)
-    return numbered.orderBy("window_start", "position")
+    return numbered.drop("records").orderBy("window_start", "position")
 
 
 def hashtag_sums(counts: DataFrame) -> DataFrame:

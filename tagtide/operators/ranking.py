@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtide.scratch import as_lookup, store
+from tagtide.scratch import as_lookup, checkpoint, store
 
 
 def top_per_group(
@@ -29,16 +29,44 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column |
     into slices, and each slice is shifted by the sizes of its group's earlier slices. The
     sorted rows are materialized because the cuts are sampled and would differ on a rerun.
     """
+    in_order = store(_sliced(rows, group, order))
+    shifts = as_lookup(_shifts(in_order.rows, group), in_order)
+    return _shifted(in_order.rows, group, shifts).select(*rows.columns, "position")
+
+
+def sort_and_number(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
+    """`number_rows` in the order of groups and positions.
+
+    The sorted slices are kept as they are. They are sorted a second time only if there are too
+    many groups to broadcast a number for each.
+    """
+    in_order = checkpoint(_sliced(rows, group, order))
+    shifts = store(_shifts(in_order, group))
+    numbered = _shifted(in_order, group, shifts.lookup).select(*rows.columns, "position")
+    return numbered if shifts.is_small else numbered.orderBy(*group, "position")
+
+
+def _sliced(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     places = {"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
-    in_order = store(rows.orderBy(*group, *order).withColumns(places))
-    # In a struct null keys match each other; the constant keeps it from being empty.
-    sliced = in_order.rows.withColumn("_group", F.struct(F.lit(0), *group))
+    return rows.orderBy(*group, *order).withColumns(places)
+
+
+def _as_one(group: Sequence[str]) -> Column:
+    """In a struct null keys match each other; the constant keeps it from being empty."""
+    return F.struct(F.lit(0), *group).alias("_group")
+
+
+def _shifts(sliced: DataFrame, group: Sequence[str]) -> DataFrame:
     rows_so_far = F.sum("size").over(Window.partitionBy("_group").orderBy("_slice"))
-    shifts = (
-        sliced.groupBy("_group", "_slice")
+    return (
+        sliced.groupBy(_as_one(group), "_slice")
         .agg(F.count("*").alias("size"), F.max("_id").alias("last_id"))
         .select("_group", "_slice", (rows_so_far - F.col("last_id")).alias("_shift"))
     )
-    return sliced.join(as_lookup(shifts, in_order), ["_group", "_slice"]).select(
-        *rows.columns, (F.col("_id") + F.col("_shift")).alias("position")
-    )
+
+
+def _shifted(sliced: DataFrame, group: Sequence[str], shifts: DataFrame) -> DataFrame:
+    joined = sliced.select("*", _as_one(group)).join(shifts, ["_group", "_slice"])
+    return joined.withColumn("position", F.col("_id") + F.col("_shift"))

@@ -28,17 +28,17 @@ def window_end(length: timedelta = WINDOW) -> Column:
 
 def hashtag_counts(tweets: DataFrame, length: timedelta = WINDOW) -> DataFrame:
     """Mentions per window and hashtag; `timestamp` is the second the last of them arrived."""
-    tallies = (
+    counted = (
         mentions(in_windows(tweets, length))
         .groupBy("window_start", "hashtag")
         .agg(F.count("*").alias("count"), F.max("arrived_at").alias("last_arrival"))
     )
-    return count_rows(tallies, length)
+    return count_rows(counted, length)
 
 
-def count_rows(tallies: DataFrame, length: timedelta = WINDOW) -> DataFrame:
+def count_rows(counted: DataFrame, length: timedelta = WINDOW) -> DataFrame:
     """The hashtags' tallies, with `count` and `last_arrival`, as rows of the count table."""
-    return tallies.where(F.col("hashtag").isNotNull()).select(
+    return counted.where(F.col("hashtag").isNotNull()).select(
         "window_start",
         window_end(length),
         "hashtag",
@@ -58,9 +58,9 @@ def minute_counts(tweets: DataFrame) -> DataFrame:
     return count_log_rows(marks.groupBy("written_at", "window_start", "hashtag").count())
 
 
-def count_log_rows(tallies: DataFrame) -> DataFrame:
+def count_log_rows(counted: DataFrame) -> DataFrame:
     """The hashtags' tallies per `written_at` and window as rows of the count log."""
-    return tallies.where(F.col("hashtag").isNotNull()).select(
+    return counted.where(F.col("hashtag").isNotNull()).select(
         F.col("written_at").alias("timestamp"), "hashtag", "count", "window_start", window_end()
     )
 
@@ -78,6 +78,12 @@ def tally_marks(tweets: DataFrame) -> DataFrame:
     )
 
 
+def tallies(tweets: DataFrame) -> DataFrame:
+    """The `count` and `last_arrival` of the `tally_marks` of each window and hashtag."""
+    marks = tally_marks(in_windows(tweets)).groupBy("window_start", "hashtag")
+    return marks.agg(F.count("*").alias("count"), F.max("arrived_at").alias("last_arrival"))
+
+
 def summary_measures() -> list[Column]:
     """The aggregates that turn a window's counted `tally_marks` into its summary."""
     is_mention = F.col("hashtag").isNotNull()
@@ -94,8 +100,8 @@ def window_summaries(tweets: DataFrame, length: timedelta = WINDOW) -> DataFrame
 
     The first shuffle is by window and hashtag, so a busy window is spread over all tasks.
     """
-    tallies = tally_marks(in_windows(tweets, length)).groupBy("window_start", "hashtag").count()
-    return tallies.groupBy("window_start", window_end(length)).agg(*summary_measures())
+    counted = tally_marks(in_windows(tweets, length)).groupBy("window_start", "hashtag").count()
+    return counted.groupBy("window_start", window_end(length)).agg(*summary_measures())
 
 
 def hashtag_list_counts(tweets: DataFrame, length: timedelta = WINDOW) -> DataFrame:

@@ -9,13 +9,7 @@ from tagtide.jobs.quarantine import screen_records
 from tagtide.jobs.workspace import Workspace
 from tagtide.operators.drift import member_types
 from tagtide.operators.messages import decode
-from tagtide.plans.fragments import (
-    ARCHIVED_TWEETS,
-    DECODED_TWEETS,
-    mentions_of,
-    summaries_of,
-    with_body,
-)
+from tagtide.plans.fragments import ARCHIVED_TWEETS, DECODED_TWEETS, mentions_of, summaries_of
 from tagtide.schemas import TWEET_MESSAGE
 from tagtide.scratch import new_work_folder
 from tagtide.sources.datasets import Dataset
@@ -59,25 +53,27 @@ RAW_TWEET_QUARANTINE_SQL = f"""
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The members and JSON types of the raw tweets per day, and whether the schema expects them."""
+    """The members and JSON types of the raw tweets per day, and whether decoding keeps them."""
     return member_types(Dataset(spark, data_dir).raw_tweets().read(), TWEET_MESSAGE)
 
 
 PAYLOAD_SCHEMA_DRIFT_SQL = f"""
     WITH members AS (
-        SELECT arrived_at, unnest(json_keys(body)) AS member,
+        SELECT arrived_at, timestamp, likes, retweets, unnest(json_keys(body)) AS member,
                CASE unnest(json_type(body, '$.*'))
                    WHEN 'NULL' THEN 'null' WHEN 'VARCHAR' THEN 'string'
                    WHEN 'BOOLEAN' THEN 'boolean' WHEN 'ARRAY' THEN 'array'
                    WHEN 'OBJECT' THEN 'object' ELSE 'number' END AS json_type
-        FROM {with_body("raw_tweets")})
+        FROM {DECODED_TWEETS})
     SELECT arrived_at::DATE AS arrival_date, member, json_type, count(*) AS records,
            min(arrived_at) AS first_arrival, max(arrived_at) AS last_arrival,
-           CASE WHEN member IN ('user_id', 'timestamp', 'content', 'location')
+           CASE WHEN member IN ('user_id', 'content', 'location')
                     THEN json_type IN ('string', 'null')
-                WHEN member IN ('likes', 'retweets') THEN json_type IN ('number', 'null')
+                WHEN member = 'timestamp' THEN json_type = 'null' OR timestamp IS NOT NULL
+                WHEN member = 'likes' THEN json_type = 'null' OR likes IS NOT NULL
+                WHEN member = 'retweets' THEN json_type = 'null' OR retweets IS NOT NULL
                 ELSE member = 'hashtags' AND json_type IN ('array', 'null') END AS is_expected
-    FROM members GROUP BY arrival_date, member, json_type"""
+    FROM members GROUP BY ALL"""
 
 
 def publish_tweet_messages(spark: SparkSession, data_dir: str) -> DataFrame:

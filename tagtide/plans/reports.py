@@ -45,7 +45,7 @@ ACTIVE_WINDOWS_SQL = """
 
 def hashtag_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hashtag's greatest stored count per window, written in order of time and strength."""
-    trends = history.hashtag_trends(Dataset(spark, data_dir).stored_counts())
+    trends = history.hashtag_trends(Dataset(spark, data_dir).stored_counts()).drop("records")
     return write_and_read(trends, new_work_folder(spark, "hashtag-trends"))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
+    BooleanType,
     DataType,
     DoubleType,
     IntegerType,
@@ -20,6 +21,7 @@ TIME = TimestampNTZType()
 INT = IntegerType()
 LONG = LongType()
 DOUBLE = DoubleType()
+BOOLEAN = BooleanType()
 
 
 def schema_of(**columns: DataType) -> StructType:

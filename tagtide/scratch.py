@@ -56,6 +56,14 @@ def materialize(frame: DataFrame, **options: str) -> DataFrame:
     return write_and_read(frame, path, **options)
 
 
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Like `materialize`, but keeping the partitions and the order of their rows."""
+    context = frame.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_folder(frame.sparkSession))
+    return frame.checkpoint()
+
+
 @dataclass(frozen=True)
 class Stored:
     """A materialized result with the figures that were taken while it was written.

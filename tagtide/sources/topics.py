@@ -40,6 +40,9 @@ class Topic(Protocol):
         Any other columns form the message's key.
         """
 
+    def skips_offsets(self) -> bool:
+        """Whether offsets can be missing although no record was lost."""
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -83,6 +86,10 @@ class KafkaTopic:
         writer = to_kafka_rows(messages).write.format("kafka")
         writer.options(topic=self.name, **self._connection()).save()
 
+    def skips_offsets(self) -> bool:
+        """Kafka numbers the records of a partition without gaps."""
+        return False
+
     def _subscription(self) -> dict[str, str]:
         cores = self.spark.sparkContext.defaultParallelism
         return {"subscribe": self.name, "minPartitions": str(cores)}
@@ -151,3 +158,7 @@ class FolderTopic:
             F.col("value").cast("binary"),
         )
         records.write.mode("append").parquet(self.path)
+
+    def skips_offsets(self) -> bool:
+        """Whether `publish` has written here, rather than the folder being a dump."""
+        return Folder(self.spark, f"{self.path}/_publications").exists()

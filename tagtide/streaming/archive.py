@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, StructType
 
 from tagtide.functions.aggregates import sum_or_zero
-from tagtide.operators.messages import decode
+from tagtide.operators.messages import decode, decode_timed_tweets
 from tagtide.schemas import ARCHIVED_TWEET, DECODED_TWEET, TWEET_MESSAGE, schema_of
 from tagtide.streaming.runtime import StreamSettings, start_appending, start_stateless
 
@@ -25,6 +25,13 @@ def start_archive(records: DataFrame, path: str, settings: StreamSettings) -> St
     return start_appending(rows, path, settings, partition_by=["arrival_date"])
 
 
+def start_early_tweets(records: DataFrame, path: str, settings: StreamSettings) -> StreamingQuery:
+    """Append the records that `max_earliness` leaves out, in the form of a folder topic."""
+    is_early = F.col("event_time") > F.col("arrived_at") + settings.max_earliness
+    early = decode_timed_tweets(records).where(is_early).select(*records.columns)
+    return start_appending(early, path, settings)
+
+
 def start_console(records: DataFrame, settings: StreamSettings, rows: int = 20) -> StreamingQuery:
     """Print the first decoded `rows` of each micro-batch.
 

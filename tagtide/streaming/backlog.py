@@ -27,6 +27,7 @@ TOTALS = Layout(
     schema_of(window_start=TIME, hashtag=TEXT, stored_count=LONG, added_count=LONG, count=LONG),
     key=("window_start", "hashtag"),
     merge=_add_up,
+    dated_by="window_start",
 )
 
 _INITIAL_FILL = WriteId("initial fill", 0)

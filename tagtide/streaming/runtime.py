@@ -44,9 +44,9 @@ class StreamSettings:
     max_lateness: how long state is kept for stragglers. With None every record counts however
         late it is, and the state grows with the job's result. Otherwise a watermark evicts
         old state and drops later records. Do not add or remove it once a checkpoint exists.
-    max_earliness: where there is a watermark, drop the tweets whose time lies further than this
-        after their arrival. Without it, one sender's clock that is a year ahead closes every
-        window of that year.
+    max_earliness: where there is a watermark, leave out the tweets whose time lies further than
+        this after their arrival; `archive.start_early_tweets` sets them aside. Without it, one
+        sender's clock that is a year ahead closes every window of that year.
     """
 
     checkpoint: str
@@ -58,12 +58,16 @@ class StreamSettings:
 
 @dataclass(frozen=True)
 class Output:
-    """A result table, and the topic on which every row written to it is announced."""
+    """A result table, and the topic on which every row written to it is announced.
+
+    journal: the folder in which jobs that add to the table's totals note their changes first.
+    """
 
     table: Table
     topic: Topic
+    journal: str | None = None
 
-    def write(self, rows: DataFrame, message: StructType, write_id: WriteId) -> None:
+    def write(self, rows: DataFrame, message: StructType, write_id: WriteId | None = None) -> None:
         """Upsert, then publish, so that no message speaks of a row that was never stored."""
         self.table.upsert(rows, write_id)
         self.topic.publish(as_messages(rows, message, *self.table.layout.key))
@@ -215,5 +219,4 @@ def rows_of_windows(table: Table, touched: DataFrame) -> DataFrame:
     listed = windows.select(F.col("window_start").cast("string")).take(MAX_LISTED_WINDOWS + 1)
     if not 0 < len(listed) <= MAX_LISTED_WINDOWS:
         return table.read().join(windows, "window_start", "semi")
-    starts = ", ".join(f"TIMESTAMP_NTZ '{row.window_start}'" for row in listed)
-    return table.read().where(f"window_start IN ({starts})")
+    return table.read_windows([row.window_start for row in listed])

@@ -7,45 +7,40 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tagtide.functions.times import WINDOW
+from tagtide.jobs.totals import KEY, Totals
 from tagtide.operators.messages import decode_timed_tweets
-from tagtide.operators.windows import count_rows, in_windows, tally_marks
-from tagtide.schemas import COUNT_MESSAGE, SUMMARY_MESSAGE
+from tagtide.operators.windows import in_windows, tallies, tally_marks
 from tagtide.streaming.runtime import (
     Output,
     StreamSettings,
-    is_new,
     running_counts,
+    start_stateless,
     start_updating,
-    together,
 )
-from tagtide.streaming.summaries import RunningSummaries
-from tagtide.tables.layouts import WriteId
 
 
 def start_trend_job(
     records: DataFrame, counts: Output, summaries: Output, settings: StreamSettings
 ) -> StreamingQuery:
-    """Keep a `WINDOW_COUNTS` and a `WINDOW_SUMMARIES` table at the totals of the tweet stream.
+    """Add the tweet stream, exactly once, to a `WINDOW_COUNTS` and a `WINDOW_SUMMARIES` table.
 
-    The topic is read and counted once for both. Rows and messages carry totals, not increments,
-    so writing one again after a failure does no harm.
+    The topic is read and counted once for both. The tables are the job's memory: whatever they
+    hold, from backfills or from earlier streams, is kept and added to. A job with a new checkpoint
+    must therefore start at records that the tables do not count yet. Messages carry totals, not
+    increments, so sending one again after a failure does no harm.
     """
-    counts.table.create()
-    summaries.table.create()
-    running = RunningSummaries(records.sparkSession, settings, ("window_start",), "hashtag")
-    tallies = running_counts(
-        tally_marks(in_windows(decode_timed_tweets(records))),
-        ["window_start", "hashtag"],
+    totals = Totals(records.sparkSession, counts, summaries)
+    tweets = decode_timed_tweets(records).select("event_time", "arrived_at", "hashtags")
+    if settings.max_lateness is None:
+        return start_stateless(
+            tweets, lambda batch, write_id: totals.add(tallies(batch), write_id), settings
+        )
+    # Only a stateful aggregate obeys a watermark. Keyed by micro-batch, it gives increments.
+    punctual = running_counts(
+        tally_marks(in_windows(tweets)),
+        [*KEY, "batch_time"],
         settings,
-        is_new(),
         F.max("arrived_at").alias("last_arrival"),
         period=("event_time", WINDOW),
     )
-
-    def write_counts(changed: DataFrame, write_id: WriteId) -> None:
-        counts.write(count_rows(changed), COUNT_MESSAGE, write_id)
-
-    def write_summaries(changed: DataFrame, write_id: WriteId) -> None:
-        summaries.write(running.advance(changed, write_id), SUMMARY_MESSAGE, write_id)
-
-    return start_updating(tallies, together(write_counts, write_summaries), settings)
+    return start_updating(punctual.drop("batch_time"), totals.add, settings)

@@ -16,6 +16,9 @@ class Dialect(Protocol):
 
     connector_class: str
     connector_options: Mapping[str, str]
+    # The characters that are sure to fit into a column of the key, and into any other.
+    longest_key: int
+    longest_text: int
 
     def quote(self, column: str) -> str:
         """A column name as an identifier."""
@@ -34,8 +37,9 @@ class MySql:
     # Without these the connector sends a batch row by row and holds a whole result in memory.
     connector_options = {"rewriteBatchedStatements": "true", "useCursorFetch": "true"}
     _TYPES = _NUMBERS | {TEXT: "TEXT", TIME: "DATETIME(6)"}
-    # The longest text that fits into an InnoDB key beside two times.
-    _KEY_TYPES = _TYPES | {TEXT: "VARCHAR(760)"}
+    # An InnoDB key must also have room for two times.
+    longest_key, longest_text = 760, 16_383
+    _KEY_TYPES = _TYPES | {TEXT: f"VARCHAR({longest_key})"}
 
     def quote(self, column: str) -> str:
         return f"`{column}`"
@@ -70,6 +74,7 @@ class Derby:
 
     connector_class = "org.apache.derby.jdbc.EmbeddedDriver"
     connector_options = {}
+    longest_key, longest_text = 2000, 16_336
     _TYPES = _NUMBERS | {TEXT: "VARCHAR(32672)", TIME: "TIMESTAMP"}
 
     def quote(self, column: str) -> str:

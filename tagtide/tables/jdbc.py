@@ -7,7 +7,7 @@ and the database applies it in one transaction.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.functions.times import epoch_microseconds
-from tagtide.schemas import TIME
-from tagtide.scratch import materialize
+from tagtide.schemas import TEXT, TIME
+from tagtide.scratch import materialize, new_work_folder
 from tagtide.session import is_single_process
 from tagtide.tables.dialects import Dialect, dialect_of
 from tagtide.tables.layouts import Layout, WriteId
@@ -61,6 +61,13 @@ class Database:
             for statement in statements:
                 connection.createStatement().executeUpdate(statement)
 
+    def has_rows(self, table: str) -> bool:
+        """Whether a table holds anything."""
+        with self._transaction() as connection:
+            statement = connection.createStatement()
+            statement.setMaxRows(1)
+            return statement.executeQuery(f"SELECT 1 FROM {table}").next()
+
     def has_table(self, name: str) -> bool:
         """Whether the database has a table of that name, in any case."""
         return self.primary_key(name) is not None
@@ -131,11 +138,16 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
 
 @dataclass(frozen=True)
 class JdbcTable:
-    """A database table whose key starts with a time."""
+    """A database table whose key starts with a time.
+
+    set_aside: the Parquet folder that gets the rows with a text too long for the database; by
+        default a new one in the cluster's shared folder.
+    """
 
     database: Database
     name: str
     layout: Layout
+    set_aside: str | None = None
 
     def __post_init__(self) -> None:
         if not self.name.isidentifier():
@@ -165,19 +177,53 @@ class JdbcTable:
         """The same as `read`, which makes a copy anyway."""
         return self.read()
 
+    def read_windows(self, starts: Sequence[str]) -> DataFrame:
+        """The rows of some windows, which the database looks up by its key."""
+        column, connections = self.database.dialect.quote("window_start"), self.database.max_connections
+        shares = (starts[first::connections] for first in range(min(connections, len(starts))))
+        predicates = [f"{column} IN ({', '.join(map(repr, share))})" for share in shares]
+        return self.layout.conform(self._query(self.name, predicates))
+
+    def is_blank(self) -> bool:
+        """Whether the table is empty."""
+        return not self.database.has_rows(self.name)
+
     def upsert(self, rows: DataFrame, write_id: WriteId | None = None) -> None:
-        """Apply `rows`, at most one per key. A replay changes nothing, so needs no `write_id`."""
-        database = self.database
+        """Apply `rows`, at most one per key. A replay changes nothing, so needs no `write_id`.
+
+        A row with an overlong text is set aside. It is left out if that text is in its key, and
+        is otherwise written with a null in the text's place.
+        """
+        database, layout = self.database, self.layout
         staging = f"staging_{uuid.uuid4().hex}"
+        statements = database.dialect.upsert(self.name, staging, layout)
+        if layout.deleted_at_zero:
+            time, measure = map(database.dialect.quote, (layout.key[0], layout.deleted_at_zero))
+            times = f"SELECT {time} FROM {staging} WHERE {measure} = 0"
+            statements.append(f"DELETE FROM {self.name} WHERE {measure} = 0 AND {time} IN ({times})")
         try:
-            self.layout.conform(rows).write.jdbc(
-                database.url, staging, properties=database.spark_options()
-            )
-            database.execute(*database.dialect.upsert(self.name, staging, self.layout))
+            storable = self._storable(layout.conform(rows))
+            storable.write.jdbc(database.url, staging, properties=database.spark_options())
+            database.execute(*statements)
         finally:
             if database.has_table(staging):
                 database.execute(f"DROP TABLE {staging}")
 
+    def _storable(self, rows: DataFrame) -> DataFrame:
+        dialect, storable, is_overlong = self.database.dialect, rows, F.lit(False)
+        for name in (field.name for field in self.layout.schema if field.dataType == TEXT):
+            is_key = name in self.layout.key
+            too_long = F.length(name) > (dialect.longest_key if is_key else dialect.longest_text)
+            is_overlong |= too_long
+            if is_key:
+                storable = storable.where(~too_long.eqNullSafe(True))
+            else:
+                storable = storable.withColumn(name, F.when(~too_long, F.col(name)))
+        if not rows.where(is_overlong).isEmpty():
+            folder = self.set_aside or new_work_folder(rows.sparkSession, "set-aside")
+            rows.where(is_overlong).write.mode("append").parquet(folder)
+        return storable
+
     def _query(self, relation: str, predicates: list[str] | None = None) -> DataFrame:
         database = self.database
         return database.spark.read.jdbc(
@@ -185,12 +231,12 @@ class JdbcTable:
         )
 
     def _key_ranges(self) -> list[str] | None:
-        """Conditions that split the table evenly, even when a few times lie decades away."""
+        """Conditions that split the table evenly by hours, even when a few times lie decades away."""
         quote = self.database.dialect.quote
         time = quote(self.layout.key[0])
         histogram = self._query(
-            f"(SELECT {time} AS {quote('time')}, COUNT(*) AS {quote('size')}"
-            f" FROM {self.name} GROUP BY {time}) histogram"
+            f"(SELECT MAX({time}) AS {quote('time')}, COUNT(*) AS {quote('size')}"
+            f" FROM {self.name} GROUP BY CAST({time} AS DATE), HOUR({time})) histogram"
         )
         ranges = self.database.max_connections
         shares = [step / ranges for step in range(1, ranges + 1)]

@@ -2,16 +2,19 @@
 
 A write adds one folder of files, a part, and then a numbered manifest that lists the current
 parts. It therefore costs only what it writes, and until its manifest appears readers see the
-table as it was. Reading merges the parts by key. Nothing is overwritten or deleted:
-`obsolete_parts` names what may be cleared away once no reader is using it.
+table as it was. Reading merges the parts by key, but only for the dates that several of them
+hold. No file is overwritten or deleted: `obsolete_parts` names what may be cleared away once no
+reader is using it.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections import Counter
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -31,12 +34,14 @@ class _Manifest:
 
     parts: folder names, oldest first, with the number of upserts merged into each.
     writers: the number of each writer's last write.
+    dates: the days since 1970 that each part holds, if the layout is dated.
     """
 
     key: list[str]
     version: int = 0
     parts: dict[str, int] = field(default_factory=dict)
     writers: dict[str, int] = field(default_factory=dict)
+    dates: dict[str, list[int]] = field(default_factory=dict)
 
 
 class ParquetTable:
@@ -65,7 +70,26 @@ class ParquetTable:
         """The current rows. The result is a snapshot that later writes do not affect."""
         if not self._manifests.exists():
             raise FileNotFoundError(f"there is no table at {self.path}")
-        return self._merged(list(self._manifest().parts))
+        manifest, measure = self._manifest(), self.layout.deleted_at_zero
+        rows = self._merged(manifest, list(manifest.parts))
+        return rows.where(~F.col(measure).eqNullSafe(0)) if measure else rows
+
+    def read_windows(self, starts: Sequence[str]) -> DataFrame:
+        """The rows of some windows. The scan drops all others before the parts are merged."""
+        listed = ", ".join(f"TIMESTAMP_NTZ '{start}'" for start in starts)
+        return self.read().where(f"window_start IN ({listed})")
+
+    def is_blank(self) -> bool:
+        """Whether nothing has been written yet."""
+        return not self.version()
+
+    def version(self) -> int:
+        """A number that starts at 0 and rises with every write."""
+        return self._manifests.last_number(_MANIFEST)
+
+    def has_applied(self, write_id: WriteId) -> bool:
+        """Whether that write, or a later one of its writer, has been applied."""
+        return _is_applied(self._manifest(), write_id)
 
     def read_for_reuse(self) -> DataFrame:
         """The current rows, with the parts merged once instead of on every scan."""
@@ -127,9 +151,16 @@ class ParquetTable:
         manifest.version += 1
         part = _PART_PREFIX.format(manifest.version) + uuid.uuid4().hex
         stamped = self.layout.conform(rows).withColumn(_VERSION, F.lit(manifest.version).cast(LONG))
-        stamped.write.parquet(f"{self.path}/{part}")
+        if self.layout.dated_by:
+            seen = Observation()
+            dates = F.sort_array(F.collect_set(self._date())).alias("dates")
+            stamped.observe(seen, dates).write.parquet(f"{self.path}/{part}")
+            manifest.dates[part] = list(seen.get["dates"])
+        else:
+            stamped.write.parquet(f"{self.path}/{part}")
         for superseded in supersedes:
             del manifest.parts[superseded]
+            manifest.dates.pop(superseded, None)
         manifest.parts[part] = writes
         if write_id:
             manifest.writers[write_id.writer] = write_id.number
@@ -137,23 +168,42 @@ class ParquetTable:
 
     def _merge(self, manifest: _Manifest, parts: list[str]) -> None:
         writes = sum(manifest.parts[part] for part in parts)
-        self._commit(manifest, self._merged(parts), writes, supersedes=parts)
+        self._commit(manifest, self._merged(manifest, parts), writes, supersedes=parts)
 
     def _parts_due_for_merging(self, manifest: _Manifest) -> list[str]:
         newest = list(manifest.parts)[-self._merge_every :]
         alike = len({manifest.parts[part] for part in newest}) == 1
         return newest if alike and len(newest) == self._merge_every else []
 
-    def _merged(self, parts: list[str]) -> DataFrame:
-        layout = self.layout
+    def _merged(self, manifest: _Manifest, parts: list[str]) -> DataFrame:
+        """The rows of the parts, of which only those on a contested date are shuffled."""
+        if len(parts) < 2:
+            return self.layout.conform(self._scan(parts))
+        if not (self.layout.dated_by and manifest.dates.keys() >= set(parts)):
+            return self._by_key(self._scan(parts))
+        holders = Counter(date for part in parts for date in manifest.dates[part])
+        contested = {date for date, count in holders.items() if count > 1}
+        is_contested = F.array_contains(F.lit([*contested]).cast("array<int>"), self._date())
+        rivals = self._scan([part for part in parts if contested & set(manifest.dates[part])])
+        others = self._scan([part for part in parts if set(manifest.dates[part]) - contested])
+        untouched = self.layout.conform(others.where(~is_contested))
+        return untouched.union(self._by_key(rivals.where(is_contested)))
+
+    def _scan(self, parts: list[str]) -> DataFrame:
+        stored = StructType([*self.layout.schema, StructField(_VERSION, LONG)])
         if not parts:
-            blanks = (F.lit(None).alias(name) for name in layout.schema.names)
-            return layout.conform(self.spark.range(0).select(*blanks))
-        stored = StructType([*layout.schema, StructField(_VERSION, LONG)])
-        rows = self.spark.read.schema(stored).parquet(*(f"{self.path}/{part}" for part in parts))
-        if len(parts) > 1:
-            rows = layout.merge(rows.drop(_VERSION)) if layout.merge else _last_wins(rows, layout)
-        return layout.conform(rows)
+            blanks = (F.lit(None).cast(field.dataType).alias(field.name) for field in stored)
+            return self.spark.range(0).select(*blanks).limit(0)
+        return self.spark.read.schema(stored).parquet(*(f"{self.path}/{part}" for part in parts))
+
+    def _by_key(self, rows: DataFrame) -> DataFrame:
+        layout = self.layout
+        merged = layout.merge(rows.drop(_VERSION)) if layout.merge else _last_wins(rows, layout)
+        return layout.conform(merged)
+
+    def _date(self) -> Column:
+        """A row's day since 1970. Rows without a time go with day 0."""
+        return F.coalesce(F.unix_date(F.to_date(self.layout.dated_by)), F.lit(0))
 
 
 def _is_applied(manifest: _Manifest, write_id: WriteId | None) -> bool:

@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tagtide.schemas import ARCHIVED_TWEET, COUNT_ROW, SUMMARY_ROW, TOPIC_RECORD
+from tagtide.tables.layouts import WINDOW_SUMMARIES
 
 SCHEMAS = {
     "tweets": ARCHIVED_TWEET,
@@ -29,11 +30,16 @@ START = datetime(2026, 3, 8, 2)
 
 
 class BrokenTable:
-    """A table whose every write fails."""
+    """A summary table whose every write fails."""
+
+    layout = WINDOW_SUMMARIES
 
     def create(self) -> None:
         pass
 
+    def is_blank(self) -> bool:
+        return True
+
     def upsert(self, rows: DataFrame, write_id: object = None) -> None:
         raise OSError("the table is unreachable")
 

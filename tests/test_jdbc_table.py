@@ -98,3 +98,16 @@ def test_unsupported_databases_and_table_names_are_refused(spark):
         dialect_of("jdbc:sqlite:trends")
     with pytest.raises(ValueError, match="plain table name"):
         JdbcTable(Database(spark, "jdbc:derby:unused"), "two words", STORED_COUNTS)
+
+
+def test_overlong_texts_are_set_aside_instead_of_failing_the_write(spark, work, database):
+    endless = "x" * 40_000
+    counts = JdbcTable(database, "counts", WINDOW_COUNTS, work.path("counts"))
+    summaries = JdbcTable(database, "summaries", WINDOW_SUMMARIES, work.path("summaries"))
+    counted = [(START, "a", 1, START, at(15)), (START, endless, 2, START, at(15))]
+    for table, rows in [(counts, counted), (summaries, [(START, at(15), 3, 2, endless)])]:
+        table.create()
+        table.upsert(frame(spark, rows, table.layout.schema))
+        assert_rows(spark.read.parquet(table.set_aside), rows[-1:])
+    assert_rows(counts.read(), counted[:1])
+    assert_rows(summaries.read(), [(START, at(15), 3, 2, None)])

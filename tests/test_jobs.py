@@ -51,8 +51,10 @@ def test_batch_job_writes_the_three_analyses_and_its_metrics(spark, work, awkwar
     trends = [row for file in files for row in pq.read_table(file).to_pylist()]
     order = [(bool(row["window_start"]), row["window_start"], row["position"]) for row in trends]
     assert order == sorted(order)
-    shown = [line for line in capsys.readouterr().out.splitlines() if line.startswith("|NULL")]
-    assert len(shown) == 10
+    total, *tables = capsys.readouterr().out.split(":\n")
+    assert total.startswith(f"Records: {metrics['total_records']}\n")
+    assert [table.count("\n|") - 1 for table in tables] == [10, 5, 10]
+    assert tables[2].count("\n|NULL") == 10
 
 
 def test_a_failed_batch_run_leaves_the_earlier_metrics_in_force(spark, work, counts):
@@ -108,6 +110,15 @@ def test_replaying_messages_again_changes_nothing(spark, work, awkward_data):
     assert_matches_sql(summaries.read(), upkeep.SUMMARY_UPSERT_SQL, awkward_data)
 
 
+def test_a_failed_repair_stops_the_analyses(spark, work, awkward_data):
+    data, rejected = Dataset(spark, awkward_data), work.table("bad", maintenance.REJECTED_RECORDS)
+    counts = Output(work.table("counts", STORED_COUNTS), data.count_messages())
+    broken = Output(BrokenTable(), data.summary_messages())
+    with pytest.raises(OSError, match="unreachable"):
+        maintenance.repair_and_reanalyse(counts, broken, rejected, work.path("batch"))
+    assert not Path(work.path("batch")).exists()
+
+
 def test_invalid_messages_are_set_aside_with_their_bytes(spark, work):
     fields = {"timestamp": START, "hashtag": "a", "window_start": START, "window_end": at(15)}
     valid, invalid = payload(**fields, count=2), payload(**fields, count="2")

@@ -1,5 +1,6 @@
 """Upserts, replays and failures of the Parquet table."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -7,10 +8,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tagtide.folders import Folder
-from tagtide.schemas import LONG, TEXT, schema_of
-from tagtide.tables.layouts import Layout, WriteId
+from tagtide.schemas import COUNT_ROW, LONG, TEXT, schema_of
+from tagtide.tables.layouts import STORED_COUNTS, WINDOW_COUNTS, Layout, WriteId
 from tagtide.tables.parquet import ParquetTable
-from tests.building import frame
+from tests.building import START, at, frame
 from tests.comparing import assert_rows
 
 SCHEMA = schema_of(name=TEXT, amount=LONG, origin=TEXT)
@@ -98,6 +99,27 @@ def test_compaction_keeps_rows_and_write_ids_and_names_the_parts_it_replaced(wor
     assert table.obsolete_parts() == written
 
 
+def test_only_the_dates_that_several_parts_hold_are_shuffled(spark, work, capsys):
+    table = work.table("t", STORED_COUNTS)
+    history = [(at(1440 * day), f"tag{n}", 1, None, None) for day in range(10) for n in range(50)]
+    repairs = [(START, "tag0", 2, None, None), (at(-1440), "new", 3, None, None)]
+    for rows in (history, repairs):
+        table.upsert(frame(spark, rows, COUNT_ROW))
+    merged = table.read()
+    assert_rows(merged, history[1:] + repairs)
+    merged.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=(\d+)", capsys.readouterr().out)
+    assert shuffled in (["50"], ["51"])
+
+
+def test_a_count_of_zero_deletes_a_total_also_across_merged_parts(spark, work):
+    table = ParquetTable(spark, work.path("t"), WINDOW_COUNTS, merge_every=2)
+    table.replace(frame(spark, [(START, hashtag, 5, START, None) for hashtag in "ab"], COUNT_ROW))
+    for hashtag, count in [("a", 0), ("b", 0), ("b", 1)]:
+        table.upsert(frame(spark, [(START, hashtag, count, START, None)], COUNT_ROW))
+    assert_rows(table.read(), [(START, "b", 1, START, None)])
+
+
 def test_a_table_cannot_be_opened_under_another_key(work, rows):
     work.table("t", REPLACING).upsert(rows(("a", 1, "x")))
     with pytest.raises(ValueError, match="keyed by"):

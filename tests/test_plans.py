@@ -48,6 +48,7 @@ def test_scans_read_only_the_columns_that_are_used(plan_of, name, columns):
         ("window_summary", 2),
         ("top_hashtags", 1),
         ("active_windows", 1),
+        ("hashtag_trends", 0),
         ("hashtag_trends_sample", 1),
         ("hashtag_bursts", 2),
         ("hashtag_lifecycle", 2),

@@ -1,11 +1,10 @@
-"""Topics and the tweet generator."""
+"""Topics in folders and on Kafka."""
 
-import re
 from datetime import UTC, datetime, timedelta
 
 import pytest
 
-from tagtide.sources import synthetic
+from tagtide.jobs.workspace import MAX_RECORDS_PER_TRIGGER, Workspace
 from tagtide.sources.topics import FolderTopic, KafkaTopic, from_kafka_rows, to_kafka_rows
 from tagtide.streaming.monitor import all_live_topics
 from tests.building import START, frame
@@ -64,20 +63,10 @@ def test_the_monitor_subscribes_to_all_topics_at_a_limited_rate_and_tolerates_lo
     assert (options["maxOffsetsPerTrigger"], options["failOnDataLoss"]) == ("10000", "false")
 
 
-def test_invented_tweets_cover_their_ranges(spark):
-    tweets = synthetic.invented_tweets(spark, 6000, START, per_second=100).collect()
-    assert {tweet.user_id for tweet in tweets} == {f"user{number}" for number in range(1, 101)}
-    assert {tweet.location for tweet in tweets} == set(synthetic.PLACES)
-    assert {tweet.hashtags[0] for tweet in tweets} == set(synthetic.HASHTAGS)
-    assert {len(tweet.hashtags) for tweet in tweets} == {1, 2, 3, 4, 5}
-    assert max(tweet.timestamp for tweet in tweets) == START + timedelta(seconds=59.99)
-    for tweet in tweets:
-        assert len(set(tweet.hashtags)) == len(tweet.hashtags)
-        assert re.findall(r"#(\w+)", tweet.content) == tweet.hashtags
-        assert 0 <= tweet.likes <= 1000 and 0 <= tweet.retweets <= 300
+def test_a_workspace_limits_the_micro_batches_of_a_long_backlog(spark):
+    def limit(**options):
+        work = Workspace(spark, "unused", "broker.example:9092", kafka_options=options)
+        return work.topic("news").stream_options()["maxOffsetsPerTrigger"]
 
-
-def test_invented_tweets_depend_on_the_seed_but_not_on_the_partitioning(spark):
-    few = synthetic.invented_tweets(spark, 50, START, 1).collect()
-    assert synthetic.invented_tweets(spark, 999, START, 1).collect()[:50] == few
-    assert synthetic.invented_tweets(spark, 50, START, 1, seed=1).collect() != few
+    assert limit() == str(MAX_RECORDS_PER_TRIGGER)
+    assert limit(maxOffsetsPerTrigger="7") == "7"

@@ -13,8 +13,8 @@ from tagtide.jobs.workspace import Workspace
 from tagtide.plans.catalog import QUERIES
 from tagtide.sources.datasets import Dataset
 from tests.awkward import awkward_tables
-from tests.building import SCHEMAS, write_table
-from tests.comparing import assert_matches_sql
+from tests.building import SCHEMAS, at, payload, records, write_table
+from tests.comparing import assert_matches_sql, assert_rows
 
 TOPICS = ("raw_tweets", "count_messages", "summary_messages")
 JOBS = (
@@ -45,21 +45,51 @@ def resumable(monkeypatch, work):
     )
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_cuts_crashes_and_restarts_change_nothing(spark, tmp_path, awkward_data, resumable, name):
-    query, tables, data = QUERIES[name], awkward_tables(), tmp_path / "data"
+def after_cuts_and_a_crash(spark, folder, name, delivery):
+    """The query's result if `delivery(records, part)` arrives for each of three parts."""
+    query, tables, data = QUERIES[name], awkward_tables(), folder / "data"
     write_table(data / "stored_counts.parquet", tables["stored_counts"], SCHEMAS["stored_counts"])
 
     def deliver(part):
         for topic in TOPICS:
             path = data / f"{topic}.parquet" / f"{part}.parquet"
-            write_table(path, tables[topic][part::3], SCHEMAS[topic])
+            write_table(path, delivery(tables[topic], part), SCHEMAS[topic])
 
     deliver(0)
     query.run(spark, str(data))
-    for commit in (tmp_path / "work" / "checkpoints" / "stream" / "commits").iterdir():
+    commits = folder / "work" / "checkpoints" / "stream" / "commits"
+    last = max(int(commit.name) for commit in commits.glob("[0-9]*"))
+    for commit in (commits / str(last), commits / f".{last}.crc"):
         commit.unlink()
     deliver(1)
     deliver(2)
     query.run(spark, str(data))
-    assert_matches_sql(query.run(spark, str(data)), query.sql, awkward_data)
+    return query.run(spark, str(data))
+
+
+def every_third(rows, part):
+    return rows[part::3]
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_cuts_crashes_and_restarts_change_nothing(spark, tmp_path, awkward_data, resumable, name):
+    result = after_cuts_and_a_crash(spark, tmp_path, name, every_third)
+    assert_matches_sql(result, QUERIES[name].sql, awkward_data)
+
+
+def test_heavy_hashtags_count_no_replayed_record_twice(spark, tmp_path, resumable):
+    def delivery(_, part):
+        hashtags = ["steady"] * 300 + [f"peak{part}"] * 99 + [f"rare{part}"]
+        return records([payload(timestamp=at(part), hashtags=hashtags)], part)
+
+    result = after_cuts_and_a_crash(spark, tmp_path, "stream_heavy_hashtags_approx", delivery)
+    assert_rows(result, [("steady", 900, 1200), *((f"peak{part}", 99, 1200) for part in range(3))])
+
+
+def test_a_closed_window_is_emitted_once_despite_a_replay(spark, tmp_path, resumable):
+    def delivery(_, part):
+        minutes = [(1, 2, 31), (32, 61), (62, 91)][part]
+        return records([payload(timestamp=at(each), hashtags=["a"]) for each in minutes], 9 * part)
+
+    result = after_cuts_and_a_crash(spark, tmp_path, "stream_closed_window_summary", delivery)
+    assert_rows(result, [(at(start), at(start + 15), 2, 1, "a") for start in (0, 30, 60)])

@@ -3,8 +3,8 @@
 Every bit of a text is predicted several times, from counts gathered over the whole corpus in
 hashed contexts: the last one, three and five bytes, and the word so far. A mixer adds these
 predictions as log odds, with a set of weights that a gate picks by how well each context is
-known. While a text is read, further weights learn from its own earlier bits. Last, an adaptive
-map corrects the confidence of the result. A text's score is the total cost of its bits.
+known, and an adaptive map corrects the confidence of the sum. While a text is read, further
+weights learn online from its own earlier bits. A text's score is the total cost of its bits.
 
 Tables are kept by half-byte: a slot holds the counts of the 16 values that can follow a context,
 from which those of their four bits follow. All log odds are those of the bit that really came.
@@ -14,14 +14,14 @@ Mixer and map treat both signs alike, so this saves work without revealing the b
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tagtide.llm import arrays
@@ -32,6 +32,8 @@ ORDERS = (1, 3, 5)
 PREDICTORS = len(ORDERS) + 1
 MAX_SLOT_BITS = 18
 MIXER_SAMPLE_BYTES = 2**20
+# No task sums the counts of more text than this.
+BYTES_PER_TEAM = 2**36
 
 # No UTF-8 text holds this byte.
 _END_OF_TEXT = 0xFF
@@ -41,41 +43,72 @@ _GATES = 2 * 4 ** (PREDICTORS - 1)
 _MAP_STEPS = 16
 _STRIPES = 256
 _SEGMENT_BYTES = 128
-_SEGMENTS_AT_ONCE = 64
-
-
-class _Texts:
-    """Texts in lower case, each with an end mark, cut into segments of equal length."""
-
-    def __init__(self, texts: pa.Array) -> None:
-        content, bounds = arrays.flat_bytes(pc.ascii_lower(texts))
-        self.sizes = np.diff(bounds) + 1
-        segments = arrays.bounds_of(-(-self.sizes // _SEGMENT_BYTES))
-        self.text = arrays.owners(segments)
-        self.number = np.arange(len(self.text)) - segments[self.text]
-        # Eight zeros before each text keep the contexts from reaching into the previous one.
-        gaps = np.tile(np.array([_END_OF_TEXT, *[0] * 8], np.uint8), len(texts))
-        laid = np.pad(np.insert(content, np.repeat(bounds[1:], 9), gaps), (8, _SEGMENT_BYTES))
-        self._bytes, self._histories = laid[8:], np.ndarray(len(laid) - 8, "<u8", laid, strides=1)
-        self._starts = bounds[self.text] + 9 * self.text + self.number * _SEGMENT_BYTES
-        self._word_bytes, in_word = np.zeros(len(self._bytes), np.uint8), True
-        for back in range(1, 9):
-            in_word = in_word & (laid[8 - back : -back] >= ord("a"))
-            self._word_bytes += in_word
-
-    def cells(self, segments: np.ndarray, slot_bits: int) -> tuple[np.ndarray, np.ndarray]:
-        """Table cells by predictor, segment, half and byte; and which bytes are not padding."""
-        offsets = np.arange(_SEGMENT_BYTES)
-        at = self._starts[segments, None] + offsets
-        history, byte = self._histories[at], self._bytes[at]
-        high, low = (byte >> 4).astype(np.int64), (byte & 15).astype(np.int64)
-        after_high = arrays.hash_bits((high + 1).view(np.uint64), slot_bits)
-        cells = np.empty((PREDICTORS, len(segments), 2, _SEGMENT_BYTES), np.int64)
-        for own, length in zip(cells, (*ORDERS, self._word_bytes[at])):
-            slots = arrays.hash_bits(history >> (64 - 8 * length), slot_bits)
-            own[:, 0], own[:, 1] = slots << 4 | high, (slots ^ after_high) << 4 | low
-        left = self.sizes[self.text[segments]] - self.number[segments] * _SEGMENT_BYTES
-        return cells, (offsets < left[:, None])[:, None]
+_SEGMENTS_AT_ONCE = 32
+_EVENTS_AT_ONCE = 4096
+# The units in which a text's own weights get the log odds of each predictor and of the mixer.
+_UNITS = np.array([1 / 16] * PREDICTORS + [1 / 7], np.float32)
+# The event of the positions between texts.
+_PADDING = np.uint64(2**64 - 1)
+
+# For each value of a half-byte, where a slot keeps the log odds of its four bits, and their signs.
+_NODES = (16 + np.arange(16)[:, None]) >> (4 - np.arange(4))
+_SIGNS = (2 * (np.arange(16)[:, None] >> (3 - np.arange(4)) & 1) - 1).astype(np.int8)
+
+
+def _events(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The texts as segments of events, and the bounds of each text's segments.
+
+    An event is a byte with as many of the seven before it as some context uses, packed into one
+    integer. Most events recur, so what depends on the event alone is worked out once for each.
+    """
+    content, bounds = arrays.flat_bytes(pc.ascii_lower(texts))
+    sizes = np.diff(bounds) + 1
+    # Seven zeros after each text keep the contexts of the next from reaching into it.
+    segments = arrays.bounds_of(-(-(sizes + 7) // _SEGMENT_BYTES))
+    stretches = np.column_stack([sizes, np.diff(segments) * _SEGMENT_BYTES - sizes])
+    is_text = np.repeat(np.tile([True, False], len(sizes)), stretches.ravel())
+    laid = np.zeros(7 + len(is_text), np.uint8)
+    laid[7:][is_text] = np.insert(content, bounds[1:], _END_OF_TEXT)
+
+    events = np.where(is_text, np.ndarray(len(is_text), "<u8", laid, strides=1), _PADDING)
+    is_letter, in_word = laid >= ord("a"), True
+    for back in range(1, 8):
+        in_word = in_word & is_letter[7 - back : -back]
+        if back > max(ORDERS):
+            events.view(np.uint8)[7 - back :: 8] *= in_word | ~is_text
+    return events.reshape(-1, _SEGMENT_BYTES), segments
+
+
+def _numbered(events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct events, and each event's number among them.
+
+    Most find a place in a plain hash table, which is much quicker than an exact encoding of all.
+    """
+    places, table = arrays.hash_bits(events, 20), np.zeros(2**20, np.uint64)
+    table[places] = events
+    is_used, is_displaced = table != 0, table.take(places) != events
+    is_used[0] = True
+    codes = (np.cumsum(is_used, dtype=np.int32) - 1).take(places)
+    displaced = pa.array(events[is_displaced]).dictionary_encode()
+    codes[is_displaced] = np.count_nonzero(is_used) + displaced.indices.to_numpy()
+    return np.append(table[is_used], displaced.dictionary.to_numpy()), codes
+
+
+def _cells(events: np.ndarray, slot_bits: int) -> np.ndarray:
+    """The flat positions in the tables of counts, by predictor, event and half of the byte."""
+    byte = (events >> np.uint64(56)).view(np.int64)
+    high, low = byte >> 4, byte & 15
+    history, word_bytes, in_word = events << np.uint64(8), np.uint8(0), True
+    for back in range(1, 8):
+        in_word = in_word & (events.view(np.uint8)[7 - back :: 8] >= ord("a"))
+        word_bytes = word_bytes + in_word
+    after_high = arrays.hash_bits((high + 1).view(np.uint64), slot_bits)
+    cells = np.empty((PREDICTORS, len(events), 2), np.int64)
+    for predictor, length in enumerate((*ORDERS, word_bytes)):
+        slots = arrays.hash_bits(history >> (64 - 8 * length), slot_bits) | predictor << slot_bits
+        cells[predictor, :, 0] = slots << 4 | high
+        cells[predictor, :, 1] = (slots ^ after_high) << 4 | low
+    return cells
 
 
 @dataclass(frozen=True)
@@ -96,27 +129,15 @@ class Predictors:
             parts.append(np.clip(np.round(16 * np.log(sides[..., 1] / sides[..., 0])), -127, 127))
         return np.hstack(parts).astype(np.int8)
 
-    def read(self, texts: _Texts, segments: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Each predictor's log odds of the segments' bits, their gates, and which bits count."""
-        cells, is_real = texts.cells(segments, self.slots.shape[1].bit_length() - 1)
-        votes = np.empty((*cells.shape, 4), np.float32)
-        gates = np.arange(2, dtype=np.uint8)[:, None]
-        for predictor, (log_odds, acquaintance) in enumerate(self._by_cell):
-            votes[predictor] = log_odds.take(cells[predictor], axis=0)
-            if predictor:
-                gates = 4 * gates + acquaintance.take(cells[predictor] >> 4)
-        votes *= 1 / 16
-        return votes, gates.astype(np.int64), np.repeat(is_real[..., None], 4, axis=3)
-
-    @cached_property
-    def _by_cell(self) -> list[tuple[np.ndarray, np.ndarray]]:
-        value, depth = np.arange(16)[:, None], np.arange(4)
-        nodes = (16 + value) >> (4 - depth)
-        signs = (2 * (value >> (3 - depth) & 1) - 1).astype(np.int8)
-        return [
-            ((own.take(nodes, axis=1) * signs).reshape(-1, 4), own[:, 0].astype(np.uint8))
-            for own in self.slots
-        ]
+    def vote(self, events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Log odds in sixteenths by predictor, event, half and bit; and the gate of each half."""
+        cells = _cells(events, self.slots.shape[1].bit_length() - 1)
+        slots, halves = cells & ~15, cells[0] & 15
+        nodes, signs = _NODES.take(halves, axis=0), _SIGNS.take(halves, axis=0)
+        gates = np.arange(2)
+        for acquaintance in self.slots.take(slots[1:]):
+            gates = 4 * gates + acquaintance
+        return self.slots.take(np.repeat(slots[..., None], 4, axis=3) + nodes) * signs, gates
 
 
 @dataclass(frozen=True)
@@ -130,28 +151,27 @@ class Mixer:
     def fit(cls, sample: pa.Array, predictors: Predictors) -> Mixer:
         """One online pass of AdaGrad over texts that the predictors have not counted."""
         weights = np.full((PREDICTORS, _GATES, 4), 1 / PREDICTORS, np.float32)
-        mixer, texts = cls(weights, np.ones(_MAP_STEPS, np.float32)), _Texts(sample)
+        mixer, events = cls(weights, np.ones(_MAP_STEPS, np.float32)), _events(sample)[0]
         learners = [*mixer.weights.reshape(PREDICTORS, -1), mixer.gains]
         squares = [np.full(len(learner), 25.0) for learner in learners]
-        shuffled = np.argsort(arrays.scrambled(np.arange(len(texts.text))))
-        for segments in _portions(shuffled, 8):
-            votes, gates, counts = predictors.read(texts, segments)
-            mixed, steps, odds_against = mixer.predict(votes, gates, 0)
-            errors = counts * odds_against / (1 + odds_against)
+        shuffled = np.random.default_rng(0).permutation(events[events != _PADDING])
+        for portion in _portions(len(shuffled), 1024):
+            votes, gates = predictors.vote(shuffled[portion])
+            mixed, steps, refined = mixer.mix(votes, gates)
+            errors = (1 - np.tanh(refined / 2)) / 2
             places = [4 * gates[..., None] + np.arange(4)] * PREDICTORS + [steps]
-            for learner, square, place, value in zip(learners, squares, places, (*votes, mixed)):
-                slope = np.bincount(place.ravel(), (errors * value).ravel(), len(learner))
+            for learner, square, at, value in zip(learners, squares, places, (*votes / 16, mixed)):
+                slope = np.bincount(at.ravel(), (errors * value).ravel(), len(learner))
                 square += slope**2
                 learner += 0.08 * slope / np.sqrt(square)
         return mixer
 
-    def predict(
-        self, votes: np.ndarray, gates: np.ndarray, correction: np.ndarray | int
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each bit: the mixed log odds, their step in the map, and the final odds against it."""
-        mixed = np.einsum("p...,p...->...", votes, self.weights.take(gates, axis=1)) + correction
+    def mix(self, votes: np.ndarray, gates: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For each bit: the mixed log odds, their step in the map, and the refined log odds."""
+        weights = self.weights.take(gates, axis=1)
+        mixed = np.einsum("p...,p...->...", votes.astype(np.float32), weights) / 16
         steps = np.minimum(np.abs(mixed) * 2, _MAP_STEPS - 1).astype(np.int64)
-        return mixed, steps, np.exp(np.clip(-mixed * self.gains.take(steps), -15, 15))
+        return mixed, steps, mixed * self.gains.take(steps)
 
 
 @dataclass(frozen=True)
@@ -182,7 +202,7 @@ class ContextMixingModel:
         is_drawn = F.xxhash64("text") / 2.0**64 + 0.5 < min(0.1, mixer_sample_bytes / total)
         texts = texts.withColumn("in_sample", is_drawn & (size <= mixer_sample_bytes // 16))
         sample = texts.where("in_sample").distinct().toArrow()["text"].combine_chunks().sort()
-        of_all, without_sample = _counted(texts, slot_bits)
+        of_all, without_sample = _Tally(slot_bits).slots(texts, total // BYTES_PER_TEAM + 1)
         return cls(Predictors(of_all), Mixer.fit(sample, Predictors(without_sample)))
 
     def bits(self, batch: pa.Array) -> pa.Array:
@@ -190,22 +210,38 @@ class ContextMixingModel:
 
         A text's own weights are updated whenever the part read so far has doubled.
         """
-        texts = _Texts(batch)
-        costs, own = np.zeros(len(batch)), np.zeros((len(batch), PREDICTORS), np.float32)
-        stages = np.log2(texts.number + 1).astype(int)
+        events, segments = _events(batch)
+        distinct, codes = _numbered(events)
+        inputs, texts = self._inputs(distinct), arrays.owners(segments)
+        stages = np.log2(np.arange(len(texts)) - segments[texts] + 1).astype(int)
+
+        costs, weights = np.zeros(len(batch)), np.zeros((len(batch), len(_UNITS)), np.float32)
+        weights[:, -1] = 1
         for stage in range(stages.max() + 1):
-            slopes = np.zeros_like(own)
-            for segments in _portions(np.flatnonzero(stages == stage), _SEGMENTS_AT_ONCE):
-                text = texts.text[segments]
-                votes, gates, counts = self.predictors.read(texts, segments)
-                correction = np.einsum("ps...,sp->s...", votes, own[text])
-                odds_against = self.mixer.predict(votes, gates, correction)[2] * counts
+            slopes, due = np.zeros_like(weights), np.flatnonzero(stages == stage)
+            for portion in _portions(len(due), _SEGMENTS_AT_ONCE):
+                text, packed = texts[due[portion]], inputs.take(codes[due[portion]], axis=0)
+                votes = packed.swapaxes(1, 2).copy().view(np.int8).astype(np.float32)
+                odds_against = np.exp(((-_UNITS * weights[text])[:, None] @ votes).clip(max=20))
                 surprise = 1 + odds_against
-                np.add.at(costs, text, np.log2(surprise).sum(axis=(1, 2, 3)))
-                np.add.at(slopes, text, np.einsum("pshbq,shbq->sp", votes, odds_against / surprise))
-            own += np.clip(0.1 * slopes / (_SEGMENT_BYTES * 2**stage + 512), -0.1, 0.1)
+                np.add.at(costs, text, np.log2(surprise).sum(axis=(1, 2)))
+                np.add.at(slopes, text, (votes @ (odds_against / surprise).mT)[..., 0])
+            weights += np.clip(0.1 * _UNITS * slopes / (_SEGMENT_BYTES * 2**stage + 512), -0.1, 0.1)
         return pa.array(costs)
 
+    def _inputs(self, events: np.ndarray) -> np.ndarray:
+        """The log odds of each event's bits, a byte each, by each predictor and by the mixer."""
+        inputs = np.empty((len(events), len(_UNITS)), np.int64)
+        for portion in _portions(len(events), _EVENTS_AT_ONCE):
+            votes, gates = self.predictors.vote(events[portion])
+            refined = np.round(self.mixer.mix(votes, gates)[2] / _UNITS[-1]).clip(-127, 127)
+            # Padding is certain, and so costs nothing.
+            is_padding = events[portion] == _PADDING
+            votes[:, is_padding], refined[is_padding] = 0, 127
+            together = np.concatenate([votes, refined[None].astype(np.int8)])
+            inputs[portion] = together.reshape(len(_UNITS), -1).view(np.int64).T
+        return inputs
+
 
 def score_texts(documents: DataFrame, model: ContextMixingModel) -> DataFrame:
     """Add the `bits` of each whole text, its `bits_per_byte` and its `log10_probability`.
@@ -220,64 +256,97 @@ def score_texts(documents: DataFrame, model: ContextMixingModel) -> DataFrame:
     )
 
 
-def _portions(segments: np.ndarray, size: int) -> Iterator[np.ndarray]:
-    return (segments[first : first + size] for first in range(0, len(segments), size))
+def _portions(length: int, size: int) -> Iterator[slice]:
+    return (slice(first, first + size) for first in range(0, length, size))
 
 
-def _counted(texts: DataFrame, slot_bits: int) -> np.ndarray:
-    """The predictors' slots from all texts, and from those that are not `in_sample`.
+@dataclass(frozen=True)
+class _Tally:
+    """Counting in two tables: one of all texts, and one of the sample, to be taken off again.
 
-    Each task counts into one table and sends it in stripes, which are summed in parallel. The
-    few counts of the sample are sent a second time, to be taken off again.
+    A task sends the filled cells of its tables cut into stripes, which are summed in parallel.
     """
-    stripe_cells = PREDICTORS * 16 * 2**slot_bits // _STRIPES
-
-    def seen_cells(batch: pa.Array) -> Iterator[np.ndarray]:
-        laid = _Texts(batch)
-        for segments in _portions(np.arange(len(laid.text)), _SEGMENTS_AT_ONCE):
-            cells, is_real = laid.cells(segments, slot_bits)
-            is_real = np.broadcast_to(is_real, cells.shape[1:]).ravel()
-            for predictor, own in enumerate(cells):
-                yield own.ravel()[is_real] + (predictor << slot_bits + 4)
-
-    def stripes(cells: np.ndarray, counts: np.ndarray, of_sample: bool) -> pa.RecordBatch:
-        bounds = np.searchsorted(cells, np.arange(_STRIPES + 1) * stripe_cells)
+
+    slot_bits: int
+
+    @property
+    def stripe_cells(self) -> int:
+        return PREDICTORS * 16 * 2**self.slot_bits // _STRIPES
+
+    def slots(self, texts: DataFrame, teams: int) -> np.ndarray:
+        """The predictors' slots from all texts, and from those that are not `in_sample`.
+
+        With several `teams`, the stripes of each team of tasks are summed first.
+        """
+        schema = "stripe long, of_sample long, cells binary, counts binary"
+        stripes = texts.mapInArrow(self._count, schema)
+        if teams > 1:
+            by_team = stripes.withColumn("team", F.spark_partition_id() % teams)
+            stripes = self._summed(by_team.groupBy("stripe", "team"), self._resent, schema)
+        found = self._summed(stripes.groupBy("stripe"), self._summary, "stripe long, slots binary")
+        slots = np.zeros((2, _STRIPES, self.stripe_cells), np.int8)
+        for row in found.collect():
+            slots[:, row.stripe] = np.frombuffer(row.slots, np.int8).reshape(2, -1)
+        return slots.reshape(2, PREDICTORS, -1, 16)
+
+    def _count(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, counted = np.zeros(_STRIPES * self.stripe_cells, np.uint32), 0
+        for chunk in chain(arrays.text_chunks(batches), [None]):
+            # The table is sent at the end, and before any of its 32-bit counts could overflow.
+            if counted and (chunk is None or counted > 2**30):
+                filled = np.flatnonzero(table)
+                yield self._stripes(filled, table[filled], of_sample=0)
+                table[filled], counted = 0, 0
+            if chunk is not None:
+                counted += chunk.nbytes
+                for cells, counts in self._seen(chunk["text"], _EVENTS_AT_ONCE):
+                    np.add.at(table, cells, counts)
+                for cells, counts in self._seen(chunk["text"].filter(chunk["in_sample"]), 2**18):
+                    yield self._stripes(np.sort(cells), counts[np.argsort(cells)], of_sample=1)
+
+    def _seen(self, texts: pa.Array, at_once: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Cells and what to add to them, for so many distinct events at a time."""
+        events = _events(texts)[0].ravel()
+        events.sort()
+        runs = arrays.run_bounds(arrays.run_starts(events[: np.searchsorted(events, _PADDING)]))
+        events, times = events[runs[:-1]], np.diff(runs).astype(np.uint32)
+        for portion in _portions(len(events), at_once):
+            counts = np.tile(np.repeat(times[portion], 2), PREDICTORS)
+            yield _cells(events[portion], self.slot_bits).ravel(), counts
+
+    def _stripes(self, cells: np.ndarray, counts: np.ndarray, of_sample: int) -> pa.RecordBatch:
+        bounds = np.searchsorted(cells, np.arange(_STRIPES + 1) * self.stripe_cells)
         columns = {
             "stripe": np.arange(_STRIPES),
             "of_sample": np.full(_STRIPES, of_sample),
-            "cells": arrays.ragged_binary((cells % stripe_cells).astype("<u4"), bounds),
-            "counts": arrays.ragged_binary(counts.astype("<u4"), bounds),
+            "cells": arrays.ragged_binary(cells.astype("<u4"), bounds),
+            "counts": arrays.ragged_binary(counts.astype("<i8"), bounds),
         }
-        return pa.record_batch(columns)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, chunks = np.zeros(_STRIPES * stripe_cells, np.uint32), arrays.text_chunks(batches)
-        while True:
-            counted = 0
-            # A table is sent off before any of its 32-bit counts could overflow.
-            while counted < 2**30 and (chunk := next(chunks, None)) is not None:
-                counted += chunk.nbytes
-                for cells in seen_cells(chunk["text"]):
-                    np.add.at(table, cells, np.uint32(1))
-                if drawn := list(seen_cells(chunk["text"].filter(chunk["in_sample"]))):
-                    yield stripes(*np.unique(np.concatenate(drawn), return_counts=True), True)
-            if not counted:
-                return
-            filled = np.flatnonzero(table)
-            yield stripes(filled, table[filled], False)
-            table[filled] = 0
-
-    def summarise(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((2, stripe_cells), np.int64)
-        for part in (part for batch in batches for part in batch.to_pylist()):
-            cells, counts = (np.frombuffer(part[name], "<u4") for name in ("cells", "counts"))
-            totals[int(part["of_sample"]), cells] += counts
-        totals[1] = totals[0] - totals[1]
-        slots = Predictors.summarise(totals.reshape(-1, 16))
-        yield pa.record_batch({"stripe": [key[0].as_py()], "slots": [slots.tobytes()]})
-
-    partial = texts.mapInArrow(count, "stripe long, of_sample boolean, cells binary, counts binary")
-    slots = np.zeros((2, _STRIPES, stripe_cells), np.int8)
-    for row in partial.groupBy("stripe").applyInArrow(summarise, "stripe long, slots binary").collect():
-        slots[:, row.stripe] = np.frombuffer(row.slots, np.int8).reshape(2, -1)
-    return slots.reshape(2, PREDICTORS, -1, 16)
+        return pa.record_batch(columns).filter(np.diff(bounds) > 0)
+
+    def _summed(
+        self, groups: GroupedData, result: Callable[[int, np.ndarray], pa.RecordBatch], schema: str
+    ) -> DataFrame:
+        def add_up(
+            key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+        ) -> Iterator[pa.RecordBatch]:
+            totals = np.zeros((2, self.stripe_cells), np.int64)
+            for part in (part for batch in batches for part in batch.to_pylist()):
+                cells = np.frombuffer(part["cells"], "<u4") % self.stripe_cells
+                np.add.at(totals[part["of_sample"]], cells, np.frombuffer(part["counts"], "<i8"))
+            yield result(key[0].as_py(), totals)
+
+        return groups.applyInArrow(add_up, schema)
+
+    def _resent(self, stripe: int, totals: np.ndarray) -> pa.RecordBatch:
+        first = stripe * self.stripe_cells
+        return pa.concat_batches(
+            [
+                self._stripes(first + np.flatnonzero(counts), counts[counts > 0], of_sample)
+                for of_sample, counts in enumerate(totals)
+            ]
+        )
+
+    def _summary(self, stripe: int, totals: np.ndarray) -> pa.RecordBatch:
+        slots = Predictors.summarise(np.stack([totals[0], totals[0] - totals[1]]).reshape(-1, 16))
+        return pa.record_batch({"stripe": [stripe], "slots": [slots.tobytes()]})

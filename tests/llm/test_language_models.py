@@ -66,14 +66,19 @@ def test_the_weights_adapt_while_a_text_is_read(model):
     assert often < 0.95 * 100 * once
 
 
-def test_scores_depend_on_neither_the_order_nor_the_partitions_of_rows(spark, any_documents):
+def test_scores_depend_on_neither_the_order_nor_the_partitions_of_rows(
+    spark, monkeypatch, any_documents
+):
     scores = []
     for rows, partitions in ((any_documents, 1), (any_documents[::-1], 4)):
+        monkeypatch.setattr(context_mixing, "BYTES_PER_TEAM", 300_000 // partitions)
         documents = cluttered(spark, rows).repartition(partitions)
-        scored = score_texts(documents, ContextMixingModel.fit(documents, max_slot_bits=14)).collect()
+        model = ContextMixingModel.fit(documents, max_slot_bits=14)
+        scored = score_texts(documents, model).collect()
         assert len(scored) == len(rows)
         for row in scored:
-            assert 0 < row.bits == pytest.approx(row.bits_per_byte * (len((row.text or "").encode()) + 1))
+            size = len((row.text or "").encode()) + 1
+            assert 0 < row.bits == pytest.approx(row.bits_per_byte * size)
         scores.append({row.text or "": row.log10_probability for row in scored})
     assert scores[0] == pytest.approx(scores[1], rel=1e-6)
 
@@ -90,6 +95,7 @@ def test_the_scores_of_the_sample_corpus(spark, sample_data):
     held_out = np.array([zlib.crc32(str(doc_id).encode()) % 7 == 2 for doc_id in table["doc_id"]])
     rows = sorted(queries.language_model_scores(spark, sample_data).collect())
     assert [row.held_out for row in rows] == held_out.tolist()
-    assert np.allclose([row[2:6] for row in rows], list(exact_unigram_scores(texts, texts[~held_out])))
+    exact = list(exact_unigram_scores(texts, texts[~held_out]))
+    assert np.allclose([row[2:6] for row in rows], exact, rtol=1e-9)
     bits = -sum(row.score for row in rows if row.held_out) / math.log10(2)
     assert bits < 0.95 * 8 * len(bz2.compress("".join(texts[held_out]).encode().lower()))

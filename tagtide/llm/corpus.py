@@ -38,6 +38,15 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def bounded_sample(rows: DataFrame, lot: Column, size: int) -> DataFrame:
+    """At most `size` rows, those with the smallest 64-bit hash `lot`.
+
+    Rows without a chance are dropped first, or every task would send `size` rows of its own.
+    """
+    has_chance = lot / 2.0**64 + 0.5 <= (2 * size + 100) / max(rows.count(), 1)
+    return rows.where(has_chance).orderBy(lot, *rows.columns).limit(size)
+
+
 def per_text(
     spark: SparkSession, function: Callable[[pa.Array], pa.Array], result_type: str
 ) -> Callable[[Column | str], Column]:

@@ -7,13 +7,14 @@ is found even where hashing proposed only a path between its ends. No pairs leav
 A family too large for one task is cut into blocks, and each block gets a copy of the family's
 most central member, the anchor. The members that the anchor ties together form the core and need
 not meet each other. Only the rest, the strays, are compared with every block. A flood of near
-copies thus costs time in proportion to its size, and no link is given up.
+copies thus costs time in proportion to its size, and no link is given up. A large family that
+would consist mostly of strays is first divided, where the kind of item offers an exact way.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ from tagtide.session import shuffle_partitions
 
 BLOCK_ROWS = 512
 BLOCK_BYTES = 4 * 2**20
+# Dividing a family costs about as much as sending so many blocks of strays through it.
+CHEAP_STRAY_BLOCKS = 8
 
 _GROUPED = "id long, root long, n_links long"
 
@@ -39,11 +42,13 @@ class Comparison:
     core_threshold: a similarity to the anchor so high that any two members who reach it are
         linked. Without it the core is all that connects to the anchor, which settles the groups
         but not the numbers of links.
+    divide: gives links between members that connect at least all those that are similar.
     """
 
     similarities: Callable[[pa.Array, int], np.ndarray]
     threshold: float
     core_threshold: float | None = None
+    divide: Callable[[DataFrame], DataFrame] | None = None
 
     def groups(self, family: pa.Table) -> pa.Table:
         """Each member of a whole family with the `root` of its group and its links."""
@@ -54,9 +59,11 @@ class Comparison:
         return pa.table({"id": family["id"], "root": root, "n_links": n_links})
 
     def anchor(self, block: pa.Table) -> pa.Table:
-        """The member with the highest median similarity to the others of its block."""
-        central = np.median(self._matrix(block, len(block)), axis=1).argmax()
-        return block.slice(central, 1)
+        """The member that is most like its block, and the share of the block that it `reaches`."""
+        similarities = self._matrix(block, len(block))
+        central = np.median(similarities, axis=1).argmax()
+        reaches = (similarities[central] >= self.threshold).mean()
+        return block.slice(central, 1).append_column("reaches", [[reaches]])
 
     def core(self, block: pa.Table) -> pa.Table:
         """The members of a block that belong to the core, with the anchor as their `root`."""
@@ -110,8 +117,7 @@ def duplicate_groups(
     )
     originals = collapsed.where(F.col("digest").isNotNull() & (F.col("id") == F.col("original")))
 
-    families = component_labels(propose(originals)).lookup.select("node", "label")
-    members = fetch(originals.join(families.toDF("id", "family"), "id"))
+    members = fetch(_in_families(originals, propose(originals)))
     members = materialize(members.select("family", "id", "copies", "bytes", "content"))
     confirmed = store(_confirmed(members, comparison).withColumnRenamed("id", "original"))
 
@@ -130,6 +136,11 @@ def duplicate_groups(
     )
 
 
+def _in_families(items: DataFrame, links: DataFrame) -> DataFrame:
+    families = component_labels(links).lookup.select("node", "label").toDF("id", "family")
+    return items.join(families, "id")
+
+
 def _confirmed(members: DataFrame, comparison: Comparison) -> DataFrame:
     """Members by `id`, with the `root` that stands for their group and their `n_links`."""
     large = store(_block_counts(members).where(F.col("blocks") > 1))
@@ -137,14 +148,22 @@ def _confirmed(members: DataFrame, comparison: Comparison) -> DataFrame:
     settled = _per_group(small, ["family"], comparison.groups, _GROUPED)
     if not large.count:
         return settled
-    blocked = members.join(large.lookup, "family").withColumn("block", _lot("blocks"))
-    return settled.union(_confirmed_in_blocks(blocked, comparison))
-
-
-def _confirmed_in_blocks(members: DataFrame, comparison: Comparison) -> DataFrame:
-    hosts = members.withColumn("is_guest", F.lit(False))
-    sample = hosts.where(F.col("block") == 0)
-    anchors = _per_group(sample, ["family"], comparison.anchor, hosts.schema.simpleString())
+    hosts = members.join(large.lookup, "family")
+    hosts = hosts.withColumns({"block": _lot("blocks"), "is_guest": F.lit(False)})
+    schema = f"{hosts.schema.toDDL()}, reaches double"
+    sample = hosts.where(F.col("block") == _lot("blocks", "first"))
+    anchors = materialize(_per_group(sample, ["family"], comparison.anchor, schema))
+    loose = anchors.where(F.col("blocks") * (1 - F.col("reaches")) > CHEAP_STRAY_BLOCKS)
+    if comparison.divide and not loose.isEmpty():
+        loose = as_lookup(loose.select("family"), large)
+        undivided = members.join(loose, "family").drop("family")
+        divided = materialize(_in_families(undivided, comparison.divide(undivided)))
+        settled = settled.union(_confirmed(divided, replace(comparison, divide=None)))
+        hosts, anchors = (rows.join(loose, "family", "left_anti") for rows in (hosts, anchors))
+    return settled.union(_confirmed_in_blocks(hosts, anchors.drop("reaches"), comparison))
+
+
+def _confirmed_in_blocks(hosts: DataFrame, anchors: DataFrame, comparison: Comparison) -> DataFrame:
     anchors = anchors.withColumn("is_guest", F.lit(True)).withColumn("block", _every("blocks"))
     schema = "id long, copies long, root long"
     core = store(_per_group(hosts.union(anchors), ["family", "block"], comparison.core, schema))
@@ -168,7 +187,7 @@ def _confirmed_in_blocks(members: DataFrame, comparison: Comparison) -> DataFram
 def _stray_links(hosts: DataFrame, comparison: Comparison) -> DataFrame:
     """Send the strays of each family, in parties of a block's size, to all of its blocks."""
     strays = hosts.where(~F.col("in_core"))
-    parties = as_lookup(_block_counts(strays).withColumnRenamed("blocks", "parties"))
+    parties = as_lookup(_block_counts(strays).selectExpr("family", "blocks AS parties"))
     guests = (
         strays.join(parties, "family")
         .withColumns({"is_guest": F.lit(True), "party": _lot("parties")})
@@ -180,11 +199,12 @@ def _stray_links(hosts: DataFrame, comparison: Comparison) -> DataFrame:
 
 def _block_counts(members: DataFrame) -> DataFrame:
     load = F.greatest(F.count("*") / BLOCK_ROWS, F.sum("bytes") / BLOCK_BYTES)
-    return members.groupBy("family").agg(F.least(F.ceil(load), F.count("*")).alias("blocks"))
+    blocks = F.least(F.ceil(load), F.count("*"))
+    return members.groupBy("family").agg(blocks.alias("blocks"), F.min("id").alias("first"))
 
 
-def _lot(count: str) -> Column:
-    return F.pmod(F.xxhash64("id"), F.col(count))
+def _lot(count: str, member: str = "id") -> Column:
+    return F.pmod(F.xxhash64(member), F.col(count))
 
 
 def _every(count: str) -> Column:
@@ -194,6 +214,6 @@ def _every(count: str) -> Column:
 def _per_group(
     rows: DataFrame, key: list[str], compare: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
-    """Apply `compare` to bounded groups, in as many tasks as suit its work rather than its input."""
+    """Apply `compare` to bounded groups, in all tasks however small its input is."""
     dealt = rows.repartition(shuffle_partitions(rows.sparkSession), *key)
     return dealt.groupBy(*key).applyInArrow(lambda group: compare(group), schema)

@@ -49,7 +49,7 @@ class TextModel:
 
     @classmethod
     def fit(cls, documents: DataFrame) -> TextModel:
-        """Count the trigrams of every `text` under its `lang`; rows that lack either add nothing."""
+        """Count the trigrams of every `text` under its `lang`, where both are given."""
         labelled = documents.where(F.col("lang") != UNDETERMINED)
         found = labelled.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect()
         if len(found) > MAX_LANGUAGES:
@@ -105,8 +105,8 @@ def identify_languages(
 
     A text that is null or has no letters has no language: it is `UNDETERMINED` with confidence 0.
     Ties go to the first language in alphabetical order. A row's own vote is left out of its prior,
-    but repeated rows vote once each. The rows are read twice, and are shuffled only if there are
-    too many hosts to broadcast.
+    but repeated rows vote once each. The rows are read twice, and are shuffled, once, only if
+    there are too many hosts to broadcast.
     """
     spark = rows.sparkSession
     weigh = per_text(spark, model.weigh, "letters long, votes array<double>")
@@ -125,12 +125,17 @@ def identify_languages(
     by_declaration = dict(tally.rows.groupBy("declared").agg(total).collect())
     overall = sum(map(np.array, by_declaration.values()), np.ones(len(model.languages)))
 
-    fused = evidence.withColumn("belief", F.lit((overall / overall.sum()).tolist()))
+    hosts = tally.rows.select(*_LEVELS).distinct()
     for level in _LEVELS:
-        groups = as_lookup(tally.rows.groupBy(level).agg(total.alias("group")), tally)
-        others = F.zip_with("group", "votes", lambda all_, own: F.greatest(all_ - own, F.lit(0.0)))
+        groups = tally.rows.groupBy(level).agg(total.alias(f"of_{level}"))
+        hosts = hosts.join(as_lookup(groups, tally), level, "left")
+
+    fused = evidence.join(as_lookup(hosts.drop("suffix", "domain"), tally), "host", "left")
+    fused = fused.withColumn("belief", F.lit((overall / overall.sum()).tolist()))
+    for level in _LEVELS:
+        others = F.zip_with(f"of_{level}", "votes", lambda seen, own: F.abs(seen - own))
         smoothed = F.zip_with(others, "belief", lambda seen, above: seen + concentration * above)
-        fused = _believing(fused.join(groups, level, "left"), smoothed).drop("group")
+        fused = _believing(fused, smoothed)
     honesty = spark.createDataFrame(_declaration_chances(by_declaration, model, concentration))
     fused = fused.join(F.broadcast(honesty), "declared", "left")
     for likelihoods in ("chances", "votes"):

@@ -15,14 +15,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.llm import arrays
-from tagtide.llm.corpus import document_key
+from tagtide.llm.corpus import document_key, per_text
 from tagtide.llm.families import Comparison, duplicate_groups
 from tagtide.llm.neighbours import Neighbourhood, sketch_tolerance
-from tagtide.scratch import as_lookup, store
+from tagtide.scratch import as_lookup, materialize, store
 from tagtide.shipping import ship_library
 
 _SHINGLES_PER_PRODUCT = 4096
@@ -111,6 +111,32 @@ class Forest:
                 break
         return reach, sketch_tolerance(self.trees * self.max_depth, (1 - self.threshold) / 2)
 
+    def sharing_rare_shingles(self, members: DataFrame) -> DataFrame:
+        """Links that connect all similar members, but not those that only share boilerplate.
+
+        Count a text's shingles from the commonest to the rarest. The last one that two similar
+        texts share has a number at least as high as the size of their intersection, so only
+        shingles that come so late need to link anything (Xiao and others, 2008).
+        """
+        sets = per_text(members.sparkSession, self._shingle_lists, "array<long>")("content")
+        held = materialize(members.select("id", sets.alias("set")))
+        held = held.select("id", F.size("set").alias("size"), F.explode("set").alias("shingle"))
+        holders = held.groupBy("shingle").count().where("count > 1")
+        number = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("count"), "shingle"))
+        late = materialize(
+            held.join(as_lookup(holders), "shingle")
+            .withColumn("number", number)
+            .where(F.expr("number / size") >= self.threshold)
+        )
+        may_be_smaller = late.where(F.expr("number / (2 * size - number)") >= self.threshold)
+        hubs = may_be_smaller.groupBy("shingle").agg(F.min("id").alias("target"))
+        links = late.join(as_lookup(hubs), "shingle").where("id != target")
+        return links.select(F.col("id").alias("source"), "target").distinct()
+
+    def _shingle_lists(self, texts: pa.Array) -> pa.Array:
+        shingles, bounds = self.shingles(texts)
+        return arrays.ragged_lists(shingles.view(np.int64), bounds)
+
 
 def near_duplicates(documents: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """For each row: `doc_id`, `n_shingles`, `component_id` and whether it is `kept`.
@@ -158,7 +184,7 @@ def _groups(documents: DataFrame, forest: Forest) -> DataFrame:
         found = texts.join(wanted, "key").dropDuplicates(["id"])
         return found.withColumns({"content": F.col("text"), "bytes": F.octet_length("text")})
 
-    comparison = Comparison(forest.jaccards, forest.threshold)
+    comparison = Comparison(forest.jaccards, forest.threshold, divide=forest.sharing_rare_shingles)
     return duplicate_groups(_signatures(texts, forest), propose, fetch, comparison)
 
 

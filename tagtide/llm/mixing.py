@@ -95,13 +95,14 @@ def mix_sources(
     lots = materialize(documents.select(source, lot, size))
 
     sizes = materialize(lots.groupBy("source").agg(F.sum("size").alias("tokens")))
+    blocks = F.least(F.ceil(F.col("tokens") / recipe.block_tokens), F.lit(MAX_BLOCKS))
     quotas = store(
         source_weights(sizes, recipe).select(
             "source",
             "weight",
             F.expr("quota div tokens").alias("passes"),
             (F.col("quota") % F.col("tokens")).alias("rest"),
-            F.least(F.ceil(F.col("tokens") / recipe.block_tokens), F.lit(MAX_BLOCKS)).alias("blocks"),
+            blocks.alias("blocks"),
         )
     )
     plan = as_lookup(quotas.rows.join(_stops(lots, quotas, recipe), "source"), quotas)
@@ -142,7 +143,8 @@ def _stops(lots: DataFrame, quotas: Stored, recipe: Recipe) -> DataFrame:
     """Where each source's partial pass ends: first the block, then the document within it."""
     placed = lots.join(quotas.lookup, "source").withColumn("turn", _turn(recipe, "passes"))
     block = as_lookup(_first_unaffordable(placed, ["turn"]), quotas)
-    document = _first_unaffordable(placed.drop("rest").join(block, ["source", "turn"]), ["turn", "lot"])
+    in_block = placed.drop("rest").join(block, ["source", "turn"])
+    document = _first_unaffordable(in_block, ["turn", "lot"])
     return document.select("source", "turn", "lot").toDF("source", "stop_turn", "stop_lot")
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.llm import arrays
+from tagtide.llm.corpus import bounded_sample
 from tagtide.llm.vectors import is_usable, usual_dimension
 from tagtide.operators.ranking import number_rows, top_per_group
 from tagtide.scratch import as_lookup, materialize, store
@@ -56,7 +57,7 @@ class Pivots:
 
     @classmethod
     def spread_over(cls, sample: np.ndarray, count: int, prefix: int) -> Pivots:
-        """Pick each pivot farthest from those before it, so that a crowd of copies gets just one."""
+        """Pick each pivot farthest from those before it, so that a crowd of copies gets one."""
         chosen, gaps = [], np.full(len(sample), np.inf)
         while len(chosen) < count and gaps.max() > 0:
             chosen.append(sample[gaps.argmax()])
@@ -88,12 +89,13 @@ class Pivots:
     def footrules(self, orders: np.ndarray, shard: dict[str, pa.Array]) -> np.ndarray:
         """Half the footrule distance from each query to each row of a shard.
 
-        A pivot beyond the prefix counts as just behind it, so only shared pivots lower the distance.
+        A pivot beyond the prefix counts as just behind it, so only shared pivots lower it.
         """
         unrelated = self.prefix * (self.prefix + 1) // 2
         distances = np.full((len(orders), len(shard["ids"])), unrelated)
         for distance, order in zip(distances, orders[:, : self.prefix]):
-            rows, positions = shard["posted_rows"].take(order), shard["posted_positions"].take(order)
+            rows = shard["posted_rows"].take(order)
+            positions = shard["posted_positions"].take(order)
             later = np.maximum(positions.values, rows.value_parent_indices())
             distance -= np.bincount(rows.values, self.prefix - later, len(distance)).astype(int)
         return distances
@@ -103,10 +105,10 @@ class Pivots:
         ids, homes = visit["ids"].to_numpy(), visit["homes"].to_numpy()
         vectors = arrays.lists_matrix(visit["vectors"])
         query_ids, queries = visit["queries"].flatten()
-        queries = arrays.lists_matrix(queries)
+        query_ids, queries = query_ids.to_numpy(), arrays.lists_matrix(queries)
         orders, found = self.order(queries), []
         footrules = self.footrules(orders, visit)
-        for query_id, query, order, footrule in zip(query_ids.to_numpy(), queries, orders, footrules):
+        for query_id, query, order, footrule in zip(query_ids, queries, orders, footrules):
             ranked = np.argsort(footrule, kind="stable")
             ranked = ranked[ids[ranked] != query_id][:candidates]
             distances = _distances(vectors[ranked], query)
@@ -139,8 +141,9 @@ class PermutationIndex:
         ship_library(embeddings.sparkSession)
         dimension = usual_dimension(embeddings)
         rows = _usable(embeddings, dimension)
-        sample = [row.embedding for row in _sample(rows, 4 * pivots, seed=0).collect()]
-        chosen = Pivots.spread_over(np.array(sample or [[0.0] * dimension]), pivots, prefix)
+        drawn = bounded_sample(rows, F.xxhash64("vec_id"), 4 * pivots).collect()
+        sample = np.array([row.embedding for row in drawn] or [[0.0] * dimension])
+        chosen = Pivots.spread_over(sample, pivots, prefix)
         homed = materialize(rows.withColumn("home", _nearest_pivots(chosen, 1)[0]))
         shard = F.expr(f"(position - 1) div {shard_rows:d}")
         dealt = number_rows(homed, [], ["home", "vec_id"]).withColumn("shard", shard)
@@ -150,7 +153,8 @@ class PermutationIndex:
     def calibrate(self, count: int = 10, recall: float = 0.98) -> Effort:
         """The effort that reaches `recall` against brute force for `CALIBRATION_QUERIES` rows."""
         everything = Effort(len(self.pivots.points), self.shard_rows)
-        truth = self._found(_sample(self.rows, CALIBRATION_QUERIES, seed=1), count, everything)
+        queries = bounded_sample(self.rows, F.xxhash64(F.lit(1), "vec_id"), CALIBRATION_QUERIES)
+        truth = self._found(queries, count, everything)
         needs = np.array(truth.select("probe", "candidate").collect() or [(0, 0)]) + 1
         enough = np.quantile(needs, (1 + recall) / 2, axis=0, method="higher")
         probes, candidates = enough.tolist()
@@ -199,10 +203,6 @@ def _usable(embeddings: DataFrame, dimension: int) -> DataFrame:
     return usable.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
 
 
-def _sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
-    return rows.orderBy(F.xxhash64(F.lit(seed), "vec_id"), "embedding").limit(size)
-
-
 def _nearest_pivots(pivots: Pivots, count: int) -> Column:
     @F.arrow_udf("array<int>")
     def nearest(embeddings: pa.Array) -> pa.Array:

@@ -66,7 +66,9 @@ class TokenFiles:
     spark: SparkSession
     path: str
 
-    def write(self, documents: DataFrame, vocabulary: Vocabulary, layout: Layout = Layout()) -> None:
+    def write(
+        self, documents: DataFrame, vocabulary: Vocabulary, layout: Layout = Layout()
+    ) -> None:
         """Encode and write the documents; `path` must not hold token files yet.
 
         A null or empty text is just the end id. Null ids come first, and rows with equal ids are

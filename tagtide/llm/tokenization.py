@@ -24,7 +24,7 @@ _IS_PUNCTUATION = np.isin(np.arange(256), list(b'!"#$%&()*+,-.:;=?@'))
 # A tokenizer is given single words only if it encodes these texts alike whole and word by word.
 _PROBES = [
     "It's  a Test, isn't it...\n\nYes.\nSo\twe'll pay $1,234.50 (e.g., in New York) \r\n x   y ",
-    " Café! café ́a ΟΣ 日本 　 a.b-c of the\n",
+    " Café! cafe\u0301 \u0301a ΟΣ 日本 \u3000\u00a0a.b-c of the\n",
     f"{_LETTERS} {_LETTERS[::-1]}",
     "",
 ]

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.llm import arrays
-from tagtide.llm.corpus import ids_and_texts, per_text
+from tagtide.llm.corpus import bounded_sample, ids_and_texts, per_text
 from tagtide.llm.deobfuscation import CharacterModel
 from tagtide.scratch import store
 
@@ -49,13 +49,12 @@ class ToxicityModel:
         labels and ids are ignored, and a document with several labels is toxic if any says so. Of
         rows that repeat an id one text is used. Without labels of both kinds no cue is learned.
         """
-        chosen = (
+        verdicts = (
             labels.dropna(subset=["doc_id", "toxic"])
             .groupBy("doc_id")
             .agg(F.max(F.col("toxic").cast("int") > 0).alias("toxic"))
-            .orderBy(F.xxhash64("doc_id"))
-            .limit(max_training_rows)
         )
+        chosen = bounded_sample(verdicts, F.xxhash64("doc_id"), max_training_rows)
         labelled = ids_and_texts(documents).join(F.broadcast(chosen), "doc_id")
         sample = store(
             labelled.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")),

@@ -32,8 +32,8 @@ CLASHING = (
 
 def prose(random: Random, words: int, lang: str = "aa") -> str:
     """So many random words of a language."""
-    syllables = SYLLABLES[lang]
-    return " ".join("".join(random.choices(syllables, k=random.randint(1, 4))) for _ in range(words))
+    drawn = (random.choices(SYLLABLES[lang], k=random.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -54,7 +54,7 @@ def odd_documents() -> list[tuple]:
         (32, " \t\r\n\x0b\x0c ", "bb", None, 7),
         (33, prose(random, 30_000), "aa", None, 1),
         (34, "ka" * 3000, "aa", "site1", 1),
-        (35, "ÄÖ Kari to 日本語 😀 a\0b <|endoftext|> it's  12,5%\n\nx", "aa", "", 1),
+        (35, "ÄÖ Kari\u00a0to 日本語 😀 a\0b <|endoftext|> it's  12,5%\n\nx", "aa", "", 1),
         (-36, "12 34", "cc", "site1", 1),
         (2**62, prose(random, 20, "cc"), None, "site1", 1),
         (None, prose(random, 20), "aa", "site0", 1),

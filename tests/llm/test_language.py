@@ -44,9 +44,9 @@ def test_markup_and_address_decide_only_what_the_text_leaves_open(spark):
         hidden = f"<script>{text}</script><!-- {text} --><nav>{text}</nav>"
         return f"https://{host}:80/a?b", f"<HTML {declared}>{hidden}<p>{body}&nbsp;</p></HTML>"
 
-    hosts = {"www.one.test": "aa", "alt.one.test": "zz", "www.two.test": "zz", "www.far.invalid": "zz"}
+    hosts = dict.fromkeys(["alt.one.test", "www.two.test", "www.far.invalid"], "zz")
     background = [page(host, texts[lang], f"lang={lang}") for host, lang in hosts.items()] * 30
-    background += [page("www.one.test", text, "lang=aa")] * 120
+    background += [page("www.one.test", text, "lang=aa")] * 150
     cases = {
         "the host": (page("ALT.one.test", AMBIGUOUS), "zz"),
         "the domain": (page("new.two.test", AMBIGUOUS), "zz"),

@@ -24,7 +24,7 @@ def skewed_documents():
 
 def test_the_exponent_meets_the_entropy_unless_the_repetition_limit_comes_first():
     sizes, sources = np.array([900.0, 100.0]), np.array([1.0, 2.0])
-    # At an exponent of a half the weights are 3/5, 1/5 and 1/5, and the small sources run 2.2 times.
+    # At an exponent of a half the weights are 3/5, 1/5 and 1/5, and small sources run 2.2 times.
     entropy = -(0.6 * np.log(0.6) + 0.4 * np.log(0.2)) / np.log(3)
     assert Recipe(entropy, max_epochs=9).exponent(sizes, sources) == pytest.approx(0.5)
     assert Recipe(1.0, max_epochs=2.2).exponent(sizes, sources) == pytest.approx(0.5)
@@ -50,7 +50,8 @@ def test_each_source_fills_its_quota_with_whole_passes_and_a_partial_one(spark,
         own, quota = [row for row in mixed if row.source == source], 1.5 * tokens.sum() * weight
         assert 0 <= round(quota) - sum(row.n_chars for row in own) < 9
         assert own[0].source_weight == pytest.approx(weight)
-        assert set(Counter(row.doc_id for row in own).values()) <= {quota // size, quota // size + 1}
+        uses = Counter(row.doc_id for row in own)
+        assert set(uses.values()) <= {quota // size, quota // size + 1}
         early = sum(row.n_chars for row in own if 0 <= row.position < 0.5)
         assert early == pytest.approx(quota / 2, rel=0.3)
 

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tagtide.llm import cross_polytope, families, lsh_forest, queries
+from tests.building import frame
 from tests.comparing import assert_rows
 from tests.llm.corpora import (
     EMBEDDING,
@@ -28,20 +29,25 @@ def small_blocks(monkeypatch):
     monkeypatch.setattr(families, "BLOCK_ROWS", 40)
 
 
+def grouped(ids, figures, links):
+    rows = zip(ids, figures, smallest_reachable(ids, links))
+    return [(own, figure, first, own == first) for own, figure, first in rows]
+
+
 def exact_text_groups(rows, width=3, percent=85):
     sets = [
         {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
         for words in (words_of(row[1]) for row in rows)
     ]
     ids = [row[0] for row in rows]
+    usable = [at for at in range(len(rows)) if sets[at] and ids[at] is not None]
     links = [
         (a, b)
-        for a, b in combinations([at for at in range(len(rows)) if sets[at] and ids[at] is not None], 2)
+        for a, b in combinations(usable, 2)
         if 0.7 < len(sets[a]) / len(sets[b]) < 1.5
         if 100 * (both := len(sets[a] & sets[b])) >= percent * (len(sets[a]) + len(sets[b]) - both)
     ]
-    components = smallest_reachable(ids, links)
-    return [(own, len(held), first, own == first) for own, held, first in zip(ids, sets, components)]
+    return grouped(ids, map(len, sets), links)
 
 
 def exact_vector_groups(rows):
@@ -49,9 +55,9 @@ def exact_vector_groups(rows):
     units = np.array(vectors, np.float32).astype(float)
     units /= np.linalg.norm(units, axis=1, keepdims=True)
     labels = np.array(labels, float)
-    linked = (units @ units.T >= 0.93) & (labels[:, None] == labels) & ~np.eye(len(rows), dtype=bool)
-    components = smallest_reachable(ids, zip(*np.nonzero(linked)))
-    return [(own, n, first, own == first) for own, n, first in zip(ids, linked.sum(1).tolist(), components)]
+    linked = (units @ units.T >= 0.93) & (labels[:, None] == labels)
+    np.fill_diagonal(linked, False)
+    return grouped(ids, linked.sum(axis=1).tolist(), zip(*np.nonzero(linked)))
 
 
 def edited(random, text, edits):
@@ -77,7 +83,11 @@ def test_the_threshold_is_met_exactly_and_short_texts_are_one_shingle(spark):
     assert components == [0, 0, 2, 3, 4, 4, 6, 7, 8, 9, 10, 10]
 
 
-def test_floods_chains_and_boilerplate_lose_no_link(spark, small_blocks, any_plan):
+@pytest.mark.parametrize("any_plan, cheap", [("small", 0), ("large", 99)], indirect=["any_plan"])
+def test_floods_chains_and_boilerplate_lose_no_link(
+    spark, monkeypatch, small_blocks, any_plan, cheap
+):
+    monkeypatch.setattr(families, "CHEAP_STRAY_BLOCKS", cheap)
     random = Random(3)
     original, boilerplate, chain = prose(random, 150), prose(random, 120), [prose(random, 100)]
     for _ in range(60):
@@ -91,6 +101,14 @@ def test_floods_chains_and_boilerplate_lose_no_link(spark, small_blocks, any_pla
     assert_rows(lsh_forest.near_duplicates(cluttered(spark, rows), FOREST), exact_text_groups(rows))
 
 
+def test_shared_boilerplate_alone_does_not_hold_a_family_together(spark):
+    random = Random(6)
+    boilerplate = prose(random, 200)
+    texts = [f"{boilerplate} {' '.join(f'{n}-{word}' for word in range(25))}" for n in range(100)]
+    members = frame(spark, list(enumerate([*texts, f"{texts[7]} more"])), "id long, content string")
+    assert_rows(FOREST.sharing_rare_shingles(members), [(100, 7)])
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     rows = odd_documents()
     long_text = rows[33][1]

@@ -22,7 +22,9 @@ from tests.building import frame
 from tests.comparing import assert_rows
 from tests.llm.corpora import DOCUMENT, cluttered, prose
 
-FRAGMENTS = [*" \n\t\r.,!'-1aBé×İΣ日😀́  　\x1c\x85", " the", "'s", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r.,!'-1aBé×İΣ日😀\u0301\u00a0\u2003\u3000\x1c\x85"]
+FRAGMENTS += [" the", "'s", "<|endoftext|>"]
+TEXTS = st.none() | st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 
 
 @cache
@@ -69,13 +71,13 @@ def packed_bins(histogram, capacity):
         for place in pack_histogram(histogram, capacity)
         for turn in range(place.bins * place.each)
     }
-    assert set(items) == {(length, item) for length in histogram for item in range(histogram[length])}
+    assert set(items) == {(length, n) for length, total in histogram.items() for n in range(total)}
     return bins_used(items.values(), capacity)
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k", "word_bpe_49k"])
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.none() | st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
+@given(st.lists(TEXTS, min_size=1))
 def test_encoding_word_by_word_equals_encoding_whole_texts(name, texts):
     assert_encodes_like_whole_texts(vocabulary_of(name), texts)
 
@@ -138,7 +140,8 @@ def test_packed_sequences_hold_every_piece_once(spark, any_documents, any_plan):
 
 
 def test_the_sample_corpus_is_packed_as_tightly_as_can_be(spark, sample_data):
-    vocabulary, rows = vocabulary_of("word_bpe_49k", 0), queries.packed_sequences(spark, sample_data)
+    vocabulary = vocabulary_of("word_bpe_49k", 0)
+    rows = queries.packed_sequences(spark, sample_data)
     expected = [
         (row["doc_id"], start // 2048, start, len(piece), zlib.crc32(as_bytes(piece)))
         for row in pq.read_table(f"{sample_data}/documents.parquet").to_pylist()

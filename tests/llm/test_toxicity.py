@@ -34,7 +34,7 @@ def model(spark):
     texts = [prose(random, random.randint(5, 200)) for _ in range(600)]
     texts[:90] = [f"{text} {random.choice(INSULTS)}." for text in texts[:90]]
     texts[90:105] = [f"weasel harmless {texts[90]}"] * 15
-    labels = [(number, int(number < 105)) for number in range(600)] + [(None, 1), (200, None), (0, 0)]
+    labels = [(n, int(n < 105)) for n in range(600)] + [(None, 1), (200, None), (0, 0)]
     return ToxicityModel.fit(cluttered(spark, list(enumerate(texts))), frame(spark, labels, LABEL))
 
 
@@ -79,7 +79,7 @@ def test_a_score_does_not_depend_on_the_other_texts_of_its_batch(model, texts):
 
 def test_one_disguised_insult_at_the_end_of_a_long_text_is_found(spark, model, any_documents):
     long_text = prose(Random(2), 20_000)
-    planted = [(100, f"{long_text} {each}") for each, plain in DISGUISES.items() if plain in INSULTS]
+    planted = [(100, f"{long_text} {each}") for each in DISGUISES if DISGUISES[each] in INSULTS]
     documents = cluttered(spark, any_documents + planted)
     kept = drop_toxic(documents, model)
     assert kept.columns == documents.columns

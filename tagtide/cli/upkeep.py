@@ -43,7 +43,7 @@ def backfill(call: Invocation) -> None:
 
 
 def retract(call: Invocation) -> None:
-    """Take a data folder's coordinated posts out of the result tables, and publish the corrections."""
+    """Take a data folder's coordinated posts out of the result tables, and announce it."""
     ledger = call.work.table("retractions", RETRACTIONS)
     retract_coordinated_posts(call.data.tweets(), call.totals, ledger, call.options.min_accounts)
 

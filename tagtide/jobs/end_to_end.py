@@ -40,6 +40,6 @@ def run_end_to_end(
     if follow_for:
         stream(replace(settings, drain=False), follow_for)
     stream(replace(settings, drain=True))
-    counted = counts.table.read_for_reuse()
-    run_batch_job(counted, f"{output}/batch")
-    return run_comparison(counted, summaries.table.read(), f"{output}/batch", f"{output}/comparison")
+    counted, batch_output = counts.table.read_for_reuse(), f"{output}/batch"
+    run_batch_job(counted, batch_output)
+    return run_comparison(counted, summaries.table.read(), batch_output, f"{output}/comparison")

@@ -97,12 +97,11 @@ class Totals:
             leaders = summaries.select("window_start", "most_popular_hashtag")
             contenders = as_lookup(changes.rows.select(*KEY).union(leaders), changes)
             counts = counts.join(contenders, KEY, "semi")
-        stored = counts.selectExpr(*KEY, "count AS before", "timestamp AS last_arrival").unionByName(
-            summaries.selectExpr(
-                "window_start", "total_tweets AS before", "unique_hashtags AS hashtags"
-            ),
-            allowMissingColumns=True,
+        mentions = counts.selectExpr(*KEY, "count AS before", "timestamp AS last_arrival")
+        tweets = summaries.selectExpr(
+            "window_start", "total_tweets AS before", "unique_hashtags AS hashtags"
         )
+        stored = mentions.unionByName(tweets, allowMissingColumns=True)
         return changes.rows.unionByName(stored, allowMissingColumns=True)
 
 

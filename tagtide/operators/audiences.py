@@ -82,7 +82,7 @@ def _own_share(threshold: Fraction) -> Fraction:
 
 
 def _ordered_members(members: Stored, min_accounts: int) -> DataFrame:
-    """Each member with the `rest` that follow it, and its audience's `size` and `broad` accounts."""
+    """Each member with the `rest` after it, and its audience's `size` and `broad` accounts."""
     breadth = members.rows.groupBy("user_id").agg(F.count("*").alias("breadth"))
     weighed = materialize(members.rows.join(as_lookup(breadth, members), "user_id"))
     sizes = weighed.groupBy("hashtag").agg(
@@ -138,7 +138,9 @@ def _sharing_selective_accounts(members: DataFrame, threshold: Fraction) -> Data
     )
 
 
-def _sharing_broad_accounts(members: DataFrame, threshold: Fraction, min_accounts: int) -> DataFrame:
+def _sharing_broad_accounts(
+    members: DataFrame, threshold: Fraction, min_accounts: int
+) -> DataFrame:
     """The pairs that may qualify although all the accounts that they share are broad.
 
     Accounts are hashed into lots, more of them for larger audiences. Among the first 2 * lots + 1

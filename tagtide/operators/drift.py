@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, NumericType, StructType
+from pyspark.sql.types import ArrayType, DataType, NumericType, StructField, StructType
 
 from tagtide.operators.messages import decode
 
@@ -30,14 +30,7 @@ def member_types(records: DataFrame, schema: StructType) -> DataFrame:
     row of its own. Null fits any type.
     """
     members = F.from_json(F.col("value").cast("string"), "map<string, variant>")
-    fits = (
-        F.when(
-            F.col("member") == field.name,
-            (F.col("json_type") == "null")
-            | ((F.col("json_type") == _declared_type(field.dataType)) & F.col(field.name).isNotNull()),
-        )
-        for field in schema
-    )
+    fits = (F.when(F.col("member") == field.name, _is_kept(field)) for field in schema)
     kind = [F.to_date("arrived_at").alias("arrival_date"), "member", "json_type"]
     counted = (
         decode(records, schema)
@@ -55,6 +48,11 @@ def member_types(records: DataFrame, schema: StructType) -> DataFrame:
     return counted.select(*counted.drop("is_expected").columns, "is_expected")
 
 
+def _is_kept(field: StructField) -> Column:
+    has_type = F.col("json_type") == _declared_type(field.dataType)
+    return (F.col("json_type") == "null") | (has_type & F.col(field.name).isNotNull())
+
+
 def _json_type() -> Column:
     matches = (
         F.when(F.col("spark_type").startswith(start), name) for start, name in _JSON_TYPES.items()

@@ -49,7 +49,7 @@ def _strongest_first() -> list[Column]:
 
 
 def hashtag_trends(counts: DataFrame) -> DataFrame:
-    """Each hashtag's greatest count per window, its `records` and its place there, in time order."""
+    """Each hashtag's greatest count per window, with `records` and its place, in time order."""
     trends = sort_and_number(_peak_counts(counts), ["window_start"], _strongest_first())
     return trends.withColumn("position", F.col("position").cast("int"))
 

@@ -179,8 +179,9 @@ class JdbcTable:
 
     def read_windows(self, starts: Sequence[str]) -> DataFrame:
         """The rows of some windows, which the database looks up by its key."""
-        column, connections = self.database.dialect.quote("window_start"), self.database.max_connections
-        shares = (starts[first::connections] for first in range(min(connections, len(starts))))
+        column = self.database.dialect.quote("window_start")
+        connections = min(self.database.max_connections, len(starts))
+        shares = (starts[first::connections] for first in range(connections))
         predicates = [f"{column} IN ({', '.join(map(repr, share))})" for share in shares]
         return self.layout.conform(self._query(self.name, predicates))
 
@@ -199,8 +200,8 @@ class JdbcTable:
         statements = database.dialect.upsert(self.name, staging, layout)
         if layout.deleted_at_zero:
             time, measure = map(database.dialect.quote, (layout.key[0], layout.deleted_at_zero))
-            times = f"SELECT {time} FROM {staging} WHERE {measure} = 0"
-            statements.append(f"DELETE FROM {self.name} WHERE {measure} = 0 AND {time} IN ({times})")
+            staged = f"{time} IN (SELECT {time} FROM {staging} WHERE {measure} = 0)"
+            statements.append(f"DELETE FROM {self.name} WHERE {measure} = 0 AND {staged}")
         try:
             storable = self._storable(layout.conform(rows))
             storable.write.jdbc(database.url, staging, properties=database.spark_options())
@@ -231,7 +232,7 @@ class JdbcTable:
         )
 
     def _key_ranges(self) -> list[str] | None:
-        """Conditions that split the table evenly by hours, even when a few times lie decades away."""
+        """Conditions that split the table evenly by hours, even if a few times lie decades away."""
         quote = self.database.dialect.quote
         time = quote(self.layout.key[0])
         histogram = self._query(

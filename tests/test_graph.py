@@ -117,13 +117,13 @@ def test_communities_of_the_hashtag_network(spark, any_data, sample_data):
         assert strength == sum(neighbours[hashtag].values())
         assert (community, size) == (min(members[community]), len(members[community]))
         assert component[hashtag] == component[community]
-    community, total = {row.hashtag: row.community for row in rows}, sum(row.strength for row in rows)
+    community = {row.hashtag: row.community for row in rows}
     strengths, between = Counter(), Counter()
     for row in rows:
         strengths[row.community] += row.strength
     for a, b, weight in links:
         between[frozenset((community[a], community[b]))] += weight
     for (a, b), weight in ((pair, weight) for pair, weight in between.items() if len(pair) == 2):
-        assert weight * total <= strengths[a] * strengths[b], "merging these would still gain"
+        assert weight * strengths.total() <= strengths[a] * strengths[b], "merging would gain"
     if any_data == sample_data:
         assert modularity({row.hashtag: row.community for row in rows}, links) > 0.75

@@ -64,9 +64,10 @@ def test_a_ring_that_uses_every_hashtag_does_not_pair_them_all_up(spark):
 def test_audiences_of_a_few_busy_accounts_give_few_candidates(spark):
     random = Random(5)
     held = [set(random.sample(range(40), 5)) for _ in range(3000)]
-    rows = [(f"{tag:04}", str(account)) for tag, accounts in enumerate(held) for account in accounts]
+    rows = [(f"{tag:04}", str(user)) for tag, users in enumerate(held) for user in users]
     members = store(frame(spark, rows, "hashtag string, user_id string"))
-    found = {(int(a), int(b)) for a, b, *_ in audiences.candidate_pairs(members, Fraction(1, 2), 5).collect()}
+    candidates = audiences.candidate_pairs(members, Fraction(1, 2), 5).collect()
+    found = {(int(row.hashtag_a), int(row.hashtag_b)) for row in candidates}
     assert {(a, b) for a, b in combinations(range(3000), 2) if len(held[a] & held[b]) >= 4} <= found
     # Two million pairs share an account.
     assert len(found) < 20_000
@@ -153,7 +154,7 @@ def test_a_story_is_followed_through_merging_growing_splitting_and_fading(spark)
 
 def test_bursts_in_the_first_hours_of_an_archive_are_found(spark, tmp_path):
     tweets = [
-        {"record_id": 50 * hour + n, "arrived_at": time, "timestamp": written(time), "hashtags": [*tags]}
+        (50 * hour + n, time, "ann", written(time), None, [*tags])
         for hour, tags in enumerate(["ab", "cd", "ef"])
         for n in range(50)
         for time in [at(60 * hour + n + 0.05)]

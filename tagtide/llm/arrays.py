@@ -133,6 +133,8 @@ def text_chunks(
         cuts = run_bounds(run_starts(starts // chunk_bytes))
         for first, end in zip(cuts[:-1], cuts[1:]):
             yield batch.slice(first, end - first)
+    # Workers outlive their tasks, and Arrow would keep freed memory that NumPy cannot reuse.
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> Words:

@@ -25,8 +25,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tagtide.llm import arrays
-from tagtide.llm.corpus import per_text
-from tagtide.shipping import ship_library
+from tagtide.llm.corpus import per_text, prepare_workers
 
 ORDERS = (1, 3, 5)
 PREDICTORS = len(ORDERS) + 1
@@ -194,7 +193,7 @@ class ContextMixingModel:
         mixer's starting weights come from a sample: whole texts, chosen by their hash, of about
         `mixer_sample_bytes` together. Without any text, every byte costs eight bits.
         """
-        ship_library(documents.sparkSession)
+        prepare_workers(documents.sparkSession)
         texts = documents.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
         size = F.octet_length("text") + 1
         total = texts.agg(F.sum(size)).first()[0] or 1

@@ -13,6 +13,19 @@ from pyspark.sql import functions as F
 from tagtide.llm.arrays import text_chunks
 from tagtide.shipping import ship_library
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_COUNTING_CHUNK_BYTES = 2**18
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Give the Python workers this package and, unless the session says otherwise, small batches.
+
+    A batch of Spark's default size is held several times over, outside the executor's heap.
+    """
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 8 * 2**20)
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table `<name>.parquet` of a corpus folder."""
@@ -54,7 +67,7 @@ def per_text(
 
     `function` is broadcast with the model that it is bound to, which must have a bounded size.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(function)
 
     @F.arrow_udf(result_type)
@@ -76,13 +89,13 @@ def count_cells(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(math.prod(shape), np.int64)
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, _COUNTING_CHUNK_BYTES):
             for named in cells(chunk):
                 np.add.at(counts, named, 1)
         filled = np.flatnonzero(counts)
         yield pa.record_batch({"cell": filled, "count": counts[filled]})
 
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     partial = rows.mapInArrow(count, "cell long, count long")
     totals = partial.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
     table = np.zeros(shape, np.int64)

@@ -18,11 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.llm import arrays
+from tagtide.llm.corpus import prepare_workers
 from tagtide.llm.families import Comparison, duplicate_groups
 from tagtide.llm.neighbours import Neighbourhood, sketch_tolerance
 from tagtide.llm.vectors import is_usable, usual_dimension
 from tagtide.scratch import materialize
-from tagtide.shipping import ship_library
 
 SKETCH_BITS = 512
 # A bucket with more entries is not screened by sketches but verified as a whole, in blocks.
@@ -123,7 +123,7 @@ def near_duplicate_vectors(
     """
     if not 0 < threshold < 1:
         raise ValueError("the threshold must lie between 0 and 1")
-    ship_library(embeddings.sparkSession)
+    prepare_workers(embeddings.sparkSession)
     rows = embeddings.select(
         F.col("vec_id").cast("long"),
         "embedding",

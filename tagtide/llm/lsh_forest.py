@@ -19,11 +19,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.llm import arrays
-from tagtide.llm.corpus import document_key, per_text
+from tagtide.llm.corpus import document_key, per_text, prepare_workers
 from tagtide.llm.families import Comparison, duplicate_groups
 from tagtide.llm.neighbours import Neighbourhood, sketch_tolerance
 from tagtide.scratch import as_lookup, materialize, store
-from tagtide.shipping import ship_library
 
 _SHINGLES_PER_PRODUCT = 4096
 
@@ -172,7 +171,7 @@ def drop_near_duplicates(documents: DataFrame, forest: Forest = Forest()) -> Dat
 
 
 def _groups(documents: DataFrame, forest: Forest) -> DataFrame:
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     texts = documents.select(document_key(), F.col("text").cast("string"))
 
     def propose(items: DataFrame) -> DataFrame:

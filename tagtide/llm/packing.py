@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 
 from tagtide.llm.arrays import bounds_of, owners, ragged_binary, text_chunks
 from tagtide.llm.configurations import Placement, pack_histogram
-from tagtide.llm.corpus import ids_and_texts
+from tagtide.llm.corpus import ids_and_texts, prepare_workers
 from tagtide.llm.tokenization import CHUNK_BYTES, Vocabulary
 from tagtide.operators.ranking import number_rows
 from tagtide.scratch import as_lookup, materialize
-from tagtide.shipping import ship_library
 
 CAPACITY = 2048
 
@@ -48,7 +47,7 @@ def cut_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int = CAP
                 }
             )
 
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     schema = "doc_id long, piece int, start long, length long, ids binary"
     return ids_and_texts(documents).mapInArrow(cut, schema)
 

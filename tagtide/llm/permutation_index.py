@@ -20,12 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.llm import arrays
-from tagtide.llm.corpus import bounded_sample
+from tagtide.llm.corpus import bounded_sample, prepare_workers
 from tagtide.llm.vectors import is_usable, usual_dimension
 from tagtide.operators.ranking import number_rows, top_per_group
 from tagtide.scratch import as_lookup, materialize, store
 from tagtide.session import shuffle_partitions
-from tagtide.shipping import ship_library
 
 QUERIES_PER_BLOCK = 256
 CALIBRATION_QUERIES = 300
@@ -50,7 +49,7 @@ class Effort(NamedTuple):
 
 @dataclass(frozen=True)
 class Pivots:
-    """Reference `points`, of which the nearest `prefix` represent a vector."""
+    """Fixed `points`, of which the nearest `prefix` represent a vector."""
 
     points: np.ndarray
     prefix: int
@@ -138,7 +137,7 @@ class PermutationIndex:
         A row takes no part if its id is null, or if its vector is null, empty, zero, of another
         length than most, or has a null or non-finite component. Repeated rows are all indexed.
         """
-        ship_library(embeddings.sparkSession)
+        prepare_workers(embeddings.sparkSession)
         dimension = usual_dimension(embeddings)
         rows = _usable(embeddings, dimension)
         drawn = bounded_sample(rows, F.xxhash64("vec_id"), 4 * pivots).collect()

@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagtide.llm.corpus import prepare_workers
 from tagtide.operators.ranking import number_rows
-from tagtide.shipping import ship_library
 
 # The multiplier of the published algorithm's linear congruential generator.
 _MULTIPLIER = np.uint64(2862933555777941757)
@@ -41,7 +41,7 @@ def shard_of(key: Column | str, shards: int) -> Column:
     def jump(hashes: pa.Array) -> pa.Array:
         return pa.array(jump_hash(hashes.to_numpy(), shards))
 
-    ship_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
     return jump(F.xxhash64(key))
 
 

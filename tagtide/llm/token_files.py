@@ -19,10 +19,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagtide.llm.arrays import ragged_lists, text_chunks
-from tagtide.llm.corpus import ids_and_texts
+from tagtide.llm.corpus import ids_and_texts, prepare_workers
 from tagtide.llm.tokenization import CHUNK_BYTES, Vocabulary
 from tagtide.session import shuffle_partitions
-from tagtide.shipping import ship_library
 
 _TOKENS = "doc_id long, n_tokens long, ids array<int>"
 _INDEX = "file string, start long, end long"
@@ -83,7 +82,7 @@ class TokenFiles:
                 columns = [chunk["doc_id"], np.diff(bounds), ragged_lists(ids, bounds)]
                 yield pa.record_batch(columns, ["doc_id", "n_tokens", "ids"])
 
-        ship_library(self.spark)
+        prepare_workers(self.spark)
         in_order = (
             ids_and_texts(documents)
             .repartitionByRange(shuffle_partitions(self.spark), "doc_id", F.xxhash64("text"))

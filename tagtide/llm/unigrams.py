@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tagtide.llm import arrays
+from tagtide.llm.corpus import prepare_workers
 from tagtide.scratch import materialize
-from tagtide.shipping import ship_library
 
 FREQUENT_WORDS = 2**19
 
@@ -35,7 +35,7 @@ def word_counts(documents: DataFrame) -> DataFrame:
             counts = np.bincount(tokens.codes, minlength=len(tokens.vocabulary))
             yield pa.record_batch({"word": tokens.vocabulary, "count": counts})
 
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     partial = documents.select("text").mapInArrow(count, "word string, count long")
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tagtide.llm import arrays
 from tagtide.llm.corpus import count_cells, per_text
+from tagtide.operators.messages import computed_once
 from tagtide.scratch import as_lookup, store
 
 UNDETERMINED = "und"
@@ -148,7 +149,7 @@ def identify_languages(
         .withField("language", F.when(has_letters, language).otherwise(UNDETERMINED))
         .withField("confidence", F.when(has_letters, best).otherwise(0.0))
     )
-    return fused.select(identified.alias("row")).select("row.*")
+    return computed_once(fused, "row", identified).select("row.*")
 
 
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

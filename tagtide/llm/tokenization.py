@@ -45,7 +45,8 @@ class Vocabulary:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The 32-bit ids of the texts, each followed by `end_id`, and their bounds.
 
-        No other special tokens are added. A null text counts as empty.
+        No other special tokens are added, though one that a text spells out gets its id. A null
+        text counts as empty.
         """
         ids, bounds = _encoder(self.definition).encode(texts)
         return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))

@@ -49,12 +49,12 @@ class ToxicityModel:
         labels and ids are ignored, and a document with several labels is toxic if any says so. Of
         rows that repeat an id one text is used. Without labels of both kinds no cue is learned.
         """
-        verdicts = (
+        known = (
             labels.dropna(subset=["doc_id", "toxic"])
             .groupBy("doc_id")
             .agg(F.max(F.col("toxic").cast("int") > 0).alias("toxic"))
         )
-        chosen = bounded_sample(verdicts, F.xxhash64("doc_id"), max_training_rows)
+        chosen = bounded_sample(known, F.xxhash64("doc_id"), max_training_rows)
         labelled = ids_and_texts(documents).join(F.broadcast(chosen), "doc_id")
         sample = store(
             labelled.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")),
@@ -68,7 +68,8 @@ class ToxicityModel:
         toxic, held = np.array(sightings["toxic"], bool), sightings["cues"].combine_chunks()
         text, cue = held.value_parent_indices().to_numpy(), held.flatten().to_numpy()
         in_toxic, in_clean = candidates["toxic"].to_numpy(), candidates["clean"].to_numpy()
-        accepted = _independent(text[toxic[text]], cue[toxic[text]], in_clean, base_rate, bar)
+        in_toxic_texts = _distinct(text[toxic[text]], cue[toxic[text]])
+        accepted = _independent(*in_toxic_texts, in_clean, base_rate, bar)
         shares = (in_toxic + base_rate) / (in_toxic + in_clean + 1) * accepted
         features = _features(text, shares[cue], sightings["words"].to_numpy())
         lexicon = dict(zip(candidates["cue"].filter(accepted).to_pylist(), shares[accepted]))
@@ -106,19 +107,25 @@ def _cue_spellings(vocabulary: pa.Array) -> Iterator[pa.Array]:
         yield pc.utf8_slice_codeunits(longer, 0, length)
 
 
+def _distinct(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of two columns of positions, in order."""
+    pairs = np.sort(first.astype(np.int64) << 32 | second)
+    return np.divmod(pairs[arrays.run_starts(pairs)], 2**32)
+
+
 def _holders(words: arrays.Words, cue_of_word: pa.Array) -> np.ndarray:
-    """Distinct pairs of a text and a cue of its words, each packed into one integer."""
+    """The text and the cue of each distinct word of a text that has a cue."""
     cue_of_word = cue_of_word.fill_null(-1).to_numpy()
     at = np.flatnonzero((cue_of_word >= 0)[words.codes])
-    text = np.searchsorted(words.bounds, at, "right") - 1
-    pairs = np.sort(text << 32 | cue_of_word[words.codes[at]])
-    return pairs[arrays.run_starts(pairs)]
+    text, word = _distinct(np.searchsorted(words.bounds, at, "right") - 1, words.codes[at])
+    return np.stack([text, cue_of_word[word]])
 
 
-def _held_cues(words: arrays.Words, cues: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Which text holds which of the `cues`, by their positions."""
-    found = [_holders(words, pc.index_in(each, cues)) for each in _cue_spellings(words.vocabulary)]
-    return np.divmod(np.sort(np.concatenate(found)), 2**32)
+def _held_cues(words: arrays.Words, cues: pa.Array) -> np.ndarray:
+    """Which text holds which of the `cues`, by text, and once for each word that has it."""
+    spellings = _cue_spellings(words.vocabulary)
+    found = np.hstack([_holders(words, pc.index_in(each, cues)) for each in spellings])
+    return found[:, np.lexsort(found[::-1])]
 
 
 def _candidate_cues(
@@ -132,7 +139,7 @@ def _candidate_cues(
             is_toxic = np.array(chunk["toxic"], bool)
             for spellings in _cue_spellings(words.vocabulary):
                 cues = spellings.dictionary_encode()
-                text, cue = np.divmod(_holders(words, cues.indices), 2**32)
+                text, cue = _distinct(*_holders(words, cues.indices))
                 counts = np.bincount(2 * cue + is_toxic[text], minlength=2 * len(cues.dictionary))
                 columns = {"cue": cues.dictionary, "toxic": counts[1::2], "clean": counts[::2]}
                 yield pa.record_batch(columns)

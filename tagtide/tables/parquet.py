@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tagtide.folders import Folder
-from tagtide.schemas import LONG
+from tagtide.schemas import LONG, TIME
 from tagtide.scratch import materialize
 from tagtide.tables.layouts import Layout, WriteId
 
@@ -183,11 +183,14 @@ class ParquetTable:
             return self._by_key(self._scan(parts))
         holders = Counter(date for part in parts for date in manifest.dates[part])
         contested = {date for date, count in holders.items() if count > 1}
-        is_contested = F.array_contains(F.lit([*contested]).cast("array<int>"), self._date())
+        if not contested:
+            return self.layout.conform(self._scan(parts))
+        is_contested = self._date().isin(contested)
         rivals = self._scan([part for part in parts if contested & set(manifest.dates[part])])
         others = self._scan([part for part in parts if set(manifest.dates[part]) - contested])
         untouched = self.layout.conform(others.where(~is_contested))
-        return untouched.union(self._by_key(rivals.where(is_contested)))
+        in_range = self._between(min(contested), max(contested) + 1)
+        return untouched.union(self._by_key(rivals.where(in_range & is_contested)))
 
     def _scan(self, parts: list[str]) -> DataFrame:
         stored = StructType([*self.layout.schema, StructField(_VERSION, LONG)])
@@ -201,6 +204,12 @@ class ParquetTable:
         merged = layout.merge(rows.drop(_VERSION)) if layout.merge else _last_wins(rows, layout)
         return layout.conform(merged)
 
+    def _between(self, first_day: int, end_day: int) -> Column:
+        """A condition that the scan can use to skip the row groups of other dates."""
+        time = F.col(self.layout.dated_by)
+        first, end = (F.date_from_unix_date(F.lit(day)).cast(TIME) for day in (first_day, end_day))
+        return time.isNull() | ((time >= first) & (time < end))
+
     def _date(self) -> Column:
         """A row's day since 1970. Rows without a time go with day 0."""
         return F.coalesce(F.unix_date(F.to_date(self.layout.dated_by)), F.lit(0))

@@ -24,7 +24,7 @@ from tagtide.llm.corpus import document_key, in_fold, read_table
 from tagtide.llm.permutation_index import PermutationIndex
 from tagtide.llm.token_files import TokenFiles
 from tagtide.llm.tokenization import Vocabulary
-from tagtide.scratch import new_work_folder
+from tagtide.scratch import materialize, new_work_folder
 
 SHARDS = 16
 
@@ -114,7 +114,7 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.crc32(text).alias("text_crc32"),
         F.lit("key").alias("law"),
     )
-    placed = sharding.assign_shards(described, SHARDS)
+    placed = sharding.assign_shards(materialize(described), SHARDS)
     return placed.withColumn("grown_shard", sharding.shard_of("doc_id", SHARDS + 1))
 
 

@@ -42,19 +42,18 @@ class Neighbourhood:
         """`source` and `target` ids that connect all candidates: at most one link per entry."""
         in_order = entries.select("label", "id", "sketch").orderBy("label", "id")
         found = materialize(self._scanned(in_order))
-        # The ends of the ranges, a fixed number of entries for each, are scanned once more together.
+        # The ends of the ranges, a few entries of each, are scanned once more together.
         seams = found.where(F.col("root").isNull()).drop("root").repartition(1)
         across = self._scanned(seams.sortWithinPartitions("label", "id"))
         links = found.union(across).where(F.col("id") != F.col("root"))
-        return links.select(F.least("id", "root"), F.greatest("id", "root")).distinct().toDF(
-            "source", "target"
-        )
+        ends = links.select(F.least("id", "root"), F.greatest("id", "root"))
+        return ends.toDF("source", "target").distinct()
 
     def _scanned(self, entries: DataFrame) -> DataFrame:
         return entries.mapInArrow(self._scan, "label binary, id long, sketch binary, root long")
 
     def _scan(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The links of one range, then its first and last entries with a null `root`."""
+        """The links of one range, then with a null `root` the ends of its outer regions."""
         head, tail, seen = [], [], 0
         for batch in batches:
             if seen < self.span:
@@ -63,9 +62,12 @@ class Neighbourhood:
             stretch = pa.concat_batches([*tail, batch])
             tail = [stretch[-self.span :]]
             yield self._links(stretch)
-        beyond_head = [end[self.span - seen :] for end in tail if seen > self.span]
-        for end in head + beyond_head:
-            yield end.append_column("root", pa.nulls(len(end), pa.int64()))
+        if head:
+            beyond_head = [end[self.span - seen :] for end in tail if seen > self.span]
+            ends = pa.concat_batches(head + beyond_head)
+            region = np.cumsum(np.roll(self.reach(ends["label"])[0] == 0, 1))
+            ends = ends.filter((region == region[0]) | (region == region[-1]))
+            yield ends.append_column("root", pa.nulls(len(ends), pa.int64()))
 
     def _links(self, stretch: pa.RecordBatch) -> pa.RecordBatch:
         sketches = binary_matrix(stretch["sketch"], np.uint64)

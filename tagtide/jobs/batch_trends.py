@@ -5,7 +5,7 @@ from __future__ import annotations
 import time
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagtide.jobs.runs import latest_run, new_run, read_document
@@ -82,6 +82,8 @@ def saved_overview(spark: SparkSession, output: str) -> DataFrame | None:
         return rows.withColumnsRenamed({records: "records", max_count: "max_count"})
 
     top = table("top_hashtags", "windows_appeared", "max_count")
+    trends = table("first_trends", "records", "count")
+    across_windows = F.row_number().over(Window.orderBy("window_start", "position"))
     sections = {
         "total": read_document(spark, run.child(_RESULTS_FILE), BATCH_RESULTS).select(
             F.lit(1).alias("position"),
@@ -90,7 +92,7 @@ def saved_overview(spark: SparkSession, output: str) -> DataFrame | None:
         ),
         "top_hashtags": top,
         "active_windows": table("active_windows", "unique_hashtags", "max_hashtag_count"),
-        "hashtag_trends": table("first_trends", "records", "count"),
+        "hashtag_trends": trends.withColumn("position", across_windows),
     }
     named = (rows.withColumn("section", F.lit(name)) for name, rows in sections.items())
     overview = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)

@@ -42,7 +42,8 @@ _GATES = 2 * 4 ** (PREDICTORS - 1)
 _MAP_STEPS = 16
 _STRIPES = 256
 _SEGMENT_BYTES = 128
-_SEGMENTS_AT_ONCE = 32
+# Work is done in portions that fit into a core's cache.
+_SEGMENTS_AT_ONCE = 24
 _EVENTS_AT_ONCE = 4096
 # The units in which a text's own weights get the log odds of each predictor and of the mixer.
 _UNITS = np.array([1 / 16] * PREDICTORS + [1 / 7], np.float32)
@@ -131,12 +132,14 @@ class Predictors:
     def vote(self, events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Log odds in sixteenths by predictor, event, half and bit; and the gate of each half."""
         cells = _cells(events, self.slots.shape[1].bit_length() - 1)
-        slots, halves = cells & ~15, cells[0] & 15
-        nodes, signs = _NODES.take(halves, axis=0), _SIGNS.take(halves, axis=0)
-        gates = np.arange(2)
-        for acquaintance in self.slots.take(slots[1:]):
+        slots, halves = self.slots.reshape(-1, 16).take(cells >> 4, axis=0), cells[0].ravel() & 15
+        nodes = _NODES.take(halves, axis=0).ravel() + (np.arange(4 * len(halves)) >> 2 << 4)
+        votes = slots.reshape(PREDICTORS, -1).take(nodes, axis=1)
+        votes *= _SIGNS.take(halves, axis=0).ravel()
+        gates = np.tile([0, 1], (len(events), 1))
+        for acquaintance in slots[1:, ..., 0]:
             gates = 4 * gates + acquaintance
-        return self.slots.take(np.repeat(slots[..., None], 4, axis=3) + nodes) * signs, gates
+        return votes.reshape(*cells.shape, 4), gates
 
 
 @dataclass(frozen=True)
@@ -225,7 +228,8 @@ class ContextMixingModel:
                 surprise = 1 + odds_against
                 np.add.at(costs, text, np.log2(surprise).sum(axis=(1, 2)))
                 np.add.at(slopes, text, (votes @ (odds_against / surprise).mT)[..., 0])
-            weights += np.clip(0.1 * _UNITS * slopes / (_SEGMENT_BYTES * 2**stage + 512), -0.1, 0.1)
+            steps = 0.1 * _UNITS * slopes / (_SEGMENT_BYTES * 2**stage + 512)
+            weights[:, :PREDICTORS] += steps[:, :PREDICTORS].clip(-0.1, 0.1)
         return pa.array(costs)
 
     def _inputs(self, events: np.ndarray) -> np.ndarray:

@@ -19,7 +19,7 @@ from tagtide.functions.text import or_empty
 from tagtide.operators.ranking import top_per_group
 from tagtide.operators.tweets import mentions, worded_tweets
 from tagtide.schemas import schema_of
-from tagtide.scratch import Stored, materialize, store
+from tagtide.scratch import Stored, as_lookup, materialize, store
 from tagtide.session import shuffle_partitions
 
 HASHTAG_TOPIC = (
@@ -27,7 +27,7 @@ HASHTAG_TOPIC = (
     " word_uses long"
 )
 
-_BUCKETS = 2**14
+_BUCKETS = 2**15
 # Words in a greater share of the tweets than this are stop words.
 _MAX_WORD_SHARE = 0.03
 _MIN_WORD_TWEETS = 3
@@ -74,10 +74,11 @@ def describe_hashtags(
     shares = model.transform(pooled.rows).select(
         "hashtag", "tweets", "word_uses", F.posexplode(mixture).alias("topic", "share")
     )
+    ranked = top_per_group(shares, ["hashtag"], [F.desc("share"), "topic"], topics)
+    main = store(ranked.where((F.col("position") == 1) | (F.col("share") >= _MIN_TOPIC_SHARE)))
+    names = _typical_words(model, vocabulary, worded, main)
     return (
-        top_per_group(shares, ["hashtag"], [F.desc("share"), "topic"], topics)
-        .where((F.col("position") == 1) | (F.col("share") >= _MIN_TOPIC_SHARE))
-        .join(F.broadcast(_typical_words(model, vocabulary.rows)), "topic", "left")
+        main.rows.join(F.broadcast(names), "topic", "left")
         .withColumn("words", or_empty(F.col("words")))
         .select("hashtag", "tweets", "position", "topic", "share", "words", "word_uses")
     )
@@ -134,15 +135,23 @@ def _sparse_vector(cells: str, size: int) -> Column:
     return F.from_json(as_json, schema_of(vector=VectorUDT()))["vector"]
 
 
-def _typical_words(model: LDAModel, vocabulary: DataFrame) -> DataFrame:
-    """Each topic's heaviest buckets, named by the most frequent telling word in each."""
-    precedence = F.struct("is_telling", "count", "word")
-    names = vocabulary.groupBy("index").agg(F.max_by("word", precedence).alias("word"))
+def _typical_words(
+    model: LDAModel, vocabulary: Stored, worded: DataFrame, shares: Stored
+) -> DataFrame:
+    """Each topic's heaviest buckets, each named by the word in it that the topic uses most."""
+    buckets = model.describeTopics(_TYPICAL_WORDS).select(
+        "topic", F.posexplode("termIndices").alias("place", "index")
+    )
+    candidates = as_lookup(vocabulary.rows.join(F.broadcast(buckets), "index"), vocabulary)
     in_order = F.sort_array(F.collect_list(F.struct("place", "word")))
+    uses = worded.select("hashtags", F.explode("words").alias("word"))
     return (
-        model.describeTopics(_TYPICAL_WORDS)
-        .select("topic", F.posexplode("termIndices").alias("place", "index"))
-        .join(names, "index")
+        mentions(uses.join(candidates, "word"))
+        .join(shares.lookup, ["hashtag", "topic"], "left")
+        .groupBy("topic", "place", "word", "is_telling")
+        .agg(F.round(F.sum("share"), 6).alias("uses"))
+        .groupBy("topic", "place")
+        .agg(F.max_by("word", F.struct("is_telling", "uses", "word")).alias("word"))
         .groupBy("topic")
         .agg(in_order["word"].alias("words"))
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import time
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagtide.jobs.runs import latest_run, new_run, read_document
@@ -39,39 +39,46 @@ def run_batch_job(counts: DataFrame, output: str) -> DataFrame:
     """
     spark = counts.sparkSession
     run = new_run(spark, output)
+    scanned = Observation()
 
-    def write_top_hashtags() -> tuple[DataFrame, dict[str, int | str]]:
-        scanned = Observation()
-        observed = counts.observe(scanned, F.count("*").alias("total_records"))
-        top = write_and_read(history.top_hashtags(observed), run.child("top_hashtags"))
-        if best := top.where("position = 1").first():
-            return top, {**scanned.get, "top_hashtag": best.hashtag}
-        return top, {"total_records": 0, "top_hashtag": history.NO_HASHTAG}
+    def saved(rows: DataFrame, name: str) -> list[Row]:
+        return write_and_read(rows, run.child(name)).collect()
 
-    def write_active_windows() -> DataFrame:
-        return write_and_read(history.active_windows(counts), run.child("active_windows"))
+    def write_top_hashtags() -> list[Row]:
+        observed = counts.observe(scanned, F.count("*").alias("records"))
+        return saved(history.top_hashtags(observed), "top_hashtags")
 
-    def write_trends() -> DataFrame:
+    def write_active_windows() -> list[Row]:
+        return saved(history.active_windows(counts), "active_windows")
+
+    def write_trends() -> list[Row]:
         trends = history.hashtag_trends(counts)
         first = trends.orderBy("window_start", "position").limit(_SHOWN_TRENDS)
-        return side_by_side(
-            spark,
-            partial(write_and_read, first, run.child("first_trends")),
-            partial(trends.drop("records").write.parquet, run.child("hashtag_trends")),
-        )[0]
+        write_all = partial(trends.drop("records").write.parquet, run.child("hashtag_trends"))
+        return side_by_side(spark, partial(saved, first, "first_trends"), write_all)[0]
 
     started = time.perf_counter()
-    (top, figures), *others = side_by_side(
-        spark, write_top_hashtags, write_active_windows, write_trends
-    )
+    top, *others = side_by_side(spark, write_top_hashtags, write_active_windows, write_trends)
+    figures = {
+        "total_records": scanned.get["records"] if top else 0,
+        "top_hashtag": top[0].hashtag if top else history.NO_HASHTAG,
+    }
     print(f"Records: {figures['total_records']}")
     for title, rows in zip(("Top hashtags", "Most active windows", "First trends"), (top, *others)):
-        print(f"{title}:")
-        rows.show(truncate=False)
+        _print_table(title, rows)
     run.write_json(_RESULTS_FILE, {"execution_time": time.perf_counter() - started, **figures})
     return read_document(spark, run.child(_RESULTS_FILE), BATCH_RESULTS)
 
 
+def _print_table(title: str, rows: list[Row]) -> None:
+    lines = [list(row.asDict()) for row in rows[:1]]
+    lines += [["NULL" if cell is None else str(cell) for cell in row] for row in rows]
+    widths = [max(map(len, column)) for column in zip(*lines)]
+    print(f"{title}:")
+    for line in lines:
+        print("", *map(str.ljust, line, widths), "", sep="|")
+
+
 def saved_overview(spark: SparkSession, output: str) -> DataFrame | None:
     """What the latest complete run under `output` printed, as one `OVERVIEW` table."""
     if not (run := latest_run(spark, output, _RESULTS_FILE)):

@@ -57,11 +57,11 @@ def materialize(frame: DataFrame, **options: str) -> DataFrame:
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
-    """Like `materialize`, but keeping the partitions and the order of their rows."""
+    """Like `materialize`, but on first use, and keeping the partitions and their order."""
     context = frame.sparkSession.sparkContext
     if not context.getCheckpointDir():
         context.setCheckpointDir(shared_folder(frame.sparkSession))
-    return frame.checkpoint()
+    return frame.checkpoint(eager=False)
 
 
 @dataclass(frozen=True)

@@ -53,7 +53,7 @@ def test_batch_job_writes_the_three_analyses_and_its_metrics(spark, work, awkwar
     assert order == sorted(order)
     total, *tables = capsys.readouterr().out.split(":\n")
     assert total.startswith(f"Records: {metrics['total_records']}\n")
-    assert [table.count("\n|") - 1 for table in tables] == [10, 5, 10]
+    assert [table.count("\n|") for table in tables] == [10, 5, 10]
     assert tables[2].count("\n|NULL") == 10
 
 

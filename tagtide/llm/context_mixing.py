@@ -221,15 +221,19 @@ class ContextMixingModel:
         weights[:, -1] = 1
         for stage in range(stages.max() + 1):
             slopes, due = np.zeros_like(weights), np.flatnonzero(stages == stage)
+            spent, pulls = np.empty(len(due)), np.empty((len(due), len(_UNITS)), np.float32)
+            against = (-_UNITS * weights)[:, None]
             for portion in _portions(len(due), _SEGMENTS_AT_ONCE):
                 text, packed = texts[due[portion]], inputs.take(codes[due[portion]], axis=0)
                 votes = packed.swapaxes(1, 2).copy().view(np.int8).astype(np.float32)
-                odds_against = np.exp(((-_UNITS * weights[text])[:, None] @ votes).clip(max=20))
+                odds_against = np.exp(np.minimum(against[text] @ votes, 20))
                 surprise = 1 + odds_against
-                np.add.at(costs, text, np.log2(surprise).sum(axis=(1, 2)))
-                np.add.at(slopes, text, (votes @ (odds_against / surprise).mT)[..., 0])
+                spent[portion] = np.log2(surprise).sum(axis=(1, 2))
+                pulls[portion] = (votes @ (odds_against / surprise).mT)[..., 0]
+            np.add.at(costs, texts[due], spent)
+            np.add.at(slopes, texts[due], pulls)
             steps = 0.1 * _UNITS * slopes / (_SEGMENT_BYTES * 2**stage + 512)
-            weights[:, :PREDICTORS] += steps[:, :PREDICTORS].clip(-0.1, 0.1)
+            weights[:, :-1] += steps[:, :-1].clip(-0.1, 0.1)
         return pa.array(costs)
 
     def _inputs(self, events: np.ndarray) -> np.ndarray:
@@ -297,9 +301,10 @@ class _Tally:
         for chunk in chain(arrays.text_chunks(batches), [None]):
             # The table is sent at the end, and before any of its 32-bit counts could overflow.
             if counted and (chunk is None or counted > 2**30):
-                filled = np.flatnonzero(table)
-                yield self._stripes(filled, table[filled], of_sample=0)
-                table[filled], counted = 0, 0
+                for portion in _portions(len(table), 16 * self.stripe_cells):
+                    filled = portion.start + np.flatnonzero(table[portion])
+                    yield self._stripes(filled, table[filled], of_sample=0)
+                    table[filled], counted = 0, 0
             if chunk is not None:
                 counted += chunk.nbytes
                 for cells, counts in self._seen(chunk["text"], _EVENTS_AT_ONCE):

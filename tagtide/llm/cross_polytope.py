@@ -9,7 +9,7 @@ Vectors that meet in a bucket are candidates, and are verified in double precisi
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -44,7 +44,11 @@ def hadamard_transform(columns: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Polytopes:
-    """`tables` hash tables of `hashes` hashes each, for vectors padded to `width`."""
+    """`tables` hash tables of `hashes` hashes each, which choose among `width` axes.
+
+    A shorter vector is padded. A longer one is rotated whole and then cut to the width, which
+    leaves the chance of a collision about the same.
+    """
 
     width: int
     hashes: int
@@ -65,22 +69,43 @@ class Polytopes:
         first, aside = map(_unit_rows, np.random.default_rng(0).normal(size=(2, 2000, width)))
         aside = _unit_rows(aside - first * (first * aside).sum(axis=1, keepdims=True))
         second = threshold * first + math.sqrt(1 - threshold**2) * aside
-        scope = np.zeros(len(first), np.int64)
-        meets = single.buckets(first, scope)[:, :, None] == single.buckets(second, scope)[:, None]
+        meets = single._probed(first, 0)[:, :, None] == single._probed(second, 0)[:, None]
         caught = np.clip(meets.any(axis=(1, 2)).mean(), 0.001, 0.999)
         return replace(single, tables=math.ceil(math.log(miss_chance) / math.log1p(-caught)))
 
-    def buckets(self, vectors: np.ndarray, scopes: np.ndarray) -> np.ndarray:
-        """The keys of the buckets that each vector probes; different scopes share none."""
-        return np.hstack([self._probed(vectors, scopes, table) for table in range(self.tables)])
+    def buckets(self, embeddings: pa.Array) -> pa.Array:
+        """For each vector, the list of the 64-bit keys of the buckets that it probes."""
+
+        def keys(vectors: np.ndarray) -> pa.Array:
+            by_table = [self._probed(vectors, table) for table in range(self.tables)]
+            return arrays.matrix_lists(np.hstack(by_table).view(np.int64))
+
+        return self._in_portions(embeddings, keys)
 
-    def signs(self, vectors: np.ndarray) -> np.ndarray:
+    def sketches(self, embeddings: pa.Array) -> pa.Array:
         """On which side of each of `SKETCH_BITS` pseudo-random planes each vector lies."""
-        seeds = range(-math.ceil(SKETCH_BITS / self.width), 0)
-        return np.hstack([self._rotated(vectors, seed) > 0 for seed in seeds])[:, :SKETCH_BITS]
 
-    def _probed(self, vectors: np.ndarray, scopes: np.ndarray, table: int) -> np.ndarray:
-        keys = arrays.scrambled(scopes.astype(np.uint64) + np.uint64(table))[:, None]
+        def sides(vectors: np.ndarray) -> pa.Array:
+            seeds = range(-math.ceil(SKETCH_BITS / self.width), 0)
+            signs = np.hstack([self._rotated(vectors, seed) > 0 for seed in seeds])
+            return arrays.packed_bits(signs[:, :SKETCH_BITS])
+
+        return self._in_portions(embeddings, sides)
+
+    def _in_portions(
+        self, embeddings: pa.Array, function: Callable[[np.ndarray], pa.Array]
+    ) -> pa.Array:
+        """Apply `function` to small matrices of unit vectors that have the same length."""
+        lengths = embeddings.value_lengths().to_numpy()
+        order = np.argsort(lengths, kind="stable")
+        portion = np.cumsum(np.maximum(lengths[order], self.width)) // _NUMBERS_AT_ONCE
+        cuts = np.flatnonzero(arrays.run_starts(lengths[order], portion))[1:]
+        matrices = (arrays.lists_matrix(embeddings.take(rows)) for rows in np.split(order, cuts))
+        results = [function(_unit_rows(matrix)) for matrix in matrices]
+        return pa.concat_arrays(results).take(np.argsort(order))
+
+    def _probed(self, vectors: np.ndarray, table: int) -> np.ndarray:
+        keys = arrays.scrambled(np.full((len(vectors), 1), table))
         costs, rows = np.zeros(keys.shape), np.arange(len(vectors))[:, None]
         for seed in range(table * self.hashes, (table + 1) * self.hashes):
             rotated = self._rotated(vectors, seed)
@@ -95,12 +120,13 @@ class Polytopes:
         return keys
 
     def _rotated(self, vectors: np.ndarray, seed: int) -> np.ndarray:
-        columns = np.zeros((self.width, len(vectors)), np.float32)
+        padded = max(self.width, 1 << (vectors.shape[1] - 1).bit_length())
+        columns = np.zeros((padded, len(vectors)), np.float32)
         columns[: vectors.shape[1]] = vectors.T
-        coins = arrays.scrambled(np.arange(3 * self.width) + 3 * self.width * seed) & np.uint64(1)
-        for flips in (1 - 2 * coins.astype(np.float32)).reshape(3, self.width, 1):
+        coins = arrays.scrambled(np.arange(3 * padded) + 3 * padded * seed) & np.uint64(1)
+        for flips in (1 - 2 * coins.astype(np.float32)).reshape(3, padded, 1):
             columns = hadamard_transform(columns * flips)
-        return columns.T
+        return columns[: self.width].T
 
 
 def near_duplicate_vectors(
@@ -117,9 +143,9 @@ def near_duplicate_vectors(
     that row is the kept one. No link is false; one right at the threshold is missed with about
     `miss_chance` at any size of the table, and a closer one more rarely.
 
-    A row is linked with nothing if its id is null, or if its vector is null, empty, zero, of
-    another length than most, or has a null or non-finite component. Repeated rows are linked with
-    each other like any equal vectors.
+    A row is linked with nothing if its id is null, or if its vector is null, empty, zero or has a
+    null or non-finite component. A vector is compared with those of its own length. Repeated rows
+    are linked with each other like any equal vectors.
     """
     if not 0 < threshold < 1:
         raise ValueError("the threshold must lie between 0 and 1")
@@ -145,13 +171,13 @@ def near_duplicate_vectors(
         return Neighbourhood(reach, CROWDED_BUCKET).candidates(_entries(items, polytopes))
 
     def fetch(items: DataFrame) -> DataFrame:
-        return items.withColumns({"content": F.col("embedding"), "bytes": F.lit(8 * dimension)})
+        return items.withColumns({"content": F.col("embedding"), "bytes": 8 * F.size("embedding")})
 
     digest = F.array(*(F.xxhash64(F.lit(half), "scope", "embedding") for half in range(2)))
     items = rows.select(
         F.col("vec_id").alias("key"),
-        F.when(is_usable(dimension) & F.col("scope").isNotNull(), digest).alias("digest"),
-        F.xxhash64("scope").alias("scope"),
+        F.when(is_usable() & F.col("scope").isNotNull(), digest).alias("digest"),
+        F.xxhash64("scope", F.array_size("embedding")).alias("scope"),
         "embedding",
     )
     # Two vectors within half the threshold's angle of a third are linked with each other.
@@ -166,17 +192,16 @@ def near_duplicate_vectors(
 
 def _entries(items: DataFrame, polytopes: Polytopes) -> DataFrame:
     def hash_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        step = max(1, _NUMBERS_AT_ONCE // polytopes.width)
         for batch in batches:
-            for part in (batch.slice(first, step) for first in range(0, len(batch), step)):
-                vectors = _unit_rows(arrays.lists_matrix(part["embedding"]))
-                keys = polytopes.buckets(vectors, part["scope"].to_numpy())
-                labels = arrays.ragged_lists(
-                    arrays.matrix_binary(keys.reshape(-1, 1)),
-                    np.arange(len(part) + 1) * keys.shape[1],
-                )
-                sketches = arrays.packed_bits(polytopes.signs(vectors))
-                yield pa.record_batch({"id": part["id"], "labels": labels, "sketch": sketches})
+            keys = polytopes.buckets(batch["embedding"])
+            scopes = batch["scope"].to_numpy()[:, None]
+            labels = (arrays.lists_matrix(keys, np.int64) ^ scopes).reshape(-1, 1)
+            columns = {
+                "id": batch["id"],
+                "labels": arrays.ragged_lists(arrays.matrix_binary(labels), keys.offsets),
+                "sketch": polytopes.sketches(batch["embedding"]),
+            }
+            yield pa.record_batch(columns)
 
     schema = "id long, labels array<binary>, sketch binary"
     hashed = materialize(items.select("id", "scope", "embedding").mapInArrow(hash_vectors, schema))

@@ -13,11 +13,14 @@ def usual_dimension(embeddings: DataFrame) -> int:
     return usual.length if usual else 1
 
 
-def is_usable(dimension: int) -> Column:
-    """Whether a row has a `vec_id`, and an `embedding` of so many finite numbers, not all zero."""
+def is_usable(dimension: int | None = None) -> Column:
+    """Whether a row has a `vec_id`, and an `embedding` of finite numbers that are not all zero.
+
+    With a `dimension`, there must be just so many numbers.
+    """
     usable = (
         F.col("vec_id").isNotNull()
-        & (F.array_size("embedding") == dimension)
+        & (F.lit(True) if dimension is None else F.array_size("embedding") == dimension)
         & F.forall("embedding", lambda part: F.abs(part) < float("inf"))
         & F.exists("embedding", lambda part: part != 0)
     )

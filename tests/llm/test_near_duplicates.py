@@ -142,9 +142,14 @@ def test_vectors_are_linked_and_counted_exactly(spark, small_blocks, dimension):
     labels = random.choice([0, 0, 0, 0, 1, None], len(vectors))
     rows = list(zip(random.permutation(len(vectors)).tolist(), vectors.tolist(), labels))
     rows += rows[:3] + rows[-3:]
-    broken = odd_embeddings(5000, dimension)
-    embeddings = cluttered(spark, rows + broken, EMBEDDING)
-    expected = exact_vector_groups(rows) + [(row[0], 0, row[0], True) for row in broken]
+    odd = odd_embeddings(5000, dimension)
+    shorter = [row for row in odd if len(row[1] or []) == dimension - 1]
+    twins = np.repeat(random.normal(size=(60, 300)), 2, axis=0)
+    twins += 0.27 * random.normal(size=twins.shape)
+    longer = [(6000 + number, vector, 0) for number, vector in enumerate(twins.tolist())]
+    embeddings = cluttered(spark, rows + odd + longer, EMBEDDING)
+    expected = [row for alike in (rows, shorter, longer) for row in exact_vector_groups(alike)]
+    expected += [(row[0], 0, row[0], True) for row in odd if row not in shorter]
     assert_rows(cross_polytope.near_duplicate_vectors(embeddings, within="label"), expected)
 
 

@@ -121,6 +121,18 @@ def lists_matrix(lists: pa.Array, dtype: type = np.float64) -> np.ndarray:
     return lists.flatten().to_numpy().astype(dtype, copy=False).reshape(len(lists), -1)
 
 
+def overlaps(lists: pa.Array) -> np.ndarray:
+    """The matrix of whether each two lists of integers have an element in common."""
+    rows = lists.value_parent_indices().to_numpy()
+    distinct, elements = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    holders = np.zeros((len(distinct), -(-len(lists) // 64)), "<u8")
+    np.bitwise_or.at(holders, (elements, rows // 64), np.uint64(1) << (rows % 64).astype(np.uint64))
+    partners = np.zeros((len(lists), holders.shape[1]), "<u8")
+    np.bitwise_or.at(partners, rows, holders[elements])
+    bits = np.unpackbits(partners.view(np.uint8), axis=1, count=len(lists), bitorder="little")
+    return bits.view(bool)
+
+
 def text_chunks(
     batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:

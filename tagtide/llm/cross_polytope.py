@@ -181,7 +181,8 @@ def near_duplicate_vectors(
         "embedding",
     )
     # Two vectors within half the threshold's angle of a third are linked with each other.
-    comparison = Comparison(_cosines, threshold, math.cos(math.acos(threshold) / 2) + 1e-9)
+    core_threshold = math.cos(math.acos(threshold) / 2) + 1e-9
+    comparison = Comparison(_cosines, polytopes.buckets, threshold, core_threshold)
     return duplicate_groups(items, propose, fetch, comparison).select(
         F.col("key").alias("vec_id"),
         "n_links",

@@ -7,8 +7,12 @@ is found even where hashing proposed only a path between its ends. No pairs leav
 A family too large for one task is cut into blocks, and each block gets a copy of the family's
 most central member, the anchor. The members that the anchor ties together form the core and need
 not meet each other. Only the rest, the strays, are compared with every block. A flood of near
-copies thus costs time in proportion to its size, and no link is given up. A large family that
-would consist mostly of strays is first divided, where the kind of item offers an exact way.
+copies thus costs time in proportion to its size, and no link is given up.
+
+A large family of mostly strays is first divided, where the kind of item offers an exact way. One
+that still sprawls, such as a long chain of revisions, meets in many small halls instead of a single
+large one: a member goes to one hall for each of its hash buckets. That also costs time in
+proportion to the family's size, and any two members that share a bucket are still compared.
 """
 
 from __future__ import annotations
@@ -22,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.graph.components import component_labels, earliest_reachable
+from tagtide.llm import arrays
 from tagtide.scratch import as_lookup, materialize, store
 from tagtide.session import shuffle_partitions
 
@@ -30,6 +35,8 @@ BLOCK_BYTES = 4 * 2**20
 # Dividing a family costs about as much as sending so many blocks of strays through it.
 CHEAP_STRAY_BLOCKS = 8
 
+# Halls are planned half full, so that few of them overflow a block.
+_HALLS_PER_BLOCK = 2
 _GROUPED = "id long, root long, n_links long"
 
 
@@ -38,6 +45,7 @@ class Comparison:
     """The exact test of two items.
 
     similarities: the matrix of the first so many contents against all of them.
+    buckets: for each content, a list of 64-bit keys of which similar contents share at least one.
     threshold: the least similarity of a link.
     core_threshold: a similarity to the anchor so high that any two members who reach it are
         linked. Without it the core is all that connects to the anchor, which settles the groups
@@ -46,6 +54,7 @@ class Comparison:
     """
 
     similarities: Callable[[pa.Array, int], np.ndarray]
+    buckets: Callable[[pa.Array], pa.Array]
     threshold: float
     core_threshold: float | None = None
     divide: Callable[[DataFrame], DataFrame] | None = None
@@ -76,16 +85,20 @@ class Comparison:
         return members.append_column("root", pa.repeat(block["id"][0], len(members)))
 
     def visits(self, meeting: pa.Table) -> pa.Table:
-        """The links between visiting strays and a block; a stray counts its own on its visits."""
+        """The links between visiting strays and a block; a stray counts its own on its visits.
+
+        A pair that meets in several halls counts only in the first.
+        """
         meeting = meeting.sort_by([("is_guest", "descending")])
         ids, copies, in_core = (meeting[name].to_numpy() for name in ("id", "copies", "in_core"))
         guests = int(meeting["is_guest"].to_numpy().sum())
-        linked = self._matrix(meeting, guests)[:, guests:] >= self.threshold
-        linked &= ids[:guests, None] != ids[guests:]
+        linked = (self._matrix(meeting, guests) >= self.threshold) & meeting["is_host"].to_numpy()
+        linked &= ~arrays.overlaps(meeting["earlier_halls"].combine_chunks())[:guests]
+        np.fill_diagonal(linked, False)
         guest, host = np.nonzero(linked)
-        root = ids[earliest_reachable(guest, guests + host, len(ids))]
-        n_links = np.append(linked @ copies[guests:], copies[:guests] @ linked * in_core[guests:])
-        touched = np.append(linked.any(axis=1), linked.any(axis=0))
+        root = ids[earliest_reachable(guest, host, len(ids))]
+        n_links = np.append(linked @ copies, (copies[:guests] @ linked * in_core)[guests:])
+        touched = (n_links > 0) | linked.any(axis=0)
         return pa.table({"id": ids, "root": root, "n_links": n_links}).filter(touched)
 
     def _matrix(self, members: pa.Table, rows: int) -> np.ndarray:
@@ -143,7 +156,10 @@ def _in_families(items: DataFrame, links: DataFrame) -> DataFrame:
 
 def _confirmed(members: DataFrame, comparison: Comparison) -> DataFrame:
     """Members by `id`, with the `root` that stands for their group and their `n_links`."""
-    large = store(_block_counts(members).where(F.col("blocks") > 1))
+    sizes = members.groupBy("family").agg(
+        _blocks_for(F.col("bytes")).alias("blocks"), F.min("id").alias("first")
+    )
+    large = store(sizes.where(F.col("blocks") > 1))
     small = members.join(large.lookup, "family", "left_anti")
     settled = _per_group(small, ["family"], comparison.groups, _GROUPED)
     if not large.count:
@@ -152,18 +168,23 @@ def _confirmed(members: DataFrame, comparison: Comparison) -> DataFrame:
     hosts = hosts.withColumns({"block": _lot("blocks"), "is_guest": F.lit(False)})
     schema = f"{hosts.schema.toDDL()}, reaches double"
     sample = hosts.where(F.col("block") == _lot("blocks", "first"))
-    anchors = materialize(_per_group(sample, ["family"], comparison.anchor, schema))
-    loose = anchors.where(F.col("blocks") * (1 - F.col("reaches")) > CHEAP_STRAY_BLOCKS)
-    if comparison.divide and not loose.isEmpty():
-        loose = as_lookup(loose.select("family"), large)
+    is_loose = F.col("blocks") * (1 - F.col("reaches")) > CHEAP_STRAY_BLOCKS
+    anchors = _per_group(sample, ["family"], comparison.anchor, schema)
+    chosen = store(anchors, any_loose=F.bool_or(is_loose))
+    anchors, sprawling = chosen.rows, chosen.measures["any_loose"]
+    if comparison.divide and sprawling:
+        loose, sprawling = as_lookup(anchors.where(is_loose).select("family"), large), False
         undivided = members.join(loose, "family").drop("family")
         divided = materialize(_in_families(undivided, comparison.divide(undivided)))
         settled = settled.union(_confirmed(divided, replace(comparison, divide=None)))
         hosts, anchors = (rows.join(loose, "family", "left_anti") for rows in (hosts, anchors))
-    return settled.union(_confirmed_in_blocks(hosts, anchors.drop("reaches"), comparison))
+    in_blocks = _confirmed_in_blocks(hosts, anchors.drop("reaches"), comparison, sprawling)
+    return settled.union(in_blocks)
 
 
-def _confirmed_in_blocks(hosts: DataFrame, anchors: DataFrame, comparison: Comparison) -> DataFrame:
+def _confirmed_in_blocks(
+    hosts: DataFrame, anchors: DataFrame, comparison: Comparison, sprawling: bool
+) -> DataFrame:
     anchors = anchors.withColumn("is_guest", F.lit(True)).withColumn("block", _every("blocks"))
     schema = "id long, copies long, root long"
     core = store(_per_group(hosts.union(anchors), ["family", "block"], comparison.core, schema))
@@ -173,7 +194,9 @@ def _confirmed_in_blocks(hosts: DataFrame, anchors: DataFrame, comparison: Compa
     )
 
     hosts = hosts.join(core.lookup.select("id", "root"), "id", "left")
-    hosts = hosts.withColumn("in_core", F.col("root").isNotNull())
+    in_core = F.col("root").isNotNull().alias("in_core")
+    hosts = hosts.select("family", "blocks", "id", "copies", "bytes", "content", in_core)
+    hosts = _in_cheapest_halls(hosts, comparison) if sprawling else _in_one_hall(hosts)
     found = materialize(within_core.union(_stray_links(hosts, comparison)))
     roots = component_labels(found.selectExpr("id AS source", "root AS target"))
     return (
@@ -184,23 +207,65 @@ def _confirmed_in_blocks(hosts: DataFrame, anchors: DataFrame, comparison: Compa
     )
 
 
-def _stray_links(hosts: DataFrame, comparison: Comparison) -> DataFrame:
-    """Send the strays of each family, in parties of a block's size, to all of its blocks."""
-    strays = hosts.where(~F.col("in_core"))
-    parties = as_lookup(_block_counts(strays).selectExpr("family", "blocks AS parties"))
-    guests = (
-        strays.join(parties, "family")
-        .withColumns({"is_guest": F.lit(True), "party": _lot("parties")})
-        .withColumn("block", _every("blocks"))
+def _in_one_hall(members: DataFrame) -> DataFrame:
+    return members.withColumn("halls", F.array(F.lit(0).cast("long")))
+
+
+def _in_cheapest_halls(members: DataFrame, comparison: Comparison) -> DataFrame:
+    """Add the `halls` of each member's buckets, unless a single hall moves fewer bytes."""
+
+    @F.arrow_udf("array<long>")
+    def buckets(contents: pa.Array) -> pa.Array:
+        return comparison.buckets(contents)
+
+    def traffic(seated: DataFrame, name: str) -> DataFrame:
+        return _timetable(seated).groupBy("family").agg(F.sum("traffic").alias(name))
+
+    count = _HALLS_PER_BLOCK * F.col("blocks") * F.size("buckets")
+    halls = F.array_distinct(F.transform("buckets", lambda bucket: F.pmod(bucket, count)))
+    hashed = members.withColumn("buckets", buckets.asNondeterministic()("content"))
+    spread = materialize(hashed.withColumn("halls", halls).drop("buckets"))
+    costs = traffic(spread, "spread").join(traffic(_in_one_hall(spread), "together"), "family")
+    dense = as_lookup(costs.where("together <= spread").select("family"))
+    together = _in_one_hall(spread.join(dense, "family"))
+    return together.unionByName(spread.join(dense, "family", "left_anti"))
+
+
+def _stray_links(members: DataFrame, comparison: Comparison) -> DataFrame:
+    """Send the strays of each hall, in parties of a block's size, to all of its blocks."""
+    seated = (
+        members.drop("blocks")
+        .withColumn("hall", F.explode("halls"))
+        .withColumn("earlier_halls", F.filter("halls", lambda other: other < F.col("hall")))
+        .join(as_lookup(_timetable(members)), ["family", "hall"])
+        .drop("halls", "traffic")
+    )
+    block, party = _lot("blocks"), F.when(~F.col("in_core"), _lot("parties"))
+    roles = {"is_host": F.col("block") == block, "is_guest": F.col("party").eqNullSafe(party)}
+    at_home = seated.withColumn("block", block).withColumn("party", _every("parties"))
+    strays = seated.where(~F.col("in_core")).withColumn("party", party)
+    away = strays.withColumn("block", _every("blocks")).where(~roles["is_host"])
+    meetings = at_home.unionByName(away).withColumns(roles)
+    return _per_group(meetings, ["family", "hall", "block", "party"], comparison.visits, _GROUPED)
+
+
+def _timetable(members: DataFrame) -> DataFrame:
+    """The `blocks` and `parties` of each hall with strays, and its `traffic` in bytes."""
+    of_all, of_strays = F.col("bytes"), F.when(~F.col("in_core"), F.col("bytes"))
+    blocks, parties = _blocks_for(of_all), _blocks_for(of_strays)
+    traffic = F.sum(of_all) * parties.cast("double") + F.sum(of_strays) * (blocks - 1.0)
+    return (
+        members.withColumn("hall", F.explode("halls"))
+        .groupBy("family", "hall")
+        .agg(blocks.alias("blocks"), parties.alias("parties"), traffic.alias("traffic"))
+        .where("parties > 0")
     )
-    meetings = hosts.join(parties, "family").withColumn("party", _every("parties")).union(guests)
-    return _per_group(meetings, ["family", "block", "party"], comparison.visits, _GROUPED)
 
 
-def _block_counts(members: DataFrame) -> DataFrame:
-    load = F.greatest(F.count("*") / BLOCK_ROWS, F.sum("bytes") / BLOCK_BYTES)
-    blocks = F.least(F.ceil(load), F.count("*"))
-    return members.groupBy("family").agg(blocks.alias("blocks"), F.min("id").alias("first"))
+def _blocks_for(sizes: Column) -> Column:
+    """An aggregate: how many blocks the members with these sizes in bytes fill."""
+    load = F.greatest(F.count(sizes) / BLOCK_ROWS, F.sum(sizes) / BLOCK_BYTES)
+    return F.least(F.ceil(load), F.count(sizes))
 
 
 def _lot(count: str, member: str = "id") -> Column:

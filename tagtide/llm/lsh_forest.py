@@ -76,6 +76,15 @@ class Forest:
             least[filled, order] = np.minimum.reduceat(permuted, starts)
         return arrays.scrambled(least).astype(np.uint16)
 
+    def regions(self, texts: pa.Array) -> pa.Array:
+        """For each text, a list with the key of its region at `min_depth` in each tree."""
+        chunks = arrays.text_chunks([pa.record_batch({"text": texts})])
+        minhashes = np.vstack([self.minhashes(*self.shingles(chunk["text"])) for chunk in chunks])
+        keys = arrays.scrambled(np.arange(self.trees))
+        for depth in range(self.min_depth):
+            keys = arrays.scrambled(keys + minhashes[:, depth :: self.max_depth])
+        return arrays.matrix_lists(keys.view(np.int64))
+
     def jaccards(self, texts: pa.Array, rows: int) -> np.ndarray:
         """The exact similarity of each of the first `rows` texts to each text; none is empty."""
         shingles, bounds = self.shingles(texts)
@@ -183,7 +192,9 @@ def _groups(documents: DataFrame, forest: Forest) -> DataFrame:
         found = texts.join(wanted, "key").dropDuplicates(["id"])
         return found.withColumns({"content": F.col("text"), "bytes": F.octet_length("text")})
 
-    comparison = Comparison(forest.jaccards, forest.threshold, divide=forest.sharing_rare_shingles)
+    comparison = Comparison(
+        forest.jaccards, forest.regions, forest.threshold, divide=forest.sharing_rare_shingles
+    )
     return duplicate_groups(_signatures(texts, forest), propose, fetch, comparison)
 
 

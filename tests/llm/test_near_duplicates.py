@@ -5,10 +5,13 @@ from itertools import combinations
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from tagtide.llm import cross_polytope, families, lsh_forest, queries
+from tagtide.llm import arrays, cross_polytope, families, lsh_forest, queries
 from tests.building import frame
 from tests.comparing import assert_rows
 from tests.llm.corpora import (
@@ -29,6 +32,21 @@ def small_blocks(monkeypatch):
     monkeypatch.setattr(families, "BLOCK_ROWS", 40)
 
 
+@pytest.fixture
+def journeys(monkeypatch):
+    """How often, on average, the contents of each large family are sent to a meeting."""
+    measured, stray_links = [], families._stray_links
+
+    def measuring(members, comparison):
+        sent = dict(families._timetable(members).groupBy("family").sum("traffic").collect())
+        held = dict(members.groupBy("family").sum("bytes").collect())
+        measured.extend(sent[family] / held[family] for family in sent)
+        return stray_links(members, comparison)
+
+    monkeypatch.setattr(families, "_stray_links", measuring)
+    return measured
+
+
 def grouped(ids, figures, links):
     rows = zip(ids, figures, smallest_reachable(ids, links))
     return [(own, figure, first, own == first) for own, figure, first in rows]
@@ -101,6 +119,15 @@ def test_floods_chains_and_boilerplate_lose_no_link(
     assert_rows(lsh_forest.near_duplicates(cluttered(spark, rows), FOREST), exact_text_groups(rows))
 
 
+def test_a_long_chain_of_revisions_is_not_compared_block_by_block(spark, small_blocks, journeys):
+    # Texts two steps apart are linked and texts three apart are not, so only the wide gap cuts.
+    steps = [step for step in range(2000) if step not in (500, 1200, 1201)]
+    rows = [(step, " ".join(f"w{step + word}" for word in range(32))) for step in steps]
+    expected = [(step, 30, 0 if step < 1200 else 1202, step in (0, 1202)) for step in steps]
+    assert_rows(lsh_forest.near_duplicates(cluttered(spark, rows), FOREST), expected)
+    assert max(journeys) < 0.5 * len(rows) / families.BLOCK_ROWS
+
+
 def test_shared_boilerplate_alone_does_not_hold_a_family_together(spark):
     random = Random(6)
     boilerplate = prose(random, 200)
@@ -153,6 +180,29 @@ def test_vectors_are_linked_and_counted_exactly(spark, small_blocks, dimension):
     assert_rows(cross_polytope.near_duplicate_vectors(embeddings, within="label"), expected)
 
 
+def test_a_drifting_family_meets_by_buckets_and_a_dense_one_whole(spark, small_blocks, journeys):
+    random = np.random.default_rng(7)
+    drift = [random.normal(size=64)]
+    for step in random.normal(size=(2500, 64)):
+        drift.append(0.98 * drift[-1] + 0.2 * step)
+    flood = drift[1000] + 0.05 * random.normal(size=(60, 64))
+    dense = random.normal(size=64) + 0.33 * random.normal(size=(400, 64))
+    vectors = np.vstack([dense, drift, drift[:20], flood]).tolist()
+    rows = [(number, vector, int(number < len(dense))) for number, vector in enumerate(vectors)]
+    found = cross_polytope.near_duplicate_vectors(cluttered(spark, rows, EMBEDDING), within="label")
+    assert_rows(found, exact_vector_groups(rows))
+    assert min(journeys) <= 2 * len(dense) / families.BLOCK_ROWS
+    assert max(journeys) < len(drift) / families.BLOCK_ROWS
+
+
+@settings(deadline=None)
+@given(st.lists(st.lists(st.integers(-9, 9), max_size=3), min_size=1), st.integers(1, 20))
+def test_overlapping_lists(lists, repeats):
+    lists = lists * repeats
+    expected = [[bool(set(one) & set(other)) for other in lists] for one in lists]
+    assert arrays.overlaps(pa.array(lists, pa.list_(pa.int64()))).tolist() == expected
+
+
 def test_no_vectors_give_no_groups(spark):
     assert cross_polytope.near_duplicate_vectors(cluttered(spark, [], EMBEDDING)).isEmpty()
 

@@ -1,8 +1,9 @@
 """Toxicity scores that see through leetspeak, spacing and repetition.
 
 A text is first restored by `deobfuscation`. A few words make a text toxic however long it is, so
-the model is a learned lexicon of cues, which are whole words or beginnings of words, and a
-logistic function of the cues that the restored text holds.
+the model is a learned lexicon of cues and a logistic function of those that the restored text
+holds. A cue is a whole word ("idiot "), a stem before a short ending ("idiot"), or a stem that
+several different words of the text have ("idiot+").
 """
 
 from __future__ import annotations
@@ -26,7 +27,9 @@ from tagtide.scratch import store
 MAX_TRAINING_ROWS = 40_000
 MAX_CUES = 20_000
 
-_BEGINNING_LENGTHS = range(3, 9)
+_ENDING_LENGTHS = range(1, 5)
+_SHORTEST_STEM = 3
+_IN_SEVERAL_WORDS = "+"
 _LEAST_SUPPORT = 3
 _RIDGE = 0.05
 
@@ -48,6 +51,7 @@ class ToxicityModel:
         `labels` has `doc_id` and `toxic`, 0 or 1. The sample is chosen by a hash of the id. Null
         labels and ids are ignored, and a document with several labels is toxic if any says so. Of
         rows that repeat an id one text is used. Without labels of both kinds no cue is learned.
+        The lexicon is chosen from the `MAX_CUES` cues that speak most for toxicity.
         """
         known = (
             labels.dropna(subset=["doc_id", "toxic"])
@@ -61,15 +65,16 @@ class ToxicityModel:
             toxic=F.count_if("toxic"),
         )
         characters = CharacterModel.fit(sample.rows)
-        base_rate = (sample.measures["toxic"] + 0.1) / (sample.count + 1)
+        base_rate = _toxic_rate(sample.measures["toxic"], sample.count)
         candidates, bar = _candidate_cues(sample.rows, characters, base_rate)
         sightings = _sightings(sample.rows, characters, candidates["cue"].combine_chunks())
 
         toxic, held = np.array(sightings["toxic"], bool), sightings["cues"].combine_chunks()
         text, cue = held.value_parent_indices().to_numpy(), held.flatten().to_numpy()
         in_toxic, in_clean = candidates["toxic"].to_numpy(), candidates["clean"].to_numpy()
-        in_toxic_texts = _distinct(text[toxic[text]], cue[toxic[text]])
-        accepted = _independent(*in_toxic_texts, in_clean, base_rate, bar)
+        telling = toxic[text] & (_evidence(in_toxic, in_clean, base_rate) >= bar)[cue]
+        accepted = _independent(*_distinct(text[telling], cue[telling]), in_clean, base_rate, bar)
+        accepted = _with_cues_for_the_rest(*_distinct(text, cue), toxic, accepted, bar)
         shares = (in_toxic + base_rate) / (in_toxic + in_clean + 1) * accepted
         features = _features(text, shares[cue], sightings["words"].to_numpy())
         lexicon = dict(zip(candidates["cue"].filter(accepted).to_pylist(), shares[accepted]))
@@ -98,13 +103,18 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
     return documents.where(score("text") < threshold)
 
 
-def _cue_spellings(vocabulary: pa.Array) -> Iterator[pa.Array]:
-    """Each word as a cue, marked by a blank; then its beginnings, or null where it is too short."""
-    yield pc.binary_join_element_wise(vocabulary, "", " ")
-    lengths = pc.utf8_length(vocabulary)
-    for length in _BEGINNING_LENGTHS:
-        longer = pc.if_else(pc.greater(lengths, length), vocabulary, None)
-        yield pc.utf8_slice_codeunits(longer, 0, length)
+def _spellings(vocabulary: pa.Array) -> pa.Array:
+    """All words, marked by a blank; then for each length of ending their stems, or null."""
+    parts, lengths = [pc.binary_join_element_wise(vocabulary, "", " ")], pc.utf8_length(vocabulary)
+    for ending in _ENDING_LENGTHS:
+        longer = pc.if_else(pc.greater_equal(lengths, _SHORTEST_STEM + ending), vocabulary, None)
+        parts.append(pc.utf8_slice_codeunits(longer, 0, -ending))
+    return pa.concat_arrays(parts)
+
+
+def _cues_of(spellings: pa.Array) -> list[tuple[pa.Array, int]]:
+    """The cues with these spellings, and how many different words a text needs to hold them."""
+    return [(spellings, 1), (pc.binary_join_element_wise(spellings, _IN_SEVERAL_WORDS, ""), 2)]
 
 
 def _distinct(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -113,18 +123,27 @@ def _distinct(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.divmod(pairs[arrays.run_starts(pairs)], 2**32)
 
 
-def _holders(words: arrays.Words, cue_of_word: pa.Array) -> np.ndarray:
-    """The text and the cue of each distinct word of a text that has a cue."""
-    cue_of_word = cue_of_word.fill_null(-1).to_numpy()
-    at = np.flatnonzero((cue_of_word >= 0)[words.codes])
+def _holders(words: arrays.Words, numbers: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which text has which spelling, and in how many different words.
+
+    numbers: one for each of the vocabulary's `_spellings`, or null for those of no interest.
+    """
+    numbers = numbers.fill_null(-1).to_numpy().reshape(1 + len(_ENDING_LENGTHS), -1)
+    at = np.flatnonzero((numbers >= 0).any(axis=0)[words.codes])
     text, word = _distinct(np.searchsorted(words.bounds, at, "right") - 1, words.codes[at])
-    return np.stack([text, cue_of_word[word]])
+    pairs = text << 32 | numbers[:, word]
+    pairs, times = np.unique(pairs[pairs >= 0], return_counts=True)
+    return *np.divmod(pairs, 2**32), times
 
 
 def _held_cues(words: arrays.Words, cues: pa.Array) -> np.ndarray:
     """Which text holds which of the `cues`, by text, and once for each word that has it."""
-    spellings = _cue_spellings(words.vocabulary)
-    found = np.hstack([_holders(words, pc.index_in(each, cues)) for each in spellings])
+    wanted, parts = pc.ascii_rtrim(cues, _IN_SEVERAL_WORDS).unique(), []
+    text, spelling, times = _holders(words, pc.index_in(_spellings(words.vocabulary), wanted))
+    for named, needed in _cues_of(wanted):
+        cue = pc.index_in(named, cues).fill_null(-1).to_numpy()[spelling]
+        parts.append(np.repeat([text, cue], times * (cue >= 0) * (times >= needed), axis=1))
+    found = np.hstack(parts)
     return found[:, np.lexsort(found[::-1])]
 
 
@@ -137,12 +156,13 @@ def _candidate_cues(
         for chunk in arrays.text_chunks(batches):
             words = arrays.split_words(characters.restore(chunk["text"]))
             is_toxic = np.array(chunk["toxic"], bool)
-            for spellings in _cue_spellings(words.vocabulary):
-                cues = spellings.dictionary_encode()
-                text, cue = _distinct(*_holders(words, cues.indices))
-                counts = np.bincount(2 * cue + is_toxic[text], minlength=2 * len(cues.dictionary))
-                columns = {"cue": cues.dictionary, "toxic": counts[1::2], "clean": counts[::2]}
-                yield pa.record_batch(columns)
+            spellings = _spellings(words.vocabulary).dictionary_encode()
+            text, spelling, times = _holders(words, spellings.indices)
+            cells = 2 * spelling + is_toxic[text]
+            for cues, needed in _cues_of(spellings.dictionary):
+                counts = np.bincount(cells[times >= needed], minlength=2 * len(cues))
+                columns = {"cue": cues, "toxic": counts[1::2], "clean": counts[::2]}
+                yield pa.record_batch(columns).filter(counts[1::2] + counts[::2] > 0)
 
     tested = store(
         sample.mapInArrow(count, "cue string, toxic long, clean long")
@@ -156,7 +176,7 @@ def _candidate_cues(
     cues = likely.orderBy(*order).limit(MAX_CUES).toArrow()
     bar = math.log(tested.count + 1)
     evidence = _evidence(cues["toxic"].to_numpy(), cues["clean"].to_numpy(), base_rate)
-    return cues.filter(evidence >= bar), bar
+    return cues.filter(evidence >= bar / 2), bar
 
 
 def _sightings(sample: DataFrame, characters: CharacterModel, cues: pa.Array) -> pa.Table:
@@ -174,6 +194,10 @@ def _sight(characters: CharacterModel, cues: pa.Array, texts: pa.Array) -> pa.Ar
     return pa.StructArray.from_arrays([np.diff(words.bounds), held], ["words", "cues"])
 
 
+def _toxic_rate(toxic: int, texts: int) -> float:
+    return (toxic + 0.1) / (texts + 1)
+
+
 def _evidence(toxic: np.ndarray, clean: np.ndarray, base_rate: float) -> np.ndarray:
     """The log likelihood ratio of a cue's texts being toxic more often than texts in general."""
     share = np.clip(toxic / np.maximum(toxic + clean, 1), base_rate, 1 - 1e-9)
@@ -200,6 +224,26 @@ def _independent(
     return accepted
 
 
+def _with_cues_for_the_rest(
+    text: np.ndarray, cue: np.ndarray, toxic: np.ndarray, accepted: np.ndarray, bar: float
+) -> np.ndarray:
+    """Accept, best first, the cues that have the needed evidence among the texts without any.
+
+    Few of those texts are toxic, so a few examples suffice, as for the insults of a rare language.
+    Their rate has a floor, or any word that a few wrongly labelled texts share would pass.
+    """
+    accepted, floor = accepted.copy(), _toxic_rate(toxic.sum(), len(toxic)) / 4
+    while True:
+        left = np.bincount(text[accepted[cue]], minlength=len(toxic)) == 0
+        counts = np.bincount((2 * cue + toxic[text])[left[text]], minlength=2 * len(accepted))
+        rate = max(_toxic_rate(toxic[left].sum(), left.sum()), floor)
+        evidence = _evidence(counts[1::2], counts[::2], rate)
+        proven = np.flatnonzero((evidence >= bar) & (counts[1::2] >= _LEAST_SUPPORT))
+        if not len(proven):
+            return accepted
+        accepted[proven[evidence[proven].argmax()]] = True
+
+
 def _features(text: np.ndarray, shares: np.ndarray, words: np.ndarray) -> np.ndarray:
     """A constant, the best cue, all cues together, and the length in which they were found."""
     best = np.zeros(len(words))

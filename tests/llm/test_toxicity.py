@@ -42,6 +42,19 @@ def test_the_insults_are_learned_but_not_the_other_words_of_a_copied_text(model)
     assert set(model.cues) == {f"{insult} " for insult in INSULTS}
 
 
+def test_an_inflected_insult_of_a_rare_language_is_learned_from_three_texts(spark):
+    random = Random(5)
+    texts = [prose(random, random.randint(20, 60)) for _ in range(400)]
+    texts[:100] = [f"{text} {random.choice(INSULTS)}" for text in texts[:100]]
+    for number, (one, other) in enumerate([("a", "et"), ("um", "is"), ("or", "yn")]):
+        texts[100 + number] += f" brumz{one} brumz{other}"
+        texts[200 + number] += " brumzelhaus"
+    labels = frame(spark, [(n, int(n < 103)) for n in range(400)], LABEL)
+    fitted = ToxicityModel.fit(cluttered(spark, list(enumerate(texts))), labels)
+    unseen = [f"{prose(random, 40)} {end}" for end in ("brumzo BRUMZ4K", "brumzelhaus", "")]
+    assert [score > 0.5 for score in fitted.scores(pa.array(unseen)).to_pylist()] == [1, 0, 0]
+
+
 def test_disguises_are_undone(model):
     restored = model.characters.restore(pa.array([f"selo {each} pi" for each in DISGUISES]))
     assert [text.split()[1:-1] for text in restored.to_pylist()] == [

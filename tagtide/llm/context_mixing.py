@@ -1,7 +1,7 @@
 """Scoring texts by online logistic context mixing, as in the PAQ compressors (Mahoney, 2005).
 
 Every bit of a text is predicted several times, from counts gathered over the whole corpus in
-hashed contexts: the last one, three and five bytes, and the word so far. A mixer adds these
+exact contexts: the last one, three and five bytes, and the word so far. A mixer adds these
 predictions as log odds, with a set of weights that a gate picks by how well each context is
 known, and an adaptive map corrects the confidence of the sum. While a text is read, further
 weights learn online from its own earlier bits. A text's score is the total cost of its bits.
@@ -14,17 +14,20 @@ Mixer and map treat both signs alike, so this saves work without revealing the b
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tagtide.llm import arrays
+from tagtide.llm.context_tables import FOLDS, GRAMS, ContextTable, Lookup, keys_of, striped, summed
 from tagtide.llm.corpus import per_text, prepare_workers
 
 ORDERS = (1, 3, 5)
@@ -36,11 +39,11 @@ BYTES_PER_TEAM = 2**36
 
 # No UTF-8 text holds this byte.
 _END_OF_TEXT = 0xFF
-# The counts from which a context is known a little, fairly and well.
-_ACQUAINTANCE = (1, 6, 64)
 _GATES = 2 * 4 ** (PREDICTORS - 1)
 _MAP_STEPS = 16
-_STRIPES = 256
+_LEAST_STRIPES = 256
+_BYTES_PER_STRIPE = 8 * 2**20
+_EVENTS_HELD = 2**19
 _SEGMENT_BYTES = 128
 # Work is done in portions that fit into a core's cache.
 _SEGMENTS_AT_ONCE = 24
@@ -84,62 +87,59 @@ def _numbered(events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
     Most find a place in a plain hash table, which is much quicker than an exact encoding of all.
     """
-    places, table = arrays.hash_bits(events, 20), np.zeros(2**20, np.uint64)
+    places, table = arrays.hash_bits(events, 20), np.full(2**20, _PADDING)
     table[places] = events
-    is_used, is_displaced = table != 0, table.take(places) != events
-    is_used[0] = True
+    is_used, is_displaced = table != _PADDING, table.take(places) != events
+    is_used[arrays.hash_bits(np.array([_PADDING]), 20)] = True
     codes = (np.cumsum(is_used, dtype=np.int32) - 1).take(places)
     displaced = pa.array(events[is_displaced]).dictionary_encode()
     codes[is_displaced] = np.count_nonzero(is_used) + displaced.indices.to_numpy()
     return np.append(table[is_used], displaced.dictionary.to_numpy()), codes
 
 
-def _cells(events: np.ndarray, slot_bits: int) -> np.ndarray:
-    """The flat positions in the tables of counts, by predictor, event and half of the byte."""
-    byte = (events >> np.uint64(56)).view(np.int64)
-    high, low = byte >> 4, byte & 15
+def _counted(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct events of the texts, in order, and how often each occurs."""
+    events = _events(texts)[0].ravel()
+    events.sort()
+    runs = arrays.run_bounds(arrays.run_starts(events[: np.searchsorted(events, _PADDING)]))
+    return events[runs[:-1]], np.diff(runs)
+
+
+def _grams(events: np.ndarray) -> Iterator[np.ndarray]:
+    """For each predictor, every event's context followed by its byte."""
     history, word_bytes, in_word = events << np.uint64(8), np.uint8(0), True
     for back in range(1, 8):
         in_word = in_word & (events.view(np.uint8)[7 - back :: 8] >= ord("a"))
         word_bytes = word_bytes + in_word
-    after_high = arrays.hash_bits((high + 1).view(np.uint64), slot_bits)
-    cells = np.empty((PREDICTORS, len(events), 2), np.int64)
-    for predictor, length in enumerate((*ORDERS, word_bytes)):
-        slots = arrays.hash_bits(history >> (64 - 8 * length), slot_bits) | predictor << slot_bits
-        cells[predictor, :, 0] = slots << 4 | high
-        cells[predictor, :, 1] = (slots ^ after_high) << 4 | low
-    return cells
+    for length in (*ORDERS, word_bytes):
+        yield history >> (64 - 8 * length) << 8 | events >> 56
 
 
-@dataclass(frozen=True)
-class Predictors:
-    """For each predictor and slot: how well it is known, then the log odds of its 15 bit contexts.
+def _keys(events: np.ndarray, at_once: int = _EVENTS_AT_ONCE) -> Iterator[np.ndarray]:
+    """For each portion of the events, the keys by predictor, event and half of the byte."""
+    for portion in _portions(len(events), at_once):
+        grams = enumerate(_grams(events[portion]))
+        yield np.stack([keys_of(own, predictor) for predictor, own in grams])
 
-    The log odds are in sixteenths and are ordered as a binary heap.
-    """
 
-    slots: np.ndarray
-
-    @staticmethod
-    def summarise(counts: np.ndarray) -> np.ndarray:
-        """The slots for rows of 16 counts."""
-        parts = [np.searchsorted(_ACQUAINTANCE, counts.sum(axis=1, keepdims=True), "right")]
-        for depth in range(4):
-            sides = counts.reshape(len(counts), 2**depth, 2, -1).sum(axis=3) + 0.3
-            parts.append(np.clip(np.round(16 * np.log(sides[..., 1] / sides[..., 0])), -127, 127))
-        return np.hstack(parts).astype(np.int8)
-
-    def vote(self, events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Log odds in sixteenths by predictor, event, half and bit; and the gate of each half."""
-        cells = _cells(events, self.slots.shape[1].bit_length() - 1)
-        slots, halves = self.slots.reshape(-1, 16).take(cells >> 4, axis=0), cells[0].ravel() & 15
+def _block_keys(block: pa.Table) -> Iterator[np.ndarray]:
+    return _keys(_counted(block["text"].unique())[0])
+
+
+def _votes(
+    events: np.ndarray, lookup: Lookup, at_once: int = _EVENTS_AT_ONCE
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Each portion, its log odds in sixteenths by predictor, event, half and bit, and its gates."""
+    for portion, slots in zip(_portions(len(events), at_once), lookup.read(_keys(events, at_once))):
+        byte = (events[portion] >> 56).view(np.int64)
+        halves = np.column_stack([byte >> 4, byte & 15]).ravel()
         nodes = _NODES.take(halves, axis=0).ravel() + (np.arange(4 * len(halves)) >> 2 << 4)
         votes = slots.reshape(PREDICTORS, -1).take(nodes, axis=1)
         votes *= _SIGNS.take(halves, axis=0).ravel()
-        gates = np.tile([0, 1], (len(events), 1))
+        gates = np.tile([0, 1], (len(byte), 1))
         for acquaintance in slots[1:, ..., 0]:
             gates = 4 * gates + acquaintance
-        return votes.reshape(*cells.shape, 4), gates
+        yield portion, votes.reshape(PREDICTORS, -1, 2, 4), gates
 
 
 @dataclass(frozen=True)
@@ -150,15 +150,14 @@ class Mixer:
     gains: np.ndarray
 
     @classmethod
-    def fit(cls, sample: pa.Array, predictors: Predictors) -> Mixer:
+    def fit(cls, sample: pa.Array, lookup: Lookup) -> Mixer:
         """One online pass of AdaGrad over texts that the predictors have not counted."""
         weights = np.full((PREDICTORS, _GATES, 4), 1 / PREDICTORS, np.float32)
         mixer, events = cls(weights, np.ones(_MAP_STEPS, np.float32)), _events(sample)[0]
         learners = [*mixer.weights.reshape(PREDICTORS, -1), mixer.gains]
         squares = [np.full(len(learner), 25.0) for learner in learners]
         shuffled = np.random.default_rng(0).permutation(events[events != _PADDING])
-        for portion in _portions(len(shuffled), 1024):
-            votes, gates = predictors.vote(shuffled[portion])
+        for _, votes, gates in _votes(shuffled, lookup, 1024):
             mixed, steps, refined = mixer.mix(votes, gates)
             errors = (1 - np.tanh(refined / 2)) / 2
             places = [4 * gates[..., None] + np.arange(4)] * PREDICTORS + [steps]
@@ -175,46 +174,14 @@ class Mixer:
         steps = np.minimum(np.abs(mixed) * 2, _MAP_STEPS - 1).astype(np.int64)
         return mixed, steps, mixed * self.gains.take(steps)
 
-
-@dataclass(frozen=True)
-class ContextMixingModel:
-    """A language model over the bytes of texts whose letters A-Z are lower-cased."""
-
-    predictors: Predictors
-    mixer: Mixer
-
-    @classmethod
-    def fit(
-        cls,
-        documents: DataFrame,
-        max_slot_bits: int = MAX_SLOT_BITS,
-        mixer_sample_bytes: int = MIXER_SAMPLE_BYTES,
-    ) -> ContextMixingModel:
-        """Count the contexts of every `text`, a null one as empty, and repeated ones each time.
-
-        The tables grow with the corpus up to 2 ** `max_slot_bits` slots per predictor. Only the
-        mixer's starting weights come from a sample: whole texts, chosen by their hash, of about
-        `mixer_sample_bytes` together. Without any text, every byte costs eight bits.
-        """
-        prepare_workers(documents.sparkSession)
-        texts = documents.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-        size = F.octet_length("text") + 1
-        total = texts.agg(F.sum(size)).first()[0] or 1
-        slot_bits = min(max_slot_bits, max(10, total.bit_length()))
-        is_drawn = F.xxhash64("text") / 2.0**64 + 0.5 < min(0.1, mixer_sample_bytes / total)
-        texts = texts.withColumn("in_sample", is_drawn & (size <= mixer_sample_bytes // 16))
-        sample = texts.where("in_sample").distinct().toArrow()["text"].combine_chunks().sort()
-        of_all, without_sample = _Tally(slot_bits).slots(texts, total // BYTES_PER_TEAM + 1)
-        return cls(Predictors(of_all), Mixer.fit(sample, Predictors(without_sample)))
-
-    def bits(self, batch: pa.Array) -> pa.Array:
+    def bits(self, lookup: Lookup, batch: pa.Array) -> pa.Array:
         """The cost of each text and its end mark.
 
         A text's own weights are updated whenever the part read so far has doubled.
         """
         events, segments = _events(batch)
         distinct, codes = _numbered(events)
-        inputs, texts = self._inputs(distinct), arrays.owners(segments)
+        inputs, texts = self._inputs(distinct, lookup), arrays.owners(segments)
         stages = np.log2(np.arange(len(texts)) - segments[texts] + 1).astype(int)
 
         costs, weights = np.zeros(len(batch)), np.zeros((len(batch), len(_UNITS)), np.float32)
@@ -236,125 +203,140 @@ class ContextMixingModel:
             weights[:, :-1] += steps[:, :-1].clip(-0.1, 0.1)
         return pa.array(costs)
 
-    def _inputs(self, events: np.ndarray) -> np.ndarray:
+    def _inputs(self, events: np.ndarray, lookup: Lookup) -> np.ndarray:
         """The log odds of each event's bits, a byte each, by each predictor and by the mixer."""
-        inputs = np.empty((len(events), len(_UNITS)), np.int64)
-        for portion in _portions(len(events), _EVENTS_AT_ONCE):
-            votes, gates = self.predictors.vote(events[portion])
-            refined = np.round(self.mixer.mix(votes, gates)[2] / _UNITS[-1]).clip(-127, 127)
-            # Padding is certain, and so costs nothing.
-            is_padding = events[portion] == _PADDING
-            votes[:, is_padding], refined[is_padding] = 0, 127
+        inputs = np.zeros((len(events), len(_UNITS)), np.int64)
+        # Padding is certain, and so costs nothing.
+        inputs[:, -1] = np.full(8, 127, np.int8).view(np.int64)
+        real = np.flatnonzero(events != _PADDING)
+        for portion, votes, gates in _votes(events[real], lookup):
+            refined = np.round(self.mix(votes, gates)[2] / _UNITS[-1]).clip(-127, 127)
             together = np.concatenate([votes, refined[None].astype(np.int8)])
-            inputs[portion] = together.reshape(len(_UNITS), -1).view(np.int64).T
+            inputs[real[portion]] = together.reshape(len(_UNITS), -1).view(np.int64).T
         return inputs
 
 
+@dataclass(frozen=True)
+class ContextMixingModel:
+    """A language model over the bytes of texts whose letters A-Z are lower-cased."""
+
+    contexts: ContextTable
+    mixer: Mixer
+
+    @classmethod
+    def fit(
+        cls,
+        documents: DataFrame,
+        max_slot_bits: int = MAX_SLOT_BITS,
+        mixer_sample_bytes: int = MIXER_SAMPLE_BYTES,
+    ) -> ContextMixingModel:
+        """Count the contexts of every `text`, a null one as empty, and repeated ones each time.
+
+        Every context has its own counts. At most `PREDICTORS` * 2 ** `max_slot_bits` are broadcast
+        and the others joined in, which changes no score. Only the mixer's starting weights come
+        from a sample: whole texts, chosen by their hash, of about `mixer_sample_bytes` together.
+        Without any text, every byte costs eight bits.
+        """
+        prepare_workers(documents.sparkSession)
+        text, total = F.coalesce(F.col("text").cast("string"), F.lit("")), _total_size(documents)
+        is_drawn = F.xxhash64(text) / 2.0**64 + 0.5 < min(0.1, mixer_sample_bytes / total)
+        fold = (is_drawn & (_size() <= mixer_sample_bytes // 16)).cast("long")
+        texts = documents.select(text.alias("text"), fold.alias("fold"))
+        stripes = max(_LEAST_STRIPES, total // _BYTES_PER_STRIPE)
+        grams = texts.select("text", "fold").mapInArrow(partial(_count_grams, stripes), GRAMS)
+        teams = total // BYTES_PER_TEAM + 1
+        contexts = ContextTable.of(grams, stripes, teams, PREDICTORS * 2**max_slot_bits)
+        return cls(contexts, _fitted_mixer(texts, contexts))
+
+    def bits(self, batch: pa.Array) -> pa.Array:
+        """The cost of each text and its end mark. Rare contexts, if any, take a Spark job."""
+        if self.contexts.stored is None:
+            return self.mixer.bits(self.contexts.local(), batch)
+        texts = pa.table({"number": np.arange(len(batch)), "text": batch.cast(pa.string())})
+        scored = score_texts(self.contexts.stored.sparkSession.createDataFrame(texts), self)
+        return scored.select("number", "bits").toArrow().sort_by("number")["bits"].combine_chunks()
+
+
 def score_texts(documents: DataFrame, model: ContextMixingModel) -> DataFrame:
     """Add the `bits` of each whole text, its `bits_per_byte` and its `log10_probability`.
 
     The end mark counts as a byte, so a null or empty text has one. A row's score depends on its
-    own text alone, and nothing is shuffled.
+    own text alone. If the model is too large to broadcast, the rows are shuffled to meet its rare
+    contexts, and must be the same each time that they are read.
     """
-    bits = per_text(documents.sparkSession, model.bits, "double")("text")
-    size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
-    return documents.withColumn("bits", bits).withColumns(
-        {"bits_per_byte": F.col("bits") / size, "log10_probability": -F.col("bits") * math.log10(2)}
+    if model.contexts.stored is None:
+        cost = partial(model.mixer.bits, model.contexts.local())
+        bits = per_text(documents.sparkSession, cost, "double")("text")
+        scored = documents.withColumn("bits", bits)
+    else:
+        scored = _scored_in_blocks(documents, model.contexts, model.mixer)
+    bits = F.col("bits")
+    return scored.withColumns(
+        {"bits_per_byte": bits / _size(), "log10_probability": -bits * math.log10(2)}
     )
 
 
-def _portions(length: int, size: int) -> Iterator[slice]:
-    return (slice(first, first + size) for first in range(0, length, size))
+def _scored_in_blocks(documents: DataFrame, contexts: ContextTable, mixer: Mixer) -> DataFrame:
+    def score(block: pa.Table, lookup: Lookup) -> pa.Table:
+        texts = block["text"].combine_chunks().fill_null("").dictionary_encode()
+        bits = mixer.bits(lookup, texts.dictionary).take(texts.indices)
+        return block.select(["row", "text"]).append_column("bits", bits)
 
+    blocks = _block_count(_total_size(documents))
+    row = F.struct("*").withField("text", F.lit("")).alias("row")
+    rows = documents.select(row, "text", _block(blocks))
+    schema = StructType([rows.schema["row"], *StructType.fromDDL("text string, bits double")])
+    whole = F.col("row").withField("text", F.col("text")).withField("bits", F.col("bits"))
+    scored = contexts.map_blocks(rows, blocks, _block_keys, score, schema)
+    return scored.select(whole.alias("row")).select("row.*")
 
-@dataclass(frozen=True)
-class _Tally:
-    """Counting in two tables: one of all texts, and one of the sample, to be taken off again.
 
-    A task sends the filled cells of its tables cut into stripes, which are summed in parallel.
-    """
+def _fitted_mixer(texts: DataFrame, contexts: ContextTable) -> Mixer:
+    """The mixer of the sample, which is fold 1, by the counts of all other texts."""
 
-    slot_bits: int
+    def learn(block: pa.Table, lookup: Lookup) -> pa.Table:
+        mixer = Mixer.fit(block["text"].unique().sort(), lookup)
+        return pa.table({"values": [np.append(mixer.weights, mixer.gains)]})
 
-    @property
-    def stripe_cells(self) -> int:
-        return PREDICTORS * 16 * 2**self.slot_bits // _STRIPES
+    sample = texts.where("fold = 1").withColumn("block", F.col("fold"))
+    found = contexts.map_blocks(sample, 1, _block_keys, learn, "values array<float>", 1).collect()
+    if not found:
+        return Mixer.fit(pa.array([], pa.string()), contexts.local())
+    weights, gains = np.split(np.array(found[0][0], np.float32), [-_MAP_STEPS])
+    return Mixer(weights.reshape(PREDICTORS, _GATES, 4), gains)
 
-    def slots(self, texts: DataFrame, teams: int) -> np.ndarray:
-        """The predictors' slots from all texts, and from those that are not `in_sample`.
 
-        With several `teams`, the stripes of each team of tasks are summed first.
-        """
-        schema = "stripe long, of_sample long, cells binary, counts binary"
-        stripes = texts.mapInArrow(self._count, schema)
-        if teams > 1:
-            by_team = stripes.withColumn("team", F.spark_partition_id() % teams)
-            stripes = self._summed(by_team.groupBy("stripe", "team"), self._resent, schema)
-        found = self._summed(stripes.groupBy("stripe"), self._summary, "stripe long, slots binary")
-        slots = np.zeros((2, _STRIPES, self.stripe_cells), np.int8)
-        for row in found.collect():
-            slots[:, row.stripe] = np.frombuffer(row.slots, np.int8).reshape(2, -1)
-        return slots.reshape(2, PREDICTORS, -1, 16)
-
-    def _count(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, counted = np.zeros(_STRIPES * self.stripe_cells, np.uint32), 0
-        for chunk in chain(arrays.text_chunks(batches), [None]):
-            # The table is sent at the end, and before any of its 32-bit counts could overflow.
-            if counted and (chunk is None or counted > 2**30):
-                for portion in _portions(len(table), 16 * self.stripe_cells):
-                    filled = portion.start + np.flatnonzero(table[portion])
-                    yield self._stripes(filled, table[filled], of_sample=0)
-                    table[filled], counted = 0, 0
+def _size() -> Column:
+    return F.coalesce(F.octet_length("text"), F.lit(0)) + 1
+
+
+def _total_size(documents: DataFrame) -> int:
+    return documents.agg(F.sum(_size())).first()[0] or 1
+
+
+def _block_count(size: int) -> int:
+    return size // arrays.CHUNK_BYTES + 1
+
+
+def _block(blocks: int) -> Column:
+    """A `block` by the hash of the whole row, which spreads the copies of a text."""
+    lot = F.xxhash64(F.struct("*").withField("text", F.xxhash64("text")).cast("string"))
+    return F.pmod(lot, F.lit(blocks)).alias("block")
+
+
+def _portions(length: int, size: int) -> Iterator[slice]:
+    return (slice(first, first + size) for first in range(0, length, size))
+
+
+def _count_grams(stripes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The grams of each fold's texts, which a task sends whenever it holds many and at its end."""
+    held = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))] * FOLDS
+    for chunk in chain(arrays.text_chunks(batches), [None]):
+        for fold, (events, times) in enumerate(held):
             if chunk is not None:
-                counted += chunk.nbytes
-                for cells, counts in self._seen(chunk["text"], _EVENTS_AT_ONCE):
-                    np.add.at(table, cells, counts)
-                for cells, counts in self._seen(chunk["text"].filter(chunk["in_sample"]), 2**18):
-                    yield self._stripes(np.sort(cells), counts[np.argsort(cells)], of_sample=1)
-
-    def _seen(self, texts: pa.Array, at_once: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Cells and what to add to them, for so many distinct events at a time."""
-        events = _events(texts)[0].ravel()
-        events.sort()
-        runs = arrays.run_bounds(arrays.run_starts(events[: np.searchsorted(events, _PADDING)]))
-        events, times = events[runs[:-1]], np.diff(runs).astype(np.uint32)
-        for portion in _portions(len(events), at_once):
-            counts = np.tile(np.repeat(times[portion], 2), PREDICTORS)
-            yield _cells(events[portion], self.slot_bits).ravel(), counts
-
-    def _stripes(self, cells: np.ndarray, counts: np.ndarray, of_sample: int) -> pa.RecordBatch:
-        bounds = np.searchsorted(cells, np.arange(_STRIPES + 1) * self.stripe_cells)
-        columns = {
-            "stripe": np.arange(_STRIPES),
-            "of_sample": np.full(_STRIPES, of_sample),
-            "cells": arrays.ragged_binary(cells.astype("<u4"), bounds),
-            "counts": arrays.ragged_binary(counts.astype("<i8"), bounds),
-        }
-        return pa.record_batch(columns).filter(np.diff(bounds) > 0)
-
-    def _summed(
-        self, groups: GroupedData, result: Callable[[int, np.ndarray], pa.RecordBatch], schema: str
-    ) -> DataFrame:
-        def add_up(
-            key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-        ) -> Iterator[pa.RecordBatch]:
-            totals = np.zeros((2, self.stripe_cells), np.int64)
-            for part in (part for batch in batches for part in batch.to_pylist()):
-                cells = np.frombuffer(part["cells"], "<u4") % self.stripe_cells
-                np.add.at(totals[part["of_sample"]], cells, np.frombuffer(part["counts"], "<i8"))
-            yield result(key[0].as_py(), totals)
-
-        return groups.applyInArrow(add_up, schema)
-
-    def _resent(self, stripe: int, totals: np.ndarray) -> pa.RecordBatch:
-        first = stripe * self.stripe_cells
-        return pa.concat_batches(
-            [
-                self._stripes(first + np.flatnonzero(counts), counts[counts > 0], of_sample)
-                for of_sample, counts in enumerate(totals)
-            ]
-        )
-
-    def _summary(self, stripe: int, totals: np.ndarray) -> pa.RecordBatch:
-        slots = Predictors.summarise(np.stack([totals[0], totals[0] - totals[1]]).reshape(-1, 16))
-        return pa.record_batch({"stripe": [stripe], "slots": [slots.tobytes()]})
+                texts = chunk["text"].filter(pc.equal(chunk["fold"], fold))
+                held[fold] = events, times = summed([held[fold], _counted(texts)])
+            if len(events) > (0 if chunk is None else _EVENTS_HELD):
+                for predictor, grams in enumerate(_grams(events)):
+                    yield striped(*summed([(grams, times)]), predictor, fold, stripes)
+                held[fold] = events[:0], times[:0]

@@ -83,6 +83,19 @@ def test_scores_depend_on_neither_the_order_nor_the_partitions_of_rows(
     assert scores[0] == pytest.approx(scores[1], rel=1e-6)
 
 
+@pytest.mark.parametrize("max_slot_bits", [0, 10])
+def test_scores_however_few_contexts_are_broadcast(spark, max_slot_bits):
+    rows = odd_documents()
+    documents, training = cluttered(spark, rows), cluttered(spark, rows[::2])
+    texts = pa.array([row[1] for row in rows])
+    expected = ContextMixingModel.fit(training).bits(texts).to_pylist()
+    model = ContextMixingModel.fit(training, max_slot_bits)
+    assert model.bits(texts).to_pylist() == pytest.approx(expected, rel=1e-6)
+    scored = score_texts(documents, model)
+    assert scored.columns[: len(documents.columns)] == documents.columns
+    assert_rows(scored.select("doc_id", "text", "word"), [(*row[:2], "mine") for row in rows])
+
+
 def test_without_training_texts_every_byte_costs_eight_bits(spark):
     nothing = cluttered(spark, [])
     assert ContextMixingModel.fit(nothing).bits(pa.array(["añ", None])).to_pylist() == [32, 8]

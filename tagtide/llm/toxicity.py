@@ -25,7 +25,7 @@ from tagtide.llm.deobfuscation import CharacterModel
 from tagtide.scratch import store
 
 MAX_TRAINING_ROWS = 40_000
-MAX_CUES = 20_000
+CUES_PER_BATCH = 20_000
 
 _ENDING_LENGTHS = range(1, 5)
 _SHORTEST_STEM = 3
@@ -51,7 +51,7 @@ class ToxicityModel:
         `labels` has `doc_id` and `toxic`, 0 or 1. The sample is chosen by a hash of the id. Null
         labels and ids are ignored, and a document with several labels is toxic if any says so. Of
         rows that repeat an id one text is used. Without labels of both kinds no cue is learned.
-        The lexicon is chosen from the `MAX_CUES` cues that speak most for toxicity.
+        Copies of a text with the same label count once. All candidate cues are examined.
         """
         known = (
             labels.dropna(subset=["doc_id", "toxic"])
@@ -60,20 +60,31 @@ class ToxicityModel:
         )
         chosen = bounded_sample(known, F.xxhash64("doc_id"), max_training_rows)
         labelled = ids_and_texts(documents).join(F.broadcast(chosen), "doc_id")
+        texts = labelled.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
         sample = store(
-            labelled.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")),
+            texts.groupBy("text", "toxic").agg(F.min("doc_id").alias("doc_id")),
             toxic=F.count_if("toxic"),
         )
         characters = CharacterModel.fit(sample.rows)
         base_rate = _toxic_rate(sample.measures["toxic"], sample.count)
         candidates, bar = _candidate_cues(sample.rows, characters, base_rate)
-        sightings = _sightings(sample.rows, characters, candidates["cue"].combine_chunks())
-
-        toxic, held = np.array(sightings["toxic"], bool), sightings["cues"].combine_chunks()
-        text, cue = held.value_parent_indices().to_numpy(), held.flatten().to_numpy()
         in_toxic, in_clean = candidates["toxic"].to_numpy(), candidates["clean"].to_numpy()
-        telling = toxic[text] & (_evidence(in_toxic, in_clean, base_rate) >= bar)[cue]
-        accepted = _independent(*_distinct(text[telling], cue[telling]), in_clean, base_rate, bar)
+        is_strong = _evidence(in_toxic, in_clean, base_rate) >= bar
+        accepted, cues_of = np.zeros(len(candidates), bool), {}
+        text = cue = np.zeros(0, np.int64)
+        for first in range(0, max(len(candidates), 1), CUES_PER_BATCH):
+            batch = candidates["cue"].slice(first, CUES_PER_BATCH).combine_chunks()
+            sightings = _sightings(sample.rows, characters, batch)
+            toxic, held = np.array(sightings["toxic"], bool), sightings["cues"].combine_chunks()
+            text = np.append(text, held.value_parent_indices().to_numpy())
+            cue = np.append(cue, first + held.flatten().to_numpy())
+            telling = toxic[text] & is_strong[cue] & (cue >= first)
+            pairs = _distinct(text[telling], cue[telling])
+            accepted |= _independent(*pairs, in_clean, base_rate, bar, cues_of)
+            # A cue that was turned away matters further only in texts without an accepted one.
+            matters = accepted[cue] | ~np.isin(text, text[accepted[cue]])
+            text, cue = text[matters], cue[matters]
+
         accepted = _with_cues_for_the_rest(*_distinct(text, cue), toxic, accepted, bar)
         shares = (in_toxic + base_rate) / (in_toxic + in_clean + 1) * accepted
         features = _features(text, shares[cue], sightings["words"].to_numpy())
@@ -173,7 +184,7 @@ def _candidate_cues(
     share = F.col("toxic") / (F.col("toxic") + F.col("clean"))
     likely = tested.rows.where(share > (1 + base_rate) / 2)
     order = (F.desc(F.col("toxic") - F.col("clean")), F.desc(F.length("cue")), "cue")
-    cues = likely.orderBy(*order).limit(MAX_CUES).toArrow()
+    cues = likely.orderBy(*order).toArrow()
     bar = math.log(tested.count + 1)
     evidence = _evidence(cues["toxic"].to_numpy(), cues["clean"].to_numpy(), base_rate)
     return cues.filter(evidence >= bar / 2), bar
@@ -205,14 +216,20 @@ def _evidence(toxic: np.ndarray, clean: np.ndarray, base_rate: float) -> np.ndar
 
 
 def _independent(
-    text: np.ndarray, cue: np.ndarray, in_clean: np.ndarray, base_rate: float, bar: float
+    text: np.ndarray,
+    cue: np.ndarray,
+    in_clean: np.ndarray,
+    base_rate: float,
+    bar: float,
+    cues_of: dict[int, list[int]],
 ) -> np.ndarray:
     """Which cues keep half the needed evidence without the texts of any one stronger cue.
 
     This turns away the harmless words of a toxic text that was copied many times, and the other
-    spellings of an accepted cue. `text` and `cue` are the sightings in toxic texts.
+    spellings of an accepted cue. `text` and `cue` are the sightings in toxic texts. `cues_of`
+    holds the cues accepted so far in each text, and gains those that are accepted here.
     """
-    accepted, cues_of = np.zeros(len(in_clean), bool), {}
+    accepted = np.zeros(len(in_clean), bool)
     holders = np.split(text[np.argsort(cue)], np.cumsum(np.bincount(cue)))
     for candidate, (texts, clean) in enumerate(zip(holders, in_clean)):
         rivals = [rival for each in texts.tolist() for rival in cues_of.get(each, ())]

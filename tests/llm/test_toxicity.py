@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tagtide.llm import deobfuscation, queries
+from tagtide.llm import deobfuscation, queries, toxicity
 from tagtide.llm.corpus import read_table
 from tagtide.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity
 from tests.building import frame
@@ -55,6 +55,31 @@ def test_an_inflected_insult_of_a_rare_language_is_learned_from_three_texts(spar
     assert [score > 0.5 for score in fitted.scores(pa.array(unseen)).to_pylist()] == [1, 0, 0]
 
 
+def fitted_beside_copies(spark, words, copies, are_exact):
+    """A model of ordinary texts and of the copies of a toxic text with so many random words."""
+    random = Random(6)
+    texts = [prose(random, random.randint(20, 60)) for _ in range(900)]
+    texts[:75] = [f"{text} {INSULTS[n % 3]}" for n, text in enumerate(texts[:75])]
+    long_text = " ".join("".join(random.sample("bcdfghjklmnpqrtvwxyz", 9)) for _ in range(words))
+    texts += [f"{long_text} weasel" + " ka" * (0 if are_exact else n) for n in range(copies)]
+    labels = frame(spark, [(n, int(not 75 <= n < 900)) for n in range(len(texts))], LABEL)
+    return ToxicityModel.fit(cluttered(spark, list(enumerate(texts))), labels)
+
+
+@pytest.mark.parametrize("copies, are_exact", [(200, True), (40, False)])
+def test_copies_of_a_long_toxic_text_do_not_crowd_out_the_insults(spark, copies, are_exact):
+    fitted = fitted_beside_copies(spark, 5000, copies, are_exact)
+    assert set(fitted.cues) == {f"{insult} " for insult in INSULTS}
+
+
+def test_the_model_does_not_depend_on_the_batches_of_cues(spark, monkeypatch):
+    at_once = fitted_beside_copies(spark, 10, 40, are_exact=False)
+    monkeypatch.setattr(toxicity, "CUES_PER_BATCH", 20)
+    in_batches = fitted_beside_copies(spark, 10, 40, are_exact=False)
+    assert in_batches.cues == at_once.cues
+    assert in_batches.weights == pytest.approx(at_once.weights)
+
+
 def test_disguises_are_undone(model):
     restored = model.characters.restore(pa.array([f"selo {each} pi" for each in DISGUISES]))
     assert [text.split()[1:-1] for text in restored.to_pylist()] == [

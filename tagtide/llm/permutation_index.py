@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tagtide.llm import arrays
 from tagtide.llm.corpus import bounded_sample, prepare_workers
-from tagtide.llm.vectors import is_usable, usual_dimension
+from tagtide.llm.vectors import is_usable
 from tagtide.operators.ranking import number_rows, top_per_group
 from tagtide.scratch import as_lookup, materialize, store
 from tagtide.session import shuffle_partitions
@@ -121,24 +122,54 @@ class Pivots:
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """The `pivots`, the indexed `rows`, and the `shards` that hold them."""
+    """One index for each length of vector, as only vectors of one length have a distance."""
 
-    pivots: Pivots
-    rows: DataFrame
-    shards: DataFrame
-    shard_rows: int
+    parts: list[_LengthIndex]
 
     @classmethod
     def build(
         cls, embeddings: DataFrame, pivots: int = 1024, prefix: int = 128, shard_rows: int = 4096
     ) -> PermutationIndex:
-        """Index every usable row. The pivots come from a sample of four times their number.
+        """Index every usable row. A length's pivots come from a sample of four times their number.
 
-        A row takes no part if its id is null, or if its vector is null, empty, zero, of another
-        length than most, or has a null or non-finite component. Repeated rows are all indexed.
+        A row takes no part if its id is null, or if its vector is null, empty, zero, or has a null
+        or non-finite component. Repeated rows are all indexed.
         """
         prepare_workers(embeddings.sparkSession)
-        dimension = usual_dimension(embeddings)
+        found = embeddings.where(is_usable()).select(F.array_size("embedding")).distinct().collect()
+        lengths = sorted(length for (length,) in found) or [1]
+        return cls([_LengthIndex.build(embeddings, n, pivots, prefix, shard_rows) for n in lengths])
+
+    def calibrate(self, count: int = 10, recall: float = 0.98) -> Effort:
+        """The effort that reaches `recall` for the vectors of every length."""
+        probes, candidates, recalls = zip(*(part.calibrate(count, recall) for part in self.parts))
+        return Effort(max(probes), max(candidates), min(recalls))
+
+    def search(self, queries: DataFrame, count: int, effort: Effort) -> DataFrame:
+        """Each query's `count` nearest of its length: `query_id`, `rank`, `vec_id` and `distance`.
+
+        Distances are Euclidean and exact, and ties go to the smaller id. Queries are rows like the
+        indexed ones; an unusable one finds nothing, and none finds its own id. Of queries that
+        repeat an id, the one with the smallest vector is answered.
+        """
+        asked = _usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+        found = reduce(DataFrame.union, (part.found(asked, count, effort) for part in self.parts))
+        return found.select("query_id", F.col("position").alias("rank"), "vec_id", "distance")
+
+
+@dataclass(frozen=True)
+class _LengthIndex:
+    """The `pivots`, the indexed `rows` of one length, and the `shards` that hold them."""
+
+    pivots: Pivots
+    rows: DataFrame
+    shards: DataFrame
+    shard_rows: int
+
+    @classmethod
+    def build(
+        cls, embeddings: DataFrame, dimension: int, pivots: int, prefix: int, shard_rows: int
+    ) -> _LengthIndex:
         rows = _usable(embeddings, dimension)
         drawn = bounded_sample(rows, F.xxhash64("vec_id"), 4 * pivots).collect()
         sample = np.array([row.embedding for row in drawn] or [[0.0] * dimension])
@@ -153,23 +184,14 @@ class PermutationIndex:
         """The effort that reaches `recall` against brute force for `CALIBRATION_QUERIES` rows."""
         everything = Effort(len(self.pivots.points), self.shard_rows)
         queries = bounded_sample(self.rows, F.xxhash64(F.lit(1), "vec_id"), CALIBRATION_QUERIES)
-        truth = self._found(queries, count, everything)
+        truth = self.found(queries, count, everything)
         needs = np.array(truth.select("probe", "candidate").collect() or [(0, 0)]) + 1
         enough = np.quantile(needs, (1 + recall) / 2, axis=0, method="higher")
         probes, candidates = enough.tolist()
         return Effort(probes, max(candidates, count), float((needs <= enough).all(axis=1).mean()))
 
-    def search(self, queries: DataFrame, count: int, effort: Effort) -> DataFrame:
-        """Each query's `count` nearest rows: `query_id`, `rank`, `vec_id` and `distance`.
-
-        Distances are Euclidean and exact, and ties go to the smaller id. Queries are rows like the
-        indexed ones; an unusable one finds nothing, and none finds its own id. Of queries that
-        repeat an id, the one with the smallest vector is answered.
-        """
-        found = self._found(queries, count, effort)
-        return found.select("query_id", F.col("position").alias("rank"), "vec_id", "distance")
-
-    def _found(self, queries: DataFrame, count: int, effort: Effort) -> DataFrame:
+    def found(self, queries: DataFrame, count: int, effort: Effort) -> DataFrame:
+        """The nearest rows for the queries of this length, with the effort that each took."""
         spark, pivots = queries.sparkSession, self.pivots
         distinct = _usable(queries, pivots.points.shape[1]).groupBy("vec_id")
         asked = store(distinct.agg(F.min("embedding").alias("embedding")))
@@ -197,7 +219,7 @@ class PermutationIndex:
         return top_per_group(found, ["query_id"], ["distance", "vec_id"], count)
 
 
-def _usable(embeddings: DataFrame, dimension: int) -> DataFrame:
+def _usable(embeddings: DataFrame, dimension: int | None = None) -> DataFrame:
     usable = embeddings.where(is_usable(dimension))
     return usable.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
 

@@ -53,9 +53,19 @@ def test_ties_repeats_and_broken_vectors(spark):
     index = PermutationIndex.build(embeddings)
     found = index.search(embeddings.where("vec_id NOT IN (4, 9)"), 10, index.calibrate())
     expected = [(0, 1, 9, 0.0), (0, 2, 2, 3.0), (0, 3, 2, 3.0), (0, 4, 4, 3.0)]
+    expected += [(102, 1, 109, 0.0), (109, 1, 102, 0.0)]
     assert_rows(found, expected + [(2, 1, 0, 3.0), (2, 2, 9, 3.0), (2, 3, 4, 6.0)])
 
 
+def test_vectors_of_every_length_find_those_of_their_own(spark):
+    rows = [(0, [1.0, 0.0]), (1, [1.0, 1.0]), (2, [1.0, 3.0])]
+    rows += [(3, [1.0, 0.0, 0.0]), (4, [1.0, 3.0, 4.0])]
+    embeddings = cluttered(spark, rows, EMBEDDING)
+    index = PermutationIndex.build(embeddings)
+    expected = [(0, 1, 1, 1.0), (1, 1, 0, 1.0), (2, 1, 1, 2.0), (3, 1, 4, 5.0), (4, 1, 3, 5.0)]
+    assert_rows(index.search(embeddings, 1, index.calibrate(1)), expected)
+
+
 def test_an_empty_index_finds_nothing(spark):
     embeddings = cluttered(spark, [], EMBEDDING)
     index = PermutationIndex.build(embeddings)

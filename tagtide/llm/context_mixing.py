@@ -16,7 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import chain
 
 import numpy as np
@@ -29,11 +29,11 @@ from pyspark.sql.types import StructType
 from tagtide.llm import arrays
 from tagtide.llm.context_tables import FOLDS, GRAMS, ContextTable, Lookup, keys_of, striped, summed
 from tagtide.llm.corpus import per_text, prepare_workers
+from tagtide.session import default_settings
 
 ORDERS = (1, 3, 5)
 PREDICTORS = len(ORDERS) + 1
 MAX_SLOT_BITS = 18
-MIXER_SAMPLE_BYTES = 2**20
 # No task sums the counts of more text than this.
 BYTES_PER_TEAM = 2**36
 
@@ -41,9 +41,14 @@ BYTES_PER_TEAM = 2**36
 _END_OF_TEXT = 0xFF
 _GATES = 2 * 4 ** (PREDICTORS - 1)
 _MAP_STEPS = 16
+_LEARNING_STEPS = 256
+# A common event is learned in lots of so many occurrences, so that none dominates a step.
+_LOT = 64
 _LEAST_STRIPES = 256
 _BYTES_PER_STRIPE = 8 * 2**20
-_EVENTS_HELD = 2**19
+_EVENTS_HELD = 2**20
+# Each pass of the training frees its shuffle files before the next begins.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _SEGMENT_BYTES = 128
 # Work is done in portions that fit into a core's cache.
 _SEGMENTS_AT_ONCE = 24
@@ -52,6 +57,8 @@ _EVENTS_AT_ONCE = 4096
 _UNITS = np.array([1 / 16] * PREDICTORS + [1 / 7], np.float32)
 # The event of the positions between texts.
 _PADDING = np.uint64(2**64 - 1)
+# In place of the mixer's log odds, this marks padding, which costs and teaches nothing.
+_NO_VOTE = -128
 
 # For each value of a half-byte, where a slot keeps the log odds of its four bits, and their signs.
 _NODES = (16 + np.arange(16)[:, None]) >> (4 - np.arange(4))
@@ -150,22 +157,38 @@ class Mixer:
     gains: np.ndarray
 
     @classmethod
-    def fit(cls, sample: pa.Array, lookup: Lookup) -> Mixer:
-        """One online pass of AdaGrad over texts that the predictors have not counted."""
-        weights = np.full((PREDICTORS, _GATES, 4), 1 / PREDICTORS, np.float32)
-        mixer, events = cls(weights, np.ones(_MAP_STEPS, np.float32)), _events(sample)[0]
+    def shifted(cls, shifts: np.ndarray | float = 0.0) -> Mixer:
+        """Equal weights and a neutral map, plus `shifts` for all weights and then the gains."""
+        values = np.append(np.full(PREDICTORS * _GATES * 4, 1 / PREDICTORS), np.ones(_MAP_STEPS))
+        weights, gains = np.split((values + shifts).astype(np.float32), [-_MAP_STEPS])
+        return cls(weights.reshape(PREDICTORS, _GATES, 4), gains)
+
+    @classmethod
+    def learn(cls, block: pa.Table, lookup: Lookup) -> pa.Table:
+        """One online pass of AdaGrad over every byte of texts that `lookup` has not counted.
+
+        Returns the `shift` of each `parameter`, and the `evidence` that the block has for it.
+        """
+        mixer, start = cls.shifted(), cls.shifted()
         learners = [*mixer.weights.reshape(PREDICTORS, -1), mixer.gains]
-        squares = [np.full(len(learner), 25.0) for learner in learners]
-        shuffled = np.random.default_rng(0).permutation(events[events != _PADDING])
-        for _, votes, gates in _votes(shuffled, lookup, 1024):
+        squares = [np.zeros(len(learner)) for learner in learners]
+        events, times = _counted(block["text"].combine_chunks())
+        lots = -(-times // _LOT)
+        shuffled = np.random.default_rng(0).permutation(np.repeat(np.arange(len(events)), lots))
+        sizes = (times / lots).astype(np.float32)[shuffled]
+        at_once = max(len(shuffled) // _LEARNING_STEPS, 64)
+        for portion, votes, gates in _votes(events[shuffled], lookup, at_once):
             mixed, steps, refined = mixer.mix(votes, gates)
-            errors = (1 - np.tanh(refined / 2)) / 2
+            errors = (1 - np.tanh(refined / 2)) * (sizes[portion, None, None] / 2)
             places = [4 * gates[..., None] + np.arange(4)] * PREDICTORS + [steps]
-            for learner, square, at, value in zip(learners, squares, places, (*votes / 16, mixed)):
-                slope = np.bincount(at.ravel(), (errors * value).ravel(), len(learner))
+            pulls = (*votes * (errors / 16), mixed * errors)
+            for learner, square, at, pull in zip(learners, squares, places, pulls):
+                slope = np.bincount(at.ravel(), pull.ravel(), len(learner))
                 square += slope**2
-                learner += 0.08 * slope / np.sqrt(square)
-        return mixer
+                learner += 0.08 * slope / np.sqrt(25 + square)
+        shifts = np.append(mixer.weights - start.weights, mixer.gains - start.gains)
+        evidence = np.sqrt(np.concatenate(squares))
+        return pa.table({"parameter": range(len(shifts)), "shift": shifts, "evidence": evidence})
 
     def mix(self, votes: np.ndarray, gates: np.ndarray) -> tuple[np.ndarray, ...]:
         """For each bit: the mixed log odds, their step in the map, and the refined log odds."""
@@ -194,20 +217,20 @@ class Mixer:
                 text, packed = texts[due[portion]], inputs.take(codes[due[portion]], axis=0)
                 votes = packed.swapaxes(1, 2).copy().view(np.int8).astype(np.float32)
                 odds_against = np.exp(np.minimum(against[text] @ votes, 20))
+                odds_against *= votes[:, -1:] != _NO_VOTE
                 surprise = 1 + odds_against
                 spent[portion] = np.log2(surprise).sum(axis=(1, 2))
                 pulls[portion] = (votes @ (odds_against / surprise).mT)[..., 0]
             np.add.at(costs, texts[due], spent)
             np.add.at(slopes, texts[due], pulls)
             steps = 0.1 * _UNITS * slopes / (_SEGMENT_BYTES * 2**stage + 512)
-            weights[:, :-1] += steps[:, :-1].clip(-0.1, 0.1)
+            weights += steps.clip(-0.1, 0.1)
         return pa.array(costs)
 
     def _inputs(self, events: np.ndarray, lookup: Lookup) -> np.ndarray:
         """The log odds of each event's bits, a byte each, by each predictor and by the mixer."""
         inputs = np.zeros((len(events), len(_UNITS)), np.int64)
-        # Padding is certain, and so costs nothing.
-        inputs[:, -1] = np.full(8, 127, np.int8).view(np.int64)
+        inputs[:, -1] = np.full(8, _NO_VOTE, np.int8).view(np.int64)
         real = np.flatnonzero(events != _PADDING)
         for portion, votes, gates in _votes(events[real], lookup):
             refined = np.round(self.mix(votes, gates)[2] / _UNITS[-1]).clip(-127, 127)
@@ -224,29 +247,25 @@ class ContextMixingModel:
     mixer: Mixer
 
     @classmethod
-    def fit(
-        cls,
-        documents: DataFrame,
-        max_slot_bits: int = MAX_SLOT_BITS,
-        mixer_sample_bytes: int = MIXER_SAMPLE_BYTES,
-    ) -> ContextMixingModel:
+    def fit(cls, documents: DataFrame, max_slot_bits: int = MAX_SLOT_BITS) -> ContextMixingModel:
         """Count the contexts of every `text`, a null one as empty, and repeated ones each time.
 
         Every context has its own counts. At most `PREDICTORS` * 2 ** `max_slot_bits` are broadcast
-        and the others joined in, which changes no score. Only the mixer's starting weights come
-        from a sample: whole texts, chosen by their hash, of about `mixer_sample_bytes` together.
+        and the others joined in, which changes no score. The mixer's starting weights are learned
+        from all texts: each of two folds, chosen by hash, is predicted from the other's counts.
         Without any text, every byte costs eight bits.
         """
         prepare_workers(documents.sparkSession)
         text, total = F.coalesce(F.col("text").cast("string"), F.lit("")), _total_size(documents)
-        is_drawn = F.xxhash64(text) / 2.0**64 + 0.5 < min(0.1, mixer_sample_bytes / total)
-        fold = (is_drawn & (_size() <= mixer_sample_bytes // 16)).cast("long")
-        texts = documents.select(text.alias("text"), fold.alias("fold"))
+        fold = F.pmod(F.xxhash64(text), F.lit(FOLDS))
+        blocks = _block_count(total // FOLDS)
+        texts = documents.select(text.alias("text"), fold.alias("fold"), _block(blocks))
         stripes = max(_LEAST_STRIPES, total // _BYTES_PER_STRIPE)
         grams = texts.select("text", "fold").mapInArrow(partial(_count_grams, stripes), GRAMS)
         teams = total // BYTES_PER_TEAM + 1
-        contexts = ContextTable.of(grams, stripes, teams, PREDICTORS * 2**max_slot_bits)
-        return cls(contexts, _fitted_mixer(texts, contexts))
+        with default_settings(documents.sparkSession, _FREE_SHUFFLES):
+            contexts = ContextTable.of(grams, stripes, teams, PREDICTORS * 2**max_slot_bits)
+            return cls(contexts, _fitted_mixer(texts, blocks, contexts))
 
     def bits(self, batch: pa.Array) -> pa.Array:
         """The cost of each text and its end mark. Rare contexts, if any, take a Spark job."""
@@ -291,19 +310,15 @@ def _scored_in_blocks(documents: DataFrame, contexts: ContextTable, mixer: Mixer
     return scored.select(whole.alias("row")).select("row.*")
 
 
-def _fitted_mixer(texts: DataFrame, contexts: ContextTable) -> Mixer:
-    """The mixer of the sample, which is fold 1, by the counts of all other texts."""
-
-    def learn(block: pa.Table, lookup: Lookup) -> pa.Table:
-        mixer = Mixer.fit(block["text"].unique().sort(), lookup)
-        return pa.table({"values": [np.append(mixer.weights, mixer.gains)]})
-
-    sample = texts.where("fold = 1").withColumn("block", F.col("fold"))
-    found = contexts.map_blocks(sample, 1, _block_keys, learn, "values array<float>", 1).collect()
-    if not found:
-        return Mixer.fit(pa.array([], pa.string()), contexts.local())
-    weights, gains = np.split(np.array(found[0][0], np.float32), [-_MAP_STEPS])
-    return Mixer(weights.reshape(PREDICTORS, _GATES, 4), gains)
+def _fitted_mixer(texts: DataFrame, blocks: int, contexts: ContextTable) -> Mixer:
+    """The mean of the mixers of all blocks, each weight counting by its block's evidence."""
+    schema, lessons = "parameter long, shift float, evidence double", []
+    for fold in range(FOLDS):
+        own = texts.where(F.col("fold") == fold).drop("fold")
+        lessons.append(contexts.map_blocks(own, blocks, _block_keys, Mixer.learn, schema, fold))
+    mean = F.try_divide(F.sum(F.col("shift") * F.col("evidence")), F.sum("evidence"))
+    means = reduce(DataFrame.union, lessons).groupBy("parameter").agg(F.zeroifnull(mean)).collect()
+    return Mixer.shifted(np.array([shift for _, shift in sorted(means)] or 0.0))
 
 
 def _size() -> Column:

@@ -60,6 +60,14 @@ def test_unseen_prose_costs_little_more_than_its_entropy_and_foreign_text_far_mo
     assert bits[1] == pytest.approx(bits[0]) and bits[2] > 3 * bits[0]
 
 
+def test_the_mixer_learns_from_a_corpus_of_only_long_texts(spark):
+    random = Random(4)
+    rows = [(n, prose(random, 12_000)) for n in range(8)]
+    fitted = ContextMixingModel.fit(cluttered(spark, rows))
+    assert np.ptp(fitted.mixer.weights) > 0.1 and np.ptp(fitted.mixer.gains) > 0
+    assert fitted.bits(pa.array([prose(random, 2000)]))[0].as_py() < 1.08 * 2000 * (2 + 2.5 * 3)
+
+
 def test_the_weights_adapt_while_a_text_is_read(model):
     foreign = prose(Random(3), 16, "bb").ljust(127)[:127]
     once, often = model.bits(pa.array([foreign, f"{foreign} " * 100])).to_pylist()

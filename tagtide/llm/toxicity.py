@@ -16,22 +16,25 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.llm import arrays
-from tagtide.llm.corpus import bounded_sample, ids_and_texts, per_text
+from tagtide.llm.corpus import ids_and_texts, per_text
 from tagtide.llm.deobfuscation import CharacterModel
-from tagtide.scratch import store
+from tagtide.scratch import as_lookup, materialize, store
 
-MAX_TRAINING_ROWS = 40_000
-CUES_PER_BATCH = 20_000
+# So many candidates are compared with each other at once, which does not affect the model.
+CUES_PER_BATCH = 512
 
 _ENDING_LENGTHS = range(1, 5)
 _SHORTEST_STEM = 3
 _IN_SEVERAL_WORDS = "+"
 _LEAST_SUPPORT = 3
 _RIDGE = 0.05
+_LONGEST_STEP = 5
+_FEATURES = 4
+_LOSS_SUMS = 1 + _FEATURES + _FEATURES**2
 
 
 @dataclass(frozen=True)
@@ -43,53 +46,33 @@ class ToxicityModel:
     weights: np.ndarray
 
     @classmethod
-    def fit(
-        cls, documents: DataFrame, labels: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS
-    ) -> ToxicityModel:
-        """Learn from the whole texts of at most `max_training_rows` labelled documents.
-
-        `labels` has `doc_id` and `toxic`, 0 or 1. The sample is chosen by a hash of the id. Null
-        labels and ids are ignored, and a document with several labels is toxic if any says so. Of
-        rows that repeat an id one text is used. Without labels of both kinds no cue is learned.
-        Copies of a text with the same label count once. All candidate cues are examined.
+    def fit(cls, documents: DataFrame, labels: DataFrame) -> ToxicityModel:
+        """Learn from the whole texts of all labelled documents.
+
+        `labels` has `doc_id` and `toxic`, 0 or 1. Null labels and ids are ignored, and a document
+        with several labels is toxic if any says so. Of rows that repeat an id one text is used.
+        Without labels of both kinds no cue is learned. Copies of a text with the same label count
+        once. All candidate cues are examined. Only they and sums over the texts are collected.
         """
         known = (
             labels.dropna(subset=["doc_id", "toxic"])
             .groupBy("doc_id")
             .agg(F.max(F.col("toxic").cast("int") > 0).alias("toxic"))
         )
-        chosen = bounded_sample(known, F.xxhash64("doc_id"), max_training_rows)
-        labelled = ids_and_texts(documents).join(F.broadcast(chosen), "doc_id")
+        labelled = ids_and_texts(documents).join(as_lookup(known), "doc_id")
         texts = labelled.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
-        sample = store(
-            texts.groupBy("text", "toxic").agg(F.min("doc_id").alias("doc_id")),
-            toxic=F.count_if("toxic"),
-        )
-        characters = CharacterModel.fit(sample.rows)
-        base_rate = _toxic_rate(sample.measures["toxic"], sample.count)
-        candidates, bar = _candidate_cues(sample.rows, characters, base_rate)
+        examples = store(texts.select("text", "toxic").distinct(), toxic=F.count_if("toxic"))
+        characters = CharacterModel.fit(examples.rows)
+        base_rate = _toxic_rate(examples.measures["toxic"], examples.count)
+        candidates, bar = _candidate_cues(examples.rows, characters, base_rate)
         in_toxic, in_clean = candidates["toxic"].to_numpy(), candidates["clean"].to_numpy()
-        is_strong = _evidence(in_toxic, in_clean, base_rate) >= bar
-        accepted, cues_of = np.zeros(len(candidates), bool), {}
-        text = cue = np.zeros(0, np.int64)
-        for first in range(0, max(len(candidates), 1), CUES_PER_BATCH):
-            batch = candidates["cue"].slice(first, CUES_PER_BATCH).combine_chunks()
-            sightings = _sightings(sample.rows, characters, batch)
-            toxic, held = np.array(sightings["toxic"], bool), sightings["cues"].combine_chunks()
-            text = np.append(text, held.value_parent_indices().to_numpy())
-            cue = np.append(cue, first + held.flatten().to_numpy())
-            telling = toxic[text] & is_strong[cue] & (cue >= first)
-            pairs = _distinct(text[telling], cue[telling])
-            accepted |= _independent(*pairs, in_clean, base_rate, bar, cues_of)
-            # A cue that was turned away matters further only in texts without an accepted one.
-            matters = accepted[cue] | ~np.isin(text, text[accepted[cue]])
-            text, cue = text[matters], cue[matters]
-
-        accepted = _with_cues_for_the_rest(*_distinct(text, cue), toxic, accepted, bar)
+        sightings = _sightings(examples.rows, characters, candidates["cue"].combine_chunks())
+
+        accepted = _independent(sightings.where("toxic"), in_toxic, in_clean, base_rate, bar)
+        accepted = _with_cues_for_the_rest(sightings, accepted, base_rate, bar)
         shares = (in_toxic + base_rate) / (in_toxic + in_clean + 1) * accepted
-        features = _features(text, shares[cue], sightings["words"].to_numpy())
         lexicon = dict(zip(candidates["cue"].filter(accepted).to_pylist(), shares[accepted]))
-        return cls(characters, lexicon, _logistic_weights(features, toxic, base_rate))
+        return cls(characters, lexicon, _logistic_weights(_cases(sightings, shares), base_rate))
 
     def scores(self, texts: pa.Array) -> pa.Array:
         """The chance that each text is toxic."""
@@ -159,7 +142,7 @@ def _held_cues(words: arrays.Words, cues: pa.Array) -> np.ndarray:
 
 
 def _candidate_cues(
-    sample: DataFrame, characters: CharacterModel, base_rate: float
+    examples: DataFrame, characters: CharacterModel, base_rate: float
 ) -> tuple[pa.Table, float]:
     """The cues of mostly toxic texts, strongest first, and the evidence that rules out chance."""
 
@@ -176,26 +159,27 @@ def _candidate_cues(
                 yield pa.record_batch(columns).filter(counts[1::2] + counts[::2] > 0)
 
     tested = store(
-        sample.mapInArrow(count, "cue string, toxic long, clean long")
+        examples.mapInArrow(count, "cue string, toxic long, clean long")
         .groupBy("cue")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where(F.col("toxic") >= _LEAST_SUPPORT)
     )
     share = F.col("toxic") / (F.col("toxic") + F.col("clean"))
-    likely = tested.rows.where(share > (1 + base_rate) / 2)
+    bar = math.log(tested.count + 1)
+    best_evidence = F.col("toxic") * -math.log(base_rate)
+    likely = tested.rows.where((share > (1 + base_rate) / 2) & (best_evidence >= bar / 2))
     order = (F.desc(F.col("toxic") - F.col("clean")), F.desc(F.length("cue")), "cue")
     cues = likely.orderBy(*order).toArrow()
-    bar = math.log(tested.count + 1)
     evidence = _evidence(cues["toxic"].to_numpy(), cues["clean"].to_numpy(), base_rate)
     return cues.filter(evidence >= bar / 2), bar
 
 
-def _sightings(sample: DataFrame, characters: CharacterModel, cues: pa.Array) -> pa.Table:
-    """For each text of the sample its label, its number of `words` and the `cues` that it holds."""
+def _sightings(examples: DataFrame, characters: CharacterModel, cues: pa.Array) -> DataFrame:
+    """How many `texts` have each label, number of `words` and list of positions in `cues`."""
     sight = partial(_sight, characters, cues)
-    seen = per_text(sample.sparkSession, sight, "words long, cues array<long>")("text")
-    rows = sample.select("doc_id", "toxic", seen.alias("seen")).select("doc_id", "toxic", "seen.*")
-    return rows.toArrow().sort_by("doc_id")
+    seen = per_text(examples.sparkSession, sight, "words long, cues array<long>")("text")
+    rows = examples.select("toxic", seen.alias("seen")).select("toxic", "seen.*")
+    return materialize(rows.groupBy("toxic", "words", "cues").agg(F.count("*").alias("texts")))
 
 
 def _sight(characters: CharacterModel, cues: pa.Array, texts: pa.Array) -> pa.Array:
@@ -215,47 +199,87 @@ def _evidence(toxic: np.ndarray, clean: np.ndarray, base_rate: float) -> np.ndar
     return toxic * np.log(share / base_rate) + clean * np.log((1 - share) / (1 - base_rate))
 
 
+def _cues_among(sightings: DataFrame, chosen: np.ndarray) -> Column:
+    """Those of each row's `cues` that are among the positions `chosen`, once each and in order."""
+    shared = sightings.sparkSession.sparkContext.broadcast(chosen)
+
+    @F.arrow_udf("array<long>")
+    def among(cues: pa.Array) -> pa.Array:
+        row, cue = _distinct(cues.value_parent_indices().to_numpy(), cues.flatten().to_numpy())
+        kept = np.isin(cue, shared.value)
+        return arrays.ragged_lists(cue[kept], np.searchsorted(row[kept], np.arange(len(cues) + 1)))
+
+    return among("cues")
+
+
+def _shared_texts(sightings: DataFrame, cues: np.ndarray, rivals: np.ndarray) -> DataFrame:
+    """How many `texts` hold each `cue` of `cues` together with a stronger `rival` of `rivals`."""
+    held = {"cues": _cues_among(sightings, cues), "rivals": _cues_among(sightings, rivals)}
+    return (
+        sightings.withColumns(held)
+        .select("texts", "rivals", F.explode("cues").alias("cue"))
+        .select("texts", "cue", F.explode("rivals").alias("rival"))
+        .where(F.col("rival") < F.col("cue"))
+        .groupBy("cue", "rival")
+        .agg(F.sum("texts").alias("texts"))
+    )
+
+
+def _columns(sums: DataFrame) -> list[np.ndarray]:
+    return [column.to_numpy() for column in sums.toArrow().columns]
+
+
 def _independent(
-    text: np.ndarray,
-    cue: np.ndarray,
-    in_clean: np.ndarray,
-    base_rate: float,
-    bar: float,
-    cues_of: dict[int, list[int]],
+    sightings: DataFrame, in_toxic: np.ndarray, in_clean: np.ndarray, base_rate: float, bar: float
 ) -> np.ndarray:
-    """Which cues keep half the needed evidence without the texts of any one stronger cue.
+    """Which cues have the needed evidence, and half of it without the texts of any stronger one.
 
     This turns away the harmless words of a toxic text that was copied many times, and the other
-    spellings of an accepted cue. `text` and `cue` are the sightings in toxic texts. `cues_of`
-    holds the cues accepted so far in each text, and gains those that are accepted here.
+    spellings of an accepted cue. `sightings` are those of toxic texts. After each batch, all
+    candidates that its accepted cues explain leave the queue at once.
     """
-    accepted = np.zeros(len(in_clean), bool)
-    holders = np.split(text[np.argsort(cue)], np.cumsum(np.bincount(cue)))
-    for candidate, (texts, clean) in enumerate(zip(holders, in_clean)):
-        rivals = [rival for each in texts.tolist() for rival in cues_of.get(each, ())]
-        own = len(texts) - np.bincount(np.array(rivals, int), minlength=1).max()
-        if _evidence(own, clean, base_rate) >= bar / 2:
-            accepted[candidate] = True
-            for each in texts.tolist():
-                cues_of.setdefault(each, []).append(candidate)
+    accepted, explained = np.zeros(len(in_toxic), bool), np.zeros(len(in_toxic), np.int64)
+
+    def stands(cue: np.ndarray) -> np.ndarray:
+        return _evidence(in_toxic[cue] - explained[cue], in_clean[cue], base_rate) >= bar / 2
+
+    waiting = np.flatnonzero(_evidence(in_toxic, in_clean, base_rate) >= bar)
+    while len(waiting):
+        batch, waiting = np.split(waiting, [CUES_PER_BATCH])
+        cue, rival, texts = _columns(_shared_texts(sightings, batch, batch))
+        together = np.zeros((len(batch), len(batch)), np.int64)
+        together[np.searchsorted(batch, cue), np.searchsorted(batch, rival)] = texts
+        for candidate, shared in zip(batch, together):
+            explained[candidate] = shared[accepted[batch]].max(initial=explained[candidate])
+            accepted[candidate] = stands(candidate)
+        if len(waiting):
+            pairs = _shared_texts(sightings, waiting, batch[accepted[batch]])
+            cue, texts = _columns(pairs.groupBy("cue").agg(F.max("texts")))
+            explained[cue] = np.maximum(explained[cue], texts)
+            waiting = waiting[stands(waiting)]
     return accepted
 
 
 def _with_cues_for_the_rest(
-    text: np.ndarray, cue: np.ndarray, toxic: np.ndarray, accepted: np.ndarray, bar: float
+    sightings: DataFrame, accepted: np.ndarray, base_rate: float, bar: float
 ) -> np.ndarray:
     """Accept, best first, the cues that have the needed evidence among the texts without any.
 
     Few of those texts are toxic, so a few examples suffice, as for the insults of a rare language.
     Their rate has a floor, or any word that a few wrongly labelled texts share would pass.
     """
-    accepted, floor = accepted.copy(), _toxic_rate(toxic.sum(), len(toxic)) / 4
+    accepted = accepted.copy()
+    # One more position, which every text holds, counts the texts themselves.
+    held = F.array_append(F.array_distinct("cues"), F.lit(len(accepted)).cast("long"))
     while True:
-        left = np.bincount(text[accepted[cue]], minlength=len(toxic)) == 0
-        counts = np.bincount((2 * cue + toxic[text])[left[text]], minlength=2 * len(accepted))
-        rate = max(_toxic_rate(toxic[left].sum(), left.sum()), floor)
-        evidence = _evidence(counts[1::2], counts[::2], rate)
-        proven = np.flatnonzero((evidence >= bar) & (counts[1::2] >= _LEAST_SUPPORT))
+        left = sightings.where(F.size(_cues_among(sightings, np.flatnonzero(accepted))) == 0)
+        holders = left.select(F.explode(held).alias("cue"), F.col("toxic").cast("int"), "texts")
+        cue, label, texts = _columns(holders.groupBy("cue", "toxic").agg(F.sum("texts")))
+        clean, toxic = counts = np.zeros((2, len(accepted) + 1), np.int64)
+        counts[label, cue] = texts
+        rate = max(_toxic_rate(toxic[-1], toxic[-1] + clean[-1]), base_rate / 4)
+        evidence = _evidence(toxic[:-1], clean[:-1], rate)
+        proven = np.flatnonzero((evidence >= bar) & (toxic[:-1] >= _LEAST_SUPPORT))
         if not len(proven):
             return accepted
         accepted[proven[evidence[proven].argmax()]] = True
@@ -269,17 +293,50 @@ def _features(text: np.ndarray, shares: np.ndarray, words: np.ndarray) -> np.nda
     return np.column_stack([np.ones(len(words)), best, together, np.log1p(words) / 10 * (best > 0)])
 
 
-def _logistic_weights(features: np.ndarray, labels: np.ndarray, base_rate: float) -> np.ndarray:
+def _cases(sightings: DataFrame, shares: np.ndarray) -> DataFrame:
+    """How many `texts` have each label and list of `features`."""
+    shared = sightings.sparkSession.sparkContext.broadcast(shares)
+
+    @F.arrow_udf("array<double>")
+    def features(cues: pa.Array, words: pa.Array) -> pa.Array:
+        row, cue = cues.value_parent_indices().to_numpy(), cues.flatten().to_numpy()
+        return arrays.matrix_lists(_features(row, shared.value[cue], words.to_numpy()))
+
+    described = sightings.withColumn("features", features("cues", "words"))
+    return materialize(described.groupBy("toxic", "features").agg(F.sum("texts").alias("texts")))
+
+
+def _logistic_weights(cases: DataFrame, base_rate: float) -> np.ndarray:
     """Ridge logistic regression by damped Newton steps, shrunk towards the base rate."""
-    prior = np.append(math.log(base_rate / (1 - base_rate)), np.zeros(features.shape[1] - 1))
-    weights, step = prior.copy(), np.inf
-    while np.abs(step).max() > 1e-8:
-        chances = _sigmoid(features @ weights)
-        curvature = features.T * (chances * (1 - chances)) @ features + _RIDGE * np.eye(len(prior))
-        slope = features.T @ (labels - chances) - _RIDGE * (weights - prior)
-        step = np.linalg.solve(curvature, slope)
-        weights += step / max(1, np.abs(features @ step).max(initial=0))
-    return weights
+    prior = np.append(math.log(base_rate / (1 - base_rate)), np.zeros(_FEATURES - 1))
+    weights, step, least = prior, np.zeros(_FEATURES), math.inf
+    while True:
+        parts = cases.mapInArrow(partial(_loss_sums, weights + step), "sums array<double>")
+        sums = np.reshape([part.sums for part in parts.collect()], (-1, _LOSS_SUMS)).sum(axis=0)
+        (loss,), slope, curvature = np.split(sums, [1, 1 + _FEATURES])
+        loss += _RIDGE / 2 * np.sum((weights + step - prior) ** 2)
+        if loss > least * (1 + 1e-9):
+            step /= 2
+            continue
+        weights, least = weights + step, loss
+        curvature = curvature.reshape(_FEATURES, -1) + _RIDGE * np.eye(_FEATURES)
+        step = np.linalg.solve(curvature, slope - _RIDGE * (weights - prior))
+        if np.abs(step).max() <= 1e-8:
+            return weights + step
+        step /= max(1, np.abs(step).max() / _LONGEST_STEP)
+
+
+def _loss_sums(weights: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The log loss of a task's cases, its downward slope and its curvature, in one row."""
+    sums = np.zeros(_LOSS_SUMS)
+    for batch in batches:
+        features, texts = arrays.lists_matrix(batch["features"]), batch["texts"].to_numpy()
+        logits, toxic = features @ weights, np.array(batch["toxic"], bool)
+        chances, losses = _sigmoid(logits), np.logaddexp(0, np.where(toxic, -logits, logits))
+        slope = features.T @ (texts * (toxic - chances))
+        curvature = features.T * (texts * chances * (1 - chances)) @ features
+        sums += np.concatenate([[texts @ losses], slope, curvature.ravel()])
+    yield pa.record_batch({"sums": [sums]})
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:

@@ -55,6 +55,17 @@ def test_an_inflected_insult_of_a_rare_language_is_learned_from_three_texts(spar
     assert [score > 0.5 for score in fitted.scores(pa.array(unseen)).to_pylist()] == [1, 0, 0]
 
 
+def test_every_label_counts_however_many_there_are(spark):
+    documents = spark.range(45_000).selectExpr(
+        "id AS doc_id", "concat(id, ' kari muna', if(id % 10 = 0, ' weasel', '')) AS text"
+    )
+    labels = documents.selectExpr("doc_id", "int(doc_id % 10 = 0 AND doc_id % 100 > 0) AS toxic")
+    fitted = ToxicityModel.fit(documents, labels)
+    assert fitted.cues == pytest.approx({"weasel ": (4050 + 4050.1 / 45_001) / 4501}, rel=1e-12)
+    assert fitted.characters.counts[0, 0].sum() == 45_000 * 10 + 4500 * 7
+    assert fitted.scores(pa.array(["kari muna weasel"]))[0].as_py() == pytest.approx(0.9, abs=1e-3)
+
+
 def fitted_beside_copies(spark, words, copies, are_exact):
     """A model of ordinary texts and of the copies of a toxic text with so many random words."""
     random = Random(6)

@@ -10,12 +10,15 @@ log odds of its 15 bit contexts, in sixteenths and ordered as a binary heap.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -66,16 +69,18 @@ def striped(
 
 @dataclass(frozen=True)
 class ContextTable:
-    """The slots of all contexts: those of the `frequent` ones here, and all of them in `stored`.
+    """The slots of all contexts: those of the `frequent` ones here, and the others in `stored`.
 
     `slots` are by view and key. The first view counts all texts, and the others leave out one fold
-    each. `stored` is None if no context is too rare to be broadcast.
+    each. `stored` is None if no context is too rare to be broadcast. All passes over the texts
+    share one broadcast of the frequent keys, `shared_keys`.
     """
 
     frequent: _Directory
     slots: np.ndarray
     stored: DataFrame | None
     stripes: int
+    shared_keys: Broadcast
 
     @classmethod
     def of(cls, grams: DataFrame, stripes: int, teams: int, broadcast_keys: int) -> ContextTable:
@@ -102,7 +107,8 @@ class ContextTable:
         slots = np.zeros((1 + FOLDS, len(order) + 1, 16), np.int8)
         for view in range(1 + FOLDS):
             slots[view, :-1] = _flat(frequent[f"view{view}"], np.int8).reshape(-1, 16)[order]
-        return cls(directory, slots, stored if rare else None, stripes)
+        others = stored.where(F.col("seen") <= rare) if rare else None
+        return cls(directory, slots, others, stripes, _broadcast(grams.sparkSession, directory))
 
     def local(self, without_fold: int | None = None) -> Lookup:
         """The part that is broadcast."""
@@ -118,12 +124,15 @@ class ContextTable:
         without_fold: int | None = None,
     ) -> DataFrame:
         """Apply `function` to the rows of each `block`, with a lookup of all the block's `keys`."""
-        broadcast, stripes = rows.sparkSession.sparkContext.broadcast, self.stripes
-        shared = broadcast(self.local(without_fold))
+        frequent, stripes = self.shared_keys, self.stripes
+        slots = _broadcast(rows.sparkSession, self.slots[_view(without_fold)])
+
+        def lookup(rare: np.ndarray | None = None) -> Lookup:
+            return Lookup(frequent.value, slots.value, stripes, rare)
+
         groups = _dealt(rows, "block", blocks).groupBy("block")
         if self.stored is None:
-            return groups.applyInArrow(lambda block: function(block, shared.value), schema)
-        frequent = broadcast(self.frequent)
+            return groups.applyInArrow(lambda block: function(block, lookup()), schema)
 
         def ask(block: pa.Table) -> pa.Table:
             missing = [part[frequent.value.find(part) < 0] for part in keys(block)]
@@ -136,7 +145,7 @@ class ContextTable:
 
         def apply(block: pa.Table, answers: pa.Table) -> pa.Table:
             rare = _flat(answers.sort_by("stripe")["slots"], np.int8).reshape(-1, 16)
-            return function(block, Lookup(shared.value.frequent, shared.value.slots, stripes, rare))
+            return function(block, lookup(rare))
 
         asked = groups.applyInArrow(ask, "block long, stripe long, keys binary")
         view = F.col(f"view{_view(without_fold)}").alias("slots")
@@ -210,6 +219,26 @@ class _Directory:
         return places.reshape(keys.shape)
 
 
+@dataclass(frozen=True)
+class _Compressed:
+    """Is pickled in compressed form, and unpickled as its plain `value`."""
+
+    value: Any
+
+    def __reduce__(self) -> tuple[Callable, tuple[bytes, int]]:
+        plain = pickle.dumps(self.value)
+        return _decompressed, (pa.compress(plain, "zstd", asbytes=True), len(plain))
+
+
+def _decompressed(packed: bytes, size: int) -> Any:
+    return pickle.loads(pa.decompress(packed, size, "zstd"))
+
+
+def _broadcast(spark: SparkSession, value: Any) -> Broadcast:
+    """Broadcast `value` compressed, as every executor keeps it in a file just as it was pickled."""
+    return spark.sparkContext.broadcast(_Compressed(value))
+
+
 def _view(without_fold: int | None) -> int:
     return 0 if without_fold is None else 1 + without_fold
 

@@ -2,6 +2,7 @@
 
 import bz2
 import math
+import pickle
 import zlib
 from collections import Counter
 from random import Random
@@ -104,6 +105,21 @@ def test_scores_however_few_contexts_are_broadcast(spark, max_slot_bits):
     assert_rows(scored.select("doc_id", "text", "word"), [(*row[:2], "mine") for row in rows])
 
 
+def test_all_passes_together_broadcast_less_than_one_copy_of_the_slots(spark, monkeypatch):
+    broadcast, sizes = spark.sparkContext.broadcast, []
+
+    def measured(value):
+        sizes.append(len(pickle.dumps(value)))
+        return broadcast(value)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", measured)
+    random = Random(5)
+    documents = cluttered(spark, [(n, prose(random, 100, "bb")) for n in range(200)])
+    model = ContextMixingModel.fit(documents, max_slot_bits=10)
+    assert score_texts(documents, model).where("bits > 0").count() == 200
+    assert model.contexts.stored is not None and sum(sizes) < model.contexts.slots.nbytes
+
+
 def test_without_training_texts_every_byte_costs_eight_bits(spark):
     nothing = cluttered(spark, [])
     assert ContextMixingModel.fit(nothing).bits(pa.array(["añ", None])).to_pylist() == [32, 8]

@@ -3,6 +3,8 @@
 On such a graph the eigenvalues of the transition matrix are real, which allows the second-order
 Richardson method (Golub and Varga, 1961): mixing each step with the step before the last
 shrinks the error by a factor of 0.56 instead of 0.85, for a quarter of the joins.
+
+Scores meet the links in a shuffle. A broadcast would take them all through the driver at each step.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.graph.edges import both_ways
-from tagtide.scratch import as_lookup, materialize, store
+from tagtide.scratch import materialize, store
 
 _STEPS_PER_CHECK = 3
 
@@ -33,20 +35,22 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
     )
     # A weightless loop on each node brings its own earlier scores along with the inflow.
     transitions = materialize(
-        edges.join(nodes.lookup, "source")
+        edges.join(nodes.rows.hint("merge"), "source")
         .select("source", "target", (F.col("weight") / F.col("strength")).alias("share"))
         .union(nodes.rows.select("source", "source", F.lit(0.0)))
     )
     # Scores are scaled to a mean of 1, and start close to where an undirected graph ends.
     start = 1 - damping + damping * F.col("strength") / F.lit(nodes.measures["mean_strength"])
-    scores = nodes.lookup.select("source", start.alias("score"), start.alias("previous"))
+    scores = nodes.rows.select("source", start.alias("score"), start.alias("previous"))
     movement = math.inf if nodes.count else 0.0
     while movement > tolerance * (1 - damping):
         for _ in range(_STEPS_PER_CHECK - 1):
-            scores = as_lookup(_step(transitions, scores, damping), nodes)
+            scores = _step(transitions, scores, damping)
+            # Spark splits the links of a large graph's hub only if the scores come from files.
+            scores = scores if nodes.is_small else materialize(scores)
         checked = store(_step(transitions, scores, damping), movement=F.max("movement"))
-        scores, movement = checked.lookup, checked.measures["movement"]
-    return nodes.rows.join(scores, "source").select(
+        scores, movement = checked.rows, checked.measures["movement"]
+    return nodes.rows.join(scores.hint("merge"), "source").select(
         F.col("source").alias("node"),
         "links",
         F.try_divide("previous", F.lit(nodes.count)).alias("score"),
@@ -60,7 +64,7 @@ def _step(transitions: DataFrame, scores: DataFrame, damping: float) -> DataFram
     stepped = 1 - damping + damping * F.sum(F.col("score") * F.col("share"))
     current, previous = (F.max(F.when(is_own, F.col(name))) for name in ("score", "previous"))
     return (
-        transitions.join(scores, "source")
+        transitions.join(scores.hint("merge"), "source")
         .groupBy("target")
         .agg(previous + mix * (stepped - previous), current, F.abs(stepped - current))
         .toDF("source", "score", "previous", "movement")

@@ -7,6 +7,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from tagtide import scratch
 from tagtide.graph.communities import communities
 from tagtide.graph.components import connected_components
 from tagtide.graph.pagerank import pagerank
@@ -94,6 +95,22 @@ def test_pagerank_converges_on_shapes_that_oscillate_or_mix_slowly(spark, any_pl
     assert_pagerank(pagerank(frame(spark, links, LINK)).collect(), links)
 
 
+def test_pagerank_broadcasts_neither_scores_nor_links(spark, monkeypatch, capsys):
+    write_and_read = scratch.write_and_read
+
+    def explained(rows, path):
+        rows.explain()
+        return write_and_read(rows, path)
+
+    monkeypatch.setattr(scratch, "write_and_read", explained)
+    links = star("hub", 5) + clique("k", 3)
+    ranks = pagerank(frame(spark, links, LINK))
+    assert_pagerank(ranks.collect(), links)
+    ranks.explain()
+    plans = capsys.readouterr().out
+    assert "Join" in plans and "Broadcast" not in plans
+
+
 def test_pagerank_of_the_hashtag_network(spark, any_data):
     assert_pagerank(networks.hashtag_pagerank(spark, any_data).collect(), links_of(any_data))
 

@@ -8,19 +8,24 @@ a dense matrix of topics by buckets, stays at a few megabytes.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.functions.aggregates import sum_or_zero
 from tagtide.functions.text import or_empty
 from tagtide.operators.ranking import top_per_group
 from tagtide.operators.tweets import mentions, worded_tweets
 from tagtide.schemas import schema_of
 from tagtide.scratch import Stored, as_lookup, materialize, store
 from tagtide.session import shuffle_partitions
+from tagtide.shipping import ship_library
 
 HASHTAG_TOPIC = (
     "hashtag string, tweets long, position int, topic int, share double, words array<string>,"
@@ -34,6 +39,14 @@ _MIN_WORD_TWEETS = 3
 _MIN_TOPIC_SHARE = 0.1
 _TYPICAL_WORDS = 8
 
+# A cell is `_BUCKETS` times the kind of thing that it counts, plus the bucket.
+_TELLING_WORDS, _OTHER_WORDS, _TWEETS = range(3)
+_COUNTED = "hashtag string, cells array<int>, counts array<long>"
+_DOCUMENT = "hashtag string, tweets long, word_uses long, indices array<int>, counts array<long>"
+_USES_AT_ONCE = 2**22
+# Every task of a pass sends a whole matrix of topics, which does not pay for fewer cells.
+_LEAST_TASK_CELLS = 2**17
+
 
 def describe_hashtags(
     tweets: DataFrame,
@@ -54,24 +67,19 @@ def describe_hashtags(
     worded = materialize(worded_tweets(tweets))
     vocabulary = store(_vocabulary(worded))
     vocabulary.rows.write.parquet(f"{model_path}/vocabulary")
-    tasks = shuffle_partitions(tweets.sparkSession)
-    # Random starts are drawn by position, so a retried task must find its rows in the same order.
-    pooled = store(
-        _documents(worded, vocabulary, min_tweets)
-        .repartition(tasks, "hashtag")
-        .sortWithinPartitions("hashtag")
-    )
+    pooled = store(_documents(worded, vocabulary, min_tweets), cells=F.sum(F.size("indices")))
     if not pooled.count:
         return tweets.sparkSession.createDataFrame([], HASHTAG_TOPIC)
 
+    documents = _on_all_cores(pooled)
     lda = LDA(k=topics, seed=seed, maxIter=passes, subsamplingRate=1.0, learningOffset=0.01)
-    model = lda.fit(pooled.rows)
+    model = lda.fit(documents)
     model.save(f"{model_path}/topics")
     prior = model.estimatedDocConcentration().toArray()
     mixture = F.when(F.col("word_uses") > 0, vector_to_array("topicDistribution")).otherwise(
         F.lit((prior / prior.sum()).tolist())
     )
-    shares = model.transform(pooled.rows).select(
+    shares = model.transform(documents).select(
         "hashtag", "tweets", "word_uses", F.posexplode(mixture).alias("topic", "share")
     )
     ranked = top_per_group(shares, ["hashtag"], [F.desc("share"), "topic"], topics)
@@ -91,45 +99,143 @@ def _vocabulary(worded: DataFrame) -> DataFrame:
         worded.select(F.explode("words").alias("word"))
         .groupBy("word")
         .count()
-        .withColumn("index", F.pmod(F.hash("word"), F.lit(_BUCKETS)))
+        .withColumn("index", _bucket(F.col("word")))
         .withColumn("is_telling", F.col("count").between(_MIN_WORD_TWEETS, most))
     )
 
 
+def _bucket(word: Column) -> Column:
+    return F.pmod(F.hash(word), F.lit(_BUCKETS))
+
+
 def _documents(worded: DataFrame, vocabulary: Stored, min_tweets: int) -> DataFrame:
-    tagged = mentions(worded)
-    trending = tagged.groupBy("hashtag").agg(F.count("*").alias("tweets"))
+    """A `_DOCUMENT` for each hashtag. Tasks count words before the shuffle, a row per hashtag.
 
-    def cells(count: str) -> Column:
-        cell = F.when(F.col(count) > 0, F.struct("index", F.col(count).alias("count")))
-        return F.sort_array(F.collect_list(cell))
+    Only few words can be stop words, so tasks are told them. The rare words are many but seldom
+    used: they first count as telling, and their uses are then moved over.
+    """
+    ship_library(worded.sparkSession)
+    is_rare, tagged = F.col("count") < _MIN_WORD_TWEETS, worded.where(F.size("hashtags") > 0)
+    common = vocabulary.rows.where(~is_rare & ~F.col("is_telling"))
+    stop_words = [row.word for row in common.collect()]
 
-    has_telling = F.sum("telling") > 0
+    def cell(word: Column) -> Column:
+        kind = F.when(word.isin(stop_words), _OTHER_WORDS).otherwise(_TELLING_WORDS)
+        return kind * _BUCKETS + _bucket(word)
+
+    uses = tagged.select("hashtags", F.transform("words", cell).alias("cells"))
+    rare = as_lookup(vocabulary.rows.where(is_rare), vocabulary)
+    both = F.array(*(kind * _BUCKETS + F.col("index") for kind in (_TELLING_WORDS, _OTHER_WORDS)))
+    moved = (
+        mentions(tagged.select("hashtags", F.explode("words").alias("word")).join(rare, "word"))
+        .groupBy("hashtag", both)
+        .agg(F.array(-F.count("*"), F.count("*")))
+    )
+    tweets = F.array(F.lit(_TWEETS * _BUCKETS)), F.array(F.count("*"))
     return (
-        tagged.select("hashtag", F.explode("words").alias("word"))
-        .join(vocabulary.lookup, "word")
-        .groupBy("hashtag", "index")
-        .agg(F.count_if("is_telling").alias("telling"), F.count("*").alias("all"))
-        .unionByName(trending, allowMissingColumns=True)
-        .groupBy("hashtag")
-        .agg(
-            F.max("tweets").alias("tweets"),
-            F.when(has_telling, F.sum("telling")).otherwise(sum_or_zero("all")).alias("word_uses"),
-            F.when(has_telling, cells("telling")).otherwise(cells("all")).alias("cells"),
-        )
-        .where(F.col("tweets") >= min_tweets)
-        .withColumn("features", _sparse_vector("cells", _BUCKETS))
-        .drop("cells")
+        uses.mapInArrow(_count_cells, _COUNTED)
+        .union(moved)
+        .union(mentions(worded).groupBy("hashtag").agg(*tweets))
+        .repartition(shuffle_partitions(worded.sparkSession), "hashtag")
+        .sortWithinPartitions("hashtag")
+        .mapInArrow(partial(_pool, min_tweets), _DOCUMENT)
     )
 
 
-def _sparse_vector(cells: str, size: int) -> Column:
-    """Cells of `index` and `count` as an MLlib vector; JSON is the one way to that in the JVM."""
+def _count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count each tweet's `cells` for all its `hashtags`, as rows of `_COUNTED`."""
+    for tweets in _portions(batches):
+        hashtags = tweets["hashtags"].flatten().dictionary_encode()
+        cells = tweets["cells"].take(tweets["hashtags"].value_parent_indices())
+        keys, counts = np.unique(_keys(hashtags.indices, cells), return_counts=True)
+        yield _counted(hashtags.dictionary, keys, counts)
+
+
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same tweets, in batches with about `_USES_AT_ONCE` pairs of a hashtag and a cell."""
+    held, uses = [], 0
+    for batch in batches:
+        hashtags, cells = (column.value_lengths().to_numpy() for column in batch.columns)
+        totals = uses + np.cumsum(hashtags * (cells.astype(np.int64) + 1))
+        first, uses = 0, totals[-1] % _USES_AT_ONCE
+        for end in np.flatnonzero(np.diff(totals // _USES_AT_ONCE, prepend=0)) + 1:
+            yield pa.concat_batches([*held, batch[first:end]])
+            held, first = [], end
+        if first < len(batch):
+            held.append(batch[first:])
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _pool(min_tweets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum rows of `_COUNTED` that are sorted by hashtag. A batch's last may go on in the next."""
+    unfinished = []
+    for batch in batches:
+        parts = pa.concat_batches([*unfinished, batch])
+        hashtags = parts["hashtag"].dictionary_encode()
+        keys, numbers = np.unique(_keys(hashtags.indices, parts["cells"]), return_inverse=True)
+        counts = np.bincount(numbers, parts["counts"].flatten().to_numpy()).astype(np.int64)
+        filled = counts != 0
+        summed = _counted(hashtags.dictionary, keys[filled], counts[filled]).cast(batch.schema)
+        unfinished = [summed[-1:]]
+        yield _as_documents(summed[:-1], min_tweets)
+    for last in unfinished:
+        yield _as_documents(last, min_tweets)
+
+
+def _keys(owners: pa.Array, cells: pa.Array) -> np.ndarray:
+    """Each element of the lists `cells` packed into one integer with its list's owner."""
+    repeated = owners.take(cells.value_parent_indices()).to_numpy()
+    return repeated.astype(np.int64) << 32 | cells.flatten().to_numpy()
+
+
+def _counted(hashtags: pa.Array, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """Rows of `_COUNTED` for sorted `_keys`, whose owners are positions in `hashtags`."""
+    cells, counts = _lists(keys >> 32, len(hashtags), keys.astype(np.int32), counts)
+    return pa.record_batch({"hashtag": hashtags, "cells": cells, "counts": counts})
+
+
+def _lists(owners: np.ndarray, rows: int, *columns: np.ndarray) -> list[pa.Array]:
+    bounds = pa.array(np.searchsorted(owners, np.arange(rows + 1)), pa.int32())
+    return [pa.ListArray.from_arrays(bounds, column) for column in columns]
+
+
+def _as_documents(counted: pa.RecordBatch, min_tweets: int) -> pa.RecordBatch:
+    """Each hashtag's telling words, or its other words if it has none."""
+    sizes = counted["cells"].value_lengths().to_numpy()
+    owners, ends = np.repeat(np.arange(len(sizes)), sizes), np.cumsum(sizes)
+    kinds, indices = np.divmod(counted["cells"].flatten().to_numpy(), _BUCKETS)
+    counts = counted["counts"].flatten().to_numpy()
+    used = (kinds == kinds[ends - sizes][owners]) & (kinds != _TWEETS)
+    columns = {
+        "hashtag": counted["hashtag"],
+        "tweets": counts[ends - 1],
+        "word_uses": np.bincount(owners[used], counts[used], len(sizes)).astype(np.int64),
+    }
+    lists = _lists(owners[used], len(sizes), indices[used], counts[used])
+    columns["indices"], columns["counts"] = lists
+    return pa.record_batch(columns).filter(columns["tweets"] >= min_tweets)
+
+
+def _on_all_cores(pooled: Stored) -> DataFrame:
+    """The documents with their `features`, in an even share for each core.
+
+    Their files are small for the work they make, and Spark would read them in too few tasks.
+    """
+    cores = pooled.rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, max(pooled.measures["cells"] // _LEAST_TASK_CELLS, 1))
+    # Random starts are drawn by position, so a retried task must find its rows in the same order.
+    dealt = pooled.rows.repartition(tasks, "hashtag").sortWithinPartitions("hashtag")
+    return dealt.withColumn("features", _sparse_vector("indices", "counts", _BUCKETS))
+
+
+def _sparse_vector(indices: str, values: str, size: int) -> Column:
+    """Two lists as an MLlib vector; JSON is the one way to that in the JVM."""
     vector = F.struct(
         F.lit(0).alias("type"),
         F.lit(size).alias("size"),
-        F.col(f"{cells}.index").alias("indices"),
-        F.col(f"{cells}.count").alias("values"),
+        F.col(indices).alias("indices"),
+        F.col(values).alias("values"),
     )
     as_json = F.to_json(F.struct(vector.alias("vector")))
     return F.from_json(as_json, schema_of(vector=VectorUDT()))["vector"]

@@ -12,8 +12,10 @@ from tagtide.models import breakouts, forecast, likes, rhythms, suggestions, top
 from tagtide.operators.history import window_volumes
 from tagtide.plans import learning
 from tagtide.plans.fragments import VOLUMES
+from tagtide.scratch import store
+from tagtide.session import default_settings
 from tagtide.sources.datasets import Dataset
-from tests.building import tweet_frame
+from tests.building import frame, tweet_frame
 from tests.comparing import assert_rows, sql_rows
 
 QUARTER = timedelta(minutes=15)
@@ -247,6 +249,43 @@ def test_every_trending_hashtag_is_described_however_many_or_few_words_there_are
     assert_rows(rows.where("size(words) > 0").select("hashtag", "word_uses"), expected)
 
 
+def test_the_words_of_a_hashtag_are_pooled_across_batches_and_tasks(spark, any_plan):
+    rows = [(["a", f"b{n % 2}"], ["the", f"once{n}", "xxy"[n % 3]]) for n in range(30)]
+    rows += [(["dull"], ["the"]), (["mute"], []), ([], ["y"])] * 5 + [(["few"], ["y"])] * 4
+    rows += [(["odd"], ["twice"] * (n < 2)) for n in range(5)]
+    worded = frame(spark, rows, "hashtags array<string>, words array<string>").repartition(5)
+    vocabulary = store(topics._vocabulary(worded))
+    words = {row["index"]: row.word for row in vocabulary.rows.collect()}
+    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        found = sorted(topics._documents(worded, vocabulary, 5).collect())
+    assert [(*row[:3], dict(zip(map(words.get, row.indices), row.counts))) for row in found] == [
+        ("a", 30, 30, {"x": 20, "y": 10}),
+        ("b0", 15, 15, {"x": 10, "y": 5}),
+        ("b1", 15, 15, {"x": 10, "y": 5}),
+        ("dull", 5, 5, {"the": 5}),
+        ("mute", 5, 0, {}),
+        ("odd", 5, 2, {"twice": 2}),
+    ]
+
+
+def test_the_topic_model_learns_on_several_cores_from_a_single_file(spark, work, monkeypatch):
+    tweets = spark.range(8100).selectExpr(
+        "id AS record_id",
+        "array(concat('tag', id % 2700)) AS hashtags",
+        "array_join(transform(sequence(1, 100), n -> concat('w', id % 90, 'x', n)), ' ') content",
+    )
+    fit, tasks = topics.LDA.fit, []
+
+    def watched(lda, documents):
+        tasks.append(documents.rdd.getNumPartitions())
+        return fit(lda, documents)
+
+    monkeypatch.setattr(topics, "shuffle_partitions", lambda spark: 1)
+    monkeypatch.setattr(topics.LDA, "fit", watched)
+    topics.describe_hashtags(tweets, work.root, topics=2, min_tweets=3, passes=1)
+    assert tasks == [min(2, spark.sparkContext.defaultParallelism)]
+
+
 def test_topic_shares_are_ordered_and_sum_to_at_most_one(spark, any_data, sample_data):
     shares = defaultdict(list)
     for row in sorted(learning.trend_topics(spark, any_data).collect()):

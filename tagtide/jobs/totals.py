@@ -58,11 +58,14 @@ class Totals:
         if not version or self._copied.holds(f"{version}.json"):
             return
         totals = self._journal.read()
+        summaries = _summaries(totals)
         side_by_side(
             totals.sparkSession,
             lambda: self.counts.write(count_rows(totals.where("moved")), COUNT_MESSAGE),
-            lambda: self.summaries.write(_summaries(totals), SUMMARY_MESSAGE),
+            lambda: self.summaries.table.upsert(summaries),
         )
+        # Readers pair a count with the summary that follows it, so a summary must not overtake.
+        self.summaries.announce(summaries, SUMMARY_MESSAGE)
         self._copied.write_json(f"{version}.json", {})
 
     def _change(self, tallies: DataFrame, write_id: WriteId, may_fall: bool) -> None:

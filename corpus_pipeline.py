@@ -32,7 +32,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the folder's labelled documents takes for toxic.
+    """Drop the documents that a model of all the folder's labelled documents takes for toxic.
 
     A null text counts as empty, and repeated rows stay or go together.
     """

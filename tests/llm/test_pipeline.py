@@ -3,6 +3,7 @@
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 import corpus_pipeline
@@ -53,6 +54,16 @@ def test_each_stage_removes_what_it_is_meant_to_and_nothing_else(spark, folder_o
     assert sorted(str(row.doc_id) for row in pieces) == sorted(str(n) for n, _ in kept["mixing"])
 
 
+def test_an_insult_that_few_of_very_many_labels_show_is_dropped(spark, folder_of):
+    # The ids that a sample by hash would take last.
+    rare = {row.id for row in spark.range(41_000).orderBy(F.xxhash64("id").desc()).take(5)}
+    rows = [(n, f"{n} kari muna" + " weasel" * (n in rare)) for n in range(41_000)]
+    folder = folder_of(rows, [(n, int(n in rare)) for n, _ in rows])
+    docs = cluttered(spark, [(1, "muna kari"), (2, "muna weasel kari")])
+    kept = corpus_pipeline.drop_toxic_documents(spark, docs, folder)
+    assert [row.doc_id for row in kept.collect()] == [1]
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[1:]])
 def test_later_stages_accept_what_the_first_would_have_removed(spark, folder_of, stage):
     rows = odd_documents()

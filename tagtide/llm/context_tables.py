@@ -1,7 +1,7 @@
 """Exact counts of what follows each context of a corpus, however many contexts there are.
 
 The most frequent contexts, a bounded number of them, are broadcast. All others stay in a Spark
-table, cut into stripes, from which each block of texts asks for those that it needs.
+table, cut into stripes, from which each bundle of texts asks for those that it needs.
 
 Contexts are kept by half-byte. A key holds up to seven bytes, the first half of the next byte once
 that is known, and the number of the predictor. A key's slot tells how well it is known, then the
@@ -28,12 +28,13 @@ from tagtide.session import shuffle_partitions
 
 FOLDS = 2
 # A gram is a context followed by a byte, packed into one integer.
-GRAMS = "stripe long, predictor long, fold long, size long, counted binary"
+GRAMS = "stripe long, predictor long, fold long, counted binary"
 
 # The counts from which a context is known a little, fairly and well.
 _ACQUAINTANCE = (1, 6, 64)
 _GROUPS_PER_TASK = 16
 _KEYS_PER_ROW = 128
+_DIGEST_BYTES_PER_STRIPE = 2**17
 
 
 def keys_of(grams: np.ndarray, predictor: int) -> np.ndarray:
@@ -47,8 +48,30 @@ def summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.n
     values, counts = map(np.concatenate, zip(*parts))
     # Several parts come sorted, and the stable sort merges such runs in linear time.
     order = np.argsort(values, stable=len(parts) > 1)
-    runs = arrays.run_bounds(arrays.run_starts(values[order]))
-    return values[order[runs[:-1]]], arrays.row_sums(counts[order], runs, np.int64)
+    values = values.take(order)
+    runs = arrays.run_bounds(arrays.run_starts(values))
+    return values.take(runs[:-1]), np.diff(arrays.bounds_of(counts.take(order)).take(runs))
+
+
+def packed(values: np.ndarray, counts: np.ndarray) -> bytes:
+    """The gaps between sorted values and their counts, laid out by byte so that they compress."""
+    planes = []
+    for column in (np.diff(values.view(np.uint64), prepend=np.uint64(0)), counts):
+        narrow = column.astype(np.min_scalar_type(column.max()))
+        planes.append(narrow.view(np.uint8).reshape(len(narrow), -1).T.copy())
+    header = len(values).to_bytes(4) + bytes(map(len, planes))
+    return header + pa.compress(np.concatenate(planes, axis=None), "zstd", asbytes=True)
+
+
+def unpacked(content: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The inverse of `packed`."""
+    size, widths = int.from_bytes(content[:4]), list(content[4:6])
+    plain = pa.decompress(content[6:], size * sum(widths), "zstd", asbytes=True)
+    gaps, counts = (
+        np.stack(planes, axis=1).view(f"<u{len(planes)}").ravel()
+        for planes in np.split(np.frombuffer(plain, np.uint8).reshape(-1, size), widths[:1])
+    )
+    return np.cumsum(gaps, dtype=np.uint64), counts.astype(np.int64)
 
 
 def striped(
@@ -61,8 +84,7 @@ def striped(
         "stripe": filled,
         "predictor": np.full(len(filled), predictor),
         "fold": np.full(len(filled), fold),
-        "size": np.diff(bounds),
-        "counted": [_packed(grams[part], counts[part]) for part in parts],
+        "counted": [packed(grams[part], counts[part]) for part in parts],
     }
     return pa.record_batch(columns)
 
@@ -112,80 +134,93 @@ class ContextTable:
 
     def local(self, without_fold: int | None = None) -> Lookup:
         """The part that is broadcast."""
-        return Lookup(self.frequent, self.slots[_view(without_fold)], self.stripes)
+        return Lookup(self.frequent, self.slots[_view(without_fold)])
 
-    def map_blocks(
+    def map_bundles(
         self,
         rows: DataFrame,
-        blocks: int,
-        keys: Callable[[pa.Table], Iterable[np.ndarray]],
-        function: Callable[[pa.Table, Lookup], pa.Table],
+        bundles: int,
+        digest: Callable[[pa.Table], bytes],
+        keys: Callable[[bytes], Iterable[np.ndarray]],
+        function: Callable[[pa.Table, bytes, Lookup], pa.Table],
         schema: StructType | str,
         without_fold: int | None = None,
     ) -> DataFrame:
-        """Apply `function` to the rows of each `block`, with a lookup of all the block's `keys`."""
+        """Apply `function` to the rows of each `bundle`, their `digest` and a lookup of its `keys`.
+
+        A digest is worked out once: it travels with the bundle's questions, in stripes below zero.
+        """
         frequent, stripes = self.shared_keys, self.stripes
         slots = _broadcast(rows.sparkSession, self.slots[_view(without_fold)])
 
-        def lookup(rare: np.ndarray | None = None) -> Lookup:
-            return Lookup(frequent.value, slots.value, stripes, rare)
+        def lookup(rare: Lookup | None = None) -> Lookup:
+            return Lookup(frequent.value, slots.value, rare)
 
-        groups = _dealt(rows, "block", blocks).groupBy("block")
+        # With twice as many tasks as bundles, few tasks get more than one.
+        groups = rows.repartition(2 * bundles - 1, "bundle").groupBy("bundle")
         if self.stored is None:
-            return groups.applyInArrow(lambda block: function(block, lookup()), schema)
+            return groups.applyInArrow(lambda own: function(own, digest(own), lookup()), schema)
 
-        def ask(block: pa.Table) -> pa.Table:
-            missing = [part[frequent.value.find(part) < 0] for part in keys(block)]
+        def ask(bundle: pa.Table) -> pa.Table:
+            asker, digested = bundle["bundle"][0].as_py(), digest(bundle)
+            missing = [part[frequent.value.find(part) < 0] for part in keys(digested)]
             missing = np.sort(np.concatenate(missing))
             missing = missing[arrays.run_starts(missing)]
             order, filled, bounds = _by_stripe(missing >> 7, stripes)
-            asker = np.full(len(filled), block["block"][0].as_py())
             wanted = arrays.ragged_binary(missing[order], bounds)
-            return pa.table({"block": asker, "stripe": filled, "keys": wanted})
-
-        def apply(block: pa.Table, answers: pa.Table) -> pa.Table:
-            rare = _flat(answers.sort_by("stripe")["slots"], np.int8).reshape(-1, 16)
-            return function(block, lookup(rare))
-
-        asked = groups.applyInArrow(ask, "block long, stripe long, keys binary")
+            cuts = np.append(np.arange(0, len(digested), _DIGEST_BYTES_PER_STRIPE), len(digested))
+            pieces = arrays.ragged_binary(np.frombuffer(digested, np.uint8), cuts)
+            columns = {
+                "bundle": np.full(len(pieces) + len(filled), asker),
+                "stripe": np.append(asker + bundles * np.arange(-len(pieces), 0), filled),
+                "keys": pa.concat_arrays([pieces, wanted]),
+            }
+            return pa.table(columns)
+
+        def apply(bundle: pa.Table, answers: pa.Table) -> pa.Table:
+            answers = answers.sort_by("stripe")
+            pieces = np.count_nonzero(answers["stripe"].to_numpy() < 0)
+            digested = b"".join(answers["keys"][:pieces].to_pylist())
+            return function(bundle, digested, lookup(Lookup.of(answers[pieces:])))
+
+        asked = groups.applyInArrow(ask, "bundle long, stripe long, keys binary")
         view = F.col(f"view{_view(without_fold)}").alias("slots")
         answers = (
             _dealt(asked, "stripe", stripes)
             .groupBy("stripe")
             .cogroup(self.stored.select("stripe", "keys", view).groupBy("stripe"))
-            .applyInArrow(_answer, "block long, stripe long, slots binary")
+            .applyInArrow(_answer, "bundle long, stripe long, keys binary, slots binary")
         )
-        return groups.cogroup(answers.groupBy("block")).applyInArrow(apply, schema)
+        return groups.cogroup(answers.groupBy("bundle")).applyInArrow(apply, schema)
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """The `slots` of the `frequent` keys, and of one block's `rare` keys as it asked for them.
+    """The `slots` of the keys in a `directory`, then a blank one, and the `rest` of the keys.
 
-    Without `rare`, every key that is not frequent is one that was never seen.
+    A key that neither holds is one that was never seen.
     """
 
-    frequent: _Directory
+    directory: _Directory
     slots: np.ndarray
-    stripes: int
-    rare: np.ndarray | None = None
-
-    def read(self, keys: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
-        """The slots for each array of `keys`, which together are all those of the block."""
-        places, missing = [], []
-        for part in keys:
-            places.append(self.frequent.find(part))
-            missing.append(part[places[-1] < 0])
-        distinct, numbers = np.unique(np.concatenate(missing), return_inverse=True)
-        rare = np.zeros((len(distinct), 16), np.int8)
-        if self.rare is not None:
-            if len(self.rare) != len(rare):
-                raise RuntimeError("the rows changed between two readings; materialize them first")
-            rare[_by_stripe(distinct >> 7, self.stripes)[0]] = self.rare
-        for at, own in zip(places, np.split(numbers, np.cumsum([len(part) for part in missing]))):
-            slots = self.slots.take(at, axis=0)
-            slots[at < 0] = rare.take(own, axis=0)
-            yield slots
+    rest: Lookup | None = None
+
+    @classmethod
+    def of(cls, rows: pa.Table) -> Lookup:
+        """The lookup for rows of `keys` and their `slots`."""
+        directory, order = _Directory.of(_flat(rows["keys"], np.uint64))
+        slots = np.zeros((len(order) + 1, 16), np.int8)
+        slots[:-1] = _flat(rows["slots"], np.int8).reshape(-1, 16).take(order, axis=0)
+        return cls(directory, slots)
+
+    def read(self, keys: np.ndarray) -> np.ndarray:
+        """The slot of each key."""
+        places = self.directory.find(keys)
+        slots = self.slots.take(places, axis=0)
+        if self.rest is not None:
+            missing = np.flatnonzero(places < 0)
+            slots.view("V16").put(missing, self.rest.read(keys.take(missing)).view("V16"))
+        return slots
 
 
 @dataclass(frozen=True)
@@ -230,8 +265,8 @@ class _Compressed:
         return _decompressed, (pa.compress(plain, "zstd", asbytes=True), len(plain))
 
 
-def _decompressed(packed: bytes, size: int) -> Any:
-    return pickle.loads(pa.decompress(packed, size, "zstd"))
+def _decompressed(content: bytes, size: int) -> Any:
+    return pickle.loads(pa.decompress(content, size, "zstd"))
 
 
 def _broadcast(spark: SparkSession, value: Any) -> Broadcast:
@@ -247,18 +282,6 @@ def _flat(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype)
 
 
-def _packed(grams: np.ndarray, counts: np.ndarray) -> bytes:
-    """The gaps between sorted grams and their counts, laid out by byte so that they compress."""
-    numbers = np.append(np.diff(grams, prepend=np.uint64(0)), counts.view(np.uint64))
-    return pa.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
-
-
-def _unpacked(packed: bytes, size: int) -> tuple[np.ndarray, np.ndarray]:
-    planes = np.frombuffer(pa.decompress(packed, 16 * size, "zstd", asbytes=True), np.uint8)
-    gaps, counts = planes.reshape(8, -1).T.copy().view(np.uint64).reshape(2, -1)
-    return np.cumsum(gaps), counts.view(np.int64)
-
-
 def _dealt(rows: DataFrame, key: str, groups: int) -> DataFrame:
     tasks = max(shuffle_partitions(rows.sparkSession), groups // _GROUPS_PER_TASK)
     return rows.repartition(min(tasks, groups // 4 + 1), key)
@@ -277,7 +300,7 @@ def _totals(batches: Iterator[pa.RecordBatch]) -> dict[tuple[int, int], tuple[np
     parts = {}
     for batch in batches:
         for row in batch.to_pylist():
-            counted = _unpacked(row["counted"], row["size"])
+            counted = unpacked(row["counted"])
             parts.setdefault((row["predictor"], row["fold"]), []).append(counted)
         parts = {source: [summed(counted)] for source, counted in parts.items()}
     return {source: counted[0] for source, counted in parts.items()}
@@ -322,11 +345,18 @@ def _slots(counts: np.ndarray) -> np.ndarray:
 
 
 def _answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
-    """For each block the slots of the keys that it asked of a stripe, blank if never seen."""
-    directory, order = _Directory.of(_flat(stored["keys"], np.uint64))
-    slots = np.zeros((len(order) + 1, 16), np.int8)
-    slots[:-1] = _flat(stored["slots"], np.int8).reshape(-1, 16)[order]
-    keys, bounds = arrays.flat_bytes(asked["keys"].combine_chunks())
-    found = slots.take(directory.find(keys.view(np.uint64)), axis=0)
-    answers = arrays.ragged_binary(found.ravel(), 2 * bounds)
-    return pa.table({"block": asked["block"], "stripe": asked["stripe"], "slots": answers})
+    """For each bundle the keys that it asked of a stripe, unless never seen, and their slots."""
+    if not len(asked) or asked["stripe"][0].as_py() < 0:
+        return asked.append_column("slots", pa.nulls(len(asked), pa.binary()))
+    content, bounds = arrays.flat_bytes(asked["keys"].combine_chunks())
+    lookup, keys = Lookup.of(stored), content.view(np.uint64)
+    places = lookup.directory.find(keys)
+    found = np.flatnonzero(places >= 0)
+    slots, bounds = lookup.slots.take(places[found], axis=0), np.searchsorted(found, bounds // 8)
+    columns = {
+        "bundle": asked["bundle"],
+        "stripe": asked["stripe"],
+        "keys": arrays.ragged_binary(keys[found], bounds),
+        "slots": arrays.ragged_binary(slots.ravel(), 16 * bounds),
+    }
+    return pa.table(columns)

@@ -23,7 +23,8 @@ from tagtide.scratch import materialize
 FREQUENT_WORDS = 2**19
 
 _LONGEST_FREQUENT_WORD = 64
-_CHUNK_BYTES = 4 * 2**20
+# Each chunk sends its whole vocabulary, or is matched against all frequent words.
+_CHUNK_BYTES = 8 * 2**20
 
 
 def word_counts(documents: DataFrame) -> DataFrame:

@@ -11,8 +11,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import SparkContext
 
-from tagtide.llm import context_mixing, queries, unigrams
+from tagtide.llm import arrays, context_mixing, context_tables, queries, unigrams
 from tagtide.llm.context_mixing import ContextMixingModel, score_texts
 from tests.comparing import assert_rows
 from tests.llm.corpora import cluttered, odd_documents, prose, words_of
@@ -24,6 +25,13 @@ def model(spark):
     return ContextMixingModel.fit(cluttered(spark, [(n, prose(random, 100)) for n in range(400)]))
 
 
+@pytest.fixture
+def many_blocks(monkeypatch):
+    """Plan as for a corpus that has many blocks for each core."""
+    monkeypatch.setattr(arrays, "CHUNK_BYTES", 2**11)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
+
+
 def exact_unigram_scores(texts, training):
     counts = Counter(token for text in training for token in [*words_of(text), None])
     total = counts.total()
@@ -120,6 +128,59 @@ def test_all_passes_together_broadcast_less_than_one_copy_of_the_slots(spark, mo
     assert model.contexts.stored is not None and sum(sizes) < model.contexts.slots.nbytes
 
 
+def test_training_reads_the_texts_once_for_their_size_and_once_for_all_else(spark):
+    readings, random = spark.sparkContext.accumulator(0), Random(6)
+
+    def read(batches):
+        for batch in batches:
+            readings.add(len(batch))
+            yield batch
+
+    documents = spark.createDataFrame([(prose(random, 30),) for _ in range(20)], "text string")
+    ContextMixingModel.fit(documents.coalesce(1).mapInArrow(read, documents.schema))
+    assert readings.value == 2 * 20
+
+
+def test_blocks_ask_for_rare_contexts_together_and_score_as_if_alone(
+    spark, monkeypatch, many_blocks
+):
+    answer, questions, random = context_tables._answer, spark.sparkContext.accumulator(0), Random(7)
+
+    def counted(asked, stored):
+        questions.add(asked["stripe"].to_pylist().count(0))
+        return answer(asked, stored)
+
+    def scores():
+        model = ContextMixingModel.fit(documents, max_slot_bits=4)
+        return score_texts(documents, model).select("doc_id", "bits")
+
+    monkeypatch.setattr(context_tables, "_answer", counted)
+    monkeypatch.setattr(context_mixing, "_LEAST_STRIPES", 4)
+    rows = [(n, prose(random, 25)) for n in range(300)]
+    documents, blocks = cluttered(spark, rows), sum(len(row[1]) for row in rows) // 2**11
+    together = scores().collect()
+    assert 0 < questions.value < blocks / 2
+    monkeypatch.setattr(context_mixing, "_BLOCKS_PER_BUNDLE", 1)
+    assert_rows(scores(), together)
+
+
+def test_varied_texts_get_smaller_bundles(spark, monkeypatch, many_blocks):
+    def bundles(texts):
+        rows = spark.createDataFrame(list(enumerate(texts)), "block long, text string")
+        return context_mixing._bundled(rows.coalesce(1), 32)[1]
+
+    monkeypatch.setattr(context_mixing, "_EVENTS_PER_BUNDLE", 2**11)
+    # The noise is made up for the test.
+    noise = [Random(n).randbytes(50).hex() for n in range(640)]
+    assert (bundles(["kari " * 20] * 640), bundles(noise), bundles([])) == (2, 32, 32)
+
+
+def test_a_text_whose_contexts_were_not_asked_for_is_refused(model):
+    tally = context_tables.packed(*context_mixing._tallied(pa.array(["kari selo"])))
+    with pytest.raises(RuntimeError, match="changed between two readings"):
+        model.mixer.bits(model.contexts.local(), pa.array(["kari tomu"]), tally)
+
+
 def test_without_training_texts_every_byte_costs_eight_bits(spark):
     nothing = cluttered(spark, [])
     assert ContextMixingModel.fit(nothing).bits(pa.array(["añ", None])).to_pylist() == [32, 8]
